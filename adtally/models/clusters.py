@@ -30,6 +30,8 @@ def cluster_users(users: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
     distinct_points = points.select(*FEATURES).distinct().limit(clusters).count()
     if distinct_points == 0:
         return unusable
+    if distinct_points == 1:
+        return points.select("user_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).unionByName(unusable)
 
     vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
     learner = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster")

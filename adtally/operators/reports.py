@@ -44,7 +44,8 @@ WORDINGS = {
         unknown_name="Unknown",
     ),
 }
-DEFAULT_WORDING = WORDINGS["es"]
+DEFAULT_LANGUAGE = "es"
+DEFAULT_WORDING = WORDINGS[DEFAULT_LANGUAGE]
 
 
 def campaign_reports(campaigns: DataFrame, lookback: Lookback, wording: ReportWording = DEFAULT_WORDING) -> DataFrame:
