@@ -2,21 +2,23 @@
 
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.journeys import EVENT_ORDER
-from adtally.functions.events import CLICK, PURCHASE, clicked_campaign, is_tracked, is_type
+from adtally.functions.events import CLICK, EVENT_ORDER, PURCHASE, clicked_campaign, is_tracked, is_type
 from adtally.operators.cleaning import clean_records
-from adtally.operators.joins import lookup
 from adtally.operators.sequences import Sequences, max_before
+from adtally.periods import Lookback
 from adtally.scratch import materialize
 
 ATTRIBUTION_WINDOW = timedelta(days=30)
 
-# Channel types are a short list that the ad service defines. Far more than that means a wrong column.
-MAX_CHANNELS = 1000
+
+def ad_clicks_and_purchases(events: DataFrame) -> DataFrame:
+    """The purchases and the clicks on ads, the latter with their ``campaign_id``, that have a user and a time."""
+    relevant = events.filter(is_tracked() & is_type(CLICK, PURCHASE))
+    relevant = relevant.select("user_id", *EVENT_ORDER, "event_type", clicked_campaign().alias("campaign_id"))
+    return relevant.filter(is_type(PURCHASE) | F.isnotnull("campaign_id"))
 
 
 def with_last_click(events: DataFrame, within: timedelta, *details: str) -> DataFrame:
@@ -36,58 +38,47 @@ def with_last_click(events: DataFrame, within: timedelta, *details: str) -> Data
 
 def credit_last_click(events: DataFrame, campaigns: DataFrame, within: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """Purchases per campaign of the buyer's last ad click, against its spend. A null campaign holds the rest."""
-    credited = (
-        with_last_click(materialize(_ad_clicks_and_purchases(events)), within, "campaign_id")
-        .groupBy(F.col("click.campaign_id").alias("campaign_id"))
-        .agg(F.count("*").alias("purchases"))
-    )
-    spend = clean_records(campaigns, text=()).groupBy(F.col("id").alias("campaign_id")).agg(F.sum("cost").alias("cost"))
-    return credited.join(spend, "campaign_id", "left").withColumn("cost_per_purchase", F.col("cost") / F.col("purchases"))
+    credited = _credited_purchases(events, within).groupBy("campaign_id").agg(F.count("*").alias("purchases"))
+    records = clean_records(campaigns, text=()).withColumnRenamed("id", "campaign_id")
+    spend = records.groupBy("campaign_id").agg(F.sum("cost").alias("cost"))
+    cost_per_purchase = F.col("cost") / F.col("purchases")
+    return credited.join(spend, "campaign_id", "left").withColumn("cost_per_purchase", cost_per_purchase)
 
 
-def credit_channels(events: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Share the credit among ad channels by how far the chance of a purchase falls without each.
+def purchase_lags(events: DataFrame, budgets: DataFrame, within: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
+    """Per channel, the purchases by whole days since the last ad click, and the share made by then.
 
-    Spark reduces all users' paths to counts of moves between channels. Only that small matrix is fetched.
+    The share shows how much of a channel's credit a shorter attribution window would keep.
     """
-    channels = budgets.select("campaign_id", "channel_type")
-    touches = lookup(_ad_clicks_and_purchases(events), channels, ["campaign_id"], "left")
-    touches = touches.filter(is_type(PURCHASE) | F.isnotnull("channel_type"))
-    touches = materialize(touches.select("user_id", *EVENT_ORDER, "channel_type", is_type(PURCHASE).alias("is_purchase")))
-    steps = Sequences.of(touches, "user_id", EVENT_ORDER).with_next("channel_type", "is_purchase").rows()
-    counted = steps.filter(~F.col("is_purchase")).groupBy("channel_type", "next_channel_type", "next_is_purchase").count()
-
-    moves = counted.limit(MAX_CHANNELS * (MAX_CHANNELS + 2) + 1).collect()
-    names = sorted({move.channel_type for move in moves} | {move.next_channel_type for move in moves} - {None})
-    if len(names) > MAX_CHANNELS:
-        raise ValueError(f"expected at most {MAX_CHANNELS} channel types")
-    schema = "channel_type string, touches long, removal_effect double, credit_share double"
-    return events.sparkSession.createDataFrame(_removal_effects(names, moves), schema)
-
-
-def _ad_clicks_and_purchases(events: DataFrame) -> DataFrame:
-    relevant = events.filter(is_tracked() & is_type(CLICK, PURCHASE))
-    relevant = relevant.select("user_id", *EVENT_ORDER, "event_type", clicked_campaign().alias("campaign_id"))
-    return relevant.filter(is_type(PURCHASE) | F.isnotnull("campaign_id"))
+    lag_days = F.timestamp_diff("DAY", "clicked_at", "purchased_at").cast("int").alias("lag_days")
+    per_campaign = _credited_purchases(events, within).groupBy("campaign_id", lag_days).count()
+    lags = per_campaign.join(budgets, "campaign_id").groupBy("channel_type", "lag_days")
+    channel = Window.partitionBy("channel_type")
+    share = F.sum("purchases").over(channel.orderBy("lag_days")) / F.sum("purchases").over(channel)
+    return lags.agg(F.sum("count").alias("purchases")).withColumn("cumulative_share", share)
 
 
-def _removal_effects(names: list[str], moves: list) -> list[tuple]:
-    """Removing a channel loses the walks that reach it, times their chance of buying from there."""
-    index = {name: position for position, name in enumerate(names)}
-    touches, purchases, onward = np.zeros(len(names)), np.zeros(len(names)), np.zeros((len(names), len(names)))
-    for channel, next_channel, is_purchase, count in moves:
-        touches[index[channel]] += count
-        if is_purchase:
-            purchases[index[channel]] += count
-        elif next_channel is not None:
-            onward[index[channel], index[next_channel]] += count
-    if not purchases.any():
-        return [(name, int(count), None, None) for name, count in zip(names, touches, strict=True)]
-
-    # A touch that no other touch leads to starts a path.
-    starts = touches - onward.sum(axis=0)
-    expected_visits = np.linalg.inv(np.eye(len(names)) - onward / touches[:, None])
-    buys_from = expected_visits @ (purchases / touches)
-    paths_reaching = starts @ expected_visits / expected_visits.diagonal()
-    effects = np.clip(paths_reaching * buys_from / (starts @ buys_from), 0, 1)
-    return list(zip(names, map(int, touches), effects.tolist(), (effects / effects.sum()).tolist(), strict=True))
+def reconcile_clicks(campaigns: DataFrame, events: DataFrame, lookback: Lookback) -> DataFrame:
+    """Each campaign's billed clicks through the as-of date, beside the ad clicks that the site saw.
+
+    A campaign with a low ``arrival_rate`` has broken tracking or pays for clicks that never reach the site.
+    """
+    billed = (
+        clean_records(campaigns.filter(lookback.contains(F.col("date"))), text=())
+        .groupBy(F.col("id").alias("campaign_id"))
+        .agg(F.sum("cost").alias("cost"), F.sum("clicks").alias("billed_clicks"))
+    )
+    arrived = (
+        events.filter(is_type(CLICK) & lookback.contains_moment(F.col("timestamp")))
+        .groupBy(clicked_campaign().alias("campaign_id"))
+        .agg(F.count("*").alias("site_clicks"))
+        .filter(F.isnotnull("campaign_id"))
+    )
+    both = billed.join(arrived, "campaign_id", "full").fillna(0)
+    return both.withColumn("arrival_rate", F.try_divide("site_clicks", "billed_clicks"))
+
+
+def _credited_purchases(events: DataFrame, within: timedelta) -> DataFrame:
+    return with_last_click(materialize(ad_clicks_and_purchases(events)), within, "campaign_id").select(
+        "click.campaign_id", F.col("click.timestamp").alias("clicked_at"), F.col("timestamp").alias("purchased_at")
+    )

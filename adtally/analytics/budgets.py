@@ -83,7 +83,7 @@ def reallocate_budgets(campaigns: DataFrame, budgets: DataFrame, lookback: Lookb
     conversions = F.col("conversions").cast("double")
     wanted = F.col("micros_per_conversion") * conversions
     proposed = F.least(F.greatest(wanted, _floor().cast("double")), _ceiling().cast("double"))
-    return lookup(enabled, _conversion_prices(enabled), ["customer_id"], "left").select(
+    return lookup(enabled, materialize(_conversion_prices(enabled)), ["customer_id"], "left").select(
         "campaign_id",
         "customer_id",
         _daily_budget().alias("daily_budget"),
@@ -117,7 +117,7 @@ def _conversion_prices(enabled: DataFrame) -> DataFrame:
         .rows()
     )
     # What an account has left to share out once every campaign has its floor.
-    spare = enabled.groupBy("customer_id").agg(F.sum(F.col("amount_micros") - _floor()).alias("spare"))
+    spare = materialize(enabled.groupBy("customer_id").agg(F.sum(F.col("amount_micros") - _floor()).alias("spare")))
     slope = (F.col("slope") + F.col("slope_change")).cast("double")
     room = (F.col("spare") - F.col("fixed") - F.col("fixed_change")).cast("double")
     affordable = lookup(pieces, spare, ["customer_id"]).filter(slope * F.col("price") <= room)

@@ -41,7 +41,9 @@ def totals_by_dimension(analysis: DataFrame, dimensions: Sequence[str] = DIMENSI
     )
 
 
-def audience_cube(campaigns: DataFrame, lookback: Lookback, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS) -> DataFrame:
+def audience_cube(
+    campaigns: DataFrame, lookback: Lookback, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS
+) -> DataFrame:
     """Pooled performance for every subset of ``dimensions``; ``grouped_by`` names the subset.
 
     The cube is built over the finest cells, so the records are not copied once per subset.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.events import PURCHASE, event_date, is_tracked, is_type
+from adtally.functions.events import PAGE_VIEW, PURCHASE, clicked_campaign, event_date, is_tracked, is_type
 from adtally.functions.numbers import finite_or_null, floor_divide
 from adtally.functions.times import MICROS_PER_SECOND, micros_between, week_start
 from adtally.operators.cleaning import dated_records
@@ -65,6 +65,18 @@ def purchase_rates_by_depth(users: DataFrame, events: DataFrame, days: int = 30)
     )
 
 
+def traffic_by_hour_of_week(events: DataFrame) -> DataFrame:
+    """Page views, ad clicks and purchases for each weekday (Monday is 1) and hour of the visitor's clock."""
+    hours = events.filter(F.isnotnull("timestamp")).groupBy(
+        (F.weekday(event_date()) + 1).alias("weekday"), F.hour("timestamp").alias("hour")
+    )
+    return hours.agg(
+        F.count_if(is_type(PAGE_VIEW)).alias("page_views"),
+        F.count(clicked_campaign()).alias("ad_clicks"),
+        F.count_if(is_type(PURCHASE)).alias("purchases"),
+    ).withColumn("purchases_per_ad_click", F.try_divide("purchases", "ad_clicks"))
+
+
 def daily_overview(campaigns: DataFrame, visits: DataFrame, events: DataFrame) -> DataFrame:
     """Ad spend, tracked visits, site users and purchases for every date that any of the inputs has."""
     spend = dated_records(campaigns, text=()).groupBy("date")
@@ -74,7 +86,9 @@ def daily_overview(campaigns: DataFrame, visits: DataFrame, events: DataFrame) -
     tracked = tracked.groupBy(F.col("visit_date").alias("date")).agg(F.count("*").alias("visits"))
 
     traffic = events.filter(F.isnotnull("timestamp")).groupBy(event_date().alias("date"))
-    traffic = traffic.agg(F.count_distinct("user_id").alias("site_users"), F.count_if(is_type(PURCHASE)).alias("purchases"))
+    traffic = traffic.agg(
+        F.count_distinct("user_id").alias("site_users"), F.count_if(is_type(PURCHASE)).alias("purchases")
+    )
 
     days = spend.join(tracked, "date", "full").join(traffic, "date", "full").fillna(0)
     return days.withColumn("cost_per_purchase", F.try_divide("cost", "purchases"))

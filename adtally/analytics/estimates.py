@@ -12,8 +12,8 @@ from adtally.scratch import materialize
 SKETCH_BITS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimated quantile is off by at most one in this many positions.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size is exact up to as many values. Beyond, a rank's standard error is about 0.014%.
+QUANTILE_SKETCH_SIZE = 8192
 
 # Counters per url that could be frequent. With this many, few rare urls share a frequent one's counter.
 COUNTERS_PER_FREQUENT_URL = 32
@@ -41,7 +41,9 @@ def campaign_reach(events: DataFrame, budgets: DataFrame) -> DataFrame:
     clicks = events.filter(F.isnotnull("user_id") & is_type(CLICK)).groupBy(clicked_campaign().alias("campaign_id"))
     per_campaign = clicks.agg(F.count("*").alias("ad_clicks"), _user_sketch())
     scope = (
-        F.when(F.grouping("customer_id") == 1, "all").when(F.grouping("campaign_id") == 1, "account").otherwise("campaign")
+        F.when(F.grouping("customer_id") == 1, "all")
+        .when(F.grouping("campaign_id") == 1, "account")
+        .otherwise("campaign")
     )
     return (
         per_campaign.join(budgets, "campaign_id")
@@ -54,16 +56,19 @@ def campaign_reach(events: DataFrame, budgets: DataFrame) -> DataFrame:
 def metric_quantiles(campaigns: DataFrame) -> DataFrame:
     """The estimated median and tail of single records' CPC and CTR, per country and campaign type."""
     peers = ("country", "campaign_type")
-    metrics = clean_records(campaigns, text=peers).select(
-        *peers,
-        F.when(F.col("clicks") > 0, cost_per_click()).alias("cpc"),
-        F.when(F.col("impressions") > 0, click_through_rate()).alias("ctr"),
-    )
-    values = metrics.unpivot(list(peers), ["cpc", "ctr"], "metric", "value").filter(F.isnotnull("value"))
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return values.groupBy(*peers, "metric").agg(
-        F.count("*").alias("value_count"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES))
+    metrics = {
+        "cpc": F.when(F.col("clicks") > 0, cost_per_click()),
+        "ctr": F.when(F.col("impressions") > 0, click_through_rate()),
+    }
+    sketches = (
+        clean_records(campaigns, text=peers)
+        .groupBy(*peers)
+        .agg(*(F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias(name) for name, value in metrics.items()))
+        .unpivot(list(peers), list(metrics), "metric", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
     )
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return sketches.filter(F.col("value_count") > 0).withColumns(estimates).drop("sketch")
 
 
 def frequent_urls(events: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -80,7 +85,7 @@ def frequent_urls(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     is_frequent = F.try_divide("count", F.lit(total)) >= min_share
     candidates = urls.join(F.broadcast(counters.filter(is_frequent)), "counter", "semi")
     frequent = candidates.groupBy("url").count().filter(is_frequent)
-    return frequent.select("url", F.col("count").alias("estimated_count"), F.lit(total).cast("long").alias("total_events"))
+    return frequent.toDF("url", "estimated_count").withColumn("total_events", F.lit(total).cast("long"))
 
 
 def _user_sketch() -> Column:

@@ -7,19 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.events import PAGE_VIEW, PURCHASE, is_tracked, is_type, page
+from adtally.functions.events import EVENT_ORDER, PAGE_VIEW, PURCHASE, is_tracked, is_type, page
 from adtally.functions.times import MICROS_PER_SECOND, micros_between
 from adtally.operators.joins import lookup
 from adtally.operators.markov import success_probabilities
 from adtally.operators.sequences import Sequences
-from adtally.operators.sessions import SESSION_GAP
+from adtally.operators.sessions import SESSION_GAP, sessionize
 from adtally.scratch import materialize
 
 FUNNEL_PAGES = ("/home", "/product", "/cart", "/checkout")
 
-# Events with equal timestamps are ordered by id.
-EVENT_ORDER = ("timestamp", "event_id")
-
 
 def funnel(events: DataFrame, pages: Sequence[str] = FUNNEL_PAGES) -> DataFrame:
     """How many users got through each of ``pages`` and then to a purchase, each step strictly after the last.
@@ -31,19 +28,26 @@ def funnel(events: DataFrame, pages: Sequence[str] = FUNNEL_PAGES) -> DataFrame:
         "user_id", "timestamp", page().alias("page"), is_type(PURCHASE).alias("is_purchase")
     )
     relevant = materialize(placed.filter(F.col("page").isin(*pages) | F.col("is_purchase")))
-    steps = [*((name, F.col("page") == name) for name in pages), (PURCHASE, F.col("is_purchase"))]
 
-    rows, arrivals, previous_count = [], None, F.lit(None)
-    for number, (name, matches) in enumerate(steps, start=1):
+    reached: list[DataFrame] = []
+    for matches in [*(F.col("page") == name for name in pages), F.col("is_purchase")]:
         candidates = relevant.filter(matches)
-        if arrivals is not None:
-            candidates = lookup(candidates, arrivals, ["user_id"]).filter(F.col("timestamp") > F.col("arrived_at"))
-        arrivals = materialize(candidates.groupBy("user_id").agg(F.min("timestamp").alias("arrived_at")))
-        counted = arrivals.agg(F.count("*").alias("user_count"))
-        step_rate = F.try_divide("user_count", previous_count).alias("step_rate")
-        rows.append(counted.select(F.lit(number).alias("step"), F.lit(name).alias("step_name"), "user_count", step_rate))
-        previous_count = counted.scalar()
-    return reduce(DataFrame.unionByName, rows)
+        if reached:
+            candidates = lookup(candidates, reached[-1], ["user_id"]).filter(F.col("timestamp") > F.col("arrived_at"))
+        reached.append(materialize(candidates.groupBy("user_id").agg(F.min("timestamp").alias("arrived_at"))))
+    return _step_counts([*pages, PURCHASE], reached)
+
+
+def landing_pages(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions that start on each page, and the shares of them that bounce and that buy."""
+    sessions = sessionize(events, gap, first_event=F.struct(*EVENT_ORDER, page().alias("page")))
+    count = F.count("*")
+    return sessions.groupBy(F.col("first_event.page").alias("landing_page")).agg(
+        count.alias("sessions"),
+        F.avg("page_views").alias("mean_page_views"),
+        (F.count_if(F.col("event_count") == 1) / count).alias("bounce_rate"),
+        (F.count_if(F.col("purchases") > 0) / count).alias("purchase_rate"),
+    )
 
 
 def page_moves(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -56,7 +60,7 @@ def page_moves(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .groupBy(F.col("page").alias("from_page"), F.col("next_page").alias("to_page"))
         .agg(F.count("*").alias("moves"), F.avg(seconds).alias("mean_seconds"))
     )
-    departures = moves.groupBy("from_page").agg(F.sum("moves").alias("departures"))
+    departures = materialize(moves.groupBy("from_page").agg(F.sum("moves").alias("departures")))
     share = (F.col("moves") / F.col("departures")).alias("share")
     return lookup(moves, departures, ["from_page"]).select("from_page", "to_page", "moves", share, "mean_seconds")
 
@@ -80,6 +84,20 @@ def page_values(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return success_probabilities(transitions).toDF("page", "views", "purchase_probability")
 
 
+def _step_counts(names: Sequence[str], reached: Sequence[DataFrame]) -> DataFrame:
+    """One row per step, also for a step that nobody reached, from the users who reached each."""
+    tagged = (users.select(F.lit(index).alias("index")) for index, users in enumerate(reached))
+    tallies = [F.count_if(F.col("index") == index) for index in range(len(names))]
+    counted = reduce(DataFrame.union, tagged).agg(F.array(*tallies).alias("counts"))
+    index = F.col("index")
+    return counted.select("counts", F.posexplode("counts").alias("index", "user_count")).select(
+        (index + 1).alias("step"),
+        F.get(F.lit(list(names)), index).alias("step_name"),
+        "user_count",
+        F.try_divide("user_count", F.get("counts", index - 1)).alias("step_rate"),
+    )
+
+
 def _pages(events: DataFrame) -> DataFrame:
     return events.filter(is_tracked()).select("user_id", *EVENT_ORDER, page().alias("page"))
 

@@ -8,6 +8,7 @@ from adtally.operators.cleaning import recent_records
 from adtally.operators.joins import lookup
 from adtally.operators.performance import exact_totals
 from adtally.periods import Lookback
+from adtally.schemas import AMOUNTS
 from adtally.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def wasted_spend(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     """Keywords that cost money without converting, in campaigns that do convert, with their share of its cost."""
     keys = ("id", "ad_group", "keyword")
     keywords = materialize(exact_totals(recent_records(campaigns, lookback, text=keys), keys))
-    converting = (
+    converting = materialize(
         keywords.groupBy("id")
         .agg(
             to_two_places(F.sum("conversions")).alias("campaign_conversions"),
@@ -45,3 +46,26 @@ def wasted_spend(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     return lookup(wasted, converting, ["id"]).select(
         *keys, "clicks", cost.alias("cost"), (cost / F.col("campaign_cost")).alias("cost_share")
     )
+
+
+def overlapping_keywords(campaigns: DataFrame, budgets: DataFrame, lookback: Lookback) -> DataFrame:
+    """Keywords on which several campaigns of one account bid against each other in the same country.
+
+    The best campaign has most conversions; of equals the cheaper, then the lower id. ``contested_cost`` is what
+    all the others spent.
+    """
+    keyword = ("country", "keyword")
+    bids = (
+        recent_records(campaigns.filter(F.col("keyword") != ""), lookback, text=keyword)
+        .groupBy(F.col("id").alias("campaign_id"), *keyword)
+        .agg(rounded_sum("conversions"), rounded_sum("cost"))
+    )
+    owned = lookup(materialize(bids), budgets.select("campaign_id", "customer_id"), ["campaign_id"])
+    best = F.min(F.struct(-F.col("conversions"), "cost", "campaign_id"))
+    contests = owned.groupBy("customer_id", *keyword).agg(
+        F.count("*").alias("campaign_count"),
+        *(F.sum(name).cast("double").alias(name) for name in AMOUNTS),
+        best["campaign_id"].alias("best_campaign_id"),
+        (F.sum("cost") - best["cost"]).cast("double").alias("contested_cost"),
+    )
+    return contests.filter(F.col("campaign_count") > 1)

@@ -1,5 +1,6 @@
 """Checks on the raw inputs, to see what cleaning and loading will fill in, drop or count twice."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,28 @@ def profile_columns(campaigns: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(campaigns: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Dimension values that differ from a more common one only by case or padding, with that usual spelling.
+
+    Reports compare text exactly, so each of these shows up as a place or keyword of its own.
+    """
+    values = campaigns.unpivot([], list(dimensions), "dimension", "value").filter(F.isnotnull("value"))
+    spellings = materialize(
+        values.groupBy("dimension", "value")
+        .agg(F.count("*").alias("records"))
+        .withColumn("folded", F.lower(F.trim("value")))
+    )
+    most_common = F.min(F.struct(-F.col("records"), "value"))["value"]
+    disputed = materialize(
+        spellings.groupBy("dimension", "folded")
+        .agg(most_common.alias("usual_value"), F.count("*").alias("ways"))
+        .filter(F.col("ways") > 1)
+    )
+    compared = lookup(spellings, disputed, ["dimension", "folded"])
+    unusual = compared.filter(F.col("value") != F.col("usual_value"))
+    return unusual.select("dimension", "value", "usual_value", "records")
+
+
 def conflicting_records(campaigns: DataFrame) -> DataFrame:
     """Segment-days that are stored with differing measures, so that deduplication keeps them all."""
     days = dated_records(campaigns).groupBy(*CAMPAIGN_KEY, "date", *DIMENSIONS)
@@ -106,7 +129,7 @@ def lateness_profile(sent_events: DataFrame) -> DataFrame:
 def _repeated_ids(sent: DataFrame) -> DataFrame:
     """Per day, the rows that repeat their id's first row (resent) and those that differ from it (collisions)."""
     sent = sent.select("event_id", "seq", "sent_date", F.struct(*EVENT.names[1:]).alias("event"))
-    originals = (
+    originals = materialize(
         sent.groupBy("event_id")
         .agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"), F.min_by("event", "seq").alias("original"))
         .filter(F.col("copies") > 1)
@@ -114,7 +137,9 @@ def _repeated_ids(sent: DataFrame) -> DataFrame:
     )
     repeats = lookup(sent, originals, ["event_id"]).filter(F.col("seq") != F.col("first_seq"))
     is_copy = F.col("event") == F.struct(*EVENT.names[1:])
-    return repeats.groupBy("sent_date").agg(F.count_if(is_copy).alias("resent"), F.count_if(~is_copy).alias("collisions"))
+    return repeats.groupBy("sent_date").agg(
+        F.count_if(is_copy).alias("resent"), F.count_if(~is_copy).alias("collisions")
+    )
 
 
 def _cell(field: StructField) -> Column:

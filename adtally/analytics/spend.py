@@ -26,7 +26,8 @@ def compare_periods(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     """Each campaign's cost, CTR and CPC through the as-of date, beside those of the period before."""
     both = campaigns.filter(F.col("date").between(lookback.previous().start, lookback.as_of))
     is_current = lookback.contains(F.col("date")).alias("is_current")
-    periods = clean_records(both, text=()).groupBy("id", is_current).agg(*sums(COUNTS), exact_sum("cost").alias("exact"))
+    records = clean_records(both, text=())
+    periods = records.groupBy("id", is_current).agg(*sums(COUNTS), exact_sum("cost").alias("exact"))
     periods = periods.withColumn("cost", F.col("exact").cast("double"))
 
     figures = {"cost": F.col("cost"), "ctr": click_through_rate(), "cpc": cost_per_click()}
@@ -43,7 +44,8 @@ def compare_periods(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
 
 def spend_concentration(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     """Rank all campaigns that spent anything, with the running share of the total."""
-    spend = recent_records(campaigns, lookback, text=()).groupBy("id").agg(rounded_sum("cost")).filter(F.col("cost") > 0)
+    records = recent_records(campaigns, lookback, text=())
+    spend = records.groupBy("id").agg(rounded_sum("cost")).filter(F.col("cost") > 0)
     spend = materialize(spend.withColumns({"ranking": F.lit("all"), "descending_cost": -F.col("cost")}))
     total = spend.agg(F.sum("cost").cast("double")).scalar()
     ranked = (
@@ -75,15 +77,17 @@ def rolling_totals(campaigns: DataFrame, days: int) -> DataFrame:
 def spend_spikes(campaigns: DataFrame, days: int, min_history: int = 7, factor: int = DEFAULT_FACTOR) -> DataFrame:
     """Dates on which a campaign spent over ``factor`` times its mean on its active dates in the ``days`` before."""
     history = _by_campaign_and_day().rangeBetween(-days, -1)
-    daily = daily_spend(campaigns).withColumns(
-        {"history_days": F.count("*").over(history).cast("int"), "history_cost": F.sum("cost").over(history)}
+    # A sliding window adds each row up many times, which is far cheaper in whole cents than in decimals.
+    daily = daily_spend(campaigns).select("id", "date", (F.col("cost") * 100).cast("long").alias("cents"))
+    daily = daily.withColumns(
+        {"history_days": F.count("*").over(history).cast("int"), "history_cents": F.sum("cents").over(history)}
     )
-    history_days, history_cost = F.col("history_days"), F.col("history_cost")
+    cents, history_days, history_cents = F.col("cents"), F.col("history_days"), F.col("history_cents")
     spikes = daily.filter(
-        (history_days >= min_history) & (history_cost > 0) & (F.col("cost") * history_days > history_cost * factor)
+        (history_days >= min_history) & (history_cents > 0) & (cents * history_days > history_cents * factor)
     )
-    baseline_cost = (history_cost.cast("double") / history_days).alias("baseline_cost")
-    return spikes.select("id", "date", F.col("cost").cast("double"), baseline_cost, "history_days")
+    baseline_cost = (history_cents / history_days / 100).alias("baseline_cost")
+    return spikes.select("id", "date", (cents / 100).alias("cost"), baseline_cost, "history_days")
 
 
 def delivery_gaps(campaigns: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from adtally.cli.arguments import build_parser
 from adtally.cli.locations import Locations
+from adtally.scratch import scratch_scope
 from adtally.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, so the process ends with an error status."""
     args = build_parser().parse_args(argv)
-    args.command(Locations(build_session(args.master), args.connections), args)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        args.command(Locations(spark, args.connections), args)

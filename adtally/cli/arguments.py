@@ -19,6 +19,8 @@ OPTIONS = {
     "data": {"help": "the folder of <dataset>.parquet inputs"},
     "topic": {"help": "a message folder, or kafka:TOPIC"},
     "warehouse": {"help": "the warehouse folder"},
+    "quarantine": {"help": "the folder for input that the database refuses"},
+    "event-table": {"default": "events", "help": "the database's event table (default: %(default)s)"},
     "table": {"help": "the folder of the stored table"},
     "analytics": {"help": "the analysis table: a folder, or db:TABLE"},
     "anomalies": {"help": "the anomaly table: a folder, or db:TABLE"},
@@ -61,6 +63,7 @@ def build_parser() -> ArgumentParser:
     add(commands.analyze, ["campaigns", "analytics", "anomalies"], [*_PERIOD, "factor", "clear-stale"])
     add(commands.analyze_rows, ["campaigns", "analytics"], ["factor", "idle-as-null"])
     add(commands.load, ["campaigns", "sessions", "warehouse"], ["load-name", "strict"])
+    add(commands.load_into_database, ["campaigns", "sessions", "quarantine"], ["event-table", "strict"])
     add(commands.ingest, _INGEST, [*_PERIOD, "load-name", "language"])
     add(commands.ingest_continuously, _INGEST, [*_PERIOD, "load-name", "every"]).set_defaults(every="10 seconds")
     add(commands.relay_events, ["events", "topic", "warehouse", "checkpoint"], ["follow"])
@@ -68,6 +71,7 @@ def build_parser() -> ArgumentParser:
 
     consume = add(commands.consume, ["topic", "warehouse", "checkpoint"], ["every", "strict"])
     consume.add_argument("kind", choices=commands.TOPIC_CONSUMERS)
+    add(commands.consume_into_database, ["topic", "quarantine", "checkpoint"], ["event-table", "every", "strict"])
     add(commands.take, ["topic", "table"], ["max-events", "time-limit"])
     add(commands.upsert_visits, ["visits", "warehouse", "checkpoint"], ["every"])
     live_events = add(commands.live_events, ["events", "table", "checkpoint"], ["every"])

@@ -6,6 +6,7 @@ from argparse import Namespace
 from adtally.cli.locations import Locations
 from adtally.jobs.campaign_analysis import run_campaign_analysis
 from adtally.jobs.daily_totals import DailyTotals
+from adtally.jobs.database_load import consume_events_into_database, load_database
 from adtally.jobs.history import backfill_lookbacks
 from adtally.jobs.ingest import IngestInputs, ingest_and_report, ingesting, load_warehouse
 from adtally.jobs.relay import relaying_events, total_streamed_campaigns
@@ -19,7 +20,7 @@ from adtally.sources.account_reports import list_accounts, read_account_reports
 from adtally.sources.datasets import stream_parquet
 from adtally.sources.session_files import export_visits, read_lines
 from adtally.sources.table import Load, Table
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.warehouse import DatabaseWarehouse, Warehouse
 from adtally.streaming.bounded import consume_bounded
 from adtally.streaming.campaigns import keep_campaign_metrics, raise_campaign_alerts
 from adtally.streaming.consumers import consume_campaigns, consume_events, consume_visits
@@ -41,7 +42,8 @@ LIVE_EVENT_TABLES = {
 
 def analyze(at: Locations, args: Namespace) -> None:
     """Total the lookback per segment, derive its ratios, and store the analysis and anomaly tables."""
-    campaigns, analytics, anomalies = at.read(args.campaigns, CAMPAIGN), at.target(args.analytics), at.target(args.anomalies)
+    campaigns = at.read(args.campaigns, CAMPAIGN)
+    analytics, anomalies = at.target(args.analytics), at.target(args.anomalies)
     run_campaign_analysis(campaigns, analytics, anomalies, _lookback(args), args.factor, args.clear_stale).show()
 
 
@@ -56,6 +58,12 @@ def load(at: Locations, args: Namespace) -> None:
     load_warehouse(at.read(args.campaigns, CAMPAIGN), args.sessions, args.warehouse, _load(args), args.strict)
 
 
+def load_into_database(at: Locations, args: Namespace) -> None:
+    """The same load into the tables of a relational database, which are created if absent."""
+    warehouse = DatabaseWarehouse(at.database(), args.quarantine, args.event_table)
+    load_database(at.read(args.campaigns, CAMPAIGN), args.sessions, warehouse, args.strict)
+
+
 def ingest(at: Locations, args: Namespace) -> None:
     """Load campaigns, session files and the event topic, then store a text report on each campaign."""
     warehouse, wording = Warehouse(at.spark, args.warehouse), WORDINGS[args.language]
@@ -93,6 +101,13 @@ def consume(at: Locations, args: Namespace) -> None:
     TOPIC_CONSUMERS[args.kind](messages, warehouse, _run(args), args.strict).awaitTermination()
 
 
+def consume_into_database(at: Locations, args: Namespace) -> None:
+    """Consume the event topic into the event table of a relational database."""
+    warehouse = DatabaseWarehouse(at.database(), args.quarantine, args.event_table)
+    messages = at.topic(args.topic).subscribe()
+    consume_events_into_database(messages, warehouse, _run(args), args.strict).awaitTermination()
+
+
 def take(at: Locations, args: Namespace) -> None:
     """Land the next messages of a topic, up to a count and an optional time limit."""
     count = consume_bounded(at.topic(args.topic), args.table, args.max_events, args.time_limit)

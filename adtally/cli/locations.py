@@ -36,9 +36,13 @@ class Locations:
     def target(self, location: str) -> Target:
         """A database table or a stored table."""
         if location.startswith(DATABASE_PREFIX):
-            return Database(self.spark, **self._connection("database")).table(location.removeprefix(DATABASE_PREFIX))
+            return self.database().table(location.removeprefix(DATABASE_PREFIX))
         return Table(self.spark, location)
 
+    def database(self) -> Database:
+        """The database of the connections file."""
+        return Database(self.spark, **self._connection("database"))
+
     def topic(self, location: str) -> Topic:
         """A Kafka topic or a message folder."""
         if location.startswith(KAFKA_PREFIX):

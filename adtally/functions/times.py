@@ -4,7 +4,7 @@ Event times carry no zone. Several built-in functions first convert them through
 which shifts times around a daylight-saving change. Nothing here depends on that zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def start_of_day(day: date) -> Column:
+    """The midnight at which ``day`` begins, as a timestamp literal without a zone."""
+    return wall_clock(datetime.combine(day, time.min))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """The exact number of microseconds from ``start`` to ``end``."""
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")

@@ -8,7 +8,6 @@ from adtally.operators.anomalies import DEFAULT_FACTOR, Limits, overall_limits
 from adtally.operators.performance import analyze_segments
 from adtally.operators.reports import show
 from adtally.periods import Lookback
-from adtally.schemas import SEGMENT_KEY
 from adtally.sources.targets import Target, overwrite_if_nonempty
 
 PREVIEW_ROWS = 5
@@ -33,9 +32,9 @@ class CampaignAnalysis:
 
     def show(self, count: int = PREVIEW_ROWS) -> None:
         """Print a few rows of both tables."""
-        show("Campaign segments:", self.segments, SEGMENT_KEY, count)
+        show("Campaign segments:", self.segments, count)
         if self.has_anomalies:
-            show("Anomalous segments:", self.anomalies, SEGMENT_KEY, count)
+            show("Anomalous segments:", self.anomalies, count)
         else:
             print("No anomalies were found.")
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.cleaning import fill_measures
-from adtally.operators.loading import quarantine_messages
+from adtally.operators.loading import decode_for_loading, quarantine_messages
 from adtally.operators.maintenance import add_totals
-from adtally.operators.messages import accepted_messages, decode_messages
+from adtally.operators.messages import accepted_messages
 from adtally.operators.performance import sums
 from adtally.schemas import AMOUNTS, CAMPAIGN_RECORD, COUNTS, DATE, DEAD_LETTER, DOUBLE, LONG, TEXT, schema_of
-from adtally.scratch import cached
+from adtally.scratch import materialize
 from adtally.sources.table import Load, Table
 
 DAILY_KEY = schema_of(date=DATE, country=TEXT, campaign_type=TEXT)
@@ -31,10 +31,10 @@ class DailyTotals:
         """Merge in the campaign records that have a date."""
         dated = fill_measures(records.filter(F.isnotnull("date")))
         totals = dated.groupBy(*DAILY_KEY.names).agg(F.count("*").alias("records"), *sums())
-        add_totals(self.table, totals, DAILY_KEY.names, Load(load_name))
+        add_totals(self.table, materialize(totals), DAILY_KEY.names, Load(load_name))
 
     def add_messages(self, messages: DataFrame, load_name: str) -> None:
         """Merge in the valid campaign messages and quarantine the others."""
-        with cached(decode_messages(messages, CAMPAIGN_RECORD)) as decoded:
-            quarantine_messages(decoded, self.rejected_messages, Load(load_name))
-            self.add_records(accepted_messages(decoded, CAMPAIGN_RECORD), load_name)
+        decoded = materialize(decode_for_loading(messages, CAMPAIGN_RECORD))
+        quarantine_messages(decoded, self.rejected_messages, Load(load_name))
+        self.add_records(accepted_messages(decoded, CAMPAIGN_RECORD), load_name)

@@ -40,7 +40,9 @@ class Relay:
             pass
 
 
-def relaying_events(events: DataFrame, topic: Topic, warehouse: Warehouse, checkpoint: str) -> AbstractContextManager[Relay]:
+def relaying_events(
+    events: DataFrame, topic: Topic, warehouse: Warehouse, checkpoint: str
+) -> AbstractContextManager[Relay]:
     """Within the block, publish a stream of events and land them in the event table, the first per id."""
     return _relaying(encode_messages(events, EVENT), topic, consume_events, warehouse, checkpoint)
 
@@ -58,10 +60,9 @@ def total_streamed_campaigns(
     """Relay a stream of campaign records until it is drained, then total the stored ones by name and segment."""
     with relaying_campaigns(campaigns, topic, warehouse, checkpoint) as relay:
         relay.drain()
-    key = ["name", *DIMENSIONS]
-    totals = raw_totals(warehouse.campaigns.read(), lookback, key)
+    totals = raw_totals(warehouse.campaigns.read(), lookback, ["name", *DIMENSIONS])
     totals = materialize(totals.select("name", "records", *MEASURES, *DIMENSIONS))
-    show(f"{totals.count()} segment totals:", totals, key, PREVIEW_ROWS)
+    show(f"{totals.count()} segment totals:", totals, PREVIEW_ROWS)
     return totals
 
 

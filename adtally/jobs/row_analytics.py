@@ -8,7 +8,6 @@ from adtally.operators.anomalies import DEFAULT_FACTOR, record_anomaly_reason, r
 from adtally.operators.cleaning import clean_records
 from adtally.operators.performance import with_record_ratios
 from adtally.operators.reports import show
-from adtally.schemas import SEGMENT_KEY
 from adtally.sources.targets import Target
 
 PREVIEW_ROWS = 20
@@ -33,7 +32,7 @@ class RowAnalytics:
     def show(self, count: int = PREVIEW_ROWS) -> None:
         """Print some of the anomalies, if there are any."""
         if not self.anomalies.isEmpty():
-            show("Anomalous records:", self.anomalies, [*SEGMENT_KEY, "date"], count)
+            show("Anomalous records:", self.anomalies, count)
 
     def _is_anomaly(self) -> Column:
         return record_anomaly_reason(self.cpc_limit).isNotNull()

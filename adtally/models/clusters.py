@@ -22,7 +22,8 @@ def cluster_users(users: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
 
     Both are null for a user with a missing, non-finite or negative value.
     """
-    is_usable = F.coalesce(reduce(and_, (finite_or_null(F.col(name).cast("double")) >= 0 for name in FEATURES)), F.lit(False))
+    in_range = (finite_or_null(F.col(name).cast("double")) >= 0 for name in FEATURES)
+    is_usable = F.coalesce(reduce(and_, in_range), F.lit(False))
     unusable = users.filter(~is_usable).select(
         "user_id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")
     )
@@ -36,7 +37,8 @@ def cluster_users(users: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
     vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
     learner = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster")
     assigned = materialize(learner.fit(vectors).transform(vectors).drop("features"))
-    return _with_distance(_fill_empty_clusters(assigned, distinct_points)).select(*unusable.columns).unionByName(unusable)
+    placed = _with_distance(_fill_empty_clusters(assigned, distinct_points))
+    return placed.select(*unusable.columns).unionByName(unusable)
 
 
 def _standardised(users: DataFrame) -> DataFrame:

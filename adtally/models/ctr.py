@@ -38,6 +38,8 @@ def predict_segment_ctr(campaigns: DataFrame, cutoff: date) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(DIMENSIONS), outputCol="features", numFeatures=HASHED_FEATURES)
     outcomes = F.stack(F.lit(2), F.lit(1), "clicks", F.lit(0), F.col("impressions") - F.col("clicks"))
     examples = hasher.transform(past).select("features", outcomes.alias("label", "weight")).filter(F.col("weight") > 0)
-    learner = LogisticRegression(weightCol="weight", regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS
+    )
     scored = learner.fit(examples).transform(hasher.transform(current))
     return scored.select(*current.columns, (PERCENT * vector_to_array("probability")[1]).alias("predicted_ctr"))

@@ -30,7 +30,8 @@ def score_segments(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     features = [F.log1p(F.greatest(name, F.lit(0)).cast("double")).alias(f"x{i}") for i, name in enumerate(MEASURES)]
     segments = materialize(totals.select(*SEGMENT_KEY, *features))
 
-    scored = lookup(segments, _factorised(_moments(segments)), ["campaign_type"], "left", nulls_match=True)
+    models = materialize(_factorised(_moments(segments)))
+    scored = lookup(segments, models, ["campaign_type"], "left", nulls_match=True)
     # Each residual is the part of a feature that the features before it do not explain.
     for i in _AXES:
         explained = [F.col(f"loading{i}{j}") * F.col(f"residual{j}") for j in range(i)]

@@ -1,6 +1,6 @@
 """Each known user's chance of buying in the coming month."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.events import PURCHASE, event_date, is_tracked, is_type, page
-from adtally.functions.times import wall_clock
+from adtally.functions.times import start_of_day
 from adtally.scratch import materialize
 
 BUYING_PAGES = ("/cart", "/checkout")
@@ -22,7 +22,7 @@ def score_users(events: DataFrame, cutoff: date, horizon_days: int = 31) -> Data
     Later events are never read. The model learns on the same question moved one horizon back: what users
     had done by then, against whether they went on to buy before the cutoff.
     """
-    past = events.filter(is_tracked() & (F.col("timestamp") < wall_clock(datetime.combine(cutoff, time.min))))
+    past = events.filter(is_tracked() & (F.col("timestamp") < start_of_day(cutoff)))
     days = past.groupBy("user_id", event_date().alias("day")).agg(
         F.count("*").alias("events"),
         F.count_if(is_type(PURCHASE)).alias("purchases"),

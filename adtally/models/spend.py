@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.analytics.spend import daily_spend
-from adtally.operators.cleaning import dated_records
+from adtally.operators.cleaning import clean_records
 from adtally.scratch import materialize
 
 WEEK = 7
@@ -21,12 +21,13 @@ def forecast_spend(campaigns: DataFrame, first_day: date, days: int = WEEK) -> D
     of the last four weeks that favours recent days, so it follows a campaign that starts or stops but not
     a single spike.
     """
-    daily = materialize(dated_records(campaigns, text=()).groupBy("id", "date").agg(F.sum("cost").alias("cost")))
     history_start, last_day = first_day - timedelta(days=HISTORY_DAYS), first_day + timedelta(days=days - 1)
+    records = clean_records(campaigns.filter(F.col("date").between(history_start, last_day)), text=())
+    daily = materialize(records.groupBy("id", "date").agg(F.sum("cost").alias("cost")))
     is_past = F.col("date") < first_day
-    factor = _weekday_factors(daily.filter(is_past & (F.col("date") >= history_start)))[F.weekday("date")]
+    factor = _weekday_factors(daily.filter(is_past))[F.weekday("date")]
 
-    known = daily.filter(is_past).select("id").distinct()
+    known = campaigns.filter(is_past).select("id").distinct()
     calendar = known.withColumn("date", F.explode(F.sequence(F.lit(history_start), F.lit(last_day))))
     series = calendar.join(daily, ["id", "date"], "left").fillna(0, ["cost"])
 
@@ -35,7 +36,8 @@ def forecast_spend(campaigns: DataFrame, first_day: date, days: int = WEEK) -> D
     level = F.percentile(F.try_divide("cost", factor), 0.5, recency)
     levels = series.filter(is_past).groupBy("id").agg(F.greatest(level, F.lit(0.0)).alias("level"))
     coming = series.filter(~is_past).join(levels, "id")
-    return coming.select("id", "date", F.col("cost").alias("actual_cost"), (F.col("level") * factor).alias("forecast_cost"))
+    forecast = F.col("level") * factor
+    return coming.select("id", "date", F.col("cost").alias("actual_cost"), forecast.alias("forecast_cost"))
 
 
 def fit_response_curves(campaigns: DataFrame, min_days: int = 10) -> DataFrame:

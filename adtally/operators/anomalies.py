@@ -86,7 +86,7 @@ def peer_anomalies(
 ) -> DataFrame:
     """Segments whose CPC or CTR is anomalous among their peers, which expensive markets would otherwise hide."""
     segments = materialize(analysis.select(*SEGMENT_KEY, "cpc", "ctr"))
-    compared = lookup(segments, baseline(segments, peers, factor), peers, nulls_match=True)
+    compared = lookup(segments, materialize(baseline(segments, peers, factor)), peers, nulls_match=True)
     rules = Limits(F.col("cpc_limit"), F.col("ctr_limit")).rules()
     return compared.filter(rules["cpc"] | rules["ctr"]).select(
         *segments.columns, F.col("mean_cpc").alias("peer_mean_cpc"), F.col("mean_ctr").alias("peer_mean_ctr")

@@ -44,11 +44,10 @@ def condense_text(rows: DataFrame, keep: Collection[str]) -> DataFrame:
 def clean_records(campaigns: DataFrame, text: Collection[str] | None = None) -> DataFrame:
     """Drop exact duplicates, then fill the measures. Records that differ only by null against 0 both stay.
 
-    ``text`` names the text columns that the caller needs, if not all of them.
+    ``text`` names the text columns that the caller needs, if not all; the others are condensed.
     """
     compared = campaigns if text is None else condense_text(campaigns, text)
-    kept = [name for name in compared.columns if name in campaigns.columns]
-    return fill_measures(compared.dropDuplicates().select(*kept))
+    return fill_measures(compared.dropDuplicates())
 
 
 def recent_records(campaigns: DataFrame, lookback: Lookback, text: Collection[str] | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ def lookup(
     """Add the columns of ``dimension``, which has one row per key, to ``facts``, whose keys may be skewed.
 
     A small dimension is broadcast. Of a large one only the rows of the most common keys are, and all other
-    facts take a shuffle join. ``how`` is 'inner' or 'left'.
+    facts take a shuffle join. ``how`` is 'inner' or 'left'. The dimension is read more than once, so
+    materialize it first if it is costly to compute.
     """
 
     def join(left: DataFrame, right: DataFrame, kind: str, null_safe: bool = True) -> DataFrame:
@@ -44,7 +45,6 @@ def lookup(
         equal = [F.equal_null(key, twin) if null_safe else F.col(key) == F.col(twin) for key, twin in twins.items()]
         return left.join(right.withColumnsRenamed(twins), equal, kind).drop(*twins.values())
 
-    dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension), how, nulls_match)
 

@@ -1,28 +1,31 @@
 """Putting incoming rows into the warehouse, and what it refuses into quarantine."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.operators.cleaning import null_non_finite
 from adtally.operators.maintenance import IdentityAppender, insert_absent, upsert_last_wins
-from adtally.operators.messages import rejected_messages
-from adtally.operators.session_lines import rejected_lines, validate_lines
-from adtally.operators.text_limits import declared_limits, first_overlong_column
-from adtally.operators.verdicts import is_ok
-from adtally.schemas import FILE_LINE
+from adtally.operators.messages import decode_messages, rejected_messages
+from adtally.operators.session_lines import LINE_ORDER, accepted_lines, rejected_lines, validate_lines
+from adtally.operators.text_limits import first_overlong_column
+from adtally.operators.verdicts import if_rejected
+from adtally.schemas import FILE_LINE, declared_limits
 from adtally.scratch import materialize
 from adtally.sources.table import Load, Table
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.warehouse import Quarantine, Warehouse
 
 
-def load_campaigns(records: DataFrame, warehouse: Warehouse, keep_ids: bool = False, load: Load | None = None) -> DataFrame:
-    """Append campaign records, each under a new id unless ``keep_ids``, and return them as stored.
+def load_campaigns(records: DataFrame, warehouse: Warehouse, keep_ids: bool = False, load: Load | None = None) -> None:
+    """Append campaign records, each under a new id unless ``keep_ids``.
 
     Non-finite numbers are stored as null. Loading again appends again, unless it is the same ``load``.
     """
-    fitting = null_non_finite(quarantine_overlong(records, warehouse, load))
+    fitting = screen_campaigns(records, declared_limits(warehouse.campaigns.schema), warehouse.quarantine, load)
     target = warehouse.campaigns if keep_ids else IdentityAppender(warehouse.campaigns)
-    return target.append(fitting, load)
+    target.append(null_non_finite(fitting), load)
 
 
 def load_session_lines(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
@@ -30,30 +33,42 @@ def load_session_lines(lines: DataFrame, warehouse: Warehouse, strict: bool = Fa
 
     With ``strict``, an invalid line fails the load before anything is stored.
     """
-    valid = screen_session_lines(lines, warehouse.rejected_lines, strict).filter(is_ok()).drop("verdict")
-    upsert_last_wins(warehouse.users, valid, "user_id", ["file_name", "line_no"])
+    screened = screen_session_lines(lines, warehouse.quarantine, strict)
+    upsert_last_wins(warehouse.users, accepted_lines(screened), "user_id", LINE_ORDER)
 
 
-def screen_session_lines(lines: DataFrame, quarantine: Table, strict: bool = False) -> DataFrame:
+def screen_session_lines(lines: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:
     """Validate CSV lines, quarantine the invalid ones with their text, and return every verdict without it."""
-    validated = materialize(validate_lines(lines, strict).withColumn("line", F.when(~is_ok(), F.col("line"))))
-    insert_absent(quarantine, rejected_lines(validated), FILE_LINE.names)
+    validated = materialize(validate_lines(lines, strict).withColumn("line", if_rejected("line")))
+    insert_absent(quarantine.session_lines, rejected_lines(validated), FILE_LINE.names)
     return validated.drop("line")
 
 
-def quarantine_overlong(records: DataFrame, warehouse: Warehouse, load: Load | None = None) -> DataFrame:
-    """Quarantine the records with text longer than the campaign table declares, and return the others."""
-    limits = {name: limit for name, limit in declared_limits(warehouse.campaigns.schema).items() if name in records.columns}
+def screen_campaigns(
+    records: DataFrame, text_limits: Mapping[str, int], quarantine: Quarantine, load: Load | None = None
+) -> DataFrame:
+    """Quarantine the records with text longer than its limit, and return the others."""
+    limits = {name: limit for name, limit in text_limits.items() if name in records.columns}
     if not limits:
         return records
     overlong = first_overlong_column(limits)
     rejects = records.filter(overlong.isNotNull()).withColumn("reason", F.concat(overlong, F.lit("_too_long")))
-    warehouse.rejected_campaigns.append(rejects, load)
+    quarantine.campaigns.append(rejects, load)
     return records.filter(overlong.isNull())
 
 
+def decode_for_loading(messages: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
+    """Decode messages, keeping the raw text only of those that go to quarantine."""
+    return decode_messages(messages.select("seq", "value"), schema, strict).withColumn("value", if_rejected("value"))
+
+
 def quarantine_messages(decoded: DataFrame, dead_letters: Table, load: Load | None = None) -> None:
-    """Add the invalid messages to a dead-letter table, except those at positions that it already holds."""
+    """Add the invalid messages to a dead-letter table, except those at positions that it already holds.
+
+    Only letters within the range of the new positions are compared, so the scan skips the older files.
+    """
     rejects = rejected_messages(decoded)
-    if not rejects.isEmpty():
-        insert_absent(dead_letters, rejects, ["seq"], load)
+    count, first, last = rejects.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+    if count:
+        known = dead_letters.read().filter(F.col("seq").between(first, last))
+        dead_letters.append(rejects.join(known, "seq", "anti"), load)

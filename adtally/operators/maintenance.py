@@ -20,22 +20,23 @@ class IdentityAppender:
     """Appends rows to a table, each under a new positive ``id`` above all that are stored. Ids have gaps.
 
     Every task numbers its own rows within a range of its own, so there is no shuffle and no single task
-    that sees all rows. The table is searched for its highest id only when someone else has changed it.
+    that sees all rows. The search for the highest id reads each stored file only once.
     """
 
     def __init__(self, table: Table):
         self.table = table
-        self._highest = 0
-        self._last_append: tuple[int, DataFrame] | None = None
+        self._highest_id = 0
+        self._searched_version = 0
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Append ``rows`` and return them as stored, with their ids."""
-        version, appended = self._last_append or (None, None)
-        unseen = appended if version == self.table.version else self.table.read()
-        self._highest = max(self._highest, unseen.agg(F.max("id")).first()[0] or 0)
-        stored = self.table.append(rows.withColumn("id", F.monotonically_increasing_id() + self._highest + 1), load)
-        self._last_append = (self.table.version, stored)
-        return stored
+        version = self.table.version
+        if not self.table.is_new():
+            unsearched = self.table.written_after(self._searched_version)
+            self._highest_id = max(self._highest_id, unsearched.agg(F.max("id")).first()[0] or 0)
+        self._searched_version = version
+        self.table.append(rows.withColumn("id", F.monotonically_increasing_id() + self._highest_id + 1), load)
+        return self.table.written_after(version)
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -65,7 +66,11 @@ def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], load: Load
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame | None, days: Collection[date] | None = None, load: Load | None = None
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame | None,
+    days: Collection[date] | None = None,
+    load: Load | None = None,
 ) -> None:
     """Remove the stored rows that match one of the distinct ``keys`` and add ``rows`` in their place.
 
@@ -115,7 +120,7 @@ def upsert_outcomes(before: DataFrame, winners: DataFrame, key: str) -> DataFram
 
 
 def add_totals(table: Table, totals: DataFrame, keys: Sequence[str], load: Load) -> None:
-    """Add ``totals`` to the stored ones with the same keys, once per load.
+    """Add the materialized ``totals`` to the stored ones with the same keys, once per load.
 
     In a table that is partitioned by day, only the days that occur in ``totals`` are read and rewritten.
     """
@@ -124,9 +129,6 @@ def add_totals(table: Table, totals: DataFrame, keys: Sequence[str], load: Load)
     if table.is_new():
         table.append(totals, load)
         return
-    days = None
-    if day_column := table.day_column:
-        totals = materialize(totals)
-        days = distinct_days(totals, F.col(day_column))
+    days = distinct_days(totals, F.col(table.day_column)) if table.day_column else None
     amounts = [name for name in totals.columns if name not in keys]
     table.replace(table.read(days).unionByName(totals).groupBy(*keys).agg(*sums(amounts)), days, load)

@@ -6,11 +6,16 @@ from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from adtally.functions.text import iso_timestamp, parse_strictly
 from adtally.operators.cleaning import null_non_finite
-from adtally.operators.verdicts import OK, fail_unless_ok, is_ok, with_verdict
-from adtally.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of
+from adtally.operators.text_limits import first_overlong_column
+from adtally.operators.verdicts import OK, fail_unless_ok, is_ok, judged
+from adtally.schemas import DATE, LONG, TEXT, TIMESTAMP, declared_limits, schema_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_mark"
+_SENT_AS_TEXT = (DATE, TIMESTAMP)
+
+# How a JSON array, object, boolean or number looks once Spark has read it into a text column.
+_PRINTED_JSON = r'\A(?:[\[{]|(?:true|false|-?[0-9.]+(?:[eE][-+]?[0-9]+)?|"-?Infinity")\z)'
 
 
 def encode_messages(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -31,20 +36,22 @@ def decode_messages(messages: DataFrame, schema: StructType, strict: bool = Fals
     """Add a ``verdict``, the ``field`` at fault and the typed fields of ``schema`` to each message.
 
     The verdict is the first that applies of 'bad_json' (not a standard JSON object), 'missing_key' (a
-    field is absent; an explicit null is present), 'bad_value' (a field breaks its type) and 'ok'. Extra
-    keys are ignored. The typed fields are null unless it is 'ok'. With ``strict``, anything else fails.
+    field is absent; an explicit null is present), 'bad_value' (a field breaks its type or declared length)
+    and 'ok'. Extra keys are ignored. The typed fields are null unless it is 'ok'. With ``strict``, anything
+    else fails.
+
+    Every message is parsed straight to the column types. That reads an absent or mistyped field as null and
+    any JSON value as text, so the few messages that leave such a doubt are parsed again for their JSON types.
     """
-    names = schema.names
-    parsed = messages.withColumn("_items", _parse_with_end_mark(F.col("value"), schema))
-    parsed = parsed.withColumn("_object", _only_object(F.col("_items"), F.col("value")))
-    parsed = parsed.withColumns({_kind(name): F.schema_of_variant(F.col("_object")[name]) for name in names})
-    parsed = parsed.withColumns({field.name: _typed_value(field) for field in schema})
-    parsed = parsed.withColumns(
-        {
-            "_missing": F.coalesce(*(F.when(F.isnull(_kind(name)), name) for name in names)),
-            "_faulty": F.coalesce(*(F.when(_breaks_type(field), field.name) for field in schema)),
-        }
-    )
+    parsed = _with_json_types(_with_typed_fields(messages, schema), schema)
+    missing = F.coalesce(*(F.when(F.isnull(f"_json.{name}"), name) for name in schema.names))
+    mistyped = F.coalesce(*(F.when(_breaks_type(field), field.name) for field in schema))
+    examined = F.isnotnull("_json")
+    faulty = F.when(examined, mistyped)
+    if limits := declared_limits(schema):
+        faulty = F.coalesce(faulty, first_overlong_column(limits))
+    parsed = parsed.withColumns({"_missing": F.when(examined, missing), "_faulty": faulty})
+
     verdict = (
         F.when(F.isnull("_object"), "bad_json")
         .when(F.isnotnull("_missing"), "missing_key")
@@ -53,8 +60,8 @@ def decode_messages(messages: DataFrame, schema: StructType, strict: bool = Fals
     )
     if strict:
         verdict = fail_unless_ok(verdict, F.concat_ws(" ", F.lit("message"), F.col("seq").cast("string")))
-    field = F.when(F.isnotnull("_object"), F.coalesce("_missing", "_faulty")).alias("field")
-    return with_verdict(parsed.withColumn("verdict", verdict), messages.columns, names, [field])
+    findings = {"verdict": verdict, "field": F.coalesce("_missing", "_faulty")}
+    return judged(parsed.withColumns(findings), messages.columns, list(findings), schema.names)
 
 
 def accepted_messages(decoded: DataFrame, schema: StructType) -> DataFrame:
@@ -67,36 +74,36 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     return decoded.filter(~is_ok()).select("seq", F.col("verdict").alias("reason"), "field", "value")
 
 
-def _parse_with_end_mark(text: Column, schema: StructType) -> Column:
-    """Parse ``[text, {end mark}]`` with every field as a variant, which keeps its JSON type.
+def _with_typed_fields(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Add the fields of ``schema``, and ``_object``, which is null unless the message is one JSON object.
 
-    Spark's parser stops after the first value and ignores whatever follows. Reaching an end mark that the
-    text cannot contain itself, its own hash, proves that the text was exactly one JSON value.
+    Spark's parser stops after the first value and ignores whatever follows. So ``[message, end mark]`` is
+    parsed, with a mark that the message cannot contain, its own hash. Finding it in second place is the proof.
     """
-    loose = schema_of(**dict.fromkeys([*schema.names, _END_MARK], VariantType()))
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-    return F.from_json(wrapped, ArrayType(loose), _STANDARD_JSON)
-
-
-def _only_object(items: Column, text: Column) -> Column:
-    return F.when(F.get(items, 1)[_END_MARK].try_cast("long") == F.xxhash64(text), F.get(items, 0))
-
-
-def _kind(name: str) -> str:
-    """The column with a field's JSON type: 'VOID' for an explicit null, and null for an absent key."""
-    return f"_kind_of_{name}"
+    sent = {field.name: TEXT if field.dataType in _SENT_AS_TEXT else field.dataType for field in schema}
+    mark = F.xxhash64("value")
+    marked = F.concat(F.lit("["), "value", F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    items = F.from_json(marked, ArrayType(schema_of(**sent, **{_END_MARK: LONG})), _STANDARD_JSON)
+    times = [field for field in schema if field.dataType in _SENT_AS_TEXT]
+    return (
+        messages.withColumn("_items", items)
+        .withColumn("_object", F.when(F.get("_items", 1)[_END_MARK] == mark, F.get("_items", 0)))
+        .select("*", "_object.*")
+        .withColumns({field.name: parse_strictly(F.col(field.name), field.dataType) for field in times})
+    )
 
 
-def _typed_value(field: StructField) -> Column:
-    value, kind = F.col("_object")[field.name], F.col(_kind(field.name))
-    if field.dataType in (INT, LONG):
-        return F.when(kind == "BIGINT", value.try_cast(field.dataType))
-    if field.dataType == DOUBLE:
-        return F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), value.try_cast(DOUBLE))
-    text = F.when(kind == "STRING", value.try_cast(TEXT))
-    return text if field.dataType == TEXT else parse_strictly(text, field.dataType)
+def _with_json_types(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``_json``: the fields as variants, which keep their JSON type; null where there is no doubt."""
+    pattern = F.lit(_PRINTED_JSON)
+    doubts = [F.isnull(name) for name in schema.names]
+    doubts += [F.rlike(field.name, pattern) for field in schema if field.dataType == TEXT]
+    variants = F.from_json("value", schema_of(**dict.fromkeys(schema.names, VariantType())), _STANDARD_JSON)
+    return parsed.withColumn("_json", F.when(F.isnotnull("_object") & F.greatest(*doubts), variants))
 
 
 def _breaks_type(field: StructField) -> Column:
-    undecoded = F.isnull(field.name)
-    return undecoded & (F.col(_kind(field.name)) != "VOID") if field.nullable else undecoded
+    sent, is_null = f"_json.{field.name}", F.isnull(field.name)
+    fault_if_null = ~F.is_variant_null(sent) if field.nullable else True
+    fault_if_read = F.schema_of_variant(sent) != "STRING" if field.dataType == TEXT else False
+    return F.when(is_null, fault_if_null).otherwise(fault_if_read)

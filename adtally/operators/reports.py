@@ -1,6 +1,5 @@
 """The text report on each campaign, and previews of tables for people to read."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from string import Formatter
 
@@ -60,12 +59,7 @@ def campaign_reports(campaigns: DataFrame, lookback: Lookback, wording: ReportWo
     return totals.select(*CAMPAIGN_KEY, F.concat(*pieces).alias("report"))
 
 
-def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, so that a rerun shows the same ones."""
-    return rows.orderBy(*order).limit(count)
-
-
-def show(title: str, rows: DataFrame, order: Sequence[str], count: int) -> None:
-    """Print a titled preview."""
+def show(title: str, rows: DataFrame, count: int) -> None:
+    """Print any ``count`` rows under a title. They are not sorted, as that would read the whole table."""
     print(title)
-    preview(rows, order, count).show(count, truncate=False)
+    rows.show(count, truncate=False)

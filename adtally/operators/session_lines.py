@@ -1,15 +1,19 @@
 """Validating the lines of session CSV files, each against the header of its own file."""
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.text import parse_strictly
 from adtally.operators.joins import lookup
-from adtally.operators.verdicts import OK, fail_unless_ok, is_ok, with_verdict
+from adtally.operators.verdicts import OK, fail_unless_ok, is_ok, judged
 from adtally.schemas import FILE_LINE, VISIT
+from adtally.scratch import materialize
+
+# Files load in name order.
+LINE_ORDER = ("file_name", "line_no")
 
 # One field by RFC 4180: quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -28,7 +32,8 @@ def validate_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     body = lines.filter((F.col("line_no") != 1) & (line != ""))
     rows = lookup(body, _file_layouts(lines), ["file_name"], "left").withColumn("_fields", _split(line))
 
-    rows = rows.withColumns({_text(name): F.get("_fields", F.col("_indexes")[name]) for name in VISIT.names})
+    fields = {_text(name): F.get("_fields", F.get("_indexes", number)) for number, name in enumerate(VISIT.names)}
+    rows = rows.withColumns(fields)
     rows = rows.withColumns({_text(name): _unquote(F.col(_text(name))) for name in VISIT.names})
     rows = rows.withColumns({field.name: parse_strictly(F.col(_text(field.name)), field.dataType) for field in VISIT})
 
@@ -42,7 +47,12 @@ def validate_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
     if strict:
         verdict = fail_unless_ok(verdict, F.format_string("%s line %d", "file_name", "line_no"))
-    return with_verdict(rows.withColumn("verdict", verdict), FILE_LINE.names, VISIT.names, [])
+    return judged(rows.withColumn("verdict", verdict), FILE_LINE.names, ["verdict"], VISIT.names)
+
+
+def accepted_lines(validated: DataFrame) -> DataFrame:
+    """The place and the typed visit columns of each valid line."""
+    return validated.filter(is_ok()).select(*LINE_ORDER, *VISIT.names)
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:
@@ -51,13 +61,13 @@ def rejected_lines(validated: DataFrame) -> DataFrame:
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:
-    """For each file with a usable header: its number of fields, and the index of each visit column."""
+    """For each header: the index of each visit column, and the number of fields, null if it is unusable."""
     names = F.col("names")
     headers = lines.filter(F.col("line_no") == 1).withColumn("names", F.transform(_split(F.col("line")), _unquote))
-    named_once = [F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in VISIT.names]
-    indexes = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in VISIT.names]
-    layouts = headers.filter(reduce(and_, named_once))
-    return layouts.select("file_name", F.size(names).alias("_width"), F.struct(*indexes).alias("_indexes"))
+    named_once = F.forall(F.lit(VISIT.names), lambda name: F.size(names) - F.size(F.array_remove(names, name)) == 1)
+    indexes = F.transform(F.lit(VISIT.names), lambda name: (F.array_position(names, name) - 1).cast("int"))
+    layouts = headers.select("file_name", F.when(named_once, F.size(names)).alias("_width"), indexes.alias("_indexes"))
+    return materialize(layouts)
 
 
 def _split(line: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.events import PAGE_VIEW, PURCHASE, is_tracked, is_type
@@ -18,12 +18,12 @@ SESSION = schema_of(
 )
 
 
-def sessionize(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per session of the events that have a user and a time."""
-    return merge_sessions(session_fragments(events, gap), gap)
+def sessionize(events: DataFrame, gap: timedelta = SESSION_GAP, **least: Column) -> DataFrame:
+    """One row per session of the events that have a user and a time, with the ``least`` of further values."""
+    return merge_sessions(session_fragments(events, gap, **least), gap)
 
 
-def session_fragments(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def session_fragments(events: DataFrame, gap: timedelta = SESSION_GAP, **least: Column) -> DataFrame:
     """Each user's events summed up per time slot as long as the gap, with the columns of a session.
 
     Events within one slot always share a session. Summing them first leaves even the busiest user with no
@@ -36,7 +36,8 @@ def session_fragments(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
         F.count("*").alias("event_count"),
         F.count_if(is_type(PAGE_VIEW)).alias("page_views"),
         F.count_if(is_type(PURCHASE)).alias("purchases"),
-    ).select(*SESSION.names)
+        *(F.min(value).alias(name) for name, value in least.items()),
+    ).select(*SESSION.names, *least)
 
 
 def merge_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -51,6 +52,7 @@ def merge_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             *sums(["event_count", "page_views", "purchases"]),
+            *(F.min(name).alias(name) for name in fragments.columns if name not in SESSION.names),
         )
         .drop("session")
     )

@@ -1,29 +1,9 @@
-"""Declared text lengths. They are kept in a table's schema, and nothing is ever truncated to fit."""
+"""Checking text against declared lengths. Nothing is ever truncated to fit."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-_MAX_LENGTH = "max_length"
-
-
-def declare_limits(schema: StructType, limits: Mapping[str, int]) -> StructType:
-    """``schema`` with the greatest length, in Unicode code points, declared on the named columns."""
-    return StructType(
-        [
-            StructField(field.name, field.dataType, field.nullable, {_MAX_LENGTH: limits[field.name]})
-            if field.name in limits
-            else field
-            for field in schema
-        ]
-    )
-
-
-def declared_limits(schema: StructType) -> dict[str, int]:
-    """The declared lengths by column name."""
-    return {field.name: field.metadata[_MAX_LENGTH] for field in schema if _MAX_LENGTH in field.metadata}
 
 
 def first_overlong_column(limits: Mapping[str, int]) -> Column:
@@ -34,6 +14,6 @@ def first_overlong_column(limits: Mapping[str, int]) -> Column:
 def length_violations(rows: DataFrame, limits: Mapping[str, int], identify_by: Sequence[str]) -> DataFrame:
     """One row for each value that is longer than declared."""
     values = rows.unpivot(list(identify_by), list(limits), "column_name", "bad_value")
-    limit_of = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))
-    measured = values.withColumns({"actual_length": F.length("bad_value"), _MAX_LENGTH: limit_of[F.col("column_name")]})
-    return measured.filter(F.col("actual_length") > F.col(_MAX_LENGTH))
+    limit = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))[F.col("column_name")]
+    measured = values.withColumns({"actual_length": F.length("bad_value"), "max_length": limit})
+    return measured.filter(F.col("actual_length") > F.col("max_length"))

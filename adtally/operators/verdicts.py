@@ -1,5 +1,7 @@
 """Shared by the decoders that give every incoming line or message a verdict."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,22 @@ def is_ok() -> Column:
     return F.col("verdict") == OK
 
 
+def if_rejected(column: str) -> Column:
+    """The column for a row that failed validation, and null for any other."""
+    return F.when(~is_ok(), F.col(column))
+
+
 def fail_unless_ok(verdict: Column, subject: Column) -> Column:
     """``verdict``, but any other than 'ok' fails the job with a message that names ``subject``."""
-    return F.when(verdict == OK, verdict).otherwise(F.raise_error(F.concat_ws(" ", subject, F.lit("rejected:"), verdict)))
+    complaint = F.concat_ws(" ", subject, F.lit("rejected:"), verdict)
+    return F.when(verdict == OK, verdict).otherwise(F.raise_error(complaint))
 
 
-def with_verdict(rows: DataFrame, carried: list[str], values: list[str], details: list[Column]) -> DataFrame:
-    """The ``carried`` columns, then the verdict, the ``details`` and the ``values``, null unless it is 'ok'.
+def judged(rows: DataFrame, carried: Sequence[str], findings: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns, the ``findings`` such as the verdict, and the ``values``, null unless it is 'ok'.
 
     The computed columns pass through a one-element generator. Otherwise Spark would push a filter on the
     verdict down to the raw text, and parse every row again for each check that the verdict is made of.
     """
-    guarded = [F.when(is_ok(), F.col(name)).alias(name) for name in values]
-    return rows.select(*carried, F.inline(F.array(F.struct("verdict", *details, *guarded))))
+    outcome = F.struct(*findings, F.when(is_ok(), F.struct(*values)).alias("_values"))
+    return rows.select(*carried, F.inline(F.array(outcome))).select(*carried, *findings, "_values.*")

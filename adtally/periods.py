@@ -5,6 +5,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column
 
+from adtally.functions.times import start_of_day
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -29,3 +31,7 @@ class Lookback:
     def contains(self, day: Column) -> Column:
         """Whether ``day`` lies from the start through the as-of date."""
         return day.between(self.start, self.as_of)
+
+    def contains_moment(self, moment: Column) -> Column:
+        """The same for a timestamp, as plain bounds that reach the scan."""
+        return (moment >= start_of_day(self.start)) & (moment < start_of_day(self.as_of + timedelta(days=1)))

@@ -166,7 +166,7 @@ FROM figures
 
 def anomaly_summary(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
     """The means behind the anomaly limits, and how many segments each rule flags."""
-    return summarize_anomalies(analyze_segments(read_dataset(spark, data_dir, "campaigns"), lookback))
+    return summarize_anomalies(analyze_segments(read_dataset(spark, data_dir, "campaigns"), lookback, text=()))
 
 
 ANOMALY_SUMMARY_SQL = f"""

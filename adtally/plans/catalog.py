@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from adtally.plans import analysis, dashboard, estimates, ingest, live, models, quality, spend, traffic, warehouse
-
-_MODULES = (analysis, warehouse, ingest, live, quality, dashboard, spend, traffic, estimates, models)
+from adtally.plans import (
+    analysis,
+    attribution,
+    dashboard,
+    estimates,
+    ingest,
+    live,
+    models,
+    quality,
+    spend,
+    traffic,
+    warehouse,
+)
+
+_MODULES = (analysis, warehouse, ingest, live, quality, dashboard, spend, traffic, attribution, estimates, models)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics.dashboard import audience_cube, mean_ctr_by_country, mean_ctr_by_geography, totals_by_dimension
-from adtally.analytics.keywords import top_keywords, wasted_spend
+from adtally.analytics.keywords import overlapping_keywords, top_keywords, wasted_spend
 from adtally.operators.performance import analyze_segments
 from adtally.periods import Lookback
 from adtally.plans.shared import ANALYSIS, CLEANED, DEFAULT_PERIOD, MEASURE_SUMS, RATIO_COLUMNS, rounded_sum_sql
@@ -13,7 +13,8 @@ from adtally.sources.datasets import read_dataset
 
 def avg_ctr_by_country(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
     """The mean CTR of each country's segments, for the dashboard's map."""
-    return mean_ctr_by_country(analyze_segments(read_dataset(spark, data_dir, "campaigns"), lookback))
+    campaigns = read_dataset(spark, data_dir, "campaigns")
+    return mean_ctr_by_country(analyze_segments(campaigns, lookback, text=["country"]))
 
 
 AVG_CTR_BY_COUNTRY_SQL = f"WITH {ANALYSIS} SELECT country, avg(ctr) AS avg_ctr FROM analysis GROUP BY country"
@@ -21,7 +22,8 @@ AVG_CTR_BY_COUNTRY_SQL = f"WITH {ANALYSIS} SELECT country, avg(ctr) AS avg_ctr F
 
 def geo_drilldown(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
     """The mean CTR at each level of the map's drill path: overall, country and city."""
-    return mean_ctr_by_geography(analyze_segments(read_dataset(spark, data_dir, "campaigns"), lookback))
+    campaigns = read_dataset(spark, data_dir, "campaigns")
+    return mean_ctr_by_geography(analyze_segments(campaigns, lookback, text=["country", "city"]))
 
 
 GEO_DRILLDOWN_SQL = f"""
@@ -94,5 +96,28 @@ keywords AS (
 converting AS (
     SELECT id, {rounded_sum_sql("cost")}::DOUBLE AS total
     FROM recent GROUP BY id HAVING total > 0 AND {rounded_sum_sql("conversions")} > 0)
-SELECT id, ad_group, keyword, clicks, spent AS cost, spent / total AS cost_share FROM keywords JOIN converting USING (id)
+SELECT id, ad_group, keyword, clicks, spent AS cost, spent / total AS cost_share
+FROM keywords JOIN converting USING (id)
+"""
+
+
+def keyword_overlap(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
+    """Keywords on which an account's campaigns compete with each other, and the campaign that does best on each."""
+    campaigns, budgets = (read_dataset(spark, data_dir, name) for name in ("campaigns", "campaign_budgets"))
+    return overlapping_keywords(campaigns, budgets, lookback)
+
+
+KEYWORD_OVERLAP_SQL = f"""
+WITH {CLEANED},
+bids AS (
+    SELECT customer_id, country, keyword, id,
+        {rounded_sum_sql("conversions")} AS converted, {rounded_sum_sql("cost")} AS spent
+    FROM recent JOIN campaign_budgets ON campaign_id = id WHERE keyword <> '' GROUP BY ALL),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY customer_id, country, keyword ORDER BY converted DESC, spent, id) AS place
+    FROM bids)
+SELECT customer_id, country, keyword, count(*) AS campaign_count, sum(converted)::DOUBLE AS conversions,
+    sum(spent)::DOUBLE AS cost, min(id) FILTER (place = 1) AS best_campaign_id,
+    (sum(spent) FILTER (place > 1))::DOUBLE AS contested_cost
+FROM ranked GROUP BY ALL HAVING campaign_count > 1
 """

@@ -6,7 +6,15 @@ from adtally.jobs.ingest import IngestInputs, ingest_and_report, ingesting
 from adtally.jobs.relay import POLL_INTERVAL, relaying_events, total_streamed_campaigns
 from adtally.periods import Lookback
 from adtally.plans.analysis import CAMPAIGN_TOTALS_SQL, REPORT_FIGURES
-from adtally.plans.shared import DECODED_EVENTS, DEFAULT_PERIOD, DIMENSION_LIST, FINITE, LAST_VISITS, MEASURE_SUMS, START
+from adtally.plans.shared import (
+    DECODED_EVENTS,
+    DEFAULT_PERIOD,
+    DIMENSION_LIST,
+    FINITE,
+    LAST_VISITS,
+    MEASURE_SUMS,
+    START,
+)
 from adtally.schemas import CAMPAIGN, EVENT, VISIT
 from adtally.scratch import materialize, scratch_folder
 from adtally.sources.datasets import dataset_path, read_dataset, stream_dataset

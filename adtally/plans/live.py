@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.periods import Lookback
-from adtally.plans.shared import CLEANED, DECODED_CAMPAIGNS, DEFAULT_PERIOD, MEASURE_SUMS, PAGE, RATIO_COLUMNS, sessions_sql
+from adtally.plans.shared import (
+    CLEANED,
+    DECODED_CAMPAIGNS,
+    DEFAULT_PERIOD,
+    MEASURE_SUMS,
+    PAGE,
+    RATIO_COLUMNS,
+    sessions_sql,
+)
 from adtally.scratch import scratch_folder
 from adtally.sources.datasets import read_dataset, stream_dataset
 from adtally.sources.table import Table
@@ -26,7 +34,9 @@ def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame
     return _drained(keep_unrepeated_events, stream_dataset(spark, data_dir, "user_events"))
 
 
-def stream_campaign_running_metrics(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
+def stream_campaign_running_metrics(
+    spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD
+) -> DataFrame:
     """Each campaign's totals and ratios, kept current as its records arrive."""
     return _drained(keep_campaign_metrics, stream_dataset(spark, data_dir, "campaigns"), lookback)
 
@@ -50,7 +60,8 @@ rated AS (
         coalesce(conversions / nullif(clicks, 0), 0) AS conversion_rate,
         (SELECT 3 * avg(if(clicks = 0, 0, cost / clicks)) FROM cleaned) AS cpc_limit
     FROM accepted)
-SELECT *, CASE WHEN conversion_rate <= 1 THEN 'cpc' WHEN cpc > cpc_limit THEN 'both' ELSE 'conversion_rate' END AS reason
+SELECT *,
+    CASE WHEN conversion_rate <= 1 THEN 'cpc' WHEN cpc > cpc_limit THEN 'both' ELSE 'conversion_rate' END AS reason
 FROM rated WHERE cpc > cpc_limit OR conversion_rate > 1
 """
 
@@ -82,7 +93,8 @@ def stream_click_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CLICK_TO_PURCHASE_SQL = f"""
 WITH {DISTINCT_EVENTS}
-SELECT p.event_id AS purchase_id, p.user_id, p.timestamp AS purchased_at, c.event_id AS click_id, c.timestamp AS clicked_at
+SELECT p.event_id AS purchase_id, p.user_id, p.timestamp AS purchased_at,
+    c.event_id AS click_id, c.timestamp AS clicked_at
 FROM (FROM tracked WHERE event_type = 'purchase') p
 LEFT JOIN (FROM tracked WHERE event_type = 'click') c
     ON c.user_id = p.user_id AND c.timestamp BETWEEN p.timestamp - INTERVAL 30 MINUTE AND p.timestamp

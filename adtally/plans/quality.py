@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.analytics.quality import conflicting_records, lateness_profile, profile_columns, reconcile_feed
-from adtally.operators.loading import quarantine_messages, screen_session_lines
-from adtally.operators.messages import accepted_messages, decode_messages
+from adtally.analytics.quality import (
+    conflicting_records,
+    lateness_profile,
+    profile_columns,
+    reconcile_feed,
+    spelling_variants,
+)
+from adtally.operators.loading import screen_session_lines
+from adtally.operators.messages import accepted_messages, decode_messages, rejected_messages
 from adtally.plans.shared import CLEANED, DECODED_CAMPAIGNS, DECODED_EVENTS, DIMENSION_LIST, FINITE, VALIDATED_LINES
-from adtally.schemas import CAMPAIGN, CAMPAIGN_RECORD, DEAD_LETTER, EVENT, MEASURES, REJECTED_LINE, TEXT, VISIT
+from adtally.schemas import CAMPAIGN, CAMPAIGN_RECORD, EVENT, MEASURES, TEXT, VISIT
 from adtally.scratch import scratch_folder
 from adtally.sources.datasets import read_dataset
-from adtally.sources.table import Table
+from adtally.sources.warehouse import Quarantine
 
 
 def session_csv_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """A verdict on every line of the session files, with the typed values of the valid ones."""
-    quarantine = Table.create(spark, scratch_folder(spark, "rejected-lines"), REJECTED_LINE)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
     return screen_session_lines(read_dataset(spark, data_dir, "session_lines"), quarantine, strict)
 
 
@@ -48,9 +54,9 @@ CAMPAIGN_MESSAGE_DECODE_SQL = f"WITH {DECODED_CAMPAIGNS} SELECT * FROM accepted"
 
 def campaign_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table of the campaign topic: each invalid message, the reason and the field at fault."""
-    dead_letters = Table.create(spark, scratch_folder(spark, "dead-letters"), DEAD_LETTER)
+    dead_letters = Quarantine(spark, scratch_folder(spark, "quarantine")).campaign_messages
     decoded = decode_messages(read_dataset(spark, data_dir, "campaign_messages"), CAMPAIGN_RECORD)
-    quarantine_messages(decoded, dead_letters)
+    dead_letters.append(rejected_messages(decoded))
     return dead_letters.read()
 
 
@@ -62,7 +68,8 @@ SELECT seq, verdict AS reason, field, value FROM decoded WHERE verdict <> 'ok'
 
 def campaign_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how many messages of the campaign topic are redeliveries, already stored or new."""
-    return reconcile_feed(read_dataset(spark, data_dir, "campaigns"), read_dataset(spark, data_dir, "campaign_messages"))
+    campaigns, messages = (read_dataset(spark, data_dir, name) for name in ("campaigns", "campaign_messages"))
+    return reconcile_feed(campaigns, messages)
 
 
 CAMPAIGN_FEED_RECONCILIATION_SQL = f"""
@@ -98,6 +105,20 @@ FROM finite
 )
 
 
+def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper-cased and padded dimension values, each with the usual spelling that it should be mapped to."""
+    return spelling_variants(read_dataset(spark, data_dir, "campaigns"))
+
+
+DIMENSION_SPELLING_VARIANTS_SQL = f"""
+WITH cells AS (UNPIVOT (SELECT {DIMENSION_LIST} FROM campaigns) ON COLUMNS(*) INTO NAME dimension VALUE value),
+spellings AS (SELECT dimension, value, count(*) AS records FROM cells GROUP BY ALL)
+SELECT dimension, value, first_value(value) OVER alike AS usual_value, records FROM spellings
+WINDOW alike AS (PARTITION BY dimension, lower(trim(value, ' ')) ORDER BY records DESC, value)
+QUALIFY value <> usual_value
+"""
+
+
 def campaign_conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment-days stored with differing measures, which survive deduplication and count more than once."""
     return conflicting_records(read_dataset(spark, data_dir, "campaigns"))
@@ -123,7 +144,8 @@ WITH marked AS (
         (timestamp, user_id, event_type, url) IS NOT DISTINCT FROM
             first_value((timestamp, user_id, event_type, url)) OVER by_id AS is_same
     FROM user_events WINDOW by_id AS (PARTITION BY event_id ORDER BY seq))
-SELECT sent_date, count(*) AS sent, count(*) FILTER (delay IS NULL) AS no_timestamp, count(*) FILTER (delay < 0) AS early,
+SELECT sent_date, count(*) AS sent, count(*) FILTER (delay IS NULL) AS no_timestamp,
+    count(*) FILTER (delay < 0) AS early,
     count(*) FILTER (delay > 60) AS over_minute, count(*) FILTER (delay > 3600) AS over_hour,
     count(*) FILTER (delay > 86400) AS over_day, max(delay) AS max_delay_seconds,
     count(*) FILTER (is_repeat AND is_same) AS resent, count(*) FILTER (is_repeat AND NOT is_same) AS collisions

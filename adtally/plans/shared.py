@@ -24,7 +24,8 @@ RATIO_COLUMNS = """coalesce(100.0 * clicks / nullif(impressions, 0), 0) AS ctr,
     coalesce(cost / nullif(clicks, 0), 0) AS cpc"""
 
 FINITE = """finite AS (
-    SELECT * REPLACE (if(isfinite(conversions), conversions, NULL) AS conversions, if(isfinite(cost), cost, NULL) AS cost)
+    SELECT * REPLACE (
+        if(isfinite(conversions), conversions, NULL) AS conversions, if(isfinite(cost), cost, NULL) AS cost)
     FROM campaigns)"""
 
 FILLED_MEASURES = """coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks,
@@ -156,7 +157,8 @@ split AS (
         lambda f: trim(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), ' ')) END AS fields
     FROM stripped),
 bound AS (
-    SELECT b.file_name, b.line_no, {_CSV_NAMED_ONCE} AS good_header, len(b.fields) = len(h.fields) AS good_shape, {_CSV_TEXTS}
+    SELECT b.file_name, b.line_no, {_CSV_NAMED_ONCE} AS good_header, len(b.fields) = len(h.fields) AS good_shape,
+        {_CSV_TEXTS}
     FROM split b LEFT JOIN (SELECT * FROM split WHERE line_no = 1) h USING (file_name)
     WHERE b.line_no <> 1 AND b.line <> ''),
 validated AS (

@@ -115,7 +115,8 @@ WITH {CLEANED},
 accounts AS (
     SELECT customer_id, count(DISTINCT id) AS campaign_count, {MEASURE_SUMS}
     FROM recent LEFT JOIN campaign_budgets ON campaign_id = id GROUP BY customer_id),
-listed AS (SELECT batch_id, generate_subscripts(results, 1) AS place, unnest(results).customer AS c FROM account_reports),
+listed AS (
+    SELECT batch_id, generate_subscripts(results, 1) AS place, unnest(results).customer AS c FROM account_reports),
 names AS (
     SELECT c.id AS customer_id, c.descriptive_name, c.currency_code FROM listed
     QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY batch_id DESC, place DESC) = 1)

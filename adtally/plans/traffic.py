@@ -1,10 +1,15 @@
-"""Site traffic: engagement, journeys and the ads behind purchases."""
+"""Site traffic: engagement and journeys."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.analytics.attribution import credit_channels, credit_last_click
-from adtally.analytics.engagement import daily_interactions, daily_overview, purchase_rates_by_depth, retention_cohorts
-from adtally.analytics.journeys import funnel, page_moves, page_values
+from adtally.analytics.engagement import (
+    daily_interactions,
+    daily_overview,
+    purchase_rates_by_depth,
+    retention_cohorts,
+    traffic_by_hour_of_week,
+)
+from adtally.analytics.journeys import funnel, landing_pages, page_moves, page_values
 from adtally.plans.shared import CLEANED, CLICKED_CAMPAIGN, PAGE, TRACKED, VISIT_LIST, sessions_sql
 from adtally.sources.datasets import read_dataset
 
@@ -45,6 +50,23 @@ SELECT *, user_count / nullif(lag(user_count) OVER (ORDER BY step), 0) AS step_r
 """
 
 
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page that sessions start on: how deep they go, and how many bounce or buy."""
+    return landing_pages(read_dataset(spark, data_dir, "stored_events"))
+
+
+LANDING_PAGE_PERFORMANCE_SQL = f"""
+WITH {TRACKED}, {sessions_sql("tracked")},
+landed AS (
+    SELECT s.*, {PAGE} AS landing_page
+    FROM sessions s JOIN tracked e ON e.user_id = s.user_id AND e.timestamp = s.session_start
+    QUALIFY row_number() OVER (PARTITION BY s.user_id, session_start ORDER BY event_id) = 1)
+SELECT landing_page, count(*) AS sessions, avg(page_views) AS mean_page_views,
+    avg((event_count = 1)::INT) AS bounce_rate, avg((purchases > 0)::INT) AS purchase_rate
+FROM landed GROUP BY landing_page
+"""
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users move from each page to each other one, the share of that move and the time it takes."""
     return page_moves(read_dataset(spark, data_dir, "stored_events"))
@@ -78,7 +100,8 @@ WITH {TRACKED},
 members AS (SELECT user_id, date_trunc('week', min(timestamp))::DATE AS cohort_week FROM tracked GROUP BY user_id),
 sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM members GROUP BY cohort_week),
 activity AS (
-    SELECT cohort_week, ((timestamp::DATE - cohort_week) // 7)::INT AS week_offset, count(DISTINCT user_id) AS active_users
+    SELECT cohort_week, ((timestamp::DATE - cohort_week) // 7)::INT AS week_offset,
+        count(DISTINCT user_id) AS active_users
     FROM tracked JOIN members USING (user_id) GROUP BY ALL)
 SELECT cohort_week, week_offset, cohort_size, active_users, active_users / cohort_size AS retention
 FROM activity JOIN sizes USING (cohort_week)
@@ -95,7 +118,8 @@ ENGAGEMENT_PURCHASE_RATES_SQL = """
 WITH users AS (
     SELECT *, (
         SELECT count(*) FROM stored_events e
-        WHERE e.user_id = u.user_id AND event_type = 'purchase' AND timestamp::DATE BETWEEN visit_date AND visit_date + 30
+        WHERE e.user_id = u.user_id AND event_type = 'purchase'
+            AND timestamp::DATE BETWEEN visit_date AND visit_date + 30
     ) AS bought
     FROM user_interactions u WHERE visit_date IS NOT NULL)
 SELECT page_views, count(*) AS user_count, count(*) FILTER (bought > 0) AS buyers, sum(bought)::BIGINT AS purchases,
@@ -105,9 +129,23 @@ FROM users GROUP BY page_views
 """
 
 
+def hour_of_week_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the week visitors click on ads and when they buy, for scheduling the ads."""
+    return traffic_by_hour_of_week(read_dataset(spark, data_dir, "stored_events"))
+
+
+HOUR_OF_WEEK_TRAFFIC_SQL = f"""
+SELECT isodow(timestamp)::INT AS weekday, hour(timestamp)::INT AS hour,
+    count(*) FILTER (event_type = 'page_view') AS page_views, count({CLICKED_CAMPAIGN}) AS ad_clicks,
+    count(*) FILTER (event_type = 'purchase') AS purchases, purchases / nullif(ad_clicks, 0) AS purchases_per_ad_click
+FROM stored_events WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def daily_spend_and_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily overview of ad spend, tracked visits, site users and purchases."""
-    return daily_overview(*(read_dataset(spark, data_dir, name) for name in ("campaigns", "web_sessions", "stored_events")))
+    inputs = (read_dataset(spark, data_dir, name) for name in ("campaigns", "web_sessions", "stored_events"))
+    return daily_overview(*inputs)
 
 
 DAILY_SPEND_AND_TRAFFIC_SQL = f"""
@@ -121,27 +159,3 @@ SELECT date, coalesce(sum(spent), 0) AS cost, coalesce(sum(clicks), 0)::BIGINT A
     cost / nullif(purchases, 0) AS cost_per_purchase
 FROM facts WHERE date IS NOT NULL GROUP BY date
 """
-
-
-def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases credited to the campaign of the buyer's last ad click within thirty days, against its spend."""
-    return credit_last_click(read_dataset(spark, data_dir, "stored_events"), read_dataset(spark, data_dir, "campaigns"))
-
-
-LAST_CLICK_ATTRIBUTION_SQL = f"""
-WITH {CLEANED}, {TRACKED},
-ad_clicks AS (SELECT *, {CLICKED_CAMPAIGN} AS campaign_id FROM tracked WHERE campaign_id IS NOT NULL),
-credited AS (
-    SELECT campaign_id FROM (FROM tracked WHERE event_type = 'purchase') p
-    LEFT JOIN ad_clicks c ON c.user_id = p.user_id AND c.timestamp BETWEEN p.timestamp - INTERVAL 720 HOUR AND p.timestamp
-    QUALIFY row_number() OVER (PARTITION BY p.event_id ORDER BY c.timestamp DESC, c.event_id DESC) = 1),
-spend AS (SELECT id AS campaign_id, sum(cost) AS cost FROM cleaned GROUP BY id)
-SELECT campaign_id, count(*) AS purchases, cost, cost / count(*) AS cost_per_purchase
-FROM credited LEFT JOIN spend USING (campaign_id) GROUP BY campaign_id, cost
-"""
-
-
-def channel_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit shared among ad channels by how far the chance of a purchase falls without each."""
-    events, budgets = (read_dataset(spark, data_dir, name) for name in ("stored_events", "campaign_budgets"))
-    return credit_channels(events, budgets)

@@ -1,10 +1,14 @@
 """Declared schemas and the column groups that the rest of the library refers to."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import types as T
 
 LONG, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
 TEXT, DATE, TIMESTAMP = T.StringType(), T.DateType(), T.TimestampNTZType()
 
+_MAX_LENGTH = "max_length"
+
 
 def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     """The fields of ``parts`` followed by nullable ``columns``."""
@@ -12,6 +16,18 @@ def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def declare_limits(schema: T.StructType, limits: Mapping[str, int]) -> T.StructType:
+    """``schema`` with the greatest length, in Unicode code points, declared on the named columns."""
+    notes = {name: {_MAX_LENGTH: limit} for name, limit in limits.items()}
+    fields = [T.StructField(field.name, field.dataType, field.nullable, notes.get(field.name)) for field in schema]
+    return T.StructType(fields)
+
+
+def declared_limits(schema: T.StructType) -> dict[str, int]:
+    """The declared lengths by column name."""
+    return {field.name: field.metadata[_MAX_LENGTH] for field in schema if _MAX_LENGTH in field.metadata}
+
+
 COUNTS = ("impressions", "clicks")
 AMOUNTS = ("conversions", "cost")
 MEASURES = (*COUNTS, *AMOUNTS)
@@ -43,6 +59,8 @@ CAMPAIGN_TEXT_LIMITS = {
     "ad_group": 50,
     "keyword": 50,
 }
+# The same for the event table of a relational database.
+EVENT_TEXT_LIMITS = {"event_id": 255, "event_type": 50, "url": 255}
 
 # A row's position in the topic or feed that delivered it.
 POSITION = schema_of(seq=LONG)

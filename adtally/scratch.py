@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of an executor.
 
-They go to the shared folder that the cluster names in ``spark.checkpoint.dir``. Returned DataFrames
-read from there lazily, so nothing is removed here; expire that folder by age.
+They go to the shared folder that the cluster names in ``spark.checkpoint.dir``. Returned DataFrames read
+from there lazily, so only the caller knows when they can go: wrap a piece of work in ``scratch_scope``.
 """
 
 import re
@@ -9,9 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.sources.files import Folder
+
+_folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one JVM and one disk."""
@@ -20,14 +25,23 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location that every executor can reach."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/adtally/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_root(spark).rstrip('/')}/adtally/{purpose}-{uuid.uuid4().hex}"
+    if (in_scope := _folders_in_scope.get()) is not None:
+        in_scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that were made inside it on this thread."""
+    made: list[str] = []
+    outer = _folders_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(outer)
+        for folder in made:
+            Folder(spark, folder).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,3 +60,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not runs_in_one_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
+    return context.getCheckpointDir()

@@ -18,6 +18,10 @@ class Folder:
         if not self._files.exists(self._path):
             self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for folders that this run has made itself."""
+        self._files.delete(self._path, True)
+
     def is_single_file(self) -> bool:
         """Whether the location names one file instead of a folder."""
         return self._files.isFile(self._path)

@@ -1,5 +1,7 @@
 """The session CSV files that the site tracker exports and the warehouse loads."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,4 +67,4 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _export_names(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith(_EXPORT_PREFIX) and name[len(_EXPORT_PREFIX) :].isdigit()]
+    return [name for name in folder.names() if re.fullmatch(f"{_EXPORT_PREFIX}[0-9]+", name)]

@@ -2,16 +2,17 @@
 
 Spark cannot overwrite Parquet files that it is reading, and a failed overwrite loses them. So every
 change here is an ordinary Spark write to a new folder, followed by one small version file that lists the
-folders now making up the table. Readers use the highest version. Nothing is ever modified or removed,
-and each table has one writer at a time.
+folders now making up the table. Readers use the highest version. No file is ever modified, and each table
+has one writer at a time.
 """
 
 import json
+import time
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from adtally.sources.files import Folder
 
+# How long a reader may take to finish with rows that have been replaced in the meantime.
+DEFAULT_RETENTION = timedelta(hours=6)
+
 
 class Load(NamedTuple):
     """Names a change, so that a table skips it when it is sent again. A writer's numbers only rise."""
@@ -36,6 +40,10 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
     def includes(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.writer, -1) >= load.number
 
@@ -49,13 +57,20 @@ class _Version:
 
 
 class Table:
-    """The table stored at ``location``, optionally partitioned by a date column."""
+    """The table stored at ``location``, optionally partitioned by a date column.
 
-    def __init__(self, spark: SparkSession, location: str):
+    A stream replaces rows again and again. So that it does not fill the disk, this object removes the folders
+    that it wrote itself once they have been out of use for ``retention``. It never removes any others.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, retention: timedelta = DEFAULT_RETENTION):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.retention = retention
         self._data = f"{self.location}/data"
         self._versions = Folder(spark, f"{self.location}/_versions")
+        self._own_writes: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, schema: StructType, day_column: str | None = None) -> "Table":
@@ -100,18 +115,25 @@ class Table:
         current = self._current()
         return self._scan(current, current.folders_of(days))
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. Declared columns that they lack are null."""
-        return self._change(self._current(), rows, set(), load)
+    def written_after(self, version: int) -> DataFrame:
+        """The current rows that changes after ``version`` have stored. No older file is read."""
+        current = self._current()
+        earlier = self._read_version(version).folders if version else []
+        return self._scan(current, set(current.folders).difference(earlier))
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add ``rows``. Declared columns that they lack are null."""
+        self._change(self._current(), rows, set(), load)
 
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None, load: Load | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, days: Collection[date] | None = None, load: Load | None = None) -> None:
         """Put ``rows`` in place of all stored rows, or of those of some days. They may derive from the table."""
         current = self._current()
-        return self._change(current, rows, current.folders_of(days), load)
+        self._change(current, rows, current.folders_of(days), load)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Create or replace the whole table, schema included, and return the rows as stored."""
-        return self._change(_Version(self.version, rows.schema.jsonValue()), rows, set(), None)
+        self._change(_Version(self.version, rows.schema.jsonValue()), rows, set(), None)
+        return self.read()
 
     def compact(self) -> None:
         """Rewrite the many small files that a stream leaves into few large ones."""
@@ -119,20 +141,21 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that the current version does not use. They can go once no job is using the table."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = self._current().writes
         return [f"{self._data}/{name}" for name in Folder(self.spark, self._data).names() if name not in used]
 
-    def _change(self, base: _Version, rows: DataFrame, dropped: set[str], load: Load | None) -> DataFrame:
+    def _change(self, base: _Version, rows: DataFrame, dropped: set[str], load: Load | None) -> None:
         if base.includes(load):
-            return self._scan(base, [])
-        written = self._write(base, rows)
-        folders = [folder for folder in base.folders if folder not in dropped] + written
+            return
+        name = f"_write=v{base.number + 1}-{uuid.uuid4().hex}"
+        folders = [folder for folder in base.folders if folder not in dropped] + self._write(base, rows, name)
         loads = {**base.loads, load.writer: load.number} if load else base.loads
-        self._publish(replace(base, number=base.number + 1, folders=folders, loads=loads))
-        return self._scan(base, written)
+        changed = replace(base, number=base.number + 1, folders=folders, loads=loads)
+        self._publish(changed)
+        self._own_writes.add(name)
+        self._remove_expired_writes(changed.writes)
 
-    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
-        name = f"_write=v{base.number + 1}-{uuid.uuid4().hex}"
+    def _write(self, base: _Version, rows: DataFrame, name: str) -> list[str]:
         target = f"{self._data}/{name}"
         rows = conform(rows, StructType.fromJson(base.schema))
         if base.day_column is None:
@@ -143,6 +166,14 @@ class Table:
         entries = Folder(self.spark, target).names()
         return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{base.day_column}=")]
 
+    def _remove_expired_writes(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for name in self._own_writes - in_use:
+            if now - self._unused_since.setdefault(name, now) >= self.retention.total_seconds():
+                Folder(self.spark, f"{self._data}/{name}").remove()
+                self._own_writes.remove(name)
+                del self._unused_since[name]
+
     def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
@@ -157,6 +188,9 @@ class Table:
         number = self.version
         if number == 0:
             raise FileNotFoundError(f"there is no table at {self.location}")
+        return self._read_version(number)
+
+    def _read_version(self, number: int) -> _Version:
         return _Version(**json.loads(self._versions.read_text(f"{number}.json")))
 
     def _publish(self, version: _Version) -> None:
@@ -165,5 +199,10 @@ class Table:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, bound by name and cast to their types; absent ones are null."""
-    absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-    return rows.withColumns(absent).select([F.col(column.name).cast(column.dataType) for column in schema])
+    given = {column.name: column.dataType for column in rows.schema}
+    converted = {
+        column.name: (F.col(column.name) if column.name in given else F.lit(None)).cast(column.dataType)
+        for column in schema
+        if given.get(column.name) != column.dataType
+    }
+    return rows.withColumns(converted).select(*schema.names)

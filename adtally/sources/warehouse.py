@@ -1,50 +1,85 @@
-"""The warehouse: its three tables, and the quarantine tables that hold what they refuse."""
+"""The warehouse: its campaign, user and event tables, and the quarantine that holds what they refuse."""
 
 from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from adtally.operators.text_limits import declare_limits
-from adtally.schemas import CAMPAIGN, DEAD_LETTER, EVENT, POSITION, REJECTED_LINE, TEXT, VISIT, schema_of
+from adtally.schemas import (
+    CAMPAIGN,
+    CAMPAIGN_TEXT_LIMITS,
+    DEAD_LETTER,
+    EVENT,
+    EVENT_TEXT_LIMITS,
+    POSITION,
+    REJECTED_LINE,
+    TEXT,
+    VISIT,
+    declare_limits,
+    schema_of,
+)
+from adtally.sources.database import Database
 from adtally.sources.table import Table
 
 
-class Warehouse:
-    """Opens the warehouse at ``location``, creating the tables that are absent.
-
-    ``text_limits`` declares the longest text per column of a campaign table that is created now. Each
-    table has a ``seq`` column with the position of the message that a row came from; it is null for rows
-    loaded from files.
-    """
+class Quarantine:
+    """The tables of refused input at ``location``. Each is created when it is first used."""
 
-    def __init__(self, spark: SparkSession, location: str, text_limits: Mapping[str, int] | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.campaigns = self._table("campaigns", declare_limits(schema_of(CAMPAIGN, POSITION), text_limits or {}))
-        self.users = self._table("user_interactions", schema_of(VISIT, POSITION))
-        self.events = self._table("events", schema_of(EVENT, POSITION))
 
     @cached_property
-    def rejected_campaigns(self) -> Table:
+    def campaigns(self) -> Table:
         """Whole campaign records whose text is longer than the campaign table declares."""
-        return self._table("quarantine/campaigns", schema_of(CAMPAIGN, POSITION, reason=TEXT))
+        return Table.create(self.spark, f"{self.location}/campaigns", schema_of(CAMPAIGN, POSITION, reason=TEXT))
 
     @cached_property
-    def rejected_lines(self) -> Table:
+    def session_lines(self) -> Table:
         """Session CSV lines that could not be loaded."""
-        return self._table("quarantine/session_lines", REJECTED_LINE)
+        return Table.create(self.spark, f"{self.location}/session_lines", REJECTED_LINE)
 
     @cached_property
-    def rejected_campaign_messages(self) -> Table:
-        """Messages of the campaign topic that could not be decoded."""
-        return self._table("quarantine/campaign_messages", DEAD_LETTER)
+    def campaign_messages(self) -> Table:
+        """Messages of the campaign topic that could not be stored."""
+        return Table.create(self.spark, f"{self.location}/campaign_messages", DEAD_LETTER)
 
     @cached_property
-    def rejected_event_messages(self) -> Table:
-        """Messages of the event topic that could not be decoded."""
-        return self._table("quarantine/event_messages", DEAD_LETTER)
+    def event_messages(self) -> Table:
+        """Messages of the event topic that could not be stored."""
+        return Table.create(self.spark, f"{self.location}/event_messages", DEAD_LETTER)
+
+
+class Warehouse:
+    """Opens the warehouse of Parquet tables at ``location``, creating the tables that are absent.
+
+    ``text_limits`` declares the longest text per column of a campaign table that is created now. Each
+    table has a ``seq`` column with the position of the message that a row came from; it is null for rows
+    loaded from files.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, text_limits: Mapping[str, int] | None = None):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        campaign = declare_limits(CAMPAIGN, text_limits or {})
+        self.campaigns = Table.create(spark, f"{self.location}/campaigns", schema_of(campaign, POSITION))
+        self.users = Table.create(spark, f"{self.location}/user_interactions", schema_of(VISIT, POSITION))
+        self.events = Table.create(spark, f"{self.location}/events", schema_of(EVENT, POSITION))
+        self.quarantine = Quarantine(spark, f"{self.location}/quarantine")
+
+
+class DatabaseWarehouse:
+    """Opens the warehouse in a relational database, creating the tables that are absent.
+
+    The database enforces the keys and numbers the campaign records. Refused input would not fit its columns,
+    so that goes to Parquet tables at ``quarantine_location``.
+    """
 
-    def _table(self, name: str, schema: StructType) -> Table:
-        return Table.create(self.spark, f"{self.location}/{name}", schema)
+    def __init__(self, database: Database, quarantine_location: str, event_table: str = "events"):
+        self.campaigns = database.table("campaigns")
+        self.users = database.table("user_interactions")
+        self.events = database.table(event_table)
+        self.quarantine = Quarantine(database.spark, quarantine_location)
+        self.campaigns.create(declare_limits(CAMPAIGN, CAMPAIGN_TEXT_LIMITS), key="id", generate_key=True)
+        self.users.create(VISIT, key="user_id")
+        self.events.create(declare_limits(EVENT, EVENT_TEXT_LIMITS), key="event_id")

@@ -48,7 +48,8 @@ def _resume_point(landed: Table, lanes: int) -> tuple[Column, int]:
     if not positions:
         return F.isnotnull("seq"), 1
     lanes_read, highest, runs = map(list, zip(*positions, strict=True))
-    is_unread = F.coalesce(F.col("seq") > F.map_from_arrays(F.lit(lanes_read), F.lit(highest))[lane], F.isnotnull("seq"))
+    highest_in_lane = F.map_from_arrays(F.lit(lanes_read), F.lit(highest))[lane]
+    is_unread = F.coalesce(F.col("seq") > highest_in_lane, F.isnotnull("seq"))
     if len(lanes_read) == lanes:
         # A plain bound lets the scan skip the files that have been read.
         is_unread &= F.col("seq") > min(highest)

@@ -13,9 +13,11 @@ from adtally.periods import Lookback
 from adtally.schemas import AMOUNTS, CAMPAIGN_RECORD, COUNTS, DOUBLE, LONG, MEASURES, RATIOS, schema_of
 from adtally.sources.table import Load, Table
 from adtally.streaming.deduplication import first_deliveries
-from adtally.streaming.runner import StreamRun, apply_batches
+from adtally.streaming.runner import StreamRun, append_batches, apply_batches
 
-RUNNING_METRICS = schema_of(**dict.fromkeys(("id", "records", *COUNTS), LONG), **dict.fromkeys((*AMOUNTS, *RATIOS), DOUBLE))
+RUNNING_METRICS = schema_of(
+    **dict.fromkeys(("id", "records", *COUNTS), LONG), **dict.fromkeys((*AMOUNTS, *RATIOS), DOUBLE)
+)
 
 
 def keep_campaign_metrics(campaigns: DataFrame, location: str, run: StreamRun, lookback: Lookback) -> StreamingQuery:
@@ -24,15 +26,16 @@ def keep_campaign_metrics(campaigns: DataFrame, location: str, run: StreamRun, l
     Each batch adds its new records to the stored totals. A new period needs a new table and checkpoint.
     """
     table = Table.create(campaigns.sparkSession, location, RUNNING_METRICS)
-    amounts = ["records", *MEASURES]
 
-    def add(records: DataFrame, load: Load) -> None:
-        new = fill_measures(records).withColumn("records", F.lit(1)).select("id", *amounts)
-        totals = table.read().select("id", *amounts).unionByName(new).groupBy("id").agg(*sums(amounts))
-        table.replace(totals.withColumns(ratios()), load=load)
+    def total(records: DataFrame) -> DataFrame:
+        return fill_measures(records).groupBy("id").agg(F.count("*").alias("records"), *sums())
+
+    def add(new_totals: DataFrame, load: Load) -> None:
+        both = table.read().drop(*RATIOS).unionByName(new_totals)
+        table.replace(both.groupBy("id").agg(*sums(["records", *MEASURES])).withColumns(ratios()), load=load)
 
     distinct = first_deliveries(condense_text(within_lookback(campaigns, lookback), keep=()))
-    return apply_batches(distinct, add, run, output_mode="update")
+    return apply_batches(distinct, add, run, summarize=total)
 
 
 def raise_campaign_alerts(messages: DataFrame, location: str, run: StreamRun, history: DataFrame) -> StreamingQuery:
@@ -48,4 +51,4 @@ def raise_campaign_alerts(messages: DataFrame, location: str, run: StreamRun, hi
         .withColumns({"cpc_limit": F.lit(cpc_limit).cast("double"), "reason": record_anomaly_reason(cpc_limit)})
         .filter(F.isnotnull("reason"))
     )
-    return apply_batches(alerts, Table.create(messages.sparkSession, location, alerts.schema).append, run)
+    return append_batches(alerts, Table.create(messages.sparkSession, location, alerts.schema), run)

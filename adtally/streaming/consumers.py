@@ -1,29 +1,30 @@
 """Consumers that land topics and feeds in the warehouse. A bad message is quarantined and the stream goes on."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from adtally.operators.loading import quarantine_messages, quarantine_overlong
+from adtally.operators.loading import decode_for_loading, quarantine_messages, screen_campaigns
 from adtally.operators.maintenance import IdentityAppender, first_per_key, insert_absent, upsert_newest
-from adtally.operators.messages import accepted_messages, decode_messages
-from adtally.operators.verdicts import is_ok
-from adtally.schemas import CAMPAIGN_RECORD, EVENT
+from adtally.operators.messages import accepted_messages
+from adtally.schemas import CAMPAIGN_RECORD, EVENT, declared_limits
 from adtally.sources.table import Load
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.runner import StreamRun, apply_batches
 
 
-def consume_campaigns(messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False) -> StreamingQuery:
+def consume_campaigns(
+    messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False
+) -> StreamingQuery:
     """Append each valid campaign message to the campaign table under a new id."""
     appender = IdentityAppender(warehouse.campaigns)
+    text_limits = declared_limits(warehouse.campaigns.schema)
 
     def store(decoded: DataFrame, load: Load) -> None:
-        quarantine_messages(decoded, warehouse.rejected_campaign_messages, load)
-        appender.append(quarantine_overlong(accepted_messages(decoded, CAMPAIGN_RECORD), warehouse, load), load)
+        quarantine_messages(decoded, warehouse.quarantine.campaign_messages, load)
+        records = accepted_messages(decoded, CAMPAIGN_RECORD)
+        appender.append(screen_campaigns(records, text_limits, warehouse.quarantine, load), load)
 
-    return apply_batches(_decode(messages, CAMPAIGN_RECORD, strict), store, run)
+    return apply_batches(decode_for_loading(messages, CAMPAIGN_RECORD, strict), store, run)
 
 
 def consume_events(messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False) -> StreamingQuery:
@@ -34,19 +35,13 @@ def consume_events(messages: DataFrame, warehouse: Warehouse, run: StreamRun, st
     """
 
     def store(decoded: DataFrame, load: Load) -> None:
-        quarantine_messages(decoded, warehouse.rejected_event_messages, load)
+        quarantine_messages(decoded, warehouse.quarantine.event_messages, load)
         firsts = first_per_key(accepted_messages(decoded, EVENT), "event_id", ["seq"])
         insert_absent(warehouse.events, firsts, ["event_id"], load)
 
-    return apply_batches(_decode(messages, EVENT, strict), store, run)
+    return apply_batches(decode_for_loading(messages, EVENT, strict), store, run)
 
 
 def consume_visits(visits: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep each user's visit with the highest ``seq`` in the user table, in whatever order visits arrive."""
     return apply_batches(visits, lambda batch, load: upsert_newest(warehouse.users, batch, "user_id", load), run)
-
-
-def _decode(messages: DataFrame, schema: StructType, strict: bool) -> DataFrame:
-    """Decode, keeping the raw text only of the messages that go to quarantine."""
-    decoded = decode_messages(messages.select("seq", "value"), schema, strict)
-    return decoded.withColumn("value", F.when(~is_ok(), F.col("value")))

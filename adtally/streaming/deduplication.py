@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.times import epoch_micros
 from adtally.schemas import SENT_EVENT
 from adtally.sources.table import Table
-from adtally.streaming.runner import StreamRun, apply_batches
+from adtally.streaming.runner import StreamRun, append_batches
 
 DEFAULT_HORIZON = timedelta(hours=24)
 
@@ -50,4 +50,4 @@ def keep_unrepeated_events(
 ) -> StreamingQuery:
     """Append the events that ``drop_recent_repeats`` keeps to the table at ``location``."""
     table = Table.create(sent_events.sparkSession, location, SENT_EVENT)
-    return apply_batches(drop_recent_repeats(sent_events, horizon), table.append, run)
+    return append_batches(drop_recent_repeats(sent_events, horizon), table, run)

@@ -1,4 +1,8 @@
-"""Starting and stopping streams so that every micro-batch changes its tables exactly once."""
+"""Starting and stopping streams so that every micro-batch changes its tables exactly once.
+
+After a crash Spark delivers the last batch again. It then comes with the same ``Load``, so the tables that
+are given that load skip what they have already applied.
+"""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
@@ -8,18 +12,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adtally.scratch import materialize
-from adtally.sources.table import Load
+from adtally.scratch import materialize, scratch_scope
+from adtally.sources.table import Load, Table
 
-# State that has to recognise a repeat however late it comes outgrows the heap, so it is kept on disk.
 STATE_SETTINGS = {
+    # State that has to recognise a repeat however late it comes outgrows the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No stream here emits rows when its watermark moves, so expired state can wait for the next input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+BatchHandler = Callable[[DataFrame, Load], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -44,25 +52,34 @@ class StreamRun:
 
 
 def apply_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, Load], None], run: StreamRun, output_mode: str = "append"
+    stream: DataFrame,
+    apply: BatchHandler,
+    run: StreamRun,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start calling ``apply(rows, load)`` for each micro-batch that has rows.
+    """Start calling ``apply(rows, load)`` for each micro-batch that has rows, which are cheap to read again.
 
-    After a crash Spark delivers the last batch again. It then comes with the same ``load``, so tables that
-    are given that load skip what they have already applied.
+    With ``summarize``, the rows are its result for the batch, so that the batch itself is never written out.
     """
-    query_id: Future[str] = Future()
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        # Computing the whole batch exactly once is also what commits the stream's state.
-        rows = materialize(batch)
+    def handle(batch: DataFrame, load: Load) -> None:
+        rows = materialize(summarize(batch) if summarize else batch)
         if not rows.isEmpty():
-            apply(rows, Load(query_id.result(), number))
+            apply(rows, load)
 
-    with _state_on_disk(stream.sparkSession):
-        query = run.start(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
-    query_id.set_result(query.id)
-    return query
+    return _start(stream, handle, run)
+
+
+def append_batches(stream: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+    """Start appending each micro-batch to ``table``."""
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        if table.includes(load):
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, load)
+
+    return _start(stream, handle, run)
 
 
 @contextmanager
@@ -76,8 +93,22 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def _start(stream: DataFrame, handle: BatchHandler, run: StreamRun) -> StreamingQuery:
+    """``handle`` must compute every batch in full, a repeated one too, because that commits the stream's state."""
+    query_id: Future[str] = Future()
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, Load(query_id.result(), number))
+
+    with _state_settings(stream.sparkSession):
+        query = run.start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
+    query_id.set_result(query.id)
+    return query
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A stream copies them as it starts."""
     unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:

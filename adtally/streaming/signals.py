@@ -103,7 +103,8 @@ def keep_abandoned_carts(
         if not clock.is_new():
             before = clock.read().first().timestamp
             now, since = max(now, before), before - patience
-            undecided = table.log.read().filter((F.col("day") >= since.date()) & (F.col("timestamp") > wall_clock(since)))
+            last_days = table.log.read().filter(F.col("day") >= since.date())
+            undecided = last_days.filter(F.col("timestamp") > wall_clock(since))
         rule = partial(signals.abandoned_carts, now=now, patience=patience)
         table.update(batch.filter(signals.is_cart_step()), rule, load, undecided)
         # The clock moves last, so that a batch repeated after a crash revisits the same carts.

@@ -4,7 +4,8 @@ Late events count however late they are, so there is no watermark. The tables ar
 instead, and a batch rewrites only the days that it touches.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,13 @@ def keep_hourly_counts(events: DataFrame, location: str, run: StreamRun) -> Stre
     table = Table.create(events.sparkSession, location, HOURLY_COUNT, day_column="day")
     keys = ["day", "hour_start", "event_type", "page"]
 
-    def add(new_events: DataFrame, load: Load) -> None:
+    def count(new_events: DataFrame) -> DataFrame:
         hour_start = slot_start(F.col("timestamp"), timedelta(hours=1))
         keyed = new_events.withColumns({"day": event_date(), "hour_start": hour_start, "page": page()})
-        add_totals(table, keyed.groupBy(*keys).agg(F.count("*").alias("event_count")), keys, load)
+        return keyed.groupBy(*keys).agg(F.count("*").alias("event_count"))
 
     distinct = first_deliveries(events.select(*EVENT.names).filter(F.isnotnull("timestamp")))
-    return apply_batches(distinct, add, run, output_mode="update")
+    return apply_batches(distinct, lambda counts, load: add_totals(table, counts, keys, load), run, summarize=count)
 
 
 def keep_sessions(events: DataFrame, location: str, run: StreamRun, gap: timedelta = SESSION_GAP) -> StreamingQuery:
@@ -48,20 +49,24 @@ def keep_sessions(events: DataFrame, location: str, run: StreamRun, gap: timedel
     def as_stored(fragments: DataFrame) -> DataFrame:
         return merge_sessions(fragments, gap).withColumn("day", F.col("session_end").cast("date"))
 
-    def merge(new_events: DataFrame, load: Load) -> None:
-        fragments = session_fragments(new_events, gap)
+    def merge(fragments: DataFrame, load: Load) -> None:
         if table.is_new():
             table.append(as_stored(fragments), load)
             return
-        event_days = distinct_days(new_events, event_date())
-        reach = [(F.col("session_start") - F.lit(gap)).cast("date"), (F.col("session_end") + F.lit(gap)).cast("date")]
-        recent = table.read().filter(F.col("day") >= min(event_days) - timedelta(days=gap.days + 1))
-        nearby = recent.filter(F.exists(F.lit(sorted(event_days)), lambda day: day.between(*reach)))
-        days = event_days | distinct_days(nearby, F.col("day"))
-
-        users = materialize(new_events.select("user_id").distinct())
+        days = _days_to_revise(table, fragments, gap)
+        users = materialize(fragments.select("user_id").distinct())
         theirs = table.read(days).join(broadcast_if_small(users), "user_id", "semi").drop("day")
         replace_keys(table, users, as_stored(theirs.unionByName(fragments)), days, load)
 
     distinct = first_deliveries(events.select(*EVENT.names).filter(is_tracked()))
-    return apply_batches(distinct, merge, run, output_mode="update")
+    return apply_batches(distinct, merge, run, summarize=partial(session_fragments, gap=gap))
+
+
+def _days_to_revise(sessions: Table, fragments: DataFrame, gap: timedelta) -> set[date]:
+    """The days of the new fragments, and those under which a session that comes within ``gap`` of them is stored."""
+    start, end = F.col("session_start"), F.col("session_end")
+    new_days = distinct_days(fragments, F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+    first_reached, last_reached = (start - F.lit(gap)).cast("date"), (end + F.lit(gap)).cast("date")
+    recent = sessions.read().filter(F.col("day") >= min(new_days) - timedelta(days=gap.days + 1))
+    nearby = recent.filter(F.exists(F.lit(sorted(new_days)), lambda day: day.between(first_reached, last_reached)))
+    return new_days | distinct_days(nearby, F.col("day"))

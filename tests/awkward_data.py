@@ -156,7 +156,8 @@ def _account_reports(pick):
         return pick.choice([None, {"customer": None}, {"customer": {}}, {"customer": customer}, {"customer": customer}])
 
     batches = [None, [], *([result() for _ in range(8)] for _ in range(5))]
-    return [{"batch_id": n, "fetched_at": datetime(2024, 8, 1), "results": results} for n, results in enumerate(batches)]
+    fetched_at = datetime(2024, 8, 1)
+    return [{"batch_id": n, "fetched_at": fetched_at, "results": results} for n, results in enumerate(batches)]
 
 
 def _visit(pick):

@@ -110,7 +110,8 @@ def test_unused_text_still_tells_records_apart(spark):
 def test_peeling_uncovers_outliers_one_layer_at_a_time(spark):
     costs = [10.0] * 9 + [100.0, 1000.0, 10000.0]
     records = frame(spark, [campaign(n, cost=cost) for n, cost in enumerate(costs)], CAMPAIGN)
-    assert_rows(peel_anomalies(analyze_segments(records, AUGUST)).select("id", "found_in_round"), [(11, 1), (10, 2), (9, 3)])
+    peeled = peel_anomalies(analyze_segments(records, AUGUST))
+    assert_rows(peeled.select("id", "found_in_round"), [(11, 1), (10, 2), (9, 3)])
 
 
 def test_report_counts_repeats_and_names_an_unnamed_campaign(spark):

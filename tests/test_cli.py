@@ -10,7 +10,7 @@ from adtally.plans import analysis, dashboard
 from adtally.sources.database import Database
 from adtally.sources.datasets import DATASET_SCHEMAS, dataset_path
 from adtally.sources.table import Table
-from tests.support import assert_matches_sql, dataset_rows, duck_rows
+from tests.support import assert_matches_sql, dataset_rows
 
 
 @pytest.fixture
@@ -40,18 +40,38 @@ def test_analysis_goes_to_a_folder_and_a_database(spark, run, stored, tmp_path,
     assert_matches_sql(database.table("anomalies").read(), small_data, anomalies)
 
 
+def test_a_database_is_loaded_from_files_and_a_topic(spark, run, stored, tmp_path, small_data):
+    database = Database.in_process(spark)
+    (tmp_path / "connections.json").write_text(json.dumps({"database": {"url": database.url}}))
+    run("export-sessions --visits {web_sessions} --sessions {tmp}/csv")
+    for command in (
+        "load-into-database --campaigns {campaigns} --sessions {tmp}/csv",
+        "consume-into-database --topic {event_messages} --checkpoint {tmp}/checkpoint",
+    ):
+        run("--connections {tmp}/connections.json " + command + " --quarantine {tmp}/q --event-table site_events")
+    loaded = database.table("campaigns").count() + stored("q/campaigns").count()
+    assert loaded == len(dataset_rows(small_data, "campaigns"))
+    assert database.table("user_interactions").count() > 0
+    assert database.table("site_events").count() > 0
+
+
 def test_exported_sessions_load_into_a_warehouse_that_can_be_analyzed(run, stored, small_data):
     run("export-sessions --visits {web_sessions} --sessions {tmp}/csv")
     run("load --campaigns {campaigns} --sessions {tmp}/csv --warehouse {tmp}/w")
     run("compact --table {tmp}/w/campaigns")
     run("analyze-rows --campaigns {tmp}/w/campaigns --analytics {tmp}/rows")
-    assert [(stored("w/user_interactions").count(),)] == duck_rows(small_data, "SELECT count(DISTINCT user_id) FROM web_sessions")
-    assert stored("rows").count() + stored("w/quarantine/campaigns").count() == len(dataset_rows(small_data, "campaigns"))
+    visitors = "SELECT DISTINCT user_id FROM web_sessions WHERE user_id IS NOT NULL"
+    assert_matches_sql(stored("w/user_interactions").select("user_id"), small_data, visitors)
+    loaded = stored("rows").count() + stored("w/quarantine/campaigns").count()
+    assert loaded == len(dataset_rows(small_data, "campaigns"))
 
 
 @pytest.mark.parametrize(
     ("command", "sql"),
-    [("ingest --language en", analysis.CAMPAIGN_REPORT_TEXT_SQL), ("ingest-continuously --every=", analysis.CAMPAIGN_TOTALS_SQL)],
+    [
+        ("ingest --language en", analysis.CAMPAIGN_REPORT_TEXT_SQL),
+        ("ingest-continuously --every=", analysis.CAMPAIGN_TOTALS_SQL),
+    ],
     ids=["once", "continuously"],
 )
 def test_ingest_commands(run, stored, small_data, command, sql):
@@ -73,7 +93,10 @@ WAREHOUSE_STREAM = STREAM + " --warehouse {tmp}/w"
     ("line", "table"),
     [
         ("relay-events --events {user_events} --topic {tmp}/topic " + WAREHOUSE_STREAM, "w/events"),
-        ("relay-campaigns --campaigns {campaigns} --topic {tmp}/topic --output {tmp}/t " + WAREHOUSE_STREAM, "w/campaigns"),
+        (
+            "relay-campaigns --campaigns {campaigns} --topic {tmp}/topic --output {tmp}/t " + WAREHOUSE_STREAM,
+            "w/campaigns",
+        ),
         ("consume campaigns --topic {campaign_messages} " + WAREHOUSE_STREAM, "w/campaigns"),
         ("consume events --topic {event_messages} " + WAREHOUSE_STREAM, "w/events"),
         ("upsert-visits --visits {web_sessions} " + WAREHOUSE_STREAM, "w/user_interactions"),

@@ -31,8 +31,8 @@ def test_rolling_active_users(spark, data_dir):
 def test_campaign_reach(spark, data_dir):
     exact = duck_rows(
         data_dir,
-        f"""SELECT ['campaign', 'account', NULL, 'all'][grouping(customer_id, campaign_id) + 1], customer_id, campaign_id,
-            count(*), count(DISTINCT user_id)
+        f"""SELECT ['campaign', 'account', NULL, 'all'][grouping(customer_id, campaign_id) + 1],
+            customer_id, campaign_id, count(*), count(DISTINCT user_id)
         FROM stored_events JOIN campaign_budgets ON campaign_id = {CLICKED_CAMPAIGN}
         WHERE user_id IS NOT NULL GROUP BY ROLLUP (customer_id, campaign_id)""",
     )
@@ -46,7 +46,8 @@ def test_metric_quantiles_are_values_near_their_rank(spark, awkward_data, large_
         exact = duck_rows(
             data_dir,
             f"""WITH {CLEANED}
-            SELECT country, campaign_type, 'cpc', list_sort(list(cost / clicks)) FROM cleaned WHERE clicks > 0 GROUP BY ALL
+            SELECT country, campaign_type, 'cpc', list_sort(list(cost / clicks))
+            FROM cleaned WHERE clicks > 0 GROUP BY ALL
             UNION ALL SELECT country, campaign_type, 'ctr', list_sort(list(100 * clicks::DOUBLE / impressions))
             FROM cleaned WHERE impressions > 0 GROUP BY ALL""",
         )

@@ -34,7 +34,9 @@ def half_away_from_zero(value):
     pairs=st.lists(st.tuples(st.decimals(-(10**9), 10**9, places=3), st.integers(-(10**12), 10**12)), min_size=30),
     scale=st.sampled_from([1, 100]),
 )
-@example(pairs=[(Decimal(n), d) for n, d in [(1, 8), (-1, 8), (1, -8), (0, 0), (5, 0), (10**9, 2 * 10**11 + 1)]], scale=1)
+@example(
+    pairs=[(Decimal(n), d) for n, d in [(1, 8), (-1, 8), (1, -8), (0, 0), (5, 0), (10**9, 2 * 10**11 + 1)]], scale=1
+)
 def test_ratios_are_rounded_once_and_exactly(spark, pairs, scale):
     expected = [half_away_from_zero(scale * Fraction(n) / d) if d else 0 for n, d in pairs]
     assert evaluate(spark, pairs, f"n {EXACT}, d long", rounded_ratio(F.col("n"), F.col("d"), scale)) == expected

@@ -30,7 +30,8 @@ def csv_folder(tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "1.csv").write_text(f"{HEADER}\n1,2024-08-09,1,,\n2,2024-08-09,2,,\n2,2024-08-01,3,,\n")
-    (folder / "2.csv").write_text("page_views,user_id,visit_date,bounce_rate,session_duration\r\n4,1,,,\r\nmany,2,,,\r\n")
+    reordered = "page_views,user_id,visit_date,bounce_rate,session_duration"
+    (folder / "2.csv").write_text(f"{reordered}\r\n4,1,,,\r\nmany,2,,,\r\n")
     return str(folder)
 
 
@@ -41,19 +42,21 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def inputs(spark, tmp_path):
-    add_file(tmp_path / "topic", [message(1, event("a")), message(2, "{"), message(3, event("a", url="/again"))], MESSAGE)
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    add_file(topic.location, [message(1, event("a")), message(2, "{"), message(3, event("a", url="/again"))], MESSAGE)
     lines = spark.createDataFrame([("f", 1, HEADER), ("f", 2, "1,,5,,"), ("f", 3, "x")], FILE_LINE)
-    return IngestInputs(frame(spark, [campaign(7)] * 2, CAMPAIGN), lines, FolderTopic(spark, f"{tmp_path}/topic"), Load("one"))
+    return IngestInputs(frame(spark, [campaign(7)] * 2, CAMPAIGN), lines, topic, Load("one"))
 
 
 def test_warehouse_load_quarantines_and_a_second_load_appends_again(spark, tmp_path, csv_folder):
     records = frame(spark, [campaign(1), campaign(1), campaign(2, city="x" * 51)], CAMPAIGN)
     for load, stored in [(Load("monday"), 2), (Load("monday"), 2), (None, 4)]:
         warehouse = load_warehouse(records, csv_folder, f"{tmp_path}/warehouse", load)
-        assert warehouse.campaigns.read().select("id").distinct().count() == warehouse.campaigns.read().count() == stored
+        campaigns = warehouse.campaigns.read()
+        assert campaigns.select("id").distinct().count() == campaigns.count() == stored
         assert_rows(warehouse.users.read().select("user_id", "visit_date", "page_views"), [(1, None, 4), (2, FIRST, 3)])
-        assert_rows(warehouse.rejected_lines.read().drop("file_name"), [(3, "many,2,,,", "bad_value")])
-    assert_rows(warehouse.rejected_campaigns.read().select("city", "reason"), [("x" * 51, "city_too_long")] * 2)
+        assert_rows(warehouse.quarantine.session_lines.read().drop("file_name"), [(3, "many,2,,,", "bad_value")])
+    assert_rows(warehouse.quarantine.campaigns.read().select("city", "reason"), [("x" * 51, "city_too_long")] * 2)
     assert warehouse.events.read().isEmpty()
 
 
@@ -72,7 +75,8 @@ def test_ingest_fills_all_three_tables_and_can_be_rerun(tmp_path, warehouse, inp
         assert_rows(warehouse.campaigns.read().select("id", "country"), [(7, None)] * 2)
         assert_rows(warehouse.users.read().select("user_id", "page_views"), [(1, 5)])
         assert_rows(warehouse.events.read().select("event_id", "url", "seq"), [("a", "/home", 1)])
-        assert warehouse.rejected_lines.read().count() == warehouse.rejected_event_messages.read().count() == 1
+        assert warehouse.quarantine.session_lines.read().count() == 1
+        assert warehouse.quarantine.event_messages.read().count() == 1
 
 
 def test_continuous_ingest_serves_totals_while_it_consumes(tmp_path, warehouse, inputs):

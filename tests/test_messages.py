@@ -75,6 +75,13 @@ def test_event_verdicts(spark):
     assert all(row[name] is None for row in decoded if row.verdict != "ok" for name in EVENT.names)
 
 
+@pytest.mark.parametrize("text", ["7", "-0.5", "1E400", "true", "false", "[1]", "{}"])
+def test_text_that_looks_like_another_json_value_is_valid_only_in_quotes(spark, text):
+    bare, quoted = decode(spark, [with_raw("url", text), with_raw("url", f'"{text}"')], EVENT)
+    assert (bare.verdict, bare.field) == ("bad_value", "url")
+    assert (quoted.verdict, quoted.url) == ("ok", text)
+
+
 def test_amounts_may_be_spelt_as_any_json_number(spark):
     spellings = ["3", "-0.10", "1E-2", "0.30000000000000004", "123456789012345678901234567890", "1" + "0" * 50]
     decoded = decode(spark, [with_raw("cost", text, campaign()) for text in spellings], CAMPAIGN_RECORD)
@@ -133,7 +140,9 @@ def test_a_message_folder_refuses_to_mix_batch_and_stream_publishers(spark, tmp_
 def test_kafka_records_get_positions_that_are_unique_and_ordered_per_partition(spark):
     records = [(partition, offset, datetime(2024, 8, 1), "é".encode()) for partition in (0, 1) for offset in (0, 1)]
     topic = KafkaTopic(spark, "broker-1:9092,broker-2:9092", "events")
-    rows = topic.as_messages(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary"))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    rows = topic.as_messages(spark.createDataFrame(records, schema))
     assert rows.schema.simpleString() == MESSAGE.simpleString()
-    assert [(*divmod(row.seq, topic.lanes), row.value) for row in rows.collect()] == [(o, p, "é") for p, o, _, _ in records]
+    expected = [(offset, partition, "é") for partition, offset, _, _ in records]
+    assert [(*divmod(row.seq, topic.lanes), row.value) for row in rows.collect()] == expected
     assert topic.read_options["startingOffsets"] == "earliest"

@@ -68,7 +68,8 @@ def test_every_known_user_gets_a_score(spark, data_dir):
 
 
 def test_scores_rank_later_buyers_above_others(spark, large_data):
-    in_august = "SELECT user_id FROM stored_events WHERE event_type = 'purchase' AND strftime(timestamp, '%Y%m') = '202408'"
+    in_august = """SELECT user_id FROM stored_events
+        WHERE event_type = 'purchase' AND strftime(timestamp, '%Y%m') = '202408'"""
     buyers = {user_id for (user_id,) in duck_rows(large_data, in_august)}
     rows = models.purchase_propensity_model(spark, large_data).collect()
     bought, other = (np.array([row.score for row in rows if (row.user_id in buyers) == did]) for did in (True, False))
@@ -137,8 +138,10 @@ def test_every_known_campaign_gets_a_week_of_forecasts(spark, data_dir):
 
 
 def test_forecast_beats_repeating_the_week_before(spark, medium_data):
-    error = sum(abs(row.forecast_cost - row.actual_cost) for row in models.campaign_spend_forecast(spark, medium_data).collect())
-    assert error < 0.9 * sum(abs(actual - before) for _, _, actual, before in duck_rows(medium_data, SPEND_AND_WEEK_BEFORE))
+    forecasts = models.campaign_spend_forecast(spark, medium_data).collect()
+    error = sum(abs(row.forecast_cost - row.actual_cost) for row in forecasts)
+    repeated = duck_rows(medium_data, SPEND_AND_WEEK_BEFORE)
+    assert error < 0.9 * sum(abs(actual - before) for _, _, actual, before in repeated)
 
 
 def test_forecast_follows_the_weekly_rhythm_and_not_later_spend(spark):
@@ -151,7 +154,8 @@ def test_forecast_follows_the_weekly_rhythm_and_not_later_spend(spark):
 
 def test_segment_scores_are_mahalanobis_distances(spark, data_dir):
     by_type = defaultdict(list)
-    totals = f"SELECT {SEGMENT_LIST}, sum(impressions), sum(clicks), sum(conversions), sum(cost) FROM recent GROUP BY ALL"
+    totals = f"""SELECT {SEGMENT_LIST}, sum(impressions), sum(clicks), sum(conversions), sum(cost)
+        FROM recent GROUP BY ALL"""
     for row in duck_rows(data_dir, f"WITH {CLEANED} {totals}"):
         by_type[row[SEGMENT_KEY.index("campaign_type")]].append(row)
     expected = []

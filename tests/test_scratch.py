@@ -1,17 +1,27 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from adtally.scratch import materialize, scratch_folder
+from adtally.schemas import EVENT
+from adtally.scratch import materialize, scratch_folder, scratch_scope
 from adtally.sources.database import Database
+from adtally.sources.datasets import stream_parquet
+from adtally.streaming.runner import StreamRun, apply_batches
+from tests.support import add_file, event
 
 
 def cluster_session(settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
+def folder_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+
 def test_scratch_folders_are_new_and_under_the_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     folders = {scratch_folder(session, "rows") for _ in range(2)}
@@ -33,3 +43,21 @@ def test_materialized_rows_are_read_from_files(spark):
     rows = materialize(spark.range(5))
     assert rows.count() == 5
     assert all("/adtally/rows-" in path for path in rows.inputFiles())
+
+
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        outer = materialize(before)
+        with scratch_scope(spark):
+            inner = materialize(outer)
+        assert [folder_of(rows).exists() for rows in (before, outer, inner)] == [True, True, False]
+    assert [folder_of(rows).exists() for rows in (before, outer)] == [True, False]
+
+
+def test_a_stream_leaves_no_scratch_folders_behind(spark, tmp_path):
+    add_file(tmp_path / "events", [event("a")], EVENT)
+    events, used = stream_parquet(spark, f"{tmp_path}/events", EVENT), []
+    run = StreamRun(f"{tmp_path}/checkpoint")
+    apply_batches(events, lambda rows, _load: used.append(folder_of(rows)), run).awaitTermination()
+    assert [folder.exists() for folder in used] == [False]

@@ -89,4 +89,5 @@ def test_exported_visits_come_back_unchanged(spark, data_dir):
     exported = session_csv_export(spark, data_dir).collect()
     visits = [[row[name] for name in VISIT.names] for row in dataset_rows(data_dir, "web_sessions")]
     assert_rows([row[:-1] for row in exported], visits)
-    assert all(row.line.split(",")[:3] == ["" if value is None else str(value) for value in row[:3]] for row in exported)
+    for row in exported:
+        assert row.line.split(",")[:3] == ["" if value is None else str(value) for value in row[:3]]

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from adtally.operators import joins
 from adtally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
 from adtally.operators.sequences import Sequences, max_before, min_before, sum_before
-from adtally.plans import dashboard, quality, spend, traffic
+from adtally.plans import attribution, dashboard, quality, spend, traffic
 from tests.support import assert_rows, physical_plan
 
 
 def skewed_rows(spark, count):
-    pick = random.Random(count)
+    pick, values = random.Random(count), [None, *range(-9, 9)]
     rows = [
-        (0 if pick.random() < 0.5 else pick.randrange(200), pick.randrange(5), str(n), pick.choice([None, *range(-9, 9)]))
+        (0 if pick.random() < 0.5 else pick.randrange(200), pick.randrange(5), str(n), pick.choice(values))
         for n in range(count)
     ]
     return spark.createDataFrame(rows, "key int, moment int, tie string, value int")
@@ -48,7 +48,8 @@ def test_a_key_with_half_of_the_rows_is_cut_into_small_slices(spark):
 def test_lookup_equals_a_plain_join(spark, monkeypatch, either_join, how, nulls_match):
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
     facts = skewed_rows(spark, 500).select(F.nullif("key", F.lit(0)).alias("key"), "tie")
-    dimension = spark.createDataFrame([(key, f"label {key}") for key in [None, *range(1, 100)]], "key int, label string")
+    labels = [(key, f"label {key}") for key in [None, *range(1, 100)]]
+    dimension = spark.createDataFrame(labels, "key int, label string")
     matches = facts.key.eqNullSafe(dimension.key) if nulls_match else facts.key == dimension.key
     expected = facts.join(dimension, matches, how).select(facts.key, "tie", "label")
     assert_rows(lookup(facts, dimension, ["key"], how, nulls_match), expected)
@@ -77,11 +78,13 @@ def test_keywords_are_cut_to_the_top_ten_before_a_country_is_gathered(spark, sma
 
 
 def test_a_filter_on_the_verdict_does_not_parse_messages_again(spark, small_data):
-    assert physical_plan(quality.campaign_message_decode(spark, small_data)).count("from_json") == 1
+    plan = physical_plan(quality.campaign_message_decode(spark, small_data))
+    parses_if_in_doubt = plan.count("THEN from_json")
+    assert (plan.count("from_json") - parses_if_in_doubt, parses_if_in_doubt) == (1, 1)
 
 
 @pytest.mark.parametrize(
-    "query", [spend.campaign_spend_concentration, traffic.last_click_attribution, traffic.interactions_from_events]
+    "query", [spend.campaign_spend_concentration, attribution.last_click_attribution, traffic.interactions_from_events]
 )
 def test_ordered_queries_use_no_pairs_and_no_python(spark, small_data, query):
     plan = physical_plan(query(spark, small_data))

@@ -10,11 +10,12 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from adtally.analytics.attribution import credit_channels
+from adtally.models.channels import credit_channels
 from adtally.operators.markov import success_probabilities
+from adtally.plans.attribution import channel_removal_attribution
 from adtally.plans.shared import CLEANED, rounded_sum_sql
 from adtally.plans.spend import budget_reallocation
-from adtally.plans.traffic import channel_removal_attribution, page_purchase_probability
+from adtally.plans.traffic import page_purchase_probability
 from adtally.schemas import BUDGET, EVENT
 from tests.support import assert_rows, campaign, dataset_rows, duck_rows, event, frame, write_datasets
 
@@ -104,14 +105,16 @@ def test_channel_credit_equals_removing_each_channel_in_turn(spark, data_dir):
     touches = visits_of(moves)
     del touches[START]
     without = {name: {move: count for move, count in moves.items() if move[0] != name} for name in touches}
-    effects = {name: 1 - chances_of_winning(without[name])[START] / chances_of_winning(moves)[START] for name in touches}
+    with_all = chances_of_winning(moves)[START]
+    effects = {name: 1 - chances_of_winning(without[name])[START] / with_all for name in touches}
     expected = [(name, touches[name], effect, effect / sum(effects.values())) for name, effect in effects.items()]
     assert_rows(channel_removal_attribution(spark, data_dir), expected)
 
 
 def test_without_a_purchase_no_channel_gets_credit(spark):
     events = [event("buy", -1, event_type="purchase"), event("ad", event_type="click", url="/?campaign_id=1")]
-    assert_rows(credit_channels(frame(spark, events, EVENT), frame(spark, [budget(1, 1, 1)], BUDGET)), [("SEARCH", 1, None, None)])
+    credit = credit_channels(frame(spark, events, EVENT), frame(spark, [budget(1, 1, 1)], BUDGET))
+    assert_rows(credit, [("SEARCH", 1, None, None)])
 
 
 def reallocated_by_bisection(data_dir):

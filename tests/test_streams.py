@@ -22,7 +22,16 @@ from adtally.streaming.deduplication import DEFAULT_HORIZON, keep_unrepeated_eve
 from adtally.streaming.runner import STATE_SETTINGS, StreamRun
 from adtally.streaming.signals import keep_abandoned_carts, keep_click_bursts, keep_purchase_matches
 from adtally.streaming.traffic import keep_hourly_counts, keep_sessions
-from tests.support import NOON, add_file, assert_matches_sql, assert_rows, campaign, dataset_rows, duck_rows, event, message
+from tests.support import (
+    NOON,
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    campaign,
+    dataset_rows,
+    event,
+    message,
+)
 
 
 class Feed:
@@ -102,7 +111,11 @@ def test_a_late_event_bridges_two_sessions_across_midnight(spark, tmp_path, eith
     feed.deliver([event("bridge", 715, event_type="purchase"), event("a", 685)])
     assert_rows(
         table.read().drop("day"),
-        [(1, after(685), after(745), 3, 2, 1), (1, after(-5000), after(-5000), 1, 1, 0), (2, after(685), after(685), 1, 1, 0)],
+        [
+            (1, after(685), after(745), 3, 2, 1),
+            (1, after(-5000), after(-5000), 1, 1, 0),
+            (2, after(685), after(685), 1, 1, 0),
+        ],
     )
     assert table.read([after(-5000).date()]).inputFiles() == old_files
 
@@ -138,7 +151,8 @@ def test_a_crash_between_the_tables_of_one_batch_is_repaired(spark, tmp_path, mo
 
 
 def test_running_metrics_count_a_record_once_across_batches(spark, tmp_path, awkward_data):
-    table, feed = live_table(spark, tmp_path, keep_campaign_metrics, DEFAULT_PERIOD, schema=DATASET_SCHEMAS["campaigns"])
+    schema = DATASET_SCHEMAS["campaigns"]
+    table, feed = live_table(spark, tmp_path, keep_campaign_metrics, DEFAULT_PERIOD, schema=schema)
     feed.deliver_in_three(shuffled(awkward_data, "campaigns"))
     assert_matches_sql(table.read(), awkward_data, live.STREAM_CAMPAIGN_RUNNING_METRICS_SQL)
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
@@ -187,8 +201,9 @@ def test_campaign_ids_are_unique_and_never_change(spark, tmp_path, awkward_data)
     stored = warehouse.campaigns.read()
     assert first < set(stored.select("seq", "id").collect())
     assert stored.filter("id > 0").select("id").distinct().count() == stored.count()
-    assert_matches_sql(stored.select("seq", *CAMPAIGN_RECORD.names), awkward_data, f"WITH {DECODED_CAMPAIGNS} FROM accepted")
-    assert warehouse.rejected_campaign_messages.read().count() == len(messages) - stored.count()
+    valid_messages = f"WITH {DECODED_CAMPAIGNS} FROM accepted"
+    assert_matches_sql(stored.select("seq", *CAMPAIGN_RECORD.names), awkward_data, valid_messages)
+    assert warehouse.quarantine.campaign_messages.read().count() == len(messages) - stored.count()
 
 
 def test_the_campaign_topic_is_stored_whole(spark, data_dir):
@@ -201,7 +216,7 @@ def test_a_stream_respects_declared_text_lengths(spark, tmp_path):
     warehouse, feed = warehouse_feed(spark, tmp_path, consume_campaigns, text_limits=CAMPAIGN_TEXT_LIMITS)
     feed.deliver([message(1, campaign()), message(2, campaign(gender="x" * 11))])
     assert_rows(warehouse.campaigns.read().select("seq"), [(1,)])
-    assert_rows(warehouse.rejected_campaigns.read().select("seq", "reason"), [(2, "gender_too_long")])
+    assert_rows(warehouse.quarantine.campaigns.read().select("seq", "reason"), [(2, "gender_too_long")])
 
 
 def test_the_event_table_keeps_its_key_through_restarts_and_a_full_replay(spark, tmp_path, awkward_data):
@@ -212,7 +227,7 @@ def test_the_event_table_keeps_its_key_through_restarts_and_a_full_replay(spark,
     for checkpoint in ("checkpoint", "replay"):
         feed.run(checkpoint)
         assert_matches_sql(warehouse.events.read(), awkward_data, ingest.STREAM_EVENTS_TO_TABLE_SQL)
-        assert_matches_sql(warehouse.rejected_event_messages.read(), awkward_data, rejects)
+        assert_matches_sql(warehouse.quarantine.event_messages.read(), awkward_data, rejects)
 
 
 def test_the_highest_position_wins_whichever_batch_it_came_in(spark, tmp_path, awkward_data, either_join):

@@ -1,6 +1,6 @@
 """Stored tables and the set-based changes to them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -60,6 +60,23 @@ def test_compacting_keeps_the_rows_and_the_applied_loads(spark, users):
     assert len(users.obsolete_folders()) == 2
 
 
+def test_a_writer_removes_only_its_own_replaced_folders_and_only_after_the_retention(spark, users):
+    original = users.read()
+    hasty = Table(spark, users.location, retention=timedelta(0))
+    for table, obsolete in [(hasty, 1), (hasty, 1), (users, 2), (hasty, 2)]:
+        table.compact()
+        assert len(users.obsolete_folders()) == obsolete
+    assert_rows(users.read(), original)
+
+
+def test_the_rows_written_after_a_version_can_be_read_alone(spark, users):
+    version = users.version
+    assert users.written_after(version).isEmpty()
+    users.append(frame(spark, [visit(3, 30)], VISIT))
+    assert_rows(users.written_after(version).select("user_id"), [(3,)])
+    assert_rows(users.written_after(0), users.read())
+
+
 def test_replacing_days_can_empty_one_and_leaves_the_files_of_others(spark, tmp_path):
     table = Table.create(spark, str(tmp_path), VISIT, day_column="visit_date")
     table.append(frame(spark, [visit(day.day, visit_date=day) for day in DAYS], VISIT))
