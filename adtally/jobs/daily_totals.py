@@ -1,13 +1,17 @@
 """A table of daily totals that is kept current load by load, without rebuilding it."""
 
+import math
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.cleaning import fill_measures
 from adtally.operators.loading import decode_for_loading, quarantine_messages
-from adtally.operators.maintenance import add_totals
+from adtally.operators.maintenance import add_totals, distinct_days
 from adtally.operators.messages import accepted_messages
 from adtally.operators.performance import sums
+from adtally.periods import Lookback
 from adtally.schemas import AMOUNTS, CAMPAIGN_RECORD, COUNTS, DATE, DEAD_LETTER, DOUBLE, LONG, TEXT, schema_of
 from adtally.scratch import materialize
 from adtally.sources.table import Load, Table
@@ -38,3 +42,14 @@ class DailyTotals:
         decoded = materialize(decode_for_loading(messages, CAMPAIGN_RECORD))
         quarantine_messages(decoded, self.rejected_messages, Load(load_name))
         self.add_records(accepted_messages(decoded, CAMPAIGN_RECORD), load_name)
+
+    def catch_up(self, messages: DataFrame, max_loads: int) -> None:
+        """Merge in a backlog of messages in order of arrival, as loads of whole days.
+
+        Each load is named for its days, so a run over the same backlog resumes where an earlier one failed.
+        """
+        arrived = F.col("received_at")
+        days = sorted(distinct_days(messages, arrived.cast("date")))
+        for load in batched(days, max(1, math.ceil(len(days) / max_loads))):
+            span = Lookback(load[-1], (load[-1] - load[0]).days)
+            self.add_messages(messages.filter(span.contains_moment(arrived)), f"arrivals-{span.start}-to-{span.as_of}")

@@ -1,8 +1,8 @@
 """Selecting and cleaning campaign records. Everything here works on streams as well."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import finite_or_null, finite_or_zero
@@ -37,7 +37,9 @@ def condense_text(rows: DataFrame, keep: Collection[str]) -> DataFrame:
     unused = [column.name for column in rows.schema if column.dataType == TEXT and column.name not in keep]
     if not unused:
         return rows
-    halves = {f"fingerprint_{half}": _hash_of(unused, half) for half in range(2)}
+    # The hash skips nulls, so without the flags (null, "a") and ("a", null) would look alike.
+    text = F.struct(*unused, *map(F.isnull, unused))
+    halves = {f"fingerprint_{seed}": F.xxhash64(F.lit(seed), text) for seed in range(2)}
     return rows.withColumns(halves).drop(*unused)
 
 
@@ -58,8 +60,3 @@ def recent_records(campaigns: DataFrame, lookback: Lookback, text: Collection[st
 def dated_records(campaigns: DataFrame, text: Collection[str] | None = None) -> DataFrame:
     """The cleaned records that have a date."""
     return clean_records(campaigns.filter(F.col("date").isNotNull()), text)
-
-
-def _hash_of(columns: Sequence[str], seed: int) -> Column:
-    # The hash skips nulls, so without the flags (null, "a") and ("a", null) would look alike.
-    return F.xxhash64(F.lit(seed), *(part for name in columns for part in (F.col(name), F.isnull(name))))

@@ -11,7 +11,7 @@ from adtally.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.adtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# With this many of the most common keys set aside, no other key holds more than 0.01% of the rows.
+# A key is hot if it holds more than one in this many rows, so there are always fewer hot keys than this.
 HOT_KEYS = 10_000
 
 
@@ -35,7 +35,7 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``dimension``, which has one row per key, to ``facts``, whose keys may be skewed.
 
-    A small dimension is broadcast. Of a large one only the rows of the most common keys are, and all other
+    A small dimension is broadcast. Of a large one only the rows of the hot keys are, and all other
     facts take a shuffle join. ``how`` is 'inner' or 'left'. The dimension is read more than once, so
     materialize it first if it is costly to compute.
     """
@@ -48,8 +48,8 @@ def lookup(
     if fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension), how, nulls_match)
 
-    by_size = facts.groupBy(*keys).count().orderBy(F.desc("count"))
-    hot_keys = F.broadcast(materialize(by_size.limit(HOT_KEYS).select(*keys)))
+    is_hot = F.col("count") > facts.count() // HOT_KEYS
+    hot_keys = F.broadcast(materialize(facts.groupBy(*keys).count().filter(is_hot).select(*keys)))
     hot = join(join(facts, hot_keys, "semi"), F.broadcast(join(dimension, hot_keys, "semi")), how, nulls_match)
     others = join(join(facts, hot_keys, "anti"), dimension, how, nulls_match)
     return hot.unionByName(others)

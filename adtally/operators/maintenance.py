@@ -15,12 +15,16 @@ from adtally.operators.performance import sums
 from adtally.scratch import materialize
 from adtally.sources.table import Load, Table, conform
 
+# The most tasks that can number rows in one append.
+MAX_NUMBERING_TASKS = 2**20
+
 
 class IdentityAppender:
     """Appends rows to a table, each under a new positive ``id`` above all that are stored. Ids have gaps.
 
-    Every task numbers its own rows within a range of its own, so there is no shuffle and no single task
-    that sees all rows. The search for the highest id reads each stored file only once.
+    Every task numbers its own rows, so there is no shuffle and no single task that sees all rows. The tasks'
+    numbers are interleaved: giving each task a range instead would let a stream of small batches run out of
+    64-bit ids within months. The search for the highest id reads each stored file only once.
     """
 
     def __init__(self, table: Table):
@@ -35,7 +39,9 @@ class IdentityAppender:
             unsearched = self.table.written_after(self._searched_version)
             self._highest_id = max(self._highest_id, unsearched.agg(F.max("id")).first()[0] or 0)
         self._searched_version = version
-        self.table.append(rows.withColumn("id", F.monotonically_increasing_id() + self._highest_id + 1), load)
+        # The low 33 bits of Spark's increasing id count the rows of the task.
+        serial = F.monotonically_increasing_id() % 2**33 * MAX_NUMBERING_TASKS + F.spark_partition_id()
+        self.table.append(rows.coalesce(MAX_NUMBERING_TASKS).withColumn("id", serial + self._highest_id + 1), load)
         return self.table.written_after(version)
 
 
@@ -57,10 +63,14 @@ def distinct_days(rows: DataFrame, day: Column) -> set[date]:
 
 
 def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
-    """Append the ``rows``, one per key, whose key is not stored yet. Stored rows never change."""
+    """Append the ``rows``, one per key, whose key is not stored yet. Stored rows never change.
+
+    The scan skips the files outside the range of the new keys, which is most of them if keys rise with time.
+    """
     if not table.is_new():
         keys, rows = list(keys), materialize(rows)
-        known = table.read().select(*keys).join(broadcast_if_small(rows.select(*keys)), keys, "semi")
+        in_range = F.col(keys[0]).between(*rows.agg(F.min(keys[0]), F.max(keys[0])).first())
+        known = table.read().select(*keys).filter(in_range).join(broadcast_if_small(rows.select(*keys)), keys, "semi")
         rows = rows.join(known, keys, "anti")
     table.append(rows, load)
 

@@ -7,7 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adtally.operators.maintenance import IdentityAppender, delete_by_key, insert_absent, upsert_last_wins
+from adtally.operators.maintenance import (
+    MAX_NUMBERING_TASKS,
+    IdentityAppender,
+    delete_by_key,
+    insert_absent,
+    upsert_last_wins,
+)
 from adtally.schemas import CAMPAIGN, CAMPAIGN_RECORD, REPORTED_VISIT, VISIT
 from adtally.sources.files import Folder
 from adtally.sources.table import Load, Table
@@ -119,6 +125,13 @@ def test_a_change_that_fails_while_writing_leaves_the_table_as_it_was(users):
     assert not users.includes(Load("a"))
 
 
+def test_an_append_of_many_small_tasks_uses_up_few_ids(spark, tmp_path):
+    appender = IdentityAppender(Table.create(spark, str(tmp_path), CAMPAIGN))
+    ids = {row.id for row in appender.append(spark.range(40, numPartitions=20)).collect()}
+    assert len(ids) == 40
+    assert max(ids) <= 2 * MAX_NUMBERING_TASKS
+
+
 def test_each_append_gets_unique_ids_above_all_earlier_ones(spark, tmp_path):
     table = Table.create(spark, str(tmp_path), CAMPAIGN)
     appender = IdentityAppender(table)
