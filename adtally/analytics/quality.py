@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 from adtally.functions.numbers import finite_or_null
 from adtally.functions.times import MICROS_PER_SECOND, micros_between
 from adtally.operators.cleaning import dated_records, null_non_finite
-from adtally.operators.joins import broadcast_if_small, lookup
+from adtally.operators.joins import fits_broadcast, lookup
 from adtally.operators.messages import accepted_messages, decode_messages
 from adtally.schemas import CAMPAIGN_KEY, CAMPAIGN_RECORD, DATE, DIMENSIONS, DOUBLE, EVENT, MEASURES, TEXT
 from adtally.scratch import materialize
@@ -91,10 +91,11 @@ def reconcile_feed(campaigns: DataFrame, messages: DataFrame) -> DataFrame:
     valid = accepted_messages(decode_messages(messages, CAMPAIGN_RECORD), CAMPAIGN_RECORD)
     records = materialize(valid.groupBy(*fields).agg(F.count("*").alias("messages")))
 
-    # Matching hashes first keeps stored rows that no message equals out of the exact comparison below.
-    signature = F.xxhash64(*fields).alias("signature")
-    stored = null_non_finite(campaigns.select(*fields)).select("*", signature)
-    candidates = stored.join(broadcast_if_small(records.select(signature)), "signature", "semi").select(*fields)
+    candidates = null_non_finite(campaigns.select(*fields))
+    signatures = records.select(F.xxhash64(*fields).alias("signature"))
+    if fits_broadcast(signatures):
+        # Stored rows that no message can equal then stay out of the shuffle of the exact comparison.
+        candidates = candidates.join(F.broadcast(signatures), F.xxhash64(*fields) == F.col("signature"), "semi")
 
     compared = (
         records.unionByName(candidates, allowMissingColumns=True)

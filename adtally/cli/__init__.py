@@ -1,5 +1,6 @@
 """The command line: one command per job, stream and named query."""
 
+import logging
 from collections.abc import Sequence
 
 from adtally.cli.arguments import build_parser
@@ -11,6 +12,8 @@ from adtally.session import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, so the process ends with an error status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("adtally").setLevel(logging.INFO)
     spark = build_session(args.master)
     with scratch_scope(spark):
         args.command(Locations(spark, args.connections), args)

@@ -42,6 +42,7 @@ OPTIONS = {
 }
 
 _PERIOD = ["as-of", "days"]
+_CONSUMER = ["every", "strict"]
 _INGEST = ["campaigns", "sessions", "topic", "warehouse", "checkpoint", "output"]
 
 
@@ -63,15 +64,16 @@ def build_parser() -> ArgumentParser:
     add(commands.analyze, ["campaigns", "analytics", "anomalies"], [*_PERIOD, "factor", "clear-stale"])
     add(commands.analyze_rows, ["campaigns", "analytics"], ["factor", "idle-as-null"])
     add(commands.load, ["campaigns", "sessions", "warehouse"], ["load-name", "strict"])
-    add(commands.load_into_database, ["campaigns", "sessions", "quarantine"], ["event-table", "strict"])
+    add(commands.load_into_database, ["campaigns", "sessions", "quarantine"], ["event-table", "load-name", "strict"])
     add(commands.ingest, _INGEST, [*_PERIOD, "load-name", "language"])
     add(commands.ingest_continuously, _INGEST, [*_PERIOD, "load-name", "every"]).set_defaults(every="10 seconds")
     add(commands.relay_events, ["events", "topic", "warehouse", "checkpoint"], ["follow"])
     add(commands.relay_campaigns, ["campaigns", "topic", "warehouse", "checkpoint", "output"], _PERIOD)
 
-    consume = add(commands.consume, ["topic", "warehouse", "checkpoint"], ["every", "strict"])
+    consume = add(commands.consume, ["topic", "warehouse", "checkpoint"], _CONSUMER)
     consume.add_argument("kind", choices=commands.TOPIC_CONSUMERS)
-    add(commands.consume_into_database, ["topic", "quarantine", "checkpoint"], ["event-table", "every", "strict"])
+    consume = add(commands.consume_into_database, ["topic", "quarantine", "checkpoint"], ["event-table", *_CONSUMER])
+    consume.add_argument("kind", choices=commands.DATABASE_CONSUMERS)
     add(commands.take, ["topic", "table"], ["max-events", "time-limit"])
     add(commands.upsert_visits, ["visits", "warehouse", "checkpoint"], ["every"])
     live_events = add(commands.live_events, ["events", "table", "checkpoint"], ["every"])

@@ -6,7 +6,7 @@ from argparse import Namespace
 from adtally.cli.locations import Locations
 from adtally.jobs.campaign_analysis import run_campaign_analysis
 from adtally.jobs.daily_totals import DailyTotals
-from adtally.jobs.database_load import consume_events_into_database, load_database
+from adtally.jobs.database_load import consume_campaigns_into_database, consume_events_into_database, load_database
 from adtally.jobs.history import backfill_lookbacks
 from adtally.jobs.ingest import IngestInputs, ingest_and_report, ingesting, load_warehouse
 from adtally.jobs.relay import relaying_events, total_streamed_campaigns
@@ -30,6 +30,7 @@ from adtally.streaming.signals import keep_abandoned_carts, keep_click_bursts, k
 from adtally.streaming.traffic import keep_hourly_counts, keep_sessions
 
 TOPIC_CONSUMERS = {"campaigns": consume_campaigns, "events": consume_events}
+DATABASE_CONSUMERS = {"campaigns": consume_campaigns_into_database, "events": consume_events_into_database}
 LIVE_EVENT_TABLES = {
     "unrepeated-events": keep_unrepeated_events,
     "hourly-counts": keep_hourly_counts,
@@ -61,7 +62,7 @@ def load(at: Locations, args: Namespace) -> None:
 def load_into_database(at: Locations, args: Namespace) -> None:
     """The same load into the tables of a relational database, which are created if absent."""
     warehouse = DatabaseWarehouse(at.database(), args.quarantine, args.event_table)
-    load_database(at.read(args.campaigns, CAMPAIGN), args.sessions, warehouse, args.strict)
+    load_database(at.read(args.campaigns, CAMPAIGN), args.sessions, warehouse, _load(args), args.strict)
 
 
 def ingest(at: Locations, args: Namespace) -> None:
@@ -102,10 +103,10 @@ def consume(at: Locations, args: Namespace) -> None:
 
 
 def consume_into_database(at: Locations, args: Namespace) -> None:
-    """Consume the event topic into the event table of a relational database."""
+    """Consume the campaign or the event topic into a relational database."""
     warehouse = DatabaseWarehouse(at.database(), args.quarantine, args.event_table)
     messages = at.topic(args.topic).subscribe()
-    consume_events_into_database(messages, warehouse, _run(args), args.strict).awaitTermination()
+    DATABASE_CONSUMERS[args.kind](messages, warehouse, _run(args), args.strict).awaitTermination()
 
 
 def take(at: Locations, args: Namespace) -> None:

@@ -15,14 +15,29 @@ from adtally.sources.warehouse import DatabaseWarehouse
 from adtally.streaming.runner import StreamRun, apply_batches
 
 
-def load_database(campaigns: DataFrame, csv_folder: str, warehouse: DatabaseWarehouse, strict: bool = False) -> None:
-    """Upsert each user's last valid line of the session files, then append the campaign records under new ids."""
+def load_database(
+    campaigns: DataFrame, csv_folder: str, warehouse: DatabaseWarehouse, load: Load | None = None, strict: bool = False
+) -> None:
+    """Upsert each user's last valid line of the session files, then append the campaign records under new ids.
+
+    Name the ``load`` to make a rerun skip records that it has already appended.
+    """
     screened = screen_session_lines(read_lines(campaigns.sparkSession, csv_folder), warehouse.quarantine, strict)
     last_visits = last_per_key(accepted_lines(screened), "user_id", LINE_ORDER)
     warehouse.users.upsert(last_visits.select(*VISIT.names), "user_id")
+    _append_campaigns(campaigns, warehouse, load)
+
+
+def consume_campaigns_into_database(
+    messages: DataFrame, warehouse: DatabaseWarehouse, run: StreamRun, strict: bool = False
+) -> StreamingQuery:
+    """Append each valid campaign message exactly once, under an id that the database gives it."""
+
+    def store(decoded: DataFrame, load: Load) -> None:
+        quarantine_messages(decoded, warehouse.quarantine.campaign_messages, load)
+        _append_campaigns(accepted_messages(decoded, CAMPAIGN_RECORD), warehouse, load)
 
-    fitting = screen_campaigns(campaigns, CAMPAIGN_TEXT_LIMITS, warehouse.quarantine)
-    warehouse.campaigns.append(null_non_finite(fitting).select(*CAMPAIGN_RECORD.names))
+    return apply_batches(decode_for_loading(messages, CAMPAIGN_RECORD, strict), store, run)
 
 
 def consume_events_into_database(
@@ -40,3 +55,8 @@ def consume_events_into_database(
         warehouse.events.insert_absent(firsts.select(*EVENT.names), "event_id")
 
     return apply_batches(decode_for_loading(messages, declare_limits(EVENT, EVENT_TEXT_LIMITS), strict), store, run)
+
+
+def _append_campaigns(records: DataFrame, warehouse: DatabaseWarehouse, load: Load | None) -> None:
+    fitting = screen_campaigns(records, CAMPAIGN_TEXT_LIMITS, warehouse.quarantine, load)
+    warehouse.campaigns.append(null_non_finite(fitting).select(*CAMPAIGN_RECORD.names), load)

@@ -1,5 +1,6 @@
 """Putting incoming rows into the warehouse, and what it refuses into quarantine."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from adtally.scratch import materialize
 from adtally.sources.table import Load, Table
 from adtally.sources.warehouse import Quarantine, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def load_campaigns(records: DataFrame, warehouse: Warehouse, keep_ids: bool = False, load: Load | None = None) -> None:
     """Append campaign records, each under a new id unless ``keep_ids``.
@@ -70,5 +73,6 @@ def quarantine_messages(decoded: DataFrame, dead_letters: Table, load: Load | No
     rejects = rejected_messages(decoded)
     count, first, last = rejects.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
     if count:
+        logger.warning("%d invalid messages go to %s", count, dead_letters.location)
         known = dead_letters.read().filter(F.col("seq").between(first, last))
         dead_letters.append(rejects.join(known, "seq", "anti"), load)

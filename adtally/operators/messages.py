@@ -1,8 +1,10 @@
 """Rows to JSON messages and back. Both directions work on batches and on streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from adtally.functions.text import iso_timestamp, parse_strictly
 from adtally.operators.cleaning import null_non_finite
@@ -53,7 +55,7 @@ def decode_messages(messages: DataFrame, schema: StructType, strict: bool = Fals
     parsed = parsed.withColumns({"_missing": F.when(examined, missing), "_faulty": faulty})
 
     verdict = (
-        F.when(F.isnull("_object"), "bad_json")
+        F.when(F.col("_in_doubt") & ~examined, "bad_json")
         .when(F.isnotnull("_missing"), "missing_key")
         .when(F.isnotnull("_faulty"), "bad_value")
         .otherwise(OK)
@@ -75,31 +77,45 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 
 def _with_typed_fields(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add the fields of ``schema``, and ``_object``, which is null unless the message is one JSON object.
-
-    Spark's parser stops after the first value and ignores whatever follows. So ``[message, end mark]`` is
-    parsed, with a mark that the message cannot contain, its own hash. Finding it in second place is the proof.
-    """
+    """Add the fields of ``schema``. All are null unless the message is one JSON object."""
     sent = {field.name: TEXT if field.dataType in _SENT_AS_TEXT else field.dataType for field in schema}
-    mark = F.xxhash64("value")
-    marked = F.concat(F.lit("["), "value", F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    items = F.from_json(marked, ArrayType(schema_of(**sent, **{_END_MARK: LONG})), _STANDARD_JSON)
     times = [field for field in schema if field.dataType in _SENT_AS_TEXT]
     return (
-        messages.withColumn("_items", items)
-        .withColumn("_object", F.when(F.get("_items", 1)[_END_MARK] == mark, F.get("_items", 0)))
-        .select("*", "_object.*")
+        messages.withColumn("_items", _parse_with_end_mark(sent))
+        .withColumn("_object", F.when(_reaches_end_mark(F.col("_items")), F.get("_items", 0)))
+        .select(*messages.columns, "_object.*")
         .withColumns({field.name: parse_strictly(F.col(field.name), field.dataType) for field in times})
     )
 
 
 def _with_json_types(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``_json``: the fields as variants, which keep their JSON type; null where there is no doubt."""
+    """Add ``_in_doubt``, and for a well-formed message in doubt ``_json``: variants that keep each JSON type.
+
+    The parser takes a syntax error within a field that it converts for a bad value, and goes on. So the form
+    is checked by a parse that converts none.
+    """
     pattern = F.lit(_PRINTED_JSON)
     doubts = [F.isnull(name) for name in schema.names]
     doubts += [F.rlike(field.name, pattern) for field in schema if field.dataType == TEXT]
+    is_well_formed = F.col("value").rlike(r"\A\s*\{") & _reaches_end_mark(_parse_with_end_mark({}))
     variants = F.from_json("value", schema_of(**dict.fromkeys(schema.names, VariantType())), _STANDARD_JSON)
-    return parsed.withColumn("_json", F.when(F.isnotnull("_object") & F.greatest(*doubts), variants))
+    doubted = parsed.withColumn("_in_doubt", F.greatest(*doubts))
+    return doubted.withColumn("_json", F.when(F.col("_in_doubt") & is_well_formed, variants))
+
+
+def _parse_with_end_mark(fields: Mapping[str, DataType]) -> Column:
+    """Parse ``[message, end mark]``, with a mark that the message cannot contain: its own hash.
+
+    Spark's parser stops after the first value and ignores whatever follows. Finding the mark in second place
+    proves that the message was exactly one object, or null.
+    """
+    mark = F.xxhash64("value").cast("string")
+    marked = F.concat(F.lit("["), "value", F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
+    return F.from_json(marked, ArrayType(schema_of(**fields, **{_END_MARK: LONG})), _STANDARD_JSON)
+
+
+def _reaches_end_mark(items: Column) -> Column:
+    return F.get(items, 1)[_END_MARK] == F.xxhash64("value")
 
 
 def _breaks_type(field: StructField) -> Column:

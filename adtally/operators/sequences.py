@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from adtally.scratch import materialize
 
-# Sampled slices vary in size. Several per shuffle partition even that out.
-SLICES_PER_PARTITION = 8
+# Sampled slices vary in size. Many per shuffle partition even that out.
+SLICES_PER_PARTITION = 32
 MAX_SLICES = 65_536
 
 
@@ -59,14 +59,15 @@ class Sequences:
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        depth = (2 * slices).bit_length()
+        depth = (2 * slices - 1).bit_length()
         cuts = _sample_cuts(rows, key, order, every=max(rows.count() // slices, 1), at_most=2**depth - 1)
 
         # A binary search for the number of cuts at or before each row.
         sliced = rows.join(F.broadcast(cuts), key, "left").withColumn("_slice", F.lit(0))
+        position, found = F.struct(*order), F.col("_slice")
         for step in (2**bit for bit in reversed(range(depth))):
-            passed = F.get("_cut_positions", F.col("_slice") + (step - 1)) <= F.struct(*order)
-            sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))
+            passed = F.get("_cut_positions", found + (step - 1)) <= position
+            sliced = sliced.withColumn("_slice", found + F.when(passed, step).otherwise(0))
 
         marks = {"_is_cut": F.isnotnull("_cut_rows"), "_next_cut": F.get("_cut_rows", "_slice")}
         return cls(sliced.withColumns(marks).drop("_cut_positions", "_cut_rows"), key, order)

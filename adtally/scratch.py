@@ -6,16 +6,15 @@ from there lazily, so only the caller knows when they can go: wrap a piece of wo
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.sources.files import Folder
+from adtally.sources.files import OwnFolder
 
-_folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
+_folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_scope", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -25,23 +24,23 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location that every executor can reach."""
-    folder = f"{_shared_root(spark).rstrip('/')}/adtally/{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/adtally", purpose)
     if (in_scope := _folders_in_scope.get()) is not None:
         in_scope.append(folder)
-    return folder
+    return folder.location
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the scratch folders that were made inside it on this thread."""
-    made: list[str] = []
+    made: list[OwnFolder] = []
     outer = _folders_in_scope.set(made)
     try:
         yield
     finally:
         _folders_in_scope.reset(outer)
         for folder in made:
-            Folder(spark, folder).remove()
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

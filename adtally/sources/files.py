@@ -1,7 +1,9 @@
 """Small-file access through Hadoop, so that it works on every file system Spark is set up for."""
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,19 +11,14 @@ class Folder:
     """A location on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(location)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.spark = spark
+        self.location = location
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         if not self._files.exists(self._path):
             self._files.mkdirs(self._path)
 
-    def remove(self) -> None:
-        """Remove the folder with all that it holds. Only for folders that this run has made itself."""
-        self._files.delete(self._path, True)
-
     def is_single_file(self) -> bool:
         """Whether the location names one file instead of a folder."""
         return self._files.isFile(self._path)
@@ -55,5 +52,25 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"another writer has already added {self._entry(name).toString()}")
 
-    def _entry(self, name: str):
-        return self._path_class(self._path, name)
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")
+
+
+class OwnFolder(Folder):
+    """A new folder under ``parent``, with a name that nothing else has. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been written to it."""
+        self._files.delete(self._path, True)

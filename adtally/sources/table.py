@@ -7,8 +7,8 @@ has one writer at a time.
 """
 
 import json
+import logging
 import time
-import uuid
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.sources.files import Folder
+from adtally.sources.files import Folder, OwnFolder
+
+logger = logging.getLogger(__name__)
 
 # How long a reader may take to finish with rows that have been replaced in the meantime.
 DEFAULT_RETENTION = timedelta(hours=6)
@@ -69,7 +71,7 @@ class Table:
         self.retention = retention
         self._data = f"{self.location}/data"
         self._versions = Folder(spark, f"{self.location}/_versions")
-        self._own_writes: set[str] = set()
+        self._own_writes: dict[str, OwnFolder] = {}
         self._unused_since: dict[str, float] = {}
 
     @classmethod
@@ -146,32 +148,32 @@ class Table:
 
     def _change(self, base: _Version, rows: DataFrame, dropped: set[str], load: Load | None) -> None:
         if base.includes(load):
+            logger.info("%s already includes %s", self.location, load)
             return
-        name = f"_write=v{base.number + 1}-{uuid.uuid4().hex}"
-        folders = [folder for folder in base.folders if folder not in dropped] + self._write(base, rows, name)
+        target = OwnFolder(self.spark, self._data, f"_write=v{base.number + 1}")
+        folders = [folder for folder in base.folders if folder not in dropped] + self._write(base, rows, target)
         loads = {**base.loads, load.writer: load.number} if load else base.loads
         changed = replace(base, number=base.number + 1, folders=folders, loads=loads)
         self._publish(changed)
-        self._own_writes.add(name)
+        logger.info("%s is now at version %d", self.location, changed.number)
+        self._own_writes[target.name] = target
         self._remove_expired_writes(changed.writes)
 
-    def _write(self, base: _Version, rows: DataFrame, name: str) -> list[str]:
-        target = f"{self._data}/{name}"
+    @staticmethod
+    def _write(base: _Version, rows: DataFrame, target: OwnFolder) -> list[str]:
         rows = conform(rows, StructType.fromJson(base.schema))
         if base.day_column is None:
-            rows.write.parquet(target)
-            return [name]
+            rows.write.parquet(target.location)
+            return [target.name]
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        rows.hint("rebalance", base.day_column).write.partitionBy(base.day_column).parquet(target)
-        entries = Folder(self.spark, target).names()
-        return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{base.day_column}=")]
+        rows.hint("rebalance", base.day_column).write.partitionBy(base.day_column).parquet(target.location)
+        return [f"{target.name}/{entry}" for entry in target.names() if entry.startswith(f"{base.day_column}=")]
 
     def _remove_expired_writes(self, in_use: set[str]) -> None:
         now = time.monotonic()
-        for name in self._own_writes - in_use:
+        for name in self._own_writes.keys() - in_use:
             if now - self._unused_since.setdefault(name, now) >= self.retention.total_seconds():
-                Folder(self.spark, f"{self._data}/{name}").remove()
-                self._own_writes.remove(name)
+                self._own_writes.pop(name).remove()
                 del self._unused_since[name]
 
     def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:

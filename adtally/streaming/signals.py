@@ -46,7 +46,7 @@ class SignalTable:
     ) -> None:
         """Log ``events`` and apply ``rule`` anew around them, and around the logged events in ``revisit``."""
         is_first = self.log.is_new()
-        self.log.append(events.withColumn("day", event_date()), load)
+        self.log.append(events.distinct().withColumn("day", event_date()), load)
         day = F.col(self.time_column).cast("date")
         if is_first:
             self.findings.append(rule(events).withColumn("day", day), load)

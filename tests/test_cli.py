@@ -46,7 +46,7 @@ def test_a_database_is_loaded_from_files_and_a_topic(spark, run, stored, tmp_pat
     run("export-sessions --visits {web_sessions} --sessions {tmp}/csv")
     for command in (
         "load-into-database --campaigns {campaigns} --sessions {tmp}/csv",
-        "consume-into-database --topic {event_messages} --checkpoint {tmp}/checkpoint",
+        "consume-into-database events --topic {event_messages} --checkpoint {tmp}/checkpoint",
     ):
         run("--connections {tmp}/connections.json " + command + " --quarantine {tmp}/q --event-table site_events")
     loaded = database.table("campaigns").count() + stored("q/campaigns").count()

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from adtally.operators import joins
 from adtally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
+from adtally.operators.messages import accepted_messages, decode_messages, rejected_messages
 from adtally.operators.sequences import Sequences, max_before, min_before, sum_before
-from adtally.plans import attribution, dashboard, quality, spend, traffic
+from adtally.plans import attribution, dashboard, spend, traffic
+from adtally.schemas import CAMPAIGN_RECORD
+from adtally.sources.datasets import read_dataset
 from tests.support import assert_rows, physical_plan
 
 
@@ -78,9 +81,10 @@ def test_keywords_are_cut_to_the_top_ten_before_a_country_is_gathered(spark, sma
 
 
 def test_a_filter_on_the_verdict_does_not_parse_messages_again(spark, small_data):
-    plan = physical_plan(quality.campaign_message_decode(spark, small_data))
-    parses_if_in_doubt = plan.count("THEN from_json")
-    assert (plan.count("from_json") - parses_if_in_doubt, parses_if_in_doubt) == (1, 1)
+    decoded = decode_messages(read_dataset(spark, small_data, "campaign_messages"), CAMPAIGN_RECORD)
+    for rows in (decoded, accepted_messages(decoded, CAMPAIGN_RECORD), rejected_messages(decoded)):
+        steps = [step for step in physical_plan(rows).splitlines() if "from_json" in step]
+        assert [("_in_doubt" in step, step.count("from_json")) for step in steps] == [(True, 2), (False, 1)]
 
 
 @pytest.mark.parametrize(
