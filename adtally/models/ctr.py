@@ -8,38 +8,55 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import PERCENT, click_through_rate
+from adtally.functions.metrics import PERCENT
 from adtally.operators.cleaning import dated_records
-from adtally.operators.performance import sums
 from adtally.schemas import COUNTS, DIMENSIONS
 from adtally.scratch import materialize
 
 # Dimension values are hashed, so the model keeps this size however many keywords and cities there are.
 HASHED_FEATURES = 2**15
-REGULARISATION = 1e-4
-MAX_ITERATIONS = 20
+REGULARISATION = 1e-3
+MAX_ITERATIONS = 10
+# A segment's own history counts as much as the regression once this many clicks were to be expected from it.
+PRIOR_CLICKS = 30
 
 
 def predict_segment_ctr(campaigns: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the records before ``cutoff`` and predict the CTR, in percent, of every segment seen since.
 
-    The model is a logistic regression of clicks per impression on the nine dimensions. Its penalty draws
-    rare and unseen values towards the average.
+    A logistic regression on the nine dimensions gives the rate of segments like this one. That is the whole
+    prediction for a new segment. The more history a segment has, the further it moves towards its own rate.
     """
+    segments = materialize(_counts_around(campaigns, cutoff))
+    past, current = segments.filter(F.col("past_impressions") > 0), segments.filter(F.col("impressions") > 0)
+
+    pooled = past.agg(F.sum("past_clicks") / F.sum("past_impressions")).first()[0]
+    if pooled in (None, 0, 1):
+        rate = F.lit(pooled).cast("double")
+    else:
+        current = _with_peer_rate(current, past)
+        peer_rate = F.col("peer_rate")
+        expected_clicks = peer_rate * F.col("past_impressions")
+        rate = F.least(peer_rate * (F.col("past_clicks") + PRIOR_CLICKS) / (expected_clicks + PRIOR_CLICKS), F.lit(1.0))
+    return current.select(*DIMENSIONS, *COUNTS, (PERCENT * rate).alias("predicted_ctr"))
+
+
+def _counts_around(campaigns: DataFrame, cutoff: date) -> DataFrame:
+    """Each segment's impressions and clicks from ``cutoff`` on, and as ``past_`` columns those before."""
     plausible = (F.col("impressions") > 0) & F.col("clicks").between(0, F.col("impressions"))
-    records = dated_records(campaigns, text=DIMENSIONS).filter(plausible)
-    segments = materialize(records.groupBy(*DIMENSIONS, (F.col("date") < cutoff).alias("is_past")).agg(*sums(COUNTS)))
-    past, current = segments.filter("is_past"), segments.filter(~F.col("is_past")).drop("is_past")
+    periods = {"past_": F.col("date") < cutoff, "": F.col("date") >= cutoff}
+    counts = [
+        F.sum(F.when(in_period, F.col(name)).otherwise(0)).alias(prefix + name)
+        for prefix, in_period in periods.items()
+        for name in COUNTS
+    ]
+    return dated_records(campaigns, text=DIMENSIONS).filter(plausible).groupBy(*DIMENSIONS).agg(*counts)
 
-    pooled = past.agg(*sums(COUNTS)).select(F.when(F.col("impressions") > 0, click_through_rate())).first()[0]
-    if pooled in (None, 0, PERCENT):
-        return current.withColumn("predicted_ctr", F.lit(pooled).cast("double"))
 
+def _with_peer_rate(segments: DataFrame, past: DataFrame) -> DataFrame:
+    """Add the chance of a click by the regression. Each past segment is two examples, weighted by their counts."""
     hasher = FeatureHasher(inputCols=list(DIMENSIONS), outputCol="features", numFeatures=HASHED_FEATURES)
-    outcomes = F.stack(F.lit(2), F.lit(1), "clicks", F.lit(0), F.col("impressions") - F.col("clicks"))
+    outcomes = F.stack(F.lit(2), F.lit(1), "past_clicks", F.lit(0), F.col("past_impressions") - F.col("past_clicks"))
     examples = hasher.transform(past).select("features", outcomes.alias("label", "weight")).filter(F.col("weight") > 0)
-    learner = LogisticRegression(
-        weightCol="weight", regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS
-    )
-    scored = learner.fit(examples).transform(hasher.transform(current))
-    return scored.select(*current.columns, (PERCENT * vector_to_array("probability")[1]).alias("predicted_ctr"))
+    model = LogisticRegression(weightCol="weight", regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(examples)
+    return model.transform(hasher.transform(segments)).withColumn("peer_rate", vector_to_array("probability")[1])

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def first_overlong_column(limits: Mapping[str, int]) -> Column:
     """The name of the first column whose text is longer than declared; null if the row fits."""
-    return F.coalesce(*(F.when(F.length(name) > limit, name) for name, limit in limits.items()))
+    # Counting code points walks the whole text, so the size in bytes first rules out nearly every value.
+    overlong = {name: (F.octet_length(name) > limit) & (F.length(name) > limit) for name, limit in limits.items()}
+    return F.coalesce(*(F.when(is_overlong, name) for name, is_overlong in overlong.items()))
 
 
 def length_violations(rows: DataFrame, limits: Mapping[str, int], identify_by: Sequence[str]) -> DataFrame:

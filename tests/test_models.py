@@ -38,7 +38,7 @@ def test_ctr_model_clearly_beats_the_pooled_rate(spark, request, data):
     )
     rows = models.ctr_prediction_model(spark, data_dir).collect()
     error = sum(abs(row.predicted_ctr * row.impressions - 100 * row.clicks) for row in rows)
-    assert error <= 0.75 * sum(abs(pooled * row.impressions - 100 * row.clicks) for row in rows)
+    assert error <= 0.3 * sum(abs(pooled * row.impressions - 100 * row.clicks) for row in rows)
 
 
 def test_later_clicks_do_not_move_the_predicted_ctr(spark):
@@ -53,6 +53,17 @@ def test_later_clicks_do_not_move_the_predicted_ctr(spark):
     assert predicted(1000) == pytest.approx(ctr)
 
 
+def test_a_long_history_overrules_what_the_dimensions_suggest(spark):
+    clicks = {("a", "x"): 10_000, ("a", "y"): 90_000, ("b", "x"): 90_000, ("b", "y"): 10_000}
+    records = [
+        campaign(1, 1_000_000, count, day=day, city=city, keyword=keyword)
+        for (city, keyword), count in clicks.items()
+        for day in (JULY, AUGUST)
+    ]
+    rows = predict_segment_ctr(frame(spark, records, CAMPAIGN), AUGUST).collect()
+    assert {(row.city, row.keyword): 10_000 * row.predicted_ctr for row in rows} == pytest.approx(clicks, rel=0.01)
+
+
 @pytest.mark.parametrize(("past_clicks", "expected"), [([], None), ([0], 0.0), ([1000], 100.0)])
 def test_ctr_with_nothing_to_tell_apart(spark, past_clicks, expected):
     records = [campaign(), *(campaign(clicks=clicks, day=JULY) for clicks in past_clicks)]
