@@ -81,9 +81,8 @@ def build_parser() -> ArgumentParser:
     add(commands.live_metrics, ["campaigns", "table", "checkpoint", "as-of"], ["days", "every"])
     add(commands.live_alerts, ["topic", "campaigns", "table", "checkpoint"], ["every"])
 
-    one_input = add(commands.merge_daily_totals, ["table", "load-name"]).add_mutually_exclusive_group(required=True)
-    for option in ("campaigns", "topic"):
-        one_input.add_argument(f"--{option}", **OPTIONS[option])
+    add(commands.add_daily_totals, ["campaigns", "table", "load-name"])
+    add(commands.merge_daily_totals, ["topic", "table"], ["as-of"])
     add(commands.backfill, ["campaigns", "table"], ["days", "only"])
     add(commands.publish_events, ["events", "topic"])
     add(commands.export_sessions, ["visits", "sessions"])

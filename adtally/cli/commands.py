@@ -139,13 +139,14 @@ def live_alerts(at: Locations, args: Namespace) -> None:
     raise_campaign_alerts(at.topic(args.topic).subscribe(), args.table, _run(args), history).awaitTermination()
 
 
+def add_daily_totals(at: Locations, args: Namespace) -> None:
+    """Add one named load of campaign records to the table of daily totals."""
+    DailyTotals(at.spark, args.table).add_records(at.read(args.campaigns, CAMPAIGN), Load(args.load_name))
+
+
 def merge_daily_totals(at: Locations, args: Namespace) -> None:
-    """Merge one load of campaign records or messages into the table of daily totals."""
-    totals = DailyTotals(at.spark, args.table)
-    if args.topic:
-        totals.add_messages(at.topic(args.topic).read(), args.load_name)
-    else:
-        totals.add_records(at.read(args.campaigns, CAMPAIGN), args.load_name)
+    """Merge the campaign messages that arrived before the as-of date, and are new, into the daily totals."""
+    DailyTotals(at.spark, args.table).catch_up(at.topic(args.topic).read(), before=args.as_of)
 
 
 def backfill(at: Locations, args: Namespace) -> None:

@@ -1,11 +1,13 @@
 """A table of daily totals that is kept current load by load, without rebuilding it."""
 
 import math
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.times import start_of_day
 from adtally.operators.cleaning import fill_measures
 from adtally.operators.loading import decode_for_loading, quarantine_messages
 from adtally.operators.maintenance import add_totals, distinct_days
@@ -19,37 +21,42 @@ from adtally.sources.table import Load, Table
 DAILY_KEY = schema_of(date=DATE, country=TEXT, campaign_type=TEXT)
 DAILY_TOTAL = schema_of(DAILY_KEY, **dict.fromkeys(("records", *COUNTS), LONG), **dict.fromkeys(AMOUNTS, DOUBLE))
 
+# The writer of the loads from the topic. A load's number is the last day of arrival that it covers.
+_ARRIVALS = "topic-arrivals"
+
 
 class DailyTotals:
     """The totals per date, country and campaign type that are stored at ``location``. Repeated records all count.
 
-    A load rewrites only the dates that it touches, however late its records are. Each load has a name, and
-    a name that has been applied is skipped.
+    A load rewrites only the dates that it touches, however late its records are, and is applied only once.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.table = Table.create(spark, location, DAILY_TOTAL, day_column="date")
         self.rejected_messages = Table.create(spark, f"{location}/quarantine", DEAD_LETTER)
 
-    def add_records(self, records: DataFrame, load_name: str) -> None:
+    def add_records(self, records: DataFrame, load: Load) -> None:
         """Merge in the campaign records that have a date."""
         dated = fill_measures(records.filter(F.isnotnull("date")))
         totals = dated.groupBy(*DAILY_KEY.names).agg(F.count("*").alias("records"), *sums())
-        add_totals(self.table, materialize(totals), DAILY_KEY.names, Load(load_name))
+        add_totals(self.table, materialize(totals), DAILY_KEY.names, load)
 
-    def add_messages(self, messages: DataFrame, load_name: str) -> None:
+    def add_messages(self, messages: DataFrame, load: Load) -> None:
         """Merge in the valid campaign messages and quarantine the others."""
         decoded = materialize(decode_for_loading(messages, CAMPAIGN_RECORD))
-        quarantine_messages(decoded, self.rejected_messages, Load(load_name))
-        self.add_records(accepted_messages(decoded, CAMPAIGN_RECORD), load_name)
+        quarantine_messages(decoded, self.rejected_messages, load)
+        self.add_records(accepted_messages(decoded, CAMPAIGN_RECORD), load)
 
-    def catch_up(self, messages: DataFrame, max_loads: int) -> None:
-        """Merge in a backlog of messages in order of arrival, as loads of whole days.
+    def catch_up(self, messages: DataFrame, before: date = date.max, max_loads: int = 1) -> None:
+        """Merge in the topic's messages of each day of arrival that is ``before`` a date and not merged yet.
 
-        Each load is named for its days, so a run over the same backlog resumes where an earlier one failed.
+        A day is merged once, so pass today's date while messages are still arriving. A backlog is cut into at
+        most ``max_loads`` loads, and a run that fails resumes after the last one applied.
         """
         arrived = F.col("received_at")
-        days = sorted(distinct_days(messages, arrived.cast("date")))
-        for load in batched(days, max(1, math.ceil(len(days) / max_loads))):
-            span = Lookback(load[-1], (load[-1] - load[0]).days)
-            self.add_messages(messages.filter(span.contains_moment(arrived)), f"arrivals-{span.start}-to-{span.as_of}")
+        if merged := self.table.last_load(_ARRIVALS):
+            messages = messages.filter(arrived >= start_of_day(date.fromordinal(merged + 1)))
+        pending = sorted(distinct_days(messages.filter(arrived < start_of_day(before)), arrived.cast("date")))
+        for days in batched(pending, max(1, math.ceil(len(pending) / max_loads))):
+            span = Lookback(days[-1], (days[-1] - days[0]).days)
+            self.add_messages(messages.filter(span.contains_moment(arrived)), Load(_ARRIVALS, days[-1].toordinal()))

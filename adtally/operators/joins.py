@@ -33,11 +33,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Add the columns of ``dimension``, which has one row per key, to ``facts``, whose keys may be skewed.
+    """Join ``facts``, whose keys may be skewed, with ``dimension``, which has one row per key.
 
     A small dimension is broadcast. Of a large one only the rows of the hot keys are, and all other
-    facts take a shuffle join. ``how`` is 'inner' or 'left'. The dimension is read more than once, so
-    materialize it first if it is costly to compute.
+    facts take a shuffle join. ``how`` is 'inner', 'left', 'semi' or 'anti'. Both sides may be read more
+    than once, so materialize them first if they are costly to compute.
     """
 
     def join(left: DataFrame, right: DataFrame, kind: str, null_safe: bool = True) -> DataFrame:

@@ -61,7 +61,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift"))
+    shifts = materialize(blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift")))
     numbered = lines.join(broadcast_if_small(shifts), ["file_name", "block"])
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 

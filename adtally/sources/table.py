@@ -112,6 +112,10 @@ class Table:
         """Whether ``load`` has been applied already."""
         return self._current().includes(load)
 
+    def last_load(self, writer: str) -> int | None:
+        """The number of the last load that ``writer`` has applied."""
+        return self._current().loads.get(writer)
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows as they are now, or those of some days. Later changes do not affect the DataFrame."""
         current = self._current()
@@ -180,8 +184,10 @@ class Table:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return conform(self.spark.range(0).drop("id").limit(0), schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in sorted(folders))).select(*schema.names)
+        reader, paths = self.spark.read.schema(schema), [f"{self._data}/{folder}" for folder in sorted(folders)]
+        if version.day_column is None:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self._data).parquet(*paths).select(*schema.names)
 
     def _has_version(self, number: int) -> bool:
         return self._versions.holds(f"{number}.json")
@@ -207,4 +213,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         for column in schema
         if given.get(column.name) != column.dataType
     }
+    if not converted and rows.columns == schema.names:
+        return rows
     return rows.withColumns(converted).select(*schema.names)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_changing_settings = Lock()
+
 BatchHandler = Callable[[DataFrame, Load], None]
 
 
@@ -101,7 +104,7 @@ def _start(stream: DataFrame, handle: BatchHandler, run: StreamRun) -> Streaming
         with scratch_scope(batch.sparkSession):
             handle(batch, Load(query_id.result(), number))
 
-    with _state_settings(stream.sparkSession):
+    with _changing_settings, _state_settings(stream.sparkSession):
         query = run.start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
     query_id.set_result(query.id)
     return query

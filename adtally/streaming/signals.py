@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from adtally.analytics import signals
 from adtally.functions.events import CLICK, PURCHASE, event_date, is_tracked, is_type
 from adtally.functions.times import wall_clock
-from adtally.operators.joins import broadcast_if_small
-from adtally.operators.maintenance import distinct_days, replace_keys
+from adtally.operators.joins import lookup
+from adtally.operators.maintenance import distinct_days
 from adtally.schemas import DATE, EVENT, LONG, TEXT, TIMESTAMP, schema_of
 from adtally.scratch import materialize
 from adtally.sources.table import Load, Table
@@ -56,9 +56,10 @@ class SignalTable:
         earliest, latest = ((F.col("timestamp") + F.lit(shift)).cast("date") for shift in (-self.reach, self.reach))
         days = distinct_days(touched, F.explode(F.sequence(earliest, latest)))
         users = materialize(touched.select("user_id").distinct())
-        context = self.log.read(self._widened(days)).join(broadcast_if_small(users), "user_id", "semi")
+        context = lookup(self.log.read(self._widened(days)), users, ["user_id"], "semi")
         fresh = rule(context).withColumn("day", day).filter(F.col("day").isin(sorted(days)))
-        replace_keys(self.findings, users, fresh, days, load)
+        unaffected = lookup(self.findings.read(days), users, ["user_id"], "anti")
+        self.findings.replace(unaffected.unionByName(fresh), days, load)
 
     def _widened(self, days: Collection[date]) -> set[date]:
         margin = self.reach.days + 1

@@ -19,7 +19,6 @@ def spark():
         # A zone with daylight saving shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         # The tests run thousands of tiny jobs, so compiling code takes longer than running it.
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",

@@ -17,9 +17,7 @@ from tests.support import assert_matches_sql, dataset_rows
 def run(spark, small_data, tmp_path):
     """Runs a command line, in which {tmp}, {data} and {<dataset>} stand for paths."""
     paths = {"tmp": tmp_path, "data": small_data, **{name: dataset_path(small_data, name) for name in DATASET_SCHEMAS}}
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    yield lambda line: main([word.format(**paths) for word in line.split()])
-    spark.conf.set("spark.sql.session.timeZone", zone)
+    return lambda line: main([word.format(**paths) for word in line.split()])
 
 
 @pytest.fixture
@@ -104,7 +102,8 @@ WAREHOUSE_STREAM = STREAM + " --warehouse {tmp}/w"
         ("live-events sessions --events {user_events} --table {tmp}/t " + STREAM, "t"),
         ("live-metrics --campaigns {campaigns} --as-of 2024-08-31 --table {tmp}/t " + STREAM, "t"),
         ("live-alerts --campaigns {campaigns} --topic {campaign_messages} --table {tmp}/t " + STREAM, "t"),
-        ("merge-daily-totals --topic {campaign_messages} --load-name one --table {tmp}/t", "t"),
+        ("add-daily-totals --campaigns {campaigns} --load-name one --table {tmp}/t", "t"),
+        ("merge-daily-totals --topic {campaign_messages} --table {tmp}/t", "t"),
         ("backfill --campaigns {campaigns} --only 2024-08-20 --table {tmp}/t", "t"),
     ],
     ids=lambda value: value.split(" --")[0],

@@ -1,6 +1,6 @@
 """The jobs that load, relay and backfill. The corrupted lines and messages are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -113,16 +113,26 @@ def test_streamed_totals_count_each_record_once_across_restarts(spark, tmp_path,
 
 def test_a_load_of_daily_totals_touches_only_its_dates_and_applies_once(spark, tmp_path):
     totals = DailyTotals(spark, str(tmp_path))
-    totals.add_records(frame(spark, [campaign(day=FIRST, country=None), campaign(day=SECOND)], CAMPAIGN), "stored")
+    stored = [campaign(day=FIRST, country=None), campaign(day=SECOND)]
+    totals.add_records(frame(spark, stored, CAMPAIGN), Load("stored"))
     untouched = totals.table.read([SECOND]).inputFiles()
     late = [message(1, campaign(day=FIRST, country=None, cost=None)), message(2, campaign(day=None)), message(3, "[]")]
     for _ in range(2):
-        totals.add_messages(frame(spark, late, MESSAGE), "late")
+        totals.add_messages(frame(spark, late, MESSAGE), Load("late"))
         assert_rows(totals.table.read().select("date", "records", "cost"), [(FIRST, 2, 10.0), (SECOND, 1, 10.0)])
         assert_rows(totals.rejected_messages.read().select("seq", "reason"), [(3, "bad_json")])
     assert totals.table.read([SECOND]).inputFiles() == untouched
 
 
+def test_catching_up_with_a_growing_topic_merges_each_complete_day_once(spark, tmp_path):
+    totals = DailyTotals(spark, str(tmp_path))
+    arrivals = [datetime(2024, 8, 1, 23, 59), datetime(2024, 8, 2), datetime(2024, 8, 2, 9), datetime(2024, 8, 5)]
+    topic = [{**message(n, campaign(clicks=10**n)), "received_at": moment} for n, moment in enumerate(arrivals)]
+    for arrived, before, clicks in [(2, SECOND, 1), (4, date.max, 1111), (4, date.max, 1111)]:
+        totals.catch_up(frame(spark, topic[:arrived], MESSAGE), before, max_loads=2)
+        assert_rows(totals.table.read().select("clicks"), [(clicks,)])
+
+
 def test_one_as_of_date_of_the_history_can_be_replaced_alone(spark, tmp_path):
     records = [campaign(day=FIRST), campaign(day=SECOND)]
     backfill_lookbacks(frame(spark, records, CAMPAIGN), str(tmp_path), 30)

@@ -46,7 +46,7 @@ def test_a_key_with_half_of_the_rows_is_cut_into_small_slices(spark):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 20_000 / 8
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_lookup_equals_a_plain_join(spark, monkeypatch, either_join, how, nulls_match):
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
@@ -54,7 +54,7 @@ def test_lookup_equals_a_plain_join(spark, monkeypatch, either_join, how, nulls_
     labels = [(key, f"label {key}") for key in [None, *range(1, 100)]]
     dimension = spark.createDataFrame(labels, "key int, label string")
     matches = facts.key.eqNullSafe(dimension.key) if nulls_match else facts.key == dimension.key
-    expected = facts.join(dimension, matches, how).select(facts.key, "tie", "label")
+    expected = facts.join(dimension, matches, how).drop(dimension.key)
     assert_rows(lookup(facts, dimension, ["key"], how, nulls_match), expected)
 
 
