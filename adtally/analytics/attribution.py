@@ -50,7 +50,7 @@ def purchase_lags(events: DataFrame, budgets: DataFrame, within: timedelta = ATT
 
     The share shows how much of a channel's credit a shorter attribution window would keep.
     """
-    lag_days = F.timestamp_diff("DAY", "clicked_at", "purchased_at").cast("int").alias("lag_days")
+    lag_days = F.date_part(F.lit("DAY"), F.col("purchased_at") - F.col("clicked_at")).alias("lag_days")
     per_campaign = _credited_purchases(events, within).groupBy("campaign_id", lag_days).count()
     lags = per_campaign.join(budgets, "campaign_id").groupBy("channel_type", "lag_days")
     channel = Window.partitionBy("channel_type")

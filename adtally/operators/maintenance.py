@@ -32,17 +32,15 @@ class IdentityAppender:
         self._highest_id = 0
         self._searched_version = 0
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
-        """Append ``rows`` and return them as stored, with their ids."""
-        version = self.table.version
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Append ``rows`` under new ids."""
         if not self.table.is_new():
             unsearched = self.table.written_after(self._searched_version)
             self._highest_id = max(self._highest_id, unsearched.agg(F.max("id")).first()[0] or 0)
-        self._searched_version = version
+        self._searched_version = self.table.version
         # The low 33 bits of Spark's increasing id count the rows of the task.
         serial = F.monotonically_increasing_id() % 2**33 * MAX_NUMBERING_TASKS + F.spark_partition_id()
         self.table.append(rows.coalesce(MAX_NUMBERING_TASKS).withColumn("id", serial + self._highest_id + 1), load)
-        return self.table.written_after(version)
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ import json
 import logging
 import time
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
@@ -26,6 +27,9 @@ logger = logging.getLogger(__name__)
 # How long a reader may take to finish with rows that have been replaced in the meantime.
 DEFAULT_RETENTION = timedelta(hours=6)
 
+# A stream appends one folder per batch, and every read lists them all. So their number per day is limited.
+MAX_FOLDERS = 64
+
 
 class Load(NamedTuple):
     """Names a change, so that a table skips it when it is sent again. A writer's numbers only rise."""
@@ -122,14 +126,18 @@ class Table:
         return self._scan(current, current.folders_of(days))
 
     def written_after(self, version: int) -> DataFrame:
-        """The current rows that changes after ``version`` have stored. No older file is read."""
+        """The current rows that changes after ``version`` have stored or rewritten. No older file is read."""
         current = self._current()
         earlier = self._read_version(version).folders if version else []
         return self._scan(current, set(current.folders).difference(earlier))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``. Declared columns that they lack are null."""
-        self._change(self._current(), rows, set(), load)
+        current = self._current()
+        if small := self._folders_to_merge(current):
+            self._merge(current, small)
+            current = self._current()
+        self._change(current, rows, set(), load)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None, load: Load | None = None) -> None:
         """Put ``rows`` in place of all stored rows, or of those of some days. They may derive from the table."""
@@ -142,8 +150,9 @@ class Table:
         return self.read()
 
     def compact(self) -> None:
-        """Rewrite the many small files that a stream leaves into few large ones."""
-        self.replace(self.read())
+        """Rewrite the whole table into few large files."""
+        current = self._current()
+        self._merge(current, set(current.folders))
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that the current version does not use. They can go once no job is using the table."""
@@ -173,6 +182,21 @@ class Table:
         rows.hint("rebalance", base.day_column).write.partitionBy(base.day_column).parquet(target.location)
         return [f"{target.name}/{entry}" for entry in target.names() if entry.startswith(f"{base.day_column}=")]
 
+    def _merge(self, version: _Version, folders: set[str]) -> None:
+        self._change(version, self._scan(version, folders).hint("rebalance"), folders, None)
+
+    def _folders_to_merge(self, version: _Version) -> set[str]:
+        """The smaller half of the folders of each day, or of an unpartitioned table, that has too many."""
+        by_day = defaultdict(list)
+        for folder in version.folders:
+            by_day[folder.partition("/")[2]].append(folder)
+        small = set()
+        for folders in by_day.values():
+            if len(folders) >= MAX_FOLDERS:
+                folders.sort(key=lambda folder: Folder(self.spark, f"{self._data}/{folder}").size())
+                small.update(folders[: len(folders) // 2])
+        return small
+
     def _remove_expired_writes(self, in_use: set[str]) -> None:
         now = time.monotonic()
         for name in self._own_writes.keys() - in_use:

@@ -75,6 +75,19 @@ def test_a_writer_removes_only_its_own_replaced_folders_and_only_after_the_reten
     assert_rows(users.read(), original)
 
 
+@pytest.mark.parametrize("day_column", [None, "visit_date"])
+def test_many_small_appends_are_merged_and_a_large_one_is_left_alone(spark, tmp_path, monkeypatch, day_column):
+    monkeypatch.setattr("adtally.sources.table.MAX_FOLDERS", 4)
+    table = Table.create(spark, str(tmp_path), VISIT, day_column)
+    table.append(frame(spark, [visit(user_id) for user_id in range(5000)], VISIT).coalesce(1))
+    (large_file,) = table.read().inputFiles()
+    for number in range(6):
+        table.append(frame(spark, [visit(5000 + number)], VISIT).coalesce(1), Load("stream", number))
+        assert len(table.read().inputFiles()) <= 4
+    assert large_file in table.read().inputFiles()
+    assert_rows(table.read().select("user_id"), spark.range(5006))
+
+
 def test_the_rows_written_after_a_version_can_be_read_alone(spark, users):
     version = users.version
     assert users.written_after(version).isEmpty()
@@ -126,8 +139,9 @@ def test_a_change_that_fails_while_writing_leaves_the_table_as_it_was(users):
 
 
 def test_an_append_of_many_small_tasks_uses_up_few_ids(spark, tmp_path):
-    appender = IdentityAppender(Table.create(spark, str(tmp_path), CAMPAIGN))
-    ids = {row.id for row in appender.append(spark.range(40, numPartitions=20)).collect()}
+    table = Table.create(spark, str(tmp_path), CAMPAIGN)
+    IdentityAppender(table).append(spark.range(40, numPartitions=20))
+    ids = {row.id for row in table.read().collect()}
     assert len(ids) == 40
     assert max(ids) <= 2 * MAX_NUMBERING_TASKS
 
@@ -138,7 +152,9 @@ def test_each_append_gets_unique_ids_above_all_earlier_ones(spark, tmp_path):
     copies = frame(spark, [campaign()] * 50, CAMPAIGN_RECORD).repartition(5)
 
     def append(rows):
-        return {row.id for row in appender.append(rows).collect()}
+        version = table.version
+        appender.append(rows)
+        return {row.id for row in table.written_after(version).collect()}
 
     table.append(frame(spark, [campaign(-5)], CAMPAIGN))
     first, nothing, second = append(copies), append(copies.limit(0)), append(copies)
