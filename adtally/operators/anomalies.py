@@ -96,8 +96,8 @@ def peer_anomalies(
 def peel_anomalies(analysis: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:
     """Apply the rules again to what is left until nothing is flagged, exposing outliers that larger ones masked.
 
-    The repeated passes only need each distinct set of ratios and its count. The segments themselves are
-    read once more at the end, to find the first pass whose limits each of them breaks.
+    The repeated passes only need a histogram of the ratios. The segments themselves are read once more at the
+    end, to find the first pass whose limits each of them breaks.
     """
     segments = materialize(analysis.select(*SEGMENT_KEY, *RATIOS))
     with cached(materialize(_ratio_histogram(segments))) as histogram:
@@ -120,7 +120,9 @@ def record_anomaly_reason(cpc_limit: float | None) -> Column:
 
 
 def _ratio_histogram(analysis: DataFrame) -> DataFrame:
-    return analysis.groupBy(*RATIOS).agg(F.count("*").alias("segments"))
+    """Count the segments that the rules cannot tell apart. Ratios have two places, so there are few such groups."""
+    alike = analysis.groupBy("ctr", "cpc", (F.col("conversion_rate") > PERCENT).alias("overconverts"))
+    return alike.agg(F.max("conversion_rate").alias("conversion_rate"), F.count("*").alias("segments"))
 
 
 def _peeling_limits(histogram: DataFrame, factor: float) -> list[Limits]:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import broadcast_if_small
+from adtally.operators.joins import broadcast_if_small, fits_broadcast
 from adtally.operators.performance import sums
 from adtally.scratch import materialize
 from adtally.sources.table import Load, Table, conform
@@ -107,9 +107,12 @@ def upsert_last_wins(table: Table, rows: DataFrame, key: str, order: Sequence[st
 def upsert_newest(table: Table, rows: DataFrame, key: str, load: Load | None = None) -> None:
     """Upsert by ``seq``, which the table stores too, so that a row that arrives late cannot undo a newer one."""
     incoming = materialize(conform(last_per_key(rows, key, ["seq"]), table.schema))
-    stored, keys = table.read(), broadcast_if_small(incoming.select(key))
-    winners = last_per_key(stored.join(keys, key, "semi").unionByName(incoming), key, ["seq"])
-    table.replace(stored.join(keys, key, "anti").unionByName(winners), load=load)
+    stored, keys = table.read(), incoming.select(key)
+    contested, untouched = stored, stored.limit(0)
+    if fits_broadcast(keys):
+        contested, untouched = (stored.join(F.broadcast(keys), key, how) for how in ("semi", "anti"))
+    winners = last_per_key(contested.unionByName(incoming), key, ["seq"])
+    table.replace(untouched.unionByName(winners), load=load)
 
 
 def upsert_outcomes(before: DataFrame, winners: DataFrame, key: str) -> DataFrame:
@@ -122,9 +125,7 @@ def upsert_outcomes(before: DataFrame, winners: DataFrame, key: str) -> DataFram
         .when(F.col("old") == F.col("new"), "unchanged")
         .otherwise("updated")
     )
-    return paired.select(key, F.coalesce("new", "old").alias("row"), outcome.alias("outcome")).select(
-        key, "row.*", "outcome"
-    )
+    return paired.withColumns({"row": F.coalesce("new", "old"), "outcome": outcome}).select(key, "row.*", "outcome")
 
 
 def add_totals(table: Table, totals: DataFrame, keys: Sequence[str], load: Load) -> None:
