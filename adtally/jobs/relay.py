@@ -13,10 +13,10 @@ from adtally.operators.reports import show
 from adtally.periods import Lookback
 from adtally.schemas import CAMPAIGN_RECORD, DIMENSIONS, EVENT, MEASURES
 from adtally.scratch import materialize
-from adtally.sources.topics import Topic
+from adtally.sources.topics import MESSAGE_FILE_OPTIONS, Topic
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.consumers import consume_campaigns, consume_events
-from adtally.streaming.runner import StreamRun, running
+from adtally.streaming.runner import StreamRun, running, stream_settings
 
 POLL_INTERVAL = "100 milliseconds"
 PREVIEW_ROWS = 5
@@ -75,8 +75,8 @@ def _relaying(
     checkpoint: str,
 ) -> Iterator[Relay]:
     run = StreamRun(checkpoint, POLL_INTERVAL)
-    with (
-        running(run.part("publisher").start(topic.publisher(messages))) as publisher,
-        running(consume(topic.subscribe(), warehouse, run.part("consumer"))) as consumer,
-    ):
+    # A stream that writes files takes Parquet options only from the session.
+    with stream_settings(topic.spark, MESSAGE_FILE_OPTIONS):
+        publisher = run.part("publisher").start(topic.publisher(messages))
+    with running(publisher), running(consume(topic.subscribe(), warehouse, run.part("consumer"))) as consumer:
         yield Relay(publisher, consumer)

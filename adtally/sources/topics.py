@@ -14,7 +14,7 @@ from adtally.sources.files import Folder
 from adtally.sources.table import conform
 
 # Decoding takes far longer than reading. Small row groups let a subscriber spread one file over many tasks.
-_FILE_OPTIONS = {"parquet.block.size": str(2 * 1024 * 1024)}
+MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(2 * 1024 * 1024)}
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class FolderTopic:
         """Add a batch of messages."""
         if Folder(self.spark, self.location).holds("_spark_metadata"):
             raise ValueError(f"a stream publishes to {self.location}; subscribers would not see a batch added to it")
-        self._stamped(messages).write.options(**_FILE_OPTIONS).mode("append").parquet(self.location)
+        self._stamped(messages).write.options(**MESSAGE_FILE_OPTIONS).mode("append").parquet(self.location)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that adds each message of a stream exactly once. It must be the folder's only publisher."""
@@ -52,7 +52,7 @@ class FolderTopic:
         if folder.names() and not folder.holds("_spark_metadata"):
             raise ValueError(f"{self.location} holds batches of messages, which a publishing stream would hide")
         folder.create()
-        return self._stamped(messages).writeStream.format("parquet").options(path=self.location, **_FILE_OPTIONS)
+        return self._stamped(messages).writeStream.format("parquet").option("path", self.location)
 
     @staticmethod
     def _stamped(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ After a crash Spark delivers the last batch again. It then comes with the same `
 are given that load skip what they have already applied.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -96,6 +96,20 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+@contextmanager
+def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in the ``settings`` that the session leaves open. A stream copies them as it starts."""
+    with _changing_settings:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def _start(stream: DataFrame, handle: BatchHandler, run: StreamRun) -> StreamingQuery:
     """``handle`` must compute every batch in full, a repeated one too, because that commits the stream's state."""
     query_id: Future[str] = Future()
@@ -104,20 +118,7 @@ def _start(stream: DataFrame, handle: BatchHandler, run: StreamRun) -> Streaming
         with scratch_scope(batch.sparkSession):
             handle(batch, Load(query_id.result(), number))
 
-    with _changing_settings, _state_settings(stream.sparkSession):
+    with stream_settings(stream.sparkSession, STATE_SETTINGS):
         query = run.start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
     query_id.set_result(query.id)
     return query
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

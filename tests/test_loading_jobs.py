@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,7 +17,7 @@ from adtally.sources.account_reports import list_accounts, read_account_reports
 from adtally.sources.datasets import stream_parquet
 from adtally.sources.session_files import HEADER
 from adtally.sources.table import Load
-from adtally.sources.topics import FolderTopic
+from adtally.sources.topics import MESSAGE_FILE_OPTIONS, FolderTopic
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.runner import StreamRun
 from tests.support import add_file, assert_rows, campaign, event, frame, message
@@ -101,6 +102,16 @@ def test_a_restarted_event_relay_publishes_and_stores_nothing_twice(spark, tmp_p
     assert_rows(warehouse.events.read().select("event_id", "url"), [("a", "/first"), ("b", "")])
 
 
+def test_a_relay_publishes_files_that_several_tasks_can_share(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setitem(MESSAGE_FILE_OPTIONS, "parquet.block.size", "20000")
+    add_file(tmp_path / "events", [event(str(number)) for number in range(2000)], SENT_EVENT)
+    events, topic = stream_parquet(spark, f"{tmp_path}/events", SENT_EVENT), FolderTopic(spark, f"{tmp_path}/topic")
+    with relaying_events(events, topic, warehouse, f"{tmp_path}/checkpoint") as relay:
+        relay.drain()
+    (published,) = (tmp_path / "topic").glob("*.parquet")
+    assert pq.read_metadata(published).num_row_groups > 1
+
+
 def test_streamed_totals_count_each_record_once_across_restarts(spark, tmp_path, warehouse, capsys):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     for expected in (2, 4):
