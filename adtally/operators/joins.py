@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from adtally.schemas import TEXT
 from adtally.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.adtally.broadcastLimitBytes"
@@ -15,12 +15,17 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 HOT_KEYS = 10_000
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat ``rows`` as Spark lays them out in memory and compare that with the broadcast limit."""
-    size = F.lit(16 + 8 * len(rows.columns))
-    for column in rows.schema:
-        if column.dataType == TEXT:
-            size += F.coalesce(F.octet_length(column.name), F.lit(0)) + 8
+    """Measure ``rows`` as Spark lays them out in memory and compare that with the broadcast limit."""
+    size = sum((_stored_bytes(F.col(column.name), column.dataType) for column in rows.schema), F.lit(16))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
@@ -41,15 +46,28 @@ def lookup(
     """
 
     def join(left: DataFrame, right: DataFrame, kind: str, null_safe: bool = True) -> DataFrame:
-        twins = {key: f"_joined_{key}" for key in keys}
+        twins = {key: unused_name(left, f"_joined_{key}") for key in keys}
         equal = [F.equal_null(key, twin) if null_safe else F.col(key) == F.col(twin) for key, twin in twins.items()]
         return left.join(right.withColumnsRenamed(twins), equal, kind).drop(*twins.values())
 
     if fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension), how, nulls_match)
 
-    is_hot = F.col("count") > facts.count() // HOT_KEYS
-    hot_keys = F.broadcast(materialize(facts.groupBy(*keys).count().filter(is_hot).select(*keys)))
+    counts = facts.groupBy(*keys).count()
+    is_hot = F.col("count") > counts.agg(F.sum("count")).scalar() / HOT_KEYS
+    hot_keys = F.broadcast(materialize(counts.filter(is_hot).select(*keys)))
     hot = join(join(facts, hot_keys, "semi"), F.broadcast(join(dimension, hot_keys, "semi")), how, nulls_match)
     others = join(join(facts, hot_keys, "anti"), dimension, how, nulls_match)
     return hot.unionByName(others)
+
+
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, x: size + _stored_bytes(x, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_stored_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 16

@@ -63,6 +63,7 @@ def test_the_broadcast_check_counts_the_bytes_of_text(spark):
     try:
         assert fits_broadcast(spark.range(10).select(F.lit("short").alias("text")))
         assert not fits_broadcast(spark.range(10).select(F.lit("long" * 1000).alias("text")))
+        assert not fits_broadcast(spark.range(10).selectExpr("struct(array_repeat(binary('ab'), 100)) AS nested"))
     finally:
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
