@@ -1,56 +1,35 @@
 """Multi-touch attribution: users' paths through the ad channels as a Markov chain."""
 
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.analytics.attribution import ad_clicks_and_purchases
 from adtally.functions.events import EVENT_ORDER, PURCHASE, is_type
 from adtally.operators.joins import lookup
+from adtally.operators.markov import success_probabilities
 from adtally.operators.sequences import Sequences
 from adtally.scratch import materialize
 
-# Channel types are a short list that the ad service defines. Far more than that means a wrong column.
-MAX_CHANNELS = 1000
-
-
-class ChannelChain(NamedTuple):
-    """Per channel: its clicks, those followed by a purchase, and those followed by a click in each channel."""
-
-    names: list[str]
-    touches: np.ndarray
-    purchases: np.ndarray
-    onward: np.ndarray
-
-    def removal_effects(self) -> np.ndarray:
-        """The share of purchases lost without each channel: the paths that reach it, times their chance to buy."""
-        if not self.purchases.any():
-            return np.full(len(self.names), np.nan)
-        # A touch that no other touch leads to starts a path.
-        starts = self.touches - self.onward.sum(axis=0)
-        expected_visits = np.linalg.inv(np.eye(len(self.names)) - self.onward / self.touches[:, None])
-        buys_from = expected_visits @ (self.purchases / self.touches)
-        paths_reaching = starts @ expected_visits / expected_visits.diagonal()
-        return np.clip(paths_reaching * buys_from / (starts @ buys_from), 0, 1)
-
 
 def credit_channels(events: DataFrame, budgets: DataFrame) -> DataFrame:
     """Share the credit among ad channels by how far the chance of a purchase falls without each.
 
-    Spark reduces all users' paths to counts of moves between channels. Only that small matrix is fetched.
+    All users' paths are reduced to counts of moves between channels. That chain is solved as it is, and once without
+    each channel, all together as one larger chain.
     """
-    chain = _fetch_chain(_count_moves(events, budgets))
-    effects = chain.removal_effects()
-    columns = {
-        "channel_type": pa.array(chain.names, pa.string()),
-        "touches": chain.touches,
-        "removal_effect": pa.array(effects, from_pandas=True),
-        "credit_share": pa.array(effects / effects.sum(), from_pandas=True),
-    }
-    return events.sparkSession.createDataFrame(pa.table(columns))
+    moves = materialize(_count_moves(events, budgets))
+    channels = materialize(_touches_and_starts(moves))
+    state = F.from_json("state", "removed string, channel_type string")
+    solved = success_probabilities(_chains(moves, channels)).select(F.inline(F.array(state)), "probability")
+    won = F.sum(F.col("starts") * F.col("probability")).alias("won")
+    purchases = materialize(solved.join(channels, "channel_type").groupBy("removed").agg(won))
+
+    with_all = purchases.filter(F.isnull("removed")).agg(F.sum("won")).scalar()
+    effect = F.when(with_all > 0, F.greatest(1 - F.try_divide("won", with_all), F.lit(0.0))).alias("removal_effect")
+    effects = channels.join(purchases.withColumnRenamed("removed", "channel_type"), "channel_type")
+    effects = materialize(effects.select("channel_type", "touches", effect))
+    all_effects = effects.agg(F.sum("removal_effect")).scalar()
+    return effects.withColumn("credit_share", F.try_divide("removal_effect", all_effects))
 
 
 def _count_moves(events: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -64,19 +43,25 @@ def _count_moves(events: DataFrame, budgets: DataFrame) -> DataFrame:
     return steps.filter(~F.col("is_purchase")).groupBy("channel_type", "next_channel_type", "next_is_purchase").count()
 
 
-def _fetch_chain(counted: DataFrame) -> ChannelChain:
-    # A channel leads to another channel, to a purchase or to nothing, so this many rows reveal any excess.
-    moves = counted.limit(MAX_CHANNELS * (MAX_CHANNELS + 2) + 1).collect()
-    names = sorted({name for move in moves for name in move[:2] if name is not None})
-    if len(names) > MAX_CHANNELS:
-        raise ValueError(f"expected at most {MAX_CHANNELS} channel types")
+def _touches_and_starts(moves: DataFrame) -> DataFrame:
+    """Each channel's clicks, and those of them that start a path because no other click leads to them."""
+    ends = moves.selectExpr("stack(2, channel_type, count, 0L, next_channel_type, 0L, count)")
+    totals = F.sum("leaving").alias("touches"), (F.sum("leaving") - F.sum("entering")).alias("starts")
+    return ends.toDF("channel_type", "leaving", "entering").dropna().groupBy("channel_type").agg(*totals)
+
+
+def _chains(moves: DataFrame, channels: DataFrame) -> DataFrame:
+    """The transitions with each channel ``removed``, so that entering it is a loss, and with none removed."""
 
-    index, size = {name: position for position, name in enumerate(names)}, len(names)
-    chain = ChannelChain(names, np.zeros(size, np.int64), np.zeros(size), np.zeros((size, size)))
-    for channel, next_channel, is_purchase, count in moves:
-        chain.touches[index[channel]] += count
-        if is_purchase:
-            chain.purchases[index[channel]] += count
-        elif next_channel is not None:
-            chain.onward[index[channel], index[next_channel]] += count
-    return chain
+    def state(channel: str) -> Column:
+        return F.to_json(F.struct("removed", F.col(channel).alias("channel_type")))
+
+    removals = channels.agg(F.array_append(F.collect_list("channel_type"), F.lit(None).cast("string"))).scalar()
+    copies = moves.withColumn("removals", removals).withColumn("removed", F.explode("removals"))
+    is_open = ~F.equal_null("channel_type", "removed")
+    return copies.select(
+        state("channel_type").alias("state"),
+        F.when(is_open & F.isnotnull("next_channel_type"), state("next_channel_type")).alias("next_state"),
+        (is_open & F.equal_null("next_is_purchase", F.lit(True))).alias("succeeds"),
+        F.col("count").alias("weight"),
+    )

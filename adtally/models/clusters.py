@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import finite_or_null
+from adtally.models.convergence import Convergence
 from adtally.scratch import materialize
 
 FEATURES = ("page_views", "bounce_rate", "session_duration")
-MAX_ITERATIONS = 100
 # Fitting ends when no centre moves further than this many standard deviations.
-TOLERANCE = 1e-3
+SETTLED = Convergence(tolerance=1e-3)
 
 
-def cluster_users(users: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_users(users: DataFrame, clusters: int = 4, seed: int = 0, convergence: Convergence = SETTLED) -> DataFrame:
     """Each user's ``cluster`` and ``distance`` to its mean, in standardised page views, bounce rate and log duration.
 
     Both are null for a user with a missing, non-finite or negative value.
@@ -35,8 +35,9 @@ def cluster_users(users: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
         return points.select("user_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).unionByName(unusable)
 
     vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    learner = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster")
-    assigned = materialize(learner.fit(vectors).transform(vectors).drop("features"))
+    model = KMeans(k=clusters, seed=seed, predictionCol="cluster", **convergence.settings()).fit(vectors)
+    convergence.verify(model.summary.numIter)
+    assigned = materialize(model.transform(vectors).drop("features"))
     placed = _with_distance(_fill_empty_clusters(assigned, distinct_points))
     return placed.select(*unusable.columns).unionByName(unusable)
 

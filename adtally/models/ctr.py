@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import PERCENT
+from adtally.models.convergence import Convergence
 from adtally.operators.cleaning import dated_records
 from adtally.schemas import COUNTS, DIMENSIONS
 from adtally.scratch import materialize
@@ -16,12 +17,11 @@ from adtally.scratch import materialize
 # Dimension values are hashed, so the model keeps this size however many keywords and cities there are.
 HASHED_FEATURES = 2**15
 REGULARISATION = 1e-3
-MAX_ITERATIONS = 10
 # A segment's own history counts as much as the regression once this many clicks were to be expected from it.
 PRIOR_CLICKS = 30
 
 
-def predict_segment_ctr(campaigns: DataFrame, cutoff: date) -> DataFrame:
+def predict_segment_ctr(campaigns: DataFrame, cutoff: date, convergence: Convergence = Convergence()) -> DataFrame:
     """Learn from the records before ``cutoff`` and predict the CTR, in percent, of every segment seen since.
 
     A logistic regression on the nine dimensions gives the rate of segments like this one. That is the whole
@@ -34,7 +34,7 @@ def predict_segment_ctr(campaigns: DataFrame, cutoff: date) -> DataFrame:
     if pooled in (None, 0, 1):
         rate = F.lit(pooled).cast("double")
     else:
-        current = _with_peer_rate(current, past)
+        current = _with_peer_rate(current, past, convergence)
         peer_rate = F.col("peer_rate")
         expected_clicks = peer_rate * F.col("past_impressions")
         rate = F.least(peer_rate * (F.col("past_clicks") + PRIOR_CLICKS) / (expected_clicks + PRIOR_CLICKS), F.lit(1.0))
@@ -50,13 +50,14 @@ def _counts_around(campaigns: DataFrame, cutoff: date) -> DataFrame:
         for prefix, in_period in periods.items()
         for name in COUNTS
     ]
-    return dated_records(campaigns, text=DIMENSIONS).filter(plausible).groupBy(*DIMENSIONS).agg(*counts)
+    return dated_records(campaigns).filter(plausible).groupBy(*DIMENSIONS).agg(*counts)
 
 
-def _with_peer_rate(segments: DataFrame, past: DataFrame) -> DataFrame:
+def _with_peer_rate(segments: DataFrame, past: DataFrame, convergence: Convergence) -> DataFrame:
     """Add the chance of a click by the regression. Each past segment is two examples, weighted by their counts."""
     hasher = FeatureHasher(inputCols=list(DIMENSIONS), outputCol="features", numFeatures=HASHED_FEATURES)
     outcomes = F.stack(F.lit(2), F.lit(1), "past_clicks", F.lit(0), F.col("past_impressions") - F.col("past_clicks"))
     examples = hasher.transform(past).select("features", outcomes.alias("label", "weight")).filter(F.col("weight") > 0)
-    model = LogisticRegression(weightCol="weight", regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(examples)
+    model = LogisticRegression(weightCol="weight", regParam=REGULARISATION, **convergence.settings()).fit(examples)
+    convergence.verify(model.summary.totalIterations)
     return model.transform(hasher.transform(segments)).withColumn("peer_rate", vector_to_array("probability")[1])

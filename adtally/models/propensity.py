@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from adtally.functions.events import PURCHASE, event_date, is_tracked, is_type, page
 from adtally.functions.times import start_of_day
+from adtally.models.convergence import Convergence
 from adtally.scratch import materialize
 
 BUYING_PAGES = ("/cart", "/checkout")
 REGULARISATION = 0.05
-MAX_ITERATIONS = 20
 
 
-def score_users(events: DataFrame, cutoff: date, horizon_days: int = 31) -> DataFrame:
+def score_users(
+    events: DataFrame, cutoff: date, horizon_days: int = 31, convergence: Convergence = Convergence()
+) -> DataFrame:
     """For each user seen before ``cutoff``, the chance of a purchase in the ``horizon_days`` from then on.
 
     Later events are never read. The model learns on the same question moved one horizon back: what users
@@ -46,8 +48,9 @@ def score_users(events: DataFrame, cutoff: date, horizon_days: int = 31) -> Data
         # With only one outcome there is nothing to tell apart, so all users get the smoothed base rate.
         return users.select(*counts, F.lit((buyers + 1) / (known + 2)).alias("score"))
 
-    learner = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS)
+    learner = LogisticRegression(regParam=REGULARISATION, **convergence.settings())
     model = learner.fit(examples.select("label", array_to_vector("earlier_behaviour").alias("features")))
+    convergence.verify(model.summary.totalIterations)
     scored = model.transform(users.withColumn("features", array_to_vector("behaviour")))
     return scored.select(*counts, vector_to_array("probability")[1].alias("score"))
 

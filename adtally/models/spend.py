@@ -10,19 +10,18 @@ from adtally.operators.cleaning import clean_records
 from adtally.scratch import materialize
 
 WEEK = 7
-HISTORY_DAYS = 4 * WEEK
 HALF_LIFE_DAYS = 5
 
 
-def forecast_spend(campaigns: DataFrame, first_day: date, days: int = WEEK) -> DataFrame:
+def forecast_spend(campaigns: DataFrame, first_day: date, days: int = WEEK, history_weeks: int = 4) -> DataFrame:
     """Forecast ``days`` of spend from ``first_day`` for each campaign seen before it, beside the actual spend.
 
     A forecast is the campaign's level times a weekday factor that all campaigns share. The level is a median
-    of the last four weeks that favours recent days, so it follows a campaign that starts or stops but not
+    of the last ``history_weeks`` that favours recent days, so it follows a campaign that starts or stops but not
     a single spike.
     """
-    history_start, last_day = first_day - timedelta(days=HISTORY_DAYS), first_day + timedelta(days=days - 1)
-    records = clean_records(campaigns.filter(F.col("date").between(history_start, last_day)), text=())
+    history_start, last_day = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=days - 1)
+    records = clean_records(campaigns.filter(F.col("date").between(history_start, last_day)))
     daily = materialize(records.groupBy("id", "date").agg(F.sum("cost").alias("cost")))
     is_past = F.col("date") < first_day
     factor = _weekday_factors(daily.filter(is_past))[F.weekday("date")]

@@ -16,28 +16,30 @@ from adtally.operators.joins import lookup
 from adtally.scratch import materialize
 
 MOVES_PER_BLOCK = 2_000_000
-HUB_STATES = 256
+MIN_BLOCKS = 4
+HUB_STATES = 32
 TOLERANCE = 1e-10
+MAX_SWEEPS = 1_000
 
 
 def success_probabilities(
-    transitions: DataFrame, moves_per_block: int = MOVES_PER_BLOCK, hub_states: int = HUB_STATES
+    transitions: DataFrame,
+    moves_per_block: int = MOVES_PER_BLOCK,
+    hub_states: int = HUB_STATES,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """One row per state with its ``visits`` and its ``probability`` of success, exactly 0 if out of reach.
 
     ``transitions`` has state, next_state, succeeds and weight. A null next_state ends the walk, in success
-    or not. Every walk must be able to end, as it can when the weights count finite observed paths.
+    or not. Every walk must be able to end, as it can when the weights count finite observed paths. It is an error
+    if ``max_sweeps`` do not bring every probability within ``TOLERANCE``.
     """
     transitions = materialize(transitions)
-    block_count = math.ceil(transitions.count() / moves_per_block)
+    block_count = max(MIN_BLOCKS, math.ceil(transitions.count() / moves_per_block))
     # Staying in place changes no outcome.
     moves = transitions.filter(F.col("next_state") != F.col("state")).select("state", "next_state", "weight")
-    states = _states(transitions)
-
-    if block_count <= 1:
-        solved = _settle_blocks(states.withColumn("block", F.lit(0)), moves.withColumn("block", F.lit(0)), hub_states)
-    else:
-        solved = _sweep_until_settled(_with_blocks(states, block_count, hub_states), moves, hub_states)
+    states = _with_blocks(_states(transitions), block_count, hub_states)
+    solved = _sweep_until_settled(states, moves, hub_states, max_sweeps)
     return solved.select("state", "visits", F.least("success", F.lit(1.0)).alias("probability"))
 
 
@@ -62,7 +64,7 @@ def _with_blocks(states: DataFrame, block_count: int, hub_states: int) -> DataFr
     return materialize(states.join(F.broadcast(hubs), "state", "left").withColumn("block", block))
 
 
-def _sweep_until_settled(states: DataFrame, moves: DataFrame, hub_states: int) -> DataFrame:
+def _sweep_until_settled(states: DataFrame, moves: DataFrame, hub_states: int, max_sweeps: int) -> DataFrame:
     blocks = states.select("state", "block")
     moves = materialize(lookup(moves, blocks, ["state"]))
     moves = materialize(lookup(moves, blocks.toDF("next_state", "next_block"), ["next_state"]))
@@ -70,14 +72,11 @@ def _sweep_until_settled(states: DataFrame, moves: DataFrame, hub_states: int) -
     crossing = moves.filter(F.col("block") != F.col("next_block"))
 
     solved = materialize(_settle_blocks(states, inner, hub_states))
-    undecided = 1 - F.col("success") - F.col("failure")
-    total_before = math.inf
-    while True:
-        worst, total = solved.agg(F.max(undecided), F.sum(undecided)).first()
-        # The second condition ends the sweeps when floating point can get no closer.
-        if worst <= TOLERANCE or total >= total_before:
-            return solved
-        total_before = total
+    sweeps = 1
+    while not solved.filter(1 - F.col("success") - F.col("failure") > TOLERANCE).isEmpty():
+        if sweeps >= max_sweeps:
+            raise ArithmeticError(f"the chain is not solved to within {TOLERANCE} after {sweeps} sweeps")
+        sweeps += 1
         known = solved.select(F.col("state").alias("next_state"), "success", "failure")
         inflow = (
             lookup(crossing, known, ["next_state"])
@@ -88,6 +87,7 @@ def _sweep_until_settled(states: DataFrame, moves: DataFrame, hub_states: int) -
             {end: F.col(end) + F.zeroifnull(f"later_{end}") for end in ("success", "failure")}
         )
         solved = materialize(_settle_blocks(fed.select(*states.columns), inner, hub_states))
+    return solved
 
 
 def _settle_blocks(states: DataFrame, inner_moves: DataFrame, hub_states: int) -> DataFrame:

@@ -88,6 +88,12 @@ def test_a_chain_with_a_long_cycle_and_a_dead_end_is_solved_in_any_number_of_blo
     assert solved["x"] == solved["y"] == 0
 
 
+def test_a_chain_that_is_not_solved_in_time_is_an_error(spark):
+    moves = Counter({("a", "b"): 99, ("b", "a"): 99, ("b", WIN): 1})
+    with pytest.raises(ArithmeticError, match="after 2 sweeps"):
+        solve(spark, moves, hub_states=1, max_sweeps=2)
+
+
 def test_channel_credit_equals_removing_each_channel_in_turn(spark, data_dir):
     channel_of = {row["campaign_id"]: row["channel_type"] for row in dataset_rows(data_dir, "campaign_budgets")}
     moves = Counter()
