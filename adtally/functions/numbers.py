@@ -52,10 +52,12 @@ def rounded_ratio(numerator: Column, divisor: Column, scale: int = 1) -> Column:
     """``scale * numerator / divisor`` as a decimal with two places, halves away from zero; 0 if undefined.
 
     Spark's decimal division rounds its own result, and rounding that again can be off by one. Counting
-    whole half-hundredths with an integer division rounds only once.
+    whole half-hundredths with an integer division rounds only once. A quotient too large for that is an error.
     """
     half_hundredth = F.lit(Decimal("0.005") / scale)
     halves = F.call_function("div", numerator, divisor * half_hundredth)
+    overflows = F.abs(numerator.cast("double")) * (200 * scale) >= F.abs(divisor.cast("double")) * 9e18
+    halves = F.when(overflows, F.raise_error("a ratio is too large to round exactly")).otherwise(halves)
     return to_two_places(F.when(divisor != 0, halves).otherwise(0) * F.lit(Decimal("0.005")))
 
 

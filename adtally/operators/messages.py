@@ -46,7 +46,7 @@ def decode_messages(messages: DataFrame, schema: StructType, strict: bool = Fals
     any JSON value as text, so the few messages that leave such a doubt are parsed again for their JSON types.
     """
     parsed = _with_json_types(_with_typed_fields(messages, schema), schema)
-    missing = F.coalesce(*(F.when(F.isnull(f"_json.{name}"), name) for name in schema.names))
+    missing = F.coalesce(*(F.when(~F.array_contains("_keys", name), name) for name in schema.names))
     mistyped = F.coalesce(*(F.when(_breaks_type(field), field.name) for field in schema))
     examined = F.isnotnull("_json")
     faulty = F.when(examined, mistyped)
@@ -89,7 +89,7 @@ def _with_typed_fields(messages: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _with_json_types(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``_in_doubt``, and for a well-formed message in doubt ``_json``: variants that keep each JSON type.
+    """Add ``_in_doubt``, and for a well-formed message in doubt its ``_keys`` and ``_json``: variants with JSON types.
 
     The parser takes a syntax error within a field that it converts for a bad value, and goes on. So the form
     is checked by a parse that converts none.
@@ -100,7 +100,8 @@ def _with_json_types(parsed: DataFrame, schema: StructType) -> DataFrame:
     is_well_formed = F.col("value").rlike(r"\A\s*\{") & _reaches_end_mark(_parse_with_end_mark({}))
     variants = F.from_json("value", schema_of(**dict.fromkeys(schema.names, VariantType())), _STANDARD_JSON)
     doubted = parsed.withColumn("_in_doubt", F.greatest(*doubts))
-    return doubted.withColumn("_json", F.when(F.col("_in_doubt") & is_well_formed, variants))
+    examined = doubted.withColumn("_json", F.when(F.col("_in_doubt") & is_well_formed, variants))
+    return examined.withColumn("_keys", F.when(F.isnotnull("_json"), F.json_object_keys("value")))
 
 
 def _parse_with_end_mark(fields: Mapping[str, DataType]) -> Column:
@@ -120,6 +121,8 @@ def _reaches_end_mark(items: Column) -> Column:
 
 def _breaks_type(field: StructField) -> Column:
     sent, is_null = f"_json.{field.name}", F.isnull(field.name)
-    fault_if_null = ~F.is_variant_null(sent) if field.nullable else True
-    fault_if_read = F.schema_of_variant(sent) != "STRING" if field.dataType == TEXT else False
+    # An object that repeats a key has no variant.
+    fault_if_null = F.isnull(sent) | ~F.is_variant_null(sent) if field.nullable else True
+    is_no_string = F.coalesce(F.schema_of_variant(sent) != "STRING", F.rlike(field.name, F.lit(_PRINTED_JSON)))
+    fault_if_read = is_no_string if field.dataType == TEXT else False
     return F.when(is_null, fault_if_null).otherwise(fault_if_read)
