@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.events import CLICK, EVENT_ORDER, PURCHASE, clicked_campaign, is_tracked, is_type
 from adtally.operators.cleaning import clean_records
+from adtally.operators.joins import lookup
 from adtally.operators.sequences import Sequences, max_before
 from adtally.periods import Lookback
 from adtally.scratch import materialize
@@ -39,7 +40,9 @@ def with_last_click(events: DataFrame, within: timedelta, *details: str) -> Data
 def credit_last_click(events: DataFrame, campaigns: DataFrame, within: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """Purchases per campaign of the buyer's last ad click, against its spend. A null campaign holds the rest."""
     credited = _credited_purchases(events, within).groupBy("campaign_id").agg(F.count("*").alias("purchases"))
-    records = clean_records(campaigns, text=()).withColumnRenamed("id", "campaign_id")
+    credited = materialize(credited)
+    ids = credited.select("campaign_id")
+    records = clean_records(lookup(campaigns.withColumnRenamed("id", "campaign_id"), ids, ["campaign_id"], "semi"))
     spend = records.groupBy("campaign_id").agg(F.sum("cost").alias("cost"))
     cost_per_purchase = F.col("cost") / F.col("purchases")
     return credited.join(spend, "campaign_id", "left").withColumn("cost_per_purchase", cost_per_purchase)
@@ -64,7 +67,7 @@ def reconcile_clicks(campaigns: DataFrame, events: DataFrame, lookback: Lookback
     A campaign with a low ``arrival_rate`` has broken tracking or pays for clicks that never reach the site.
     """
     billed = (
-        clean_records(campaigns.filter(lookback.contains(F.col("date"))), text=())
+        clean_records(campaigns.filter(lookback.contains(F.col("date"))))
         .groupBy(F.col("id").alias("campaign_id"))
         .agg(F.sum("cost").alias("cost"), F.sum("clicks").alias("billed_clicks"))
     )

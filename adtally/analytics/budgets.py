@@ -48,7 +48,7 @@ def pace_budgets(campaigns: DataFrame, budgets: DataFrame, lookback: Lookback) -
 
 def summarize_accounts(campaigns: DataFrame, budgets: DataFrame, reports: DataFrame, lookback: Lookback) -> DataFrame:
     """Performance per ad account, under its last reported name. Campaigns without a budget have a null account."""
-    per_campaign = recent_records(campaigns, lookback, text=()).groupBy(F.col("id").alias("campaign_id")).agg(*sums())
+    per_campaign = recent_records(campaigns, lookback).groupBy(F.col("id").alias("campaign_id")).agg(*sums())
     accounts = (
         per_campaign.join(budgets, "campaign_id", "left")
         .groupBy("customer_id")
@@ -67,7 +67,7 @@ def reallocate_budgets(campaigns: DataFrame, budgets: DataFrame, lookback: Lookb
     the others half.
     """
     converted = (
-        recent_records(campaigns, lookback, text=())
+        recent_records(campaigns, lookback)
         .groupBy(F.col("id").alias("campaign_id"))
         .agg(rounded_sum("conversions"))
     )

@@ -48,7 +48,7 @@ def audience_cube(
 
     The cube is built over the finest cells, so the records are not copied once per subset.
     """
-    cells = recent_records(campaigns, lookback, text=dimensions).groupBy(*dimensions).agg(*sums())
+    cells = recent_records(campaigns, lookback).groupBy(*dimensions).agg(*sums())
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
     cube = cells.cube(*dimensions).agg(grouped_by.alias("grouped_by"), *sums())
     return cube.select("grouped_by", *dimensions, *MEASURES).withColumns(ratios())

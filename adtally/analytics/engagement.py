@@ -79,7 +79,7 @@ def traffic_by_hour_of_week(events: DataFrame) -> DataFrame:
 
 def daily_overview(campaigns: DataFrame, visits: DataFrame, events: DataFrame) -> DataFrame:
     """Ad spend, tracked visits, site users and purchases for every date that any of the inputs has."""
-    spend = dated_records(campaigns, text=()).groupBy("date")
+    spend = dated_records(campaigns).groupBy("date")
     spend = spend.agg(F.sum("cost").alias("cost"), F.sum("clicks").alias("ad_clicks"))
 
     tracked = visits.filter(F.isnotnull("visit_date")).select(*VISIT.names).distinct()

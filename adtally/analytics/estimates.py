@@ -61,7 +61,7 @@ def metric_quantiles(campaigns: DataFrame) -> DataFrame:
         "ctr": F.when(F.col("impressions") > 0, click_through_rate()),
     }
     sketches = (
-        clean_records(campaigns, text=peers)
+        clean_records(campaigns)
         .groupBy(*peers)
         .agg(*(F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias(name) for name, value in metrics.items()))
         .unpivot(list(peers), list(metrics), "metric", "sketch")

@@ -17,7 +17,7 @@ def top_keywords(campaigns: DataFrame, lookback: Lookback, count: int = 10) -> D
 
     Spark applies the rank limit within each task before it gathers a country's keywords.
     """
-    records = recent_records(campaigns.filter(F.col("keyword") != ""), lookback, text=("country", "keyword"))
+    records = recent_records(campaigns.filter(F.col("keyword") != ""), lookback)
     totals = records.groupBy("country", "keyword").agg(
         F.sum("clicks").alias("clicks"), rounded_sum("conversions"), rounded_sum("cost")
     )
@@ -31,7 +31,7 @@ def top_keywords(campaigns: DataFrame, lookback: Lookback, count: int = 10) -> D
 def wasted_spend(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     """Keywords that cost money without converting, in campaigns that do convert, with their share of its cost."""
     keys = ("id", "ad_group", "keyword")
-    keywords = materialize(exact_totals(recent_records(campaigns, lookback, text=keys), keys))
+    keywords = materialize(exact_totals(recent_records(campaigns, lookback), keys))
     converting = materialize(
         keywords.groupBy("id")
         .agg(
@@ -56,7 +56,7 @@ def overlapping_keywords(campaigns: DataFrame, budgets: DataFrame, lookback: Loo
     """
     keyword = ("country", "keyword")
     bids = (
-        recent_records(campaigns.filter(F.col("keyword") != ""), lookback, text=keyword)
+        recent_records(campaigns.filter(F.col("keyword") != ""), lookback)
         .groupBy(F.col("id").alias("campaign_id"), *keyword)
         .agg(rounded_sum("conversions"), rounded_sum("cost"))
     )

@@ -19,14 +19,14 @@ from adtally.scratch import materialize
 
 def daily_spend(campaigns: DataFrame) -> DataFrame:
     """Each campaign's cleaned cost and conversions per date, as decimals with two places."""
-    return dated_records(campaigns, text=()).groupBy("id", "date").agg(rounded_sum("cost"), rounded_sum("conversions"))
+    return dated_records(campaigns).groupBy("id", "date").agg(rounded_sum("cost"), rounded_sum("conversions"))
 
 
 def compare_periods(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     """Each campaign's cost, CTR and CPC through the as-of date, beside those of the period before."""
     both = campaigns.filter(F.col("date").between(lookback.previous().start, lookback.as_of))
     is_current = lookback.contains(F.col("date")).alias("is_current")
-    records = clean_records(both, text=())
+    records = clean_records(both)
     periods = records.groupBy("id", is_current).agg(*sums(COUNTS), exact_sum("cost").alias("exact"))
     periods = periods.withColumn("cost", F.col("exact").cast("double"))
 
@@ -44,7 +44,7 @@ def compare_periods(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
 
 def spend_concentration(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     """Rank all campaigns that spent anything, with the running share of the total."""
-    records = recent_records(campaigns, lookback, text=())
+    records = recent_records(campaigns, lookback)
     spend = records.groupBy("id").agg(rounded_sum("cost")).filter(F.col("cost") > 0)
     spend = materialize(spend.withColumns({"ranking": F.lit("all"), "descending_cost": -F.col("cost")}))
     total = spend.agg(F.sum("cost").cast("double")).scalar()
@@ -64,7 +64,7 @@ def spend_concentration(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
 
 def rolling_totals(campaigns: DataFrame, days: int) -> DataFrame:
     """Each campaign's totals and ratios as they stood on every date it has records, looking back ``days``."""
-    daily = dated_records(campaigns, text=()).groupBy("id", "date").agg(*sums())
+    daily = dated_records(campaigns).groupBy("id", "date").agg(*sums())
     period = _by_campaign_and_day().rangeBetween(-days, 0)
     return daily.select(
         "id",
