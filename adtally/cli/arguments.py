@@ -22,9 +22,9 @@ OPTIONS = {
     "quarantine": {"help": "the folder for input that the database refuses"},
     "event-table": {"default": "events", "help": "the database's event table (default: %(default)s)"},
     "table": {"help": "the folder of the stored table"},
-    "analytics": {"help": "the analysis table: a folder, or db:TABLE"},
-    "anomalies": {"help": "the anomaly table: a folder, or db:TABLE"},
-    "output": {"help": "the result table: a folder, or db:TABLE"},
+    "analytics": {"help": "the analysis table: a folder, parquet:FOLDER or db:TABLE"},
+    "anomalies": {"help": "the anomaly table: a folder, parquet:FOLDER or db:TABLE"},
+    "output": {"help": "the result table: a folder, parquet:FOLDER or db:TABLE"},
     "checkpoint": {"help": "where a stream saves its position; reuse it to resume"},
     "every": {"metavar": "INTERVAL", "help": "keep running and poll this often, such as '10 seconds'"},
     "follow": {"action": "store_true", "help": "keep running when the input is drained"},
@@ -75,6 +75,7 @@ def build_parser() -> ArgumentParser:
     consume = add(commands.consume_into_database, ["topic", "quarantine", "checkpoint"], ["event-table", *_CONSUMER])
     consume.add_argument("kind", choices=commands.DATABASE_CONSUMERS)
     add(commands.take, ["topic", "table"], ["max-events", "time-limit"])
+    add(commands.take_events, ["topic", "warehouse"], ["max-events", "time-limit"])
     add(commands.upsert_visits, ["visits", "warehouse", "checkpoint"], ["every"])
     live_events = add(commands.live_events, ["events", "table", "checkpoint"], ["every"])
     live_events.add_argument("kind", choices=commands.LIVE_EVENT_TABLES)

@@ -21,7 +21,7 @@ from adtally.sources.datasets import stream_parquet
 from adtally.sources.session_files import export_visits, read_lines
 from adtally.sources.table import Load, Table
 from adtally.sources.warehouse import DatabaseWarehouse, Warehouse
-from adtally.streaming.bounded import consume_bounded
+from adtally.streaming.bounded import BoundedEventIngest, consume_bounded
 from adtally.streaming.campaigns import keep_campaign_metrics, raise_campaign_alerts
 from adtally.streaming.consumers import consume_campaigns, consume_events, consume_visits
 from adtally.streaming.deduplication import keep_unrepeated_events
@@ -115,6 +115,12 @@ def take(at: Locations, args: Namespace) -> None:
     print(f"Landed {count} messages.")
 
 
+def take_events(at: Locations, args: Namespace) -> None:
+    """Store the next messages of the event topic as events, up to a count and an optional time limit."""
+    ingest = BoundedEventIngest(at.topic(args.topic), Warehouse(at.spark, args.warehouse))
+    print(f"Took {ingest.run(args.max_events, args.time_limit)} messages.")
+
+
 def upsert_visits(at: Locations, args: Namespace) -> None:
     """Keep the warehouse's user table current from a stream of visits."""
     visits = stream_parquet(at.spark, args.visits, REPORTED_VISIT)
@@ -146,7 +152,8 @@ def add_daily_totals(at: Locations, args: Namespace) -> None:
 
 def merge_daily_totals(at: Locations, args: Namespace) -> None:
     """Merge the campaign messages that arrived before the as-of date, and are new, into the daily totals."""
-    DailyTotals(at.spark, args.table).catch_up(at.topic(args.topic).read(), before=args.as_of)
+    topic = at.topic(args.topic)
+    DailyTotals(at.spark, args.table).catch_up(topic.read(), before=args.as_of, lanes=topic.lanes)
 
 
 def backfill(at: Locations, args: Namespace) -> None:

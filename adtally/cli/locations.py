@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.sources.database import Database
-from adtally.sources.table import Table, conform
-from adtally.sources.targets import Target
+from adtally.sources.table import Table, conform_source
+from adtally.sources.targets import PlainFolder, Target
 from adtally.sources.topics import FolderTopic, KafkaTopic, Topic
 
 DATABASE_PREFIX = "db:"
+PLAIN_PREFIX = "parquet:"
 KAFKA_PREFIX = "kafka:"
 
 
 class Locations:
-    """Resolves ``db:TABLE``, ``kafka:TOPIC`` and folder paths.
+    """Resolves ``db:TABLE``, ``db:TABLE:RANGE_COLUMN``, ``parquet:FOLDER``, ``kafka:TOPIC`` and folder paths.
 
     Addresses and credentials come from a JSON file, so that they stay off the command line:
     ``{"database": {"url": ..., "options": {...}}, "kafka": {"brokers": ..., "options": {...}}}``.
@@ -30,13 +31,15 @@ class Locations:
         """The rows of a database table, a stored table or plain Parquet files, with the declared schema."""
         source = self.target(location)
         if isinstance(source, Table) and not source.exists():
-            return self.spark.read.schema(schema).parquet(location)
-        return conform(source.read(), schema)
+            return conform_source(self.spark.read.parquet(location), schema)
+        return conform_source(source.read(), schema)
 
     def target(self, location: str) -> Target:
-        """A database table or a stored table."""
+        """A database table, a folder of plain Parquet files or a stored table."""
         if location.startswith(DATABASE_PREFIX):
-            return self.database().table(location.removeprefix(DATABASE_PREFIX))
+            return self.database().table(*location.removeprefix(DATABASE_PREFIX).split(":", 1))
+        if location.startswith(PLAIN_PREFIX):
+            return PlainFolder(self.spark, location.removeprefix(PLAIN_PREFIX))
         return Table(self.spark, location)
 
     def database(self) -> Database:

@@ -8,7 +8,9 @@ from adtally.operators.anomalies import DEFAULT_FACTOR, Limits, overall_limits
 from adtally.operators.performance import analyze_segments
 from adtally.operators.reports import show
 from adtally.periods import Lookback
-from adtally.sources.targets import Target, overwrite_if_nonempty
+from adtally.schemas import CAMPAIGN
+from adtally.sources.table import conform_source
+from adtally.sources.targets import PlainFolder, Target, overwrite_if_nonempty
 
 PREVIEW_ROWS = 5
 
@@ -39,6 +41,12 @@ class CampaignAnalysis:
             print("No anomalies were found.")
 
 
+def publish_analysis(campaigns: DataFrame, location: str, lookback: Lookback) -> DataFrame:
+    """Publish the analysis table as plain Parquet files at ``location``, and return it as a dashboard finds it."""
+    segments = analyze_segments(conform_source(campaigns, CAMPAIGN), lookback)
+    return PlainFolder(campaigns.sparkSession, location).overwrite(segments)
+
+
 def run_campaign_analysis(
     campaigns: DataFrame,
     analytics: Target,

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from adtally.functions.times import start_of_day
 from adtally.operators.cleaning import fill_measures
 from adtally.operators.loading import decode_for_loading, quarantine_messages
-from adtally.operators.maintenance import add_totals, distinct_days
+from adtally.operators.maintenance import add_totals
 from adtally.operators.messages import accepted_messages
 from adtally.operators.performance import sums
-from adtally.periods import Lookback
 from adtally.schemas import AMOUNTS, CAMPAIGN_RECORD, COUNTS, DATE, DEAD_LETTER, DOUBLE, LONG, TEXT, schema_of
 from adtally.scratch import materialize
 from adtally.sources.table import Load, Table
@@ -21,8 +20,8 @@ from adtally.sources.table import Load, Table
 DAILY_KEY = schema_of(date=DATE, country=TEXT, campaign_type=TEXT)
 DAILY_TOTAL = schema_of(DAILY_KEY, **dict.fromkeys(("records", *COUNTS), LONG), **dict.fromkeys(AMOUNTS, DOUBLE))
 
-# The writer of the loads from the topic. A load's number is the last day of arrival that it covers.
-_ARRIVALS = "topic-arrivals"
+# Each lane of the topic is a writer. A load's number is the last position that it covers.
+_TOPIC = "topic-lane"
 
 
 class DailyTotals:
@@ -47,16 +46,22 @@ class DailyTotals:
         quarantine_messages(decoded, self.rejected_messages, load)
         self.add_records(accepted_messages(decoded, CAMPAIGN_RECORD), load)
 
-    def catch_up(self, messages: DataFrame, before: date = date.max, max_loads: int = 1) -> None:
-        """Merge in the topic's messages of each day of arrival that is ``before`` a date and not merged yet.
+    def catch_up(self, messages: DataFrame, before: date = date.max, max_loads: int = 1, lanes: int = 1) -> None:
+        """Merge in the topic's messages that are not merged yet, up to the last that arrived ``before`` a date.
 
-        A day is merged once, so pass today's date while messages are still arriving. A backlog is cut into at
-        most ``max_loads`` loads, and a run that fails resumes after the last one applied.
+        Each of the topic's ``lanes`` resumes after its last merged position. Its backlog is cut by day of arrival
+        into at most ``max_loads`` loads, and a run that fails resumes after the last one applied.
         """
-        arrived = F.col("received_at")
-        if merged := self.table.last_load(_ARRIVALS):
-            messages = messages.filter(arrived >= start_of_day(date.fromordinal(merged + 1)))
-        pending = sorted(distinct_days(messages.filter(arrived < start_of_day(before)), arrived.cast("date")))
-        for days in batched(pending, max(1, math.ceil(len(pending) / max_loads))):
-            span = Lookback(days[-1], (days[-1] - days[0]).days)
-            self.add_messages(messages.filter(span.contains_moment(arrived)), Load(_ARRIVALS, days[-1].toordinal()))
+        arrived, lane_of = F.col("received_at"), F.pmod("seq", F.lit(lanes))
+        days = messages.filter(arrived < start_of_day(before)).groupBy(lane_of.alias("lane"), arrived.cast("date"))
+        day_ends = days.agg(F.max("seq").alias("end")).collect()
+        if any(day.end is None for day in day_ends):
+            raise ValueError("messages without a position cannot be merged exactly once")
+        for lane in {day.lane for day in day_ends}:
+            writer = f"{_TOPIC}-{lane}"
+            merged = self.table.last_load(writer)
+            pending = sorted(day.end for day in day_ends if day.lane == lane and (merged is None or day.end > merged))
+            for *_, end in batched(pending, max(1, math.ceil(len(pending) / max_loads))):
+                unmerged = messages if merged is None else messages.filter(F.col("seq") > merged)
+                self.add_messages(unmerged.filter((lane_of == lane) & (F.col("seq") <= end)), Load(writer, end))
+                merged = end

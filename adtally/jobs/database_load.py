@@ -1,5 +1,7 @@
 """Jobs that fill a warehouse kept in a relational database. Spark validates and reduces; the database merges."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,25 +9,42 @@ from adtally.operators.cleaning import null_non_finite
 from adtally.operators.loading import decode_for_loading, quarantine_messages, screen_campaigns, screen_session_lines
 from adtally.operators.maintenance import first_per_key, last_per_key
 from adtally.operators.messages import accepted_messages
-from adtally.operators.session_lines import LINE_ORDER, accepted_lines
+from adtally.operators.session_lines import LINE_ORDER
 from adtally.schemas import CAMPAIGN_RECORD, CAMPAIGN_TEXT_LIMITS, EVENT, EVENT_TEXT_LIMITS, VISIT, declare_limits
 from adtally.sources.session_files import read_lines
-from adtally.sources.table import Load
-from adtally.sources.warehouse import DatabaseWarehouse
+from adtally.sources.table import Load, conform
+from adtally.sources.warehouse import AnyWarehouse, DatabaseWarehouse
+from adtally.streaming.consumers import consume_campaigns, consume_events
 from adtally.streaming.runner import StreamRun, apply_batches
 
 
 def load_database(
     campaigns: DataFrame, csv_folder: str, warehouse: DatabaseWarehouse, load: Load | None = None, strict: bool = False
 ) -> None:
-    """Upsert each user's last valid line of the session files, then append the campaign records under new ids.
+    """Append the campaign records under new ids, then upsert each user's last valid line of the session files.
 
     Name the ``load`` to make a rerun skip records that it has already appended.
     """
-    screened = screen_session_lines(read_lines(campaigns.sparkSession, csv_folder), warehouse.quarantine, strict)
-    last_visits = last_per_key(accepted_lines(screened), "user_id", LINE_ORDER)
-    warehouse.users.upsert(last_visits.select(*VISIT.names), "user_id")
+    load_lines_into_database(campaigns, read_lines(campaigns.sparkSession, csv_folder), warehouse, load, strict)
+
+
+def load_lines_into_database(
+    campaigns: DataFrame, lines: DataFrame, warehouse: DatabaseWarehouse, load: Load | None = None, strict: bool = False
+) -> None:
+    """The same for session lines that have been read. The user table changes last, so a failure leaves it as it was."""
+    visits = screen_session_lines(lines, warehouse.quarantine, strict)
     _append_campaigns(campaigns, warehouse, load)
+    warehouse.users.upsert(last_per_key(visits, "user_id", LINE_ORDER).select(*VISIT.names), "user_id")
+
+
+def event_consumer(warehouse: AnyWarehouse) -> Callable[..., StreamingQuery]:
+    """The consumer of the event topic that suits ``warehouse``."""
+    return consume_events_into_database if isinstance(warehouse, DatabaseWarehouse) else consume_events
+
+
+def campaign_consumer(warehouse: AnyWarehouse) -> Callable[..., StreamingQuery]:
+    """The consumer of the campaign topic that suits ``warehouse``."""
+    return consume_campaigns_into_database if isinstance(warehouse, DatabaseWarehouse) else consume_campaigns
 
 
 def consume_campaigns_into_database(
@@ -59,4 +78,4 @@ def consume_events_into_database(
 
 def _append_campaigns(records: DataFrame, warehouse: DatabaseWarehouse, load: Load | None) -> None:
     fitting = screen_campaigns(records, CAMPAIGN_TEXT_LIMITS, warehouse.quarantine, load)
-    warehouse.campaigns.append(null_non_finite(fitting).select(*CAMPAIGN_RECORD.names), load)
+    warehouse.campaigns.append(conform(null_non_finite(fitting), CAMPAIGN_RECORD), load)

@@ -7,31 +7,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.operators.loading import load_campaigns, load_session_lines
+from adtally.jobs.database_load import event_consumer, load_lines_into_database
+from adtally.operators.loading import load_campaigns, load_session_lines, screen_session_lines
+from adtally.operators.maintenance import upsert_last_wins
 from adtally.operators.performance import raw_campaign_totals
 from adtally.operators.reports import DEFAULT_WORDING, ReportWording, campaign_reports
+from adtally.operators.session_lines import LINE_ORDER
 from adtally.periods import Lookback
 from adtally.schemas import CAMPAIGN_KEY, CAMPAIGN_TEXT_LIMITS, MEASURES
 from adtally.sources.session_files import read_lines
 from adtally.sources.table import Load
 from adtally.sources.topics import Topic
-from adtally.sources.warehouse import Warehouse
-from adtally.streaming.consumers import consume_events
+from adtally.sources.warehouse import AnyWarehouse, DatabaseWarehouse, Warehouse
 from adtally.streaming.runner import StreamRun, running
 
 
 def load_warehouse(
     campaigns: DataFrame, csv_folder: str, location: str, load: Load | None = None, strict: bool = False
 ) -> Warehouse:
-    """Create the warehouse at ``location`` if absent, upsert the session files and append the campaign records.
+    """Create the warehouse at ``location`` if absent, append the campaign records and upsert the session files.
 
     Each record gets a new id. Name the ``load`` to make a rerun skip records that it has already appended.
     """
     spark = campaigns.sparkSession
     warehouse = Warehouse(spark, location, CAMPAIGN_TEXT_LIMITS)
-    # The upsert can be repeated freely, so it goes first: if it fails, nothing has been appended yet.
-    load_session_lines(read_lines(spark, csv_folder), warehouse, strict)
+    visits = screen_session_lines(read_lines(spark, csv_folder), warehouse.quarantine, strict)
     load_campaigns(campaigns, warehouse, load=load)
+    # The user table changes last, so that a load that fails anywhere leaves it as it was.
+    upsert_last_wins(warehouse.users, visits, "user_id", LINE_ORDER)
     return warehouse
 
 
@@ -49,7 +52,7 @@ class IngestInputs:
 class RunningIngest:
     """A loaded warehouse whose event consumer is still at work."""
 
-    warehouse: Warehouse
+    warehouse: AnyWarehouse
     consumer: StreamingQuery
 
     def campaign_totals(self, lookback: Lookback) -> DataFrame:
@@ -58,21 +61,24 @@ class RunningIngest:
 
 
 @contextmanager
-def ingesting(inputs: IngestInputs, warehouse: Warehouse, run: StreamRun) -> Iterator[RunningIngest]:
+def ingesting(inputs: IngestInputs, warehouse: AnyWarehouse, run: StreamRun) -> Iterator[RunningIngest]:
     """Start the event consumer, load sessions and campaigns alongside it, and stop it when the block ends.
 
-    Campaign records are stored with their own ids and without their dimensions.
+    Campaign records are stored without their dimensions. They keep their ids, except that a database gives its own.
     """
-    with running(consume_events(inputs.event_topic.subscribe(), warehouse, run)) as consumer:
-        load_session_lines(inputs.session_lines, warehouse)
+    with running(event_consumer(warehouse)(inputs.event_topic.subscribe(), warehouse, run)) as consumer:
         records = inputs.campaigns.select(*CAMPAIGN_KEY, *MEASURES, "date")
-        load_campaigns(records, warehouse, keep_ids=True, load=inputs.load)
+        if isinstance(warehouse, DatabaseWarehouse):
+            load_lines_into_database(records, inputs.session_lines, warehouse, inputs.load)
+        else:
+            load_campaigns(records, warehouse, keep_ids=True, load=inputs.load)
+            load_session_lines(inputs.session_lines, warehouse)
         yield RunningIngest(warehouse, consumer)
 
 
 def ingest_and_report(
     inputs: IngestInputs,
-    warehouse: Warehouse,
+    warehouse: AnyWarehouse,
     checkpoint: str,
     lookback: Lookback,
     wording: ReportWording = DEFAULT_WORDING,

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.jobs.database_load import campaign_consumer, event_consumer
 from adtally.operators.messages import encode_messages
 from adtally.operators.performance import raw_totals
 from adtally.operators.reports import show
@@ -14,8 +15,7 @@ from adtally.periods import Lookback
 from adtally.schemas import CAMPAIGN_RECORD, DIMENSIONS, EVENT, MEASURES
 from adtally.scratch import materialize
 from adtally.sources.topics import MESSAGE_FILE_OPTIONS, Topic
-from adtally.sources.warehouse import Warehouse
-from adtally.streaming.consumers import consume_campaigns, consume_events
+from adtally.sources.warehouse import AnyWarehouse
 from adtally.streaming.runner import StreamRun, running, stream_settings
 
 POLL_INTERVAL = "100 milliseconds"
@@ -41,21 +41,22 @@ class Relay:
 
 
 def relaying_events(
-    events: DataFrame, topic: Topic, warehouse: Warehouse, checkpoint: str
+    events: DataFrame, topic: Topic, warehouse: AnyWarehouse, checkpoint: str
 ) -> AbstractContextManager[Relay]:
     """Within the block, publish a stream of events and land them in the event table, the first per id."""
-    return _relaying(encode_messages(events, EVENT), topic, consume_events, warehouse, checkpoint)
+    return _relaying(encode_messages(events, EVENT), topic, event_consumer(warehouse), warehouse, checkpoint)
 
 
 def relaying_campaigns(
-    campaigns: DataFrame, topic: Topic, warehouse: Warehouse, checkpoint: str
+    campaigns: DataFrame, topic: Topic, warehouse: AnyWarehouse, checkpoint: str
 ) -> AbstractContextManager[Relay]:
     """Within the block, publish a stream of campaign records without ids and store each under a new one."""
-    return _relaying(encode_messages(campaigns, CAMPAIGN_RECORD), topic, consume_campaigns, warehouse, checkpoint)
+    messages = encode_messages(campaigns, CAMPAIGN_RECORD)
+    return _relaying(messages, topic, campaign_consumer(warehouse), warehouse, checkpoint)
 
 
 def total_streamed_campaigns(
-    campaigns: DataFrame, topic: Topic, warehouse: Warehouse, checkpoint: str, lookback: Lookback
+    campaigns: DataFrame, topic: Topic, warehouse: AnyWarehouse, checkpoint: str, lookback: Lookback
 ) -> DataFrame:
     """Relay a stream of campaign records until it is drained, then total the stored ones by name and segment."""
     with relaying_campaigns(campaigns, topic, warehouse, checkpoint) as relay:
@@ -70,13 +71,14 @@ def total_streamed_campaigns(
 def _relaying(
     messages: DataFrame,
     topic: Topic,
-    consume: Callable[[DataFrame, Warehouse, StreamRun], StreamingQuery],
-    warehouse: Warehouse,
+    consume: Callable[[DataFrame, AnyWarehouse, StreamRun], StreamingQuery],
+    warehouse: AnyWarehouse,
     checkpoint: str,
 ) -> Iterator[Relay]:
     run = StreamRun(checkpoint, POLL_INTERVAL)
     # A stream that writes files takes Parquet options only from the session.
     with stream_settings(topic.spark, MESSAGE_FILE_OPTIONS):
         publisher = run.part("publisher").start(topic.publisher(messages))
-    with running(publisher), running(consume(topic.subscribe(), warehouse, run.part("consumer"))) as consumer:
-        yield Relay(publisher, consumer)
+    with running(publisher):
+        with running(consume(topic.subscribe_as_published(), warehouse, run.part("consumer"))) as consumer:
+            yield Relay(publisher, consumer)

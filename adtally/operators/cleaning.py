@@ -1,13 +1,11 @@
 """Selecting and cleaning campaign records. Everything here works on streams as well."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import finite_or_null, finite_or_zero
 from adtally.periods import Lookback
-from adtally.schemas import AMOUNTS, COUNTS, DOUBLE, TEXT
+from adtally.schemas import AMOUNTS, COUNTS, DOUBLE
 
 
 def within_lookback(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
@@ -28,35 +26,16 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite_or_null(F.col(name)) for name in doubles})
 
 
-def condense_text(rows: DataFrame, keep: Collection[str]) -> DataFrame:
-    """Replace the text columns outside ``keep`` by a 128-bit fingerprint that still tells rows apart.
-
-    Text is most of a campaign record. A report that does not use it deduplicates about twice as fast by
-    shuffling the fingerprint. All other columns are still compared in full.
-    """
-    unused = [column.name for column in rows.schema if column.dataType == TEXT and column.name not in keep]
-    if not unused:
-        return rows
-    # The hash skips nulls, so without the flags (null, "a") and ("a", null) would look alike.
-    text = F.struct(*unused, *map(F.isnull, unused))
-    halves = {f"fingerprint_{seed}": F.xxhash64(F.lit(seed), text) for seed in range(2)}
-    return rows.withColumns(halves).drop(*unused)
-
-
-def clean_records(campaigns: DataFrame, text: Collection[str] | None = None) -> DataFrame:
-    """Drop exact duplicates, then fill the measures. Records that differ only by null against 0 both stay.
-
-    ``text`` names the text columns that the caller needs, if not all; the others are condensed.
-    """
-    compared = campaigns if text is None else condense_text(campaigns, text)
-    return fill_measures(compared.dropDuplicates())
+def clean_records(campaigns: DataFrame) -> DataFrame:
+    """Drop exact duplicates, then fill the measures. Records that differ only by null against 0 both stay."""
+    return fill_measures(campaigns.dropDuplicates())
 
 
-def recent_records(campaigns: DataFrame, lookback: Lookback, text: Collection[str] | None = None) -> DataFrame:
+def recent_records(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
     """The cleaned records of the lookback."""
-    return clean_records(within_lookback(campaigns, lookback), text)
+    return clean_records(within_lookback(campaigns, lookback))
 
 
-def dated_records(campaigns: DataFrame, text: Collection[str] | None = None) -> DataFrame:
+def dated_records(campaigns: DataFrame) -> DataFrame:
     """The cleaned records that have a date."""
-    return clean_records(campaigns.filter(F.col("date").isNotNull()), text)
+    return clean_records(campaigns.filter(F.col("date").isNotNull()))

@@ -14,7 +14,6 @@ from adtally.operators.session_lines import LINE_ORDER, accepted_lines, rejected
 from adtally.operators.text_limits import first_overlong_column
 from adtally.operators.verdicts import if_rejected
 from adtally.schemas import FILE_LINE, declared_limits
-from adtally.scratch import materialize
 from adtally.sources.table import Load, Table
 from adtally.sources.warehouse import Quarantine, Warehouse
 
@@ -36,15 +35,14 @@ def load_session_lines(lines: DataFrame, warehouse: Warehouse, strict: bool = Fa
 
     With ``strict``, an invalid line fails the load before anything is stored.
     """
-    screened = screen_session_lines(lines, warehouse.quarantine, strict)
-    upsert_last_wins(warehouse.users, accepted_lines(screened), "user_id", LINE_ORDER)
+    upsert_last_wins(warehouse.users, screen_session_lines(lines, warehouse.quarantine, strict), "user_id", LINE_ORDER)
 
 
 def screen_session_lines(lines: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:
-    """Validate CSV lines, quarantine the invalid ones with their text, and return every verdict without it."""
-    validated = materialize(validate_lines(lines, strict).withColumn("line", if_rejected("line")))
+    """Validate CSV lines, quarantine the invalid ones with their text, and return the visits of the others."""
+    validated = validate_lines(lines, strict)
     insert_absent(quarantine.session_lines, rejected_lines(validated), FILE_LINE.names)
-    return validated.drop("line")
+    return accepted_lines(validated)
 
 
 def screen_campaigns(

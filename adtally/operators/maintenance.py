@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import broadcast_if_small, fits_broadcast
+from adtally.operators.joins import broadcast_if_small
 from adtally.operators.performance import sums
 from adtally.scratch import materialize
 from adtally.sources.table import Load, Table, conform
+from adtally.sources.views import WITHDRAWN
 
 # The most tasks that can number rows in one append.
 MAX_NUMBERING_TASKS = 2**20
@@ -22,7 +23,7 @@ MAX_NUMBERING_TASKS = 2**20
 class IdentityAppender:
     """Appends rows to a table, each under a new positive ``id`` above all that are stored. Ids have gaps.
 
-    Every task numbers its own rows, so there is no shuffle and no single task that sees all rows. The tasks'
+    Every task numbers its own rows, so no single task sees them all. The tasks'
     numbers are interleaved: giving each task a range instead would let a stream of small batches run out of
     64-bit ids within months. The search for the highest id reads each stored file only once.
     """
@@ -104,15 +105,12 @@ def upsert_last_wins(table: Table, rows: DataFrame, key: str, order: Sequence[st
     return winners
 
 
-def upsert_newest(table: Table, rows: DataFrame, key: str, load: Load | None = None) -> None:
-    """Upsert by ``seq``, which the table stores too, so that a row that arrives late cannot undo a newer one."""
-    incoming = materialize(conform(last_per_key(rows, key, ["seq"]), table.schema))
-    stored, keys = table.read(), incoming.select(key)
-    contested, untouched = stored, stored.limit(0)
-    if fits_broadcast(keys):
-        contested, untouched = (stored.join(F.broadcast(keys), key, how) for how in ("semi", "anti"))
-    winners = last_per_key(contested.unionByName(incoming), key, ["seq"])
-    table.replace(untouched.unionByName(winners), load=load)
+def revise(table: Table, before: DataFrame, after: DataFrame, load: Load | None = None) -> None:
+    """Turn the stored rows ``before`` into ``after`` by appending their difference, for the view ``standing``."""
+    signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    net = signed.groupBy(*before.columns).agg(F.sum("change").cast("int").alias("change"))
+    copies = net.withColumn(WITHDRAWN, F.explode(F.array_repeat(F.col("change") < 0, F.abs("change"))))
+    table.append(copies, load)
 
 
 def upsert_outcomes(before: DataFrame, winners: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Totals of campaign records and the ratios derived from them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +46,9 @@ def rounded_figures() -> dict[str, Column]:
     return {**{name: to_two_places(F.col(name)) for name in AMOUNTS}, **rounded_ratios()}
 
 
-def analyze_segments(campaigns: DataFrame, lookback: Lookback, text: Collection[str] | None = None) -> DataFrame:
-    """The analysis table: each segment's cleaned totals over the lookback, with CTR, conversion rate and CPC.
-
-    A report that names the ``text`` columns it needs gets the same segments, told apart by a fingerprint of
-    the other text, and shuffles far less.
-    """
-    records = recent_records(campaigns.select(*CAMPAIGN.names), lookback, text)
-    totals = exact_totals(records, [name for name in records.columns if name not in (*MEASURES, "date")])
+def analyze_segments(campaigns: DataFrame, lookback: Lookback) -> DataFrame:
+    """The analysis table: each segment's cleaned totals over the lookback, with CTR, conversion rate and CPC."""
+    totals = exact_totals(recent_records(campaigns.select(*CAMPAIGN.names), lookback), SEGMENT_KEY)
     return totals.withColumns({name: figure.cast("double") for name, figure in rounded_figures().items()})
 
 

@@ -1,20 +1,34 @@
 """Dashboard extracts and keyword reports."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics.dashboard import audience_cube, mean_ctr_by_country, mean_ctr_by_geography, totals_by_dimension
 from adtally.analytics.keywords import overlapping_keywords, top_keywords, wasted_spend
+from adtally.jobs.campaign_analysis import publish_analysis
 from adtally.operators.performance import analyze_segments
 from adtally.periods import Lookback
 from adtally.plans.shared import ANALYSIS, CLEANED, DEFAULT_PERIOD, MEASURE_SUMS, RATIO_COLUMNS, rounded_sum_sql
 from adtally.schemas import DIMENSIONS
+from adtally.scratch import scratch_folder
 from adtally.sources.datasets import read_dataset
 
 
+def dashboard_publish_job(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
+    """The dashboard's folder after the analysis of the period before, and then of this one, was published to it."""
+    campaigns, location = read_dataset(spark, data_dir, "campaigns"), f"{scratch_folder(spark, 'dashboard')}/analysis"
+    publish_analysis(campaigns, location, Lookback(lookback.start - timedelta(days=1), lookback.days))
+    return publish_analysis(campaigns, location, lookback)
+
+
+DASHBOARD_PUBLISH_JOB_SQL = f"WITH {ANALYSIS} SELECT * FROM analysis"
+
+
 def avg_ctr_by_country(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
     """The mean CTR of each country's segments, for the dashboard's map."""
     campaigns = read_dataset(spark, data_dir, "campaigns")
-    return mean_ctr_by_country(analyze_segments(campaigns, lookback, text=["country"]))
+    return mean_ctr_by_country(analyze_segments(campaigns, lookback))
 
 
 AVG_CTR_BY_COUNTRY_SQL = f"WITH {ANALYSIS} SELECT country, avg(ctr) AS avg_ctr FROM analysis GROUP BY country"
@@ -23,7 +37,7 @@ AVG_CTR_BY_COUNTRY_SQL = f"WITH {ANALYSIS} SELECT country, avg(ctr) AS avg_ctr F
 def geo_drilldown(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
     """The mean CTR at each level of the map's drill path: overall, country and city."""
     campaigns = read_dataset(spark, data_dir, "campaigns")
-    return mean_ctr_by_geography(analyze_segments(campaigns, lookback, text=["country", "city"]))
+    return mean_ctr_by_geography(analyze_segments(campaigns, lookback))
 
 
 GEO_DRILLDOWN_SQL = f"""

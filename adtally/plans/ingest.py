@@ -1,5 +1,7 @@
 """Ingest jobs and topic consumers, each run until its input is drained."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.jobs.ingest import IngestInputs, ingest_and_report, ingesting
@@ -21,7 +23,7 @@ from adtally.sources.datasets import dataset_path, read_dataset, stream_dataset
 from adtally.sources.table import Table
 from adtally.sources.topics import FolderTopic
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.bounded import consume_bounded
+from adtally.streaming.bounded import BoundedEventIngest, consume_bounded
 from adtally.streaming.consumers import consume_campaigns, consume_events, consume_visits
 from adtally.streaming.runner import StreamRun
 
@@ -133,6 +135,25 @@ SELECT seq, ((row_number() OVER (ORDER BY seq) + 9) // 10)::INT AS run_no, value
 """
 
 
+def bounded_event_ingest_job(spark: SparkSession, data_dir: str, trial_events: int = 10, runs: int = 3) -> DataFrame:
+    """The event table after a short trial run and ``runs`` larger ones have worked off the whole event topic."""
+    warehouse, topic = _new_warehouse(spark), _topic(spark, data_dir, "event_messages")
+    warehouse.events.append(read_dataset(spark, data_dir, "stored_events"))
+    ingest, per_run = BoundedEventIngest(topic, warehouse), math.ceil(topic.read().count() / runs)
+    max_events = trial_events
+    while ingest.run(max_events) == max_events:
+        max_events = per_run
+    return ingest.events_by_run()
+
+
+BOUNDED_EVENT_INGEST_JOB_SQL = f"""
+WITH ranked AS (
+    SELECT seq, row_number() OVER (ORDER BY seq) AS place, (count(*) OVER () + 2) // 3 AS per_run FROM event_messages)
+SELECT events.*, (CASE WHEN place <= 10 THEN 1 ELSE (place - 11) // per_run + 2 END)::INT AS run_no
+FROM ({STREAM_EVENTS_TO_TABLE_SQL}) events LEFT JOIN ranked ON events.seq = ranked.seq
+"""
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 

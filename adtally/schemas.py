@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import types as T
 
-LONG, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
+LONG, INT, DOUBLE, BOOLEAN = T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 TEXT, DATE, TIMESTAMP = T.StringType(), T.DateType(), T.TimestampNTZType()
 
 _MAX_LENGTH = "max_length"

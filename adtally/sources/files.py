@@ -6,6 +6,9 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What a newer export or publication has replaced is kept beside its folder, under this suffix.
+REPLACED = ".replaced"
+
 
 class Folder:
     """A location on the local disk, HDFS or an object store."""
@@ -33,9 +36,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def exists(self) -> bool:
+        """Whether there is anything at the location."""
+        return self._files.exists(self._path)
+
+    def beside(self, suffix: str) -> "Folder":
+        """The folder next to this one whose name has ``suffix`` added."""
+        return Folder(self.spark, self._files.makeQualified(self._path).suffix(suffix).toString())
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder. It is an error if ``target`` exists."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.location} to {target.location}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -9,7 +9,7 @@ from adtally.functions.text import plain_decimal
 from adtally.operators.joins import broadcast_if_small
 from adtally.schemas import VISIT
 from adtally.scratch import materialize
-from adtally.sources.files import Folder
+from adtally.sources.files import REPLACED, Folder, OwnFolder
 
 HEADER = ",".join(VISIT.names)
 _EXPORT_PREFIX = "export-"
@@ -18,14 +18,18 @@ _EXPORT_PREFIX = "export-"
 def export_visits(visits: DataFrame, location: str) -> str:
     """Write the visits as CSV files with headers, replacing the previous export, and return their folder.
 
-    Each export gets the next numbered folder under ``location`` and readers take the highest complete
-    one, so a failed export never damages the one before it.
+    Each export gets the next numbered folder under ``location``, so a failed one never damages the one before it.
+    Once it is complete, the earlier ones move to ``<location>.replaced``, out of every reader's way.
     """
-    earlier = _export_names(Folder(visits.sparkSession, location))
+    folder = Folder(visits.sparkSession, location.rstrip("/"))
+    earlier = _export_names(folder)
     number = int(earlier[-1].removeprefix(_EXPORT_PREFIX)) + 1 if earlier else 1
-    target = f"{location.rstrip('/')}/{_EXPORT_PREFIX}{number:08d}"
+    target = f"{folder.location}/{_EXPORT_PREFIX}{number:08d}"
     rows = visits.select(*VISIT.names).withColumn("bounce_rate", plain_decimal(F.col("bounce_rate")))
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(target, header=True)
+    for name in earlier:
+        kept = OwnFolder(folder.spark, folder.beside(REPLACED).location, name)
+        Folder(folder.spark, f"{folder.location}/{name}").move_to(kept)
     return target
 
 

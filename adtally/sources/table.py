@@ -8,12 +8,10 @@ has one writer at a time.
 
 import json
 import logging
-import time
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +22,6 @@ from adtally.sources.files import Folder, OwnFolder
 
 logger = logging.getLogger(__name__)
 
-# How long a reader may take to finish with rows that have been replaced in the meantime.
-DEFAULT_RETENTION = timedelta(hours=6)
-
-# A stream appends one folder per batch, and every read lists them all. So their number per day is limited.
-MAX_FOLDERS = 64
-
 
 class Load(NamedTuple):
     """Names a change, so that a table skips it when it is sent again. A writer's numbers only rise."""
@@ -45,13 +37,14 @@ class _Version:
     day_column: str | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
+    view: str | None = None
 
     @property
     def writes(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self.folders}
 
     def includes(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.writer, -1) >= load.number
+        return load is not None and load.writer in self.loads and self.loads[load.writer] >= load.number
 
     def folders_of(self, days: Collection[date] | None) -> set[str]:
         if days is None:
@@ -65,25 +58,30 @@ class _Version:
 class Table:
     """The table stored at ``location``, optionally partitioned by a date column.
 
-    A stream replaces rows again and again. So that it does not fill the disk, this object removes the folders
-    that it wrote itself once they have been out of use for ``retention``. It never removes any others.
+    A table that streams keep current takes their changes as appends, and declares a ``view``: a query over ``{rows}``
+    that combines those, such as a sum per key. The rows of any one append must need no combining.
     """
 
-    def __init__(self, spark: SparkSession, location: str, retention: timedelta = DEFAULT_RETENTION):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.retention = retention
         self._data = f"{self.location}/data"
         self._versions = Folder(spark, f"{self.location}/_versions")
         self._own_writes: dict[str, OwnFolder] = {}
-        self._unused_since: dict[str, float] = {}
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str, schema: StructType, day_column: str | None = None) -> "Table":
+    def create(
+        cls,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        day_column: str | None = None,
+        view: str | None = None,
+    ) -> "Table":
         """Create an empty table if there is none. An existing one keeps its schema and its rows."""
         table = cls(spark, location)
         if not table.exists():
-            table._publish(_Version(1, schema.jsonValue(), day_column))
+            table._publish(_Version(1, schema.jsonValue(), day_column, view=view))
         return table
 
     def exists(self) -> bool:
@@ -123,7 +121,7 @@ class Table:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows as they are now, or those of some days. Later changes do not affect the DataFrame."""
         current = self._current()
-        return self._scan(current, current.folders_of(days))
+        return self._resolved(current, current.folders_of(days))
 
     def written_after(self, version: int) -> DataFrame:
         """The current rows that changes after ``version`` have stored or rewritten. No older file is read."""
@@ -133,11 +131,7 @@ class Table:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``. Declared columns that they lack are null."""
-        current = self._current()
-        if small := self._folders_to_merge(current):
-            self._merge(current, small)
-            current = self._current()
-        self._change(current, rows, set(), load)
+        self._change(self._current(), rows, set(), load)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None, load: Load | None = None) -> None:
         """Put ``rows`` in place of all stored rows, or of those of some days. They may derive from the table."""
@@ -149,10 +143,15 @@ class Table:
         self._change(_Version(self.version, rows.schema.jsonValue()), rows, set(), None)
         return self.read()
 
-    def compact(self) -> None:
-        """Rewrite the whole table into few large files."""
-        current = self._current()
-        self._merge(current, set(current.folders))
+    def compact(self, remove_own: bool = False) -> None:
+        """Rewrite the whole table into few large files.
+
+        With ``remove_own``, the folders that this object wrote before are then removed, so nothing may be reading them.
+        """
+        self.replace(self.read().hint("rebalance"))
+        if remove_own:
+            for name in self._own_writes.keys() - self._current().writes:
+                self._own_writes.pop(name).remove()
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that the current version does not use. They can go once no job is using the table."""
@@ -170,7 +169,6 @@ class Table:
         self._publish(changed)
         logger.info("%s is now at version %d", self.location, changed.number)
         self._own_writes[target.name] = target
-        self._remove_expired_writes(changed.writes)
 
     @staticmethod
     def _write(base: _Version, rows: DataFrame, target: OwnFolder) -> list[str]:
@@ -182,27 +180,12 @@ class Table:
         rows.hint("rebalance", base.day_column).write.partitionBy(base.day_column).parquet(target.location)
         return [f"{target.name}/{entry}" for entry in target.names() if entry.startswith(f"{base.day_column}=")]
 
-    def _merge(self, version: _Version, folders: set[str]) -> None:
-        self._change(version, self._scan(version, folders).hint("rebalance"), folders, None)
-
-    def _folders_to_merge(self, version: _Version) -> set[str]:
-        """The smaller half of the folders of each day, or of an unpartitioned table, that has too many."""
-        by_day = defaultdict(list)
-        for folder in version.folders:
-            by_day[folder.partition("/")[2]].append(folder)
-        small = set()
-        for folders in by_day.values():
-            if len(folders) >= MAX_FOLDERS:
-                folders.sort(key=lambda folder: Folder(self.spark, f"{self._data}/{folder}").size())
-                small.update(folders[: len(folders) // 2])
-        return small
-
-    def _remove_expired_writes(self, in_use: set[str]) -> None:
-        now = time.monotonic()
-        for name in self._own_writes.keys() - in_use:
-            if now - self._unused_since.setdefault(name, now) >= self.retention.total_seconds():
-                self._own_writes.pop(name).remove()
-                del self._unused_since[name]
+    def _resolved(self, version: _Version, folders: Collection[str]) -> DataFrame:
+        rows = self._scan(version, folders)
+        if version.view is None:
+            return rows
+        resolved = self.spark.sql(version.view, rows=rows)
+        return resolved if len(version.writes) > 1 else rows.select(*resolved.columns)
 
     def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -230,13 +213,25 @@ class Table:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, bound by name and cast to their types; absent ones are null."""
-    given = {column.name: column.dataType for column in rows.schema}
+    """Exactly the columns of ``schema``, bound by name in any case and cast to their types; absent ones are null."""
+    given, absent = {column.name: column.dataType for column in rows.schema}, _absent_columns(rows, schema)
     converted = {
-        column.name: (F.col(column.name) if column.name in given else F.lit(None)).cast(column.dataType)
+        column.name: (F.lit(None) if column.name in absent else F.col(column.name)).cast(column.dataType)
         for column in schema
         if given.get(column.name) != column.dataType
     }
     if not converted and rows.columns == schema.names:
         return rows
     return rows.withColumns(converted).select(*schema.names)
+
+
+def conform_source(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``conform``, for input that must have every column."""
+    if absent := _absent_columns(rows, schema):
+        raise ValueError(f"the source lacks the columns {', '.join(absent)}")
+    return conform(rows, schema)
+
+
+def _absent_columns(rows: DataFrame, schema: StructType) -> list[str]:
+    given = {name.lower() for name in rows.columns}
+    return [name for name in schema.names if name.lower() not in given]

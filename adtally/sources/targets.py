@@ -1,12 +1,15 @@
 """What a job needs from the place that it stores a result in."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from adtally.sources.files import REPLACED, Folder, OwnFolder
 
 
 class Target(Protocol):
-    """A result table: a Parquet ``Table`` or a ``DatabaseTable``."""
+    """A result table: a Parquet ``Table``, a ``PlainFolder`` or a ``DatabaseTable``."""
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -15,6 +18,41 @@ class Target(Protocol):
         """Replace the rows and the schema. Returns the new rows in a form that is cheap to read again."""
 
 
+@dataclass(frozen=True)
+class PlainFolder:
+    """A folder with nothing but the latest result's Parquet files, for dashboards and other outside readers.
+
+    A result is written beside the folder and then swapped in by renaming. The one before it is kept under
+    ``<location>.replaced``.
+    """
+
+    spark: SparkSession
+    location: str
+
+    def read(self) -> DataFrame:
+        """The rows of all Parquet files under the folder."""
+        return self.spark.read.parquet(self.location, recursiveFileLookup=True)
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows``. If that fails, the earlier result stays. A folder with other files in it is refused."""
+        published = Folder(self.spark, self.location)
+        if others := [name for name in published.names() if not name.startswith(("part-", "_SUCCESS", "."))]:
+            raise ValueError(f"{self.location} holds more than a published result: {others[0]}")
+        aside = published.beside(REPLACED).location
+        draft, earlier = OwnFolder(self.spark, aside, "draft"), OwnFolder(self.spark, aside, "result")
+        try:
+            rows.write.parquet(draft.location)
+            if published.exists():
+                published.move_to(earlier)
+            draft.move_to(published)
+        except Exception:
+            if earlier.exists() and not published.exists():
+                earlier.move_to(published)
+            draft.remove()
+            raise
+        return self.read()
+
+
 def overwrite_if_nonempty(target: Target, rows: DataFrame) -> bool:
     """Replace the target only if there are rows, and say whether it was replaced."""
     if rows.isEmpty():

@@ -1,10 +1,11 @@
 """Message topics. Whatever the transport, a message is a row of seq, received_at and value."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +17,9 @@ from adtally.sources.table import conform
 # Decoding takes far longer than reading. Small row groups let a subscriber spread one file over many tasks.
 MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(2 * 1024 * 1024)}
 
+# What the Kafka connector takes for the start of a partition.
+_EARLIEST_OFFSET = -2
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -40,6 +44,14 @@ class FolderTopic:
         """A stream of the messages, from the earliest."""
         return stream_parquet(self.spark, self.location, MESSAGE, self.max_files_per_batch)
 
+    def subscribe_as_published(self) -> DataFrame:
+        """A stream of the messages under the ``seq`` that their publisher gave them, which a folder always keeps."""
+        return self.subscribe()
+
+    def subscribe_after(self, positions: Mapping[int, int], batch_size: int) -> DataFrame:
+        """A stream of the messages after each lane's position. The scan skips the files that lie before it."""
+        return self.subscribe().filter(_is_unread(positions, self.lanes))
+
     def publish(self, messages: DataFrame) -> None:
         """Add a batch of messages."""
         if Folder(self.spark, self.location).holds("_spark_metadata"):
@@ -64,12 +76,14 @@ class KafkaTopic:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka`` package, which publishes at least once.
 
     ``brokers`` is a comma-separated list. ``options`` go to the connector, such as ``maxOffsetsPerTrigger``.
+    Give the number of ``partitions`` to let a bounded run seek to its position instead of reading up to it.
     """
 
     spark: SparkSession
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int | None = None
 
     # The most partitions a topic may have; each is a lane of ``seq``.
     lanes: ClassVar[int] = 65536
@@ -91,24 +105,69 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         """A stream of the messages, from the earliest."""
-        return self.as_messages(self.spark.readStream.format("kafka").options(**self.read_options).load())
+        return self.as_messages(self._stream(self.read_options))
+
+    def subscribe_as_published(self) -> DataFrame:
+        """A stream of the messages under the ``seq`` that their publisher gave them, if any."""
+        return self.as_messages(self._stream({**self.read_options, "includeHeaders": "true"}))
+
+    def subscribe_after(self, positions: Mapping[int, int], batch_size: int) -> DataFrame:
+        """A stream of the messages after each lane's position, in batches of about ``batch_size``."""
+        records = self._stream(self.resume_options(positions, batch_size))
+        return self.as_messages(records.drop("headers")).filter(_is_unread(positions, self.lanes))
+
+    def resume_options(self, positions: Mapping[int, int], batch_size: int) -> dict[str, str]:
+        """Connector options for reading on from ``positions``."""
+        options = {**self.read_options, "maxOffsetsPerTrigger": str(batch_size)}
+        if self.partitions:
+            following = {lane: seq // self.lanes + 1 for lane, seq in positions.items()}
+            offsets = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET) | following
+            options["startingOffsets"] = json.dumps({self.name: offsets})
+        return options
 
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages, without keys."""
-        messages.select("value").write.format("kafka").options(**self.write_options).save()
+        self.as_records(messages).write.format("kafka").options(**self.write_options).save()
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages, without keys."""
-        return messages.select("value").writeStream.format("kafka").options(**self.write_options)
+        return self.as_records(messages).writeStream.format("kafka").options(**self.write_options)
+
+    @staticmethod
+    def as_records(messages: DataFrame) -> DataFrame:
+        """Messages as the connector's records. A ``seq`` travels in a header, as parallel tasks keep no order."""
+        if "seq" not in messages.columns:
+            return messages.select("value")
+        header = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+        return messages.select("value", F.array(header).alias("headers"))
 
     @classmethod
     def as_messages(cls, records: DataFrame) -> DataFrame:
-        """The connector's records as messages, with a ``seq`` that is unique and rises within each partition."""
+        """The connector's records as messages, with a ``seq`` that is unique and rises within each partition.
+
+        Where the records come with their headers, the publisher's ``seq`` is taken instead.
+        """
+        seq = F.col("offset") * cls.lanes + F.col("partition")
+        if "headers" in records.columns:
+            published = F.get(F.filter("headers", lambda header: header.key == "seq"), 0)["value"]
+            seq = F.coalesce(published.cast("string").try_cast("long"), seq)
         return records.select(
-            (F.col("offset") * cls.lanes + F.col("partition")).alias("seq"),
+            seq.alias("seq"),
             F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
         )
 
+    def _stream(self, options: Mapping[str, str]) -> DataFrame:
+        return self.spark.readStream.format("kafka").options(**options).load()
+
 
 Topic = FolderTopic | KafkaTopic
+
+
+def _is_unread(positions: Mapping[int, int], lanes: int) -> Column:
+    if not positions:
+        return F.isnotnull("seq")
+    highest = F.map_from_arrays(F.lit(list(positions)), F.lit(list(positions.values())))[F.pmod("seq", F.lit(lanes))]
+    is_unread = F.coalesce(F.col("seq") > highest, F.isnotnull("seq"))
+    # A plain bound is one that a scan can use.
+    return is_unread & (F.col("seq") > min(positions.values())) if len(positions) == lanes else is_unread

@@ -18,6 +18,7 @@ from adtally.schemas import (
     declare_limits,
     schema_of,
 )
+from adtally.sources import views
 from adtally.sources.database import Database
 from adtally.sources.table import Table
 
@@ -61,9 +62,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, text_limits: Mapping[str, int] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        campaign = declare_limits(CAMPAIGN, text_limits or {})
-        self.campaigns = Table.create(spark, f"{self.location}/campaigns", schema_of(campaign, POSITION))
-        self.users = Table.create(spark, f"{self.location}/user_interactions", schema_of(VISIT, POSITION))
+        record, visit = schema_of(declare_limits(CAMPAIGN, text_limits or {}), POSITION), schema_of(VISIT, POSITION)
+        self.campaigns = Table.create(spark, f"{self.location}/campaigns", record, day_column="date")
+        self.users = Table.create(spark, f"{self.location}/user_interactions", visit, view=views.newest("user_id"))
         self.events = Table.create(spark, f"{self.location}/events", schema_of(EVENT, POSITION))
         self.quarantine = Quarantine(spark, f"{self.location}/quarantine")
 
@@ -83,3 +84,6 @@ class DatabaseWarehouse:
         self.campaigns.create(declare_limits(CAMPAIGN, CAMPAIGN_TEXT_LIMITS), key="id", generate_key=True)
         self.users.create(VISIT, key="user_id")
         self.events.create(declare_limits(EVENT, EVENT_TEXT_LIMITS), key="event_id")
+
+
+AnyWarehouse = Warehouse | DatabaseWarehouse

@@ -1,15 +1,42 @@
 """Consuming a topic in runs of a set size, each resuming where the last one stopped."""
 
-from pyspark.sql import Column, DataFrame
+import math
+import time
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.schemas import INT, POSITION, TEXT, schema_of
-from adtally.scratch import scratch_folder
+from adtally.operators.joins import broadcast_if_small
+from adtally.operators.loading import decode_for_loading, quarantine_messages
+from adtally.operators.maintenance import first_per_key, insert_absent
+from adtally.operators.messages import accepted_messages
+from adtally.schemas import EVENT, INT, LONG, POSITION, TEXT, schema_of
+from adtally.scratch import materialize, scratch_folder, scratch_scope
 from adtally.sources.table import Table
 from adtally.sources.topics import Topic
+from adtally.sources.warehouse import Warehouse
 from adtally.streaming.runner import StreamRun, running
 
 LANDED_MESSAGE = schema_of(POSITION, run_no=INT, value=TEXT)
+# The positions from ``first_seq`` to ``seq`` in one lane that a run has taken.
+TAKEN_RANGE = schema_of(POSITION, run_no=INT, first_seq=LONG)
+
+POLL_SECONDS = 0.05
+SEARCH_BITS = 12
+
+
+class _Progress(NamedTuple):
+    """The last position taken in each lane, and the number of the run that is starting."""
+
+    positions: dict[int, int]
+    run_no: int
+
+    @classmethod
+    def of(cls, taken: Table, lanes: int) -> "_Progress":
+        ends = taken.read().groupBy(F.pmod("seq", F.lit(lanes))).agg(F.max("seq"), F.max("run_no")).collect()
+        return cls({lane: seq for lane, seq, _ in ends}, max((run_no for *_, run_no in ends), default=0) + 1)
 
 
 def consume_bounded(topic: Topic, location: str, max_events: int, time_limit_seconds: float | None = None) -> int:
@@ -19,38 +46,91 @@ def consume_bounded(topic: Topic, location: str, max_events: int, time_limit_sec
     ``seq`` landed, so it moves together with the messages. A stream checkpoint could not hold it, because
     that moves past a whole batch even if only part of it was taken.
     """
+    landed = Table.create(topic.spark, location, LANDED_MESSAGE)
+    positions, run_no = _Progress.of(landed, topic.lanes)
+
+    def land(messages: DataFrame) -> None:
+        landed.append(messages.withColumn("run_no", F.lit(run_no)))
+
+    _take(topic, positions, land, max_events, time_limit_seconds)
+    return landed.read().filter(F.col("run_no") == run_no).count()
+
+
+class BoundedEventIngest:
+    """Works off an event topic in scheduled runs of limited size, storing each event id's first valid message."""
+
+    def __init__(self, topic: Topic, warehouse: Warehouse):
+        self.topic = topic
+        self.warehouse = warehouse
+        self.taken = Table.create(topic.spark, f"{warehouse.location}/event_runs", TAKEN_RANGE)
+
+    def run(self, max_events: int, time_limit_seconds: float | None = None) -> int:
+        """Take the next ``max_events`` messages, or those that there are or that time allows; return how many.
+
+        Invalid ones count, and go to quarantine. The position is saved last. If a run stops before that, the next
+        takes the same messages again and finds them stored.
+        """
+        positions, run_no = _Progress.of(self.taken, self.topic.lanes)
+
+        def store(messages: DataFrame) -> None:
+            decoded = materialize(decode_for_loading(messages, EVENT))
+            quarantine_messages(decoded, self.warehouse.quarantine.event_messages)
+            firsts = first_per_key(accepted_messages(decoded, EVENT), "event_id", ["seq"])
+            insert_absent(self.warehouse.events, firsts, ["event_id"])
+            ends = F.min("seq").alias("first_seq"), F.max("seq").alias("seq"), F.lit(run_no).alias("run_no")
+            self.taken.append(decoded.groupBy(F.pmod("seq", F.lit(self.topic.lanes)).alias("lane")).agg(*ends))
+
+        return _take(self.topic, positions, store, max_events, time_limit_seconds)
+
+    def events_by_run(self) -> DataFrame:
+        """The stored events, each with the ``run_no`` that took it; null for one that came another way."""
+        lanes = F.lit(self.topic.lanes)
+        ranges = broadcast_if_small(self.taken.read().withColumnRenamed("seq", "last_seq"))
+        same_lane = F.pmod("seq", lanes) == F.pmod("last_seq", lanes)
+        within = F.col("seq").between(F.col("first_seq"), F.col("last_seq"))
+        return self.warehouse.events.read().join(ranges, same_lane & within, "left").drop("first_seq", "last_seq")
+
+
+def _take(
+    topic: Topic,
+    positions: dict[int, int],
+    land: Callable[[DataFrame], None],
+    max_events: int,
+    time_limit_seconds: float | None,
+) -> int:
+    """Hand the next ``max_events`` messages to ``land``, batch by batch, and stop the stream at either limit."""
     if max_events < 1:
         raise ValueError(f"max_events must be positive: {max_events}")
-    landed = Table.create(topic.spark, location, LANDED_MESSAGE)
-    is_unread, run_no = _resume_point(landed, topic.lanes)
+    deadline = time.monotonic() + (math.inf if time_limit_seconds is None else time_limit_seconds)
     taken = 0
 
-    def land(batch: DataFrame, _number: int) -> None:
+    def take_from(batch: DataFrame, _number: int) -> None:
         nonlocal taken
-        if taken < max_events:
-            # Only positions are ranked in one place. The messages are written by the tasks that read them.
-            next_positions = batch.select("seq").orderBy("seq").limit(max_events - taken)
-            count, last = next_positions.agg(F.count("*"), F.max("seq")).first()
-            if count:
-                landed.append(batch.filter(F.col("seq") <= last).withColumn("run_no", F.lit(run_no)))
-                taken += count
+        count, last = _lowest_positions(batch, max_events - taken) if taken < max_events else (0, None)
+        if count:
+            with scratch_scope(batch.sparkSession):
+                land(batch.filter(F.col("seq") <= last))
+            taken += count
 
     run = StreamRun(scratch_folder(topic.spark, "bounded-run"))
-    with running(run.start(topic.subscribe().filter(is_unread).writeStream.foreachBatch(land))) as query:
-        query.awaitTermination(time_limit_seconds)
-    return landed.read().filter(F.col("run_no") == run_no).count()
+    with running(run.start(topic.subscribe_after(positions, max_events).writeStream.foreachBatch(take_from))) as query:
+        while taken < max_events and time.monotonic() < deadline and not query.awaitTermination(POLL_SECONDS):
+            pass
+    return taken
+
 
+def _lowest_positions(messages: DataFrame, wanted: int) -> tuple[int, int | None]:
+    """How many of the ``wanted`` lowest positions there are, and the highest of them.
 
-def _resume_point(landed: Table, lanes: int) -> tuple[Column, int]:
-    """The condition that unread messages meet, and the number of the run that is starting."""
-    lane = F.pmod("seq", F.lit(lanes))
-    positions = landed.read().groupBy(lane).agg(F.max("seq"), F.max("run_no")).collect()
-    if not positions:
-        return F.isnotnull("seq"), 1
-    lanes_read, highest, runs = map(list, zip(*positions, strict=True))
-    highest_in_lane = F.map_from_arrays(F.lit(lanes_read), F.lit(highest))[lane]
-    is_unread = F.coalesce(F.col("seq") > highest_in_lane, F.isnotnull("seq"))
-    if len(lanes_read) == lanes:
-        # A plain bound lets the scan skip the files that have been read.
-        is_unread &= F.col("seq") > min(highest)
-    return is_unread, max(runs) + 1
+    Histograms of a few thousand bars narrow down where it lies, so the positions are never sorted or gathered.
+    """
+    count, low, high = messages.agg(F.count("seq"), F.min("seq"), F.max("seq")).first()
+    remaining = wanted
+    while count > wanted and low < high:
+        bar = F.shiftright("seq", max(0, (high - low).bit_length() - SEARCH_BITS))
+        bars = messages.filter(F.col("seq").between(low, high)).groupBy(bar)
+        for _, size, low, high in sorted(bars.agg(F.count("*"), F.min("seq"), F.max("seq")).collect()):
+            if size >= remaining:
+                break
+            remaining -= size
+    return min(count, wanted), high

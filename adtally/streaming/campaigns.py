@@ -6,36 +6,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.metrics import ratios
 from adtally.operators.anomalies import record_anomaly_reason, record_cpc_limit
-from adtally.operators.cleaning import clean_records, condense_text, fill_measures, within_lookback
+from adtally.operators.cleaning import clean_records, fill_measures, within_lookback
 from adtally.operators.messages import accepted_messages, decode_messages
 from adtally.operators.performance import sums, with_record_ratios
 from adtally.periods import Lookback
 from adtally.schemas import AMOUNTS, CAMPAIGN_RECORD, COUNTS, DOUBLE, LONG, MEASURES, RATIOS, schema_of
-from adtally.sources.table import Load, Table
+from adtally.sources import views
+from adtally.sources.table import Table
 from adtally.streaming.deduplication import first_deliveries
 from adtally.streaming.runner import StreamRun, append_batches, apply_batches
 
 RUNNING_METRICS = schema_of(
     **dict.fromkeys(("id", "records", *COUNTS), LONG), **dict.fromkeys((*AMOUNTS, *RATIOS), DOUBLE)
 )
+_CURRENT_METRICS = f"""
+SELECT *, zeroifnull(try_divide(clicks, impressions) * 100) AS ctr,
+    zeroifnull(try_divide(conversions, clicks) * 100) AS conversion_rate, zeroifnull(try_divide(cost, clicks)) AS cpc
+FROM ({views.summed(["id"], ["records", *MEASURES])})"""
 
 
 def keep_campaign_metrics(campaigns: DataFrame, location: str, run: StreamRun, lookback: Lookback) -> StreamingQuery:
     """Keep each campaign's cleaned totals and ratios since the start of ``lookback`` in the table at ``location``.
 
-    Each batch adds its new records to the stored totals. A new period needs a new table and checkpoint.
+    Each batch appends the totals of its new records. A new period needs a new table and checkpoint.
     """
-    table = Table.create(campaigns.sparkSession, location, RUNNING_METRICS)
+    table = Table.create(campaigns.sparkSession, location, RUNNING_METRICS, view=_CURRENT_METRICS)
 
     def total(records: DataFrame) -> DataFrame:
-        return fill_measures(records).groupBy("id").agg(F.count("*").alias("records"), *sums())
+        return fill_measures(records).groupBy("id").agg(F.count("*").alias("records"), *sums()).withColumns(ratios())
 
-    def add(new_totals: DataFrame, load: Load) -> None:
-        both = table.read().drop(*RATIOS).unionByName(new_totals)
-        table.replace(both.groupBy("id").agg(*sums(["records", *MEASURES])).withColumns(ratios()), load=load)
-
-    distinct = first_deliveries(condense_text(within_lookback(campaigns, lookback), keep=()))
-    return apply_batches(distinct, add, run, summarize=total)
+    distinct = first_deliveries(within_lookback(campaigns, lookback))
+    return apply_batches(distinct, table.append, run, summarize=total)
 
 
 def raise_campaign_alerts(messages: DataFrame, location: str, run: StreamRun, history: DataFrame) -> StreamingQuery:
@@ -43,7 +44,7 @@ def raise_campaign_alerts(messages: DataFrame, location: str, run: StreamRun, hi
 
     The CPC limit is learned from the campaign records in ``history`` when the stream starts.
     """
-    cpc_limit = record_cpc_limit(with_record_ratios(clean_records(history, text=())))
+    cpc_limit = record_cpc_limit(with_record_ratios(clean_records(history)))
     records = accepted_messages(decode_messages(messages, CAMPAIGN_RECORD), CAMPAIGN_RECORD)
     alerts = (
         with_record_ratios(fill_measures(records))

@@ -1,16 +1,23 @@
 """Consumers that land topics and feeds in the warehouse. A bad message is quarantined and the stream goes on."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.loading import decode_for_loading, quarantine_messages, screen_campaigns
-from adtally.operators.maintenance import IdentityAppender, first_per_key, insert_absent, upsert_newest
+from adtally.operators.maintenance import IdentityAppender, last_per_key
 from adtally.operators.messages import accepted_messages
-from adtally.schemas import CAMPAIGN_RECORD, EVENT, declared_limits
-from adtally.sources.table import Load
+from adtally.operators.verdicts import is_ok
+from adtally.schemas import CAMPAIGN_RECORD, EVENT, TEXT, declared_limits, schema_of
+from adtally.sources.datasets import stream_parquet
+from adtally.sources.files import Folder
+from adtally.sources.table import Load, Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.runner import StreamRun, apply_batches
 
+# A file with this prefix says up to which version of the event table a consumer has been given the stored ids.
+_COVERED = "_covers-version-"
+
 
 def consume_campaigns(
     messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False
@@ -30,18 +37,39 @@ def consume_campaigns(
 def consume_events(messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False) -> StreamingQuery:
     """Store the first valid message of each event id that the event table does not hold yet.
 
-    The table itself is the record of what has been seen. So there is no stream state to grow, a repeat is
-    dropped however late it comes, and a replay from the earliest message changes nothing.
+    The stream keeps the known ids as keyed state, so no batch reads the table. Whenever it starts, the ids that were
+    stored since its last start are fed in first. So a replay from the earliest message changes nothing.
     """
+    decoded = decode_for_loading(messages, EVENT, strict)
+    arrivals = decoded.select(
+        "event_id", F.when(~is_ok(), F.struct("seq", "value")).alias("reject"), F.struct("*").alias("message")
+    )
+    both = arrivals.unionByName(_stored_ids(warehouse.events, run), allowMissingColumns=True)
+    is_new = (F.min("batch_time") == F.max("batch_time")) & F.every(F.isnotnull("message"))
+    firsts = (
+        both.withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id", "reject")
+        .agg(is_new.alias("is_new"), F.min_by("message", F.struct("message.seq")).alias("message"))
+    )
 
-    def store(decoded: DataFrame, load: Load) -> None:
-        quarantine_messages(decoded, warehouse.quarantine.event_messages, load)
-        firsts = first_per_key(accepted_messages(decoded, EVENT), "event_id", ["seq"])
-        insert_absent(warehouse.events, firsts, ["event_id"], load)
+    def store(fresh: DataFrame, load: Load) -> None:
+        quarantine_messages(fresh, warehouse.quarantine.event_messages, load)
+        warehouse.events.append(accepted_messages(fresh, EVENT), load)
 
-    return apply_batches(decode_for_loading(messages, EVENT, strict), store, run)
+    return apply_batches(firsts.filter("is_new").select("message.*"), store, run)
 
 
 def consume_visits(visits: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep each user's visit with the highest ``seq`` in the user table, in whatever order visits arrive."""
-    return apply_batches(visits, lambda batch, load: upsert_newest(warehouse.users, batch, "user_id", load), run)
+    return apply_batches(visits, warehouse.users.append, run, lambda batch: last_per_key(batch, "user_id", ["seq"]))
+
+
+def _stored_ids(events: Table, run: StreamRun) -> DataFrame:
+    """A stream of the ids that the table holds by now. They are kept with the checkpoint, and only news is added."""
+    folder = Folder(events.spark, run.part("stored-ids").checkpoint)
+    folder.create()
+    covered = max((int(name.removeprefix(_COVERED)) for name in folder.names() if name.startswith(_COVERED)), default=0)
+    if (version := events.version) > covered and not events.is_new():
+        events.written_after(covered).select("event_id").write.mode("append").parquet(folder.location)
+        folder.add_text(f"{_COVERED}{version}", "")
+    return stream_parquet(events.spark, folder.location, schema_of(event_id=TEXT))

@@ -3,6 +3,7 @@
 An event that comes however late can add, change or withdraw a row of these, which Spark's watermarked
 operators cannot do. But it only affects its own user, and only within a short time. So each stream logs
 the events it needs, and evaluates the batch rule again for just the users and days that a batch touches.
+Only the findings that have changed are written.
 """
 
 from collections.abc import Callable, Collection
@@ -18,9 +19,10 @@ from adtally.analytics import signals
 from adtally.functions.events import CLICK, PURCHASE, event_date, is_tracked, is_type
 from adtally.functions.times import wall_clock
 from adtally.operators.joins import lookup
-from adtally.operators.maintenance import distinct_days
-from adtally.schemas import DATE, EVENT, LONG, TEXT, TIMESTAMP, schema_of
+from adtally.operators.maintenance import distinct_days, revise
+from adtally.schemas import BOOLEAN, DATE, EVENT, LONG, TEXT, TIMESTAMP, schema_of
 from adtally.scratch import materialize
+from adtally.sources import views
 from adtally.sources.table import Load, Table
 from adtally.streaming.runner import StreamRun, apply_batches
 
@@ -36,7 +38,8 @@ class SignalTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, time_column: str, reach: timedelta):
-        self.findings = Table.create(spark, location, schema_of(schema, day=DATE), day_column="day")
+        stored = schema_of(schema, day=DATE, withdrawn=BOOLEAN)
+        self.findings = Table.create(spark, location, stored, "day", views.standing([*schema.names, "day"]))
         self.log = Table.create(spark, f"{location}/event_log", schema_of(EVENT, day=DATE), day_column="day")
         self.time_column = time_column
         self.reach = reach
@@ -58,8 +61,7 @@ class SignalTable:
         users = materialize(touched.select("user_id").distinct())
         context = lookup(self.log.read(self._widened(days)), users, ["user_id"], "semi")
         fresh = rule(context).withColumn("day", day).filter(F.col("day").isin(sorted(days)))
-        unaffected = lookup(self.findings.read(days), users, ["user_id"], "anti")
-        self.findings.replace(unaffected.unionByName(fresh), days, load)
+        revise(self.findings, lookup(self.findings.read(days), users, ["user_id"], "semi"), fresh, load)
 
     def _widened(self, days: Collection[date]) -> set[date]:
         margin = self.reach.days + 1

@@ -1,10 +1,10 @@
 """Live traffic counts and sessions.
 
-Late events count however late they are, so there is no watermark. The tables are partitioned by day
-instead, and a batch rewrites only the days that it touches.
+Late events count however late they are, so there is no watermark. A batch appends just what it changes: further
+counts, and new sessions along with the withdrawal of those that they replace.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.events import event_date, is_tracked, page
 from adtally.functions.times import slot_start
 from adtally.operators.joins import broadcast_if_small
-from adtally.operators.maintenance import add_totals, distinct_days, replace_keys
+from adtally.operators.maintenance import distinct_days, revise
 from adtally.operators.sessions import SESSION, SESSION_GAP, merge_sessions, session_fragments
-from adtally.schemas import DATE, EVENT, LONG, TEXT, TIMESTAMP, schema_of
+from adtally.schemas import BOOLEAN, DATE, EVENT, LONG, TEXT, TIMESTAMP, schema_of
 from adtally.scratch import materialize
+from adtally.sources import views
 from adtally.sources.table import Load, Table
 from adtally.streaming.deduplication import first_deliveries
 from adtally.streaming.runner import StreamRun, apply_batches
@@ -27,8 +28,8 @@ HOURLY_COUNT = schema_of(hour_start=TIMESTAMP, event_type=TEXT, page=TEXT, event
 
 def keep_hourly_counts(events: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
     """Keep the number of distinct events per hour, event type and page in the table at ``location``."""
-    table = Table.create(events.sparkSession, location, HOURLY_COUNT, day_column="day")
     keys = ["day", "hour_start", "event_type", "page"]
+    table = Table.create(events.sparkSession, location, HOURLY_COUNT, "day", views.summed(keys, ["event_count"]))
 
     def count(new_events: DataFrame) -> DataFrame:
         hour_start = slot_start(F.col("timestamp"), timedelta(hours=1))
@@ -36,7 +37,7 @@ def keep_hourly_counts(events: DataFrame, location: str, run: StreamRun) -> Stre
         return keyed.groupBy(*keys).agg(F.count("*").alias("event_count"))
 
     distinct = first_deliveries(events.select(*EVENT.names).filter(F.isnotnull("timestamp")))
-    return apply_batches(distinct, lambda counts, load: add_totals(table, counts, keys, load), run, summarize=count)
+    return apply_batches(distinct, table.append, run, summarize=count)
 
 
 def keep_sessions(events: DataFrame, location: str, run: StreamRun, gap: timedelta = SESSION_GAP) -> StreamingQuery:
@@ -44,7 +45,8 @@ def keep_sessions(events: DataFrame, location: str, run: StreamRun, gap: timedel
 
     New events are merged with the stored sessions near them. One that bridges two sessions replaces both.
     """
-    table = Table.create(events.sparkSession, location, schema_of(SESSION, day=DATE), day_column="day")
+    stored = schema_of(SESSION, day=DATE, withdrawn=BOOLEAN)
+    table = Table.create(events.sparkSession, location, stored, "day", views.standing([*SESSION.names, "day"]))
 
     def as_stored(fragments: DataFrame) -> DataFrame:
         return merge_sessions(fragments, gap).withColumn("day", F.col("session_end").cast("date"))
@@ -53,20 +55,18 @@ def keep_sessions(events: DataFrame, location: str, run: StreamRun, gap: timedel
         if table.is_new():
             table.append(as_stored(fragments), load)
             return
-        days = _days_to_revise(table, fragments, gap)
         users = materialize(fragments.select("user_id").distinct())
-        theirs = table.read(days).join(broadcast_if_small(users), "user_id", "semi").drop("day")
-        replace_keys(table, users, as_stored(theirs.unionByName(fragments)), days, load)
+        theirs = materialize(_sessions_near(table, fragments, gap).join(broadcast_if_small(users), "user_id", "semi"))
+        revise(table, theirs, as_stored(theirs.drop("day").unionByName(fragments)), load)
 
     distinct = first_deliveries(events.select(*EVENT.names).filter(is_tracked()))
     return apply_batches(distinct, merge, run, summarize=partial(session_fragments, gap=gap))
 
 
-def _days_to_revise(sessions: Table, fragments: DataFrame, gap: timedelta) -> set[date]:
-    """The days of the new fragments, and those under which a session that comes within ``gap`` of them is stored."""
+def _sessions_near(sessions: Table, fragments: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that come within ``gap`` of the days of the new fragments."""
     start, end = F.col("session_start"), F.col("session_end")
     new_days = distinct_days(fragments, F.explode(F.sequence(start.cast("date"), end.cast("date"))))
     first_reached, last_reached = (start - F.lit(gap)).cast("date"), (end + F.lit(gap)).cast("date")
     recent = sessions.read().filter(F.col("day") >= min(new_days) - timedelta(days=gap.days + 1))
-    nearby = recent.filter(F.exists(F.lit(sorted(new_days)), lambda day: day.between(first_reached, last_reached)))
-    return new_days | distinct_days(nearby, F.col("day"))
+    return recent.filter(F.exists(F.lit(sorted(new_days)), lambda day: day.between(first_reached, last_reached)))

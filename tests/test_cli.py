@@ -99,6 +99,7 @@ WAREHOUSE_STREAM = STREAM + " --warehouse {tmp}/w"
         ("consume events --topic {event_messages} " + WAREHOUSE_STREAM, "w/events"),
         ("upsert-visits --visits {web_sessions} " + WAREHOUSE_STREAM, "w/user_interactions"),
         ("take --topic {event_messages} --table {tmp}/t", "t"),
+        ("take-events --topic {event_messages} --warehouse {tmp}/w", "w/events"),
         ("live-events sessions --events {user_events} --table {tmp}/t " + STREAM, "t"),
         ("live-metrics --campaigns {campaigns} --as-of 2024-08-31 --table {tmp}/t " + STREAM, "t"),
         ("live-alerts --campaigns {campaigns} --topic {campaign_messages} --table {tmp}/t " + STREAM, "t"),

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from adtally import Lookback
 from adtally.jobs.daily_totals import DailyTotals
 from adtally.jobs.history import backfill_lookbacks
 from adtally.jobs.ingest import IngestInputs, ingest_and_report, ingesting, load_warehouse
 from adtally.jobs.relay import POLL_INTERVAL, relaying_events, total_streamed_campaigns
+from adtally.operators.cleaning import within_lookback
 from adtally.schemas import CAMPAIGN, FILE_LINE, MESSAGE, SENT_EVENT
 from adtally.sources.account_reports import list_accounts, read_account_reports
 from adtally.sources.datasets import stream_parquet
@@ -20,7 +22,7 @@ from adtally.sources.table import Load
 from adtally.sources.topics import MESSAGE_FILE_OPTIONS, FolderTopic
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.runner import StreamRun
-from tests.support import add_file, assert_rows, campaign, event, frame, message
+from tests.support import add_file, assert_rows, campaign, event, frame, message, physical_plan
 
 AUGUST = Lookback(date(2024, 8, 31))
 FIRST, SECOND = date(2024, 8, 1), date(2024, 8, 2)
@@ -68,6 +70,20 @@ def test_a_failed_strict_load_stores_nothing(spark, warehouse, csv_folder):
     assert warehouse.campaigns.is_new()
 
 
+def test_a_load_whose_campaigns_fail_leaves_the_users_as_they_were(spark, warehouse, csv_folder):
+    unreadable = frame(spark, [campaign()], CAMPAIGN).withColumn("cost", F.raise_error("unreadable").cast("double"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="unreadable"):
+        load_warehouse(unreadable, csv_folder, warehouse.location)
+    assert warehouse.users.is_new()
+
+
+def test_the_lookback_prunes_the_campaign_table_and_records_without_a_date_survive(spark, warehouse):
+    records = frame(spark, [campaign(day=day) for day in (None, date(2024, 1, 1), FIRST)], CAMPAIGN)
+    warehouse.campaigns.append(records)
+    assert_rows(warehouse.campaigns.read().drop("seq"), records)
+    assert "PartitionFilters: [isnotnull(date" in physical_plan(within_lookback(warehouse.campaigns.read(), AUGUST))
+
+
 def test_ingest_fills_all_three_tables_and_can_be_rerun(tmp_path, warehouse, inputs):
     for _ in range(2):
         (row,) = ingest_and_report(inputs, warehouse, f"{tmp_path}/checkpoint", AUGUST).collect()
@@ -144,6 +160,14 @@ def test_catching_up_with_a_growing_topic_merges_each_complete_day_once(spark, t
         assert_rows(totals.table.read().select("clicks"), [(clicks,)])
 
 
+@pytest.mark.parametrize(("lanes", "positions"), [(1, [-5, 0, 7]), (2, [4, 1, 3])])
+def test_loads_cut_within_a_day_equal_a_rebuild(spark, tmp_path, lanes, positions):
+    totals, topic = DailyTotals(spark, str(tmp_path)), [message(seq, campaign()) for seq in positions]
+    for arrived in (1, 3, 3):
+        totals.catch_up(frame(spark, topic[:arrived], MESSAGE), lanes=lanes)
+        assert_rows(totals.table.read().select("records"), [(arrived,)])
+
+
 def test_one_as_of_date_of_the_history_can_be_replaced_alone(spark, tmp_path):
     records = [campaign(day=FIRST), campaign(day=SECOND)]
     backfill_lookbacks(frame(spark, records, CAMPAIGN), str(tmp_path), 30)

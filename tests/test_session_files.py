@@ -75,6 +75,7 @@ def test_a_second_export_replaces_the_first_and_loads_back(spark, tmp_path):
 
     assert {path.read_text().splitlines()[0] for path in Path(folder).glob("*.csv")} == {HEADER}
     assert_rows(read_export(spark, location).drop("line"), visits)
+    assert_rows(spark.read.csv(location, VISIT, header=True, recursiveFileLookup=True), visits)
     assert_rows(validate_lines(read_lines(spark, location), strict=True).select(*VISIT.names), visits)
 
 

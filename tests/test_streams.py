@@ -15,7 +15,7 @@ from adtally.sources.datasets import DATASET_SCHEMAS, read_dataset, stream_parqu
 from adtally.sources.table import Table
 from adtally.sources.topics import FolderTopic
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.bounded import consume_bounded
+from adtally.streaming.bounded import BoundedEventIngest, consume_bounded
 from adtally.streaming.campaigns import keep_campaign_metrics, raise_campaign_alerts
 from adtally.streaming.consumers import consume_campaigns, consume_events, consume_visits
 from adtally.streaming.deduplication import DEFAULT_HORIZON, keep_unrepeated_events
@@ -132,19 +132,19 @@ def test_a_cart_is_decided_by_other_users_and_withdrawn_by_a_late_purchase(spark
         assert_rows(table.read().drop("day"), expected)
 
 
-@pytest.mark.parametrize("failing_table", ["table", "clock"])
-def test_a_crash_between_the_tables_of_one_batch_is_repaired(spark, tmp_path, monkeypatch, failing_table):
+@pytest.mark.parametrize(("failing_table", "change"), [("table", "append"), ("clock", "replace")])
+def test_a_crash_between_the_tables_of_one_batch_is_repaired(spark, tmp_path, monkeypatch, failing_table, change):
     table, feed = live_table(spark, tmp_path, keep_abandoned_carts)
     feed.deliver([event("cart", 0, url="/cart")])
-    replace = Table.replace
+    apply = getattr(Table, change)
 
     def crash(self, *args, **kwargs):
         if self.location.endswith(failing_table):
             raise OSError("disk lost")
-        return replace(self, *args, **kwargs)
+        return apply(self, *args, **kwargs)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk lost"):
-        patch.setattr(Table, "replace", crash)
+        patch.setattr(Table, change, crash)
         feed.deliver([event("other", 5000, user_id=2, url="/cart"), event("tick", 6000, user_id=3)])
     feed.run()
     assert_rows(table.read().select("user_id", "cart_at"), [(1, after(0)), (2, after(5000))])
@@ -230,6 +230,41 @@ def test_the_event_table_keeps_its_key_through_restarts_and_a_full_replay(spark,
         assert_matches_sql(warehouse.quarantine.event_messages.read(), awkward_data, rejects)
 
 
+def test_a_batch_of_events_reads_nothing_of_the_stored_table(spark, tmp_path, monkeypatch):
+    warehouse, topic = Warehouse(spark, f"{tmp_path}/warehouse"), FolderTopic(spark, f"{tmp_path}/topic", 1)
+    warehouse.events.append(spark.range(5000).selectExpr("string(id) AS event_id"))
+    for first in (0, 4950):
+        add_file(topic.location, [message(seq, event(str(seq))) for seq in range(first, first + 100)], MESSAGE)
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.events, "read", None)
+        query = consume_events(topic.subscribe(), warehouse, StreamRun(f"{tmp_path}/checkpoint"))
+        query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [5100, 100]
+    assert warehouse.events.read().count() == 5050
+
+
+@pytest.mark.parametrize(("keep", "written"), [(keep_hourly_counts, 1), (keep_sessions, 2), (keep_purchase_matches, 1)])
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, keep, written):
+    table, feed = live_table(spark, tmp_path, keep)
+    feed.deliver([event(str(user), 0, user, "purchase", f"/{user}") for user in range(500)])
+    version = table.version
+    feed.deliver([event("new", 1, 7, "purchase", "/7")])
+    assert table.written_after(version).count() == written
+
+
+def test_a_bounded_ingest_that_fails_before_saving_its_position_stores_nothing_twice(spark, tmp_path, monkeypatch):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    ingest = BoundedEventIngest(topic, Warehouse(spark, f"{tmp_path}/warehouse"))
+    payloads = {-(2**63): event("a"), 5: "{", 6: event("b"), 2**63 - 1: event("a")}
+    add_file(topic.location, [message(0, payload) | {"seq": seq} for seq, payload in payloads.items()], MESSAGE)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ingest.taken, "append", None)
+        ingest.run(2)
+    assert [ingest.run(2), ingest.run(3)] == [2, 2]
+    assert_rows(ingest.events_by_run().select("event_id", "run_no"), [("a", 1), ("b", 2)])
+    assert ingest.warehouse.quarantine.event_messages.read().count() == 1
+
+
 def test_the_highest_position_wins_whichever_batch_it_came_in(spark, tmp_path, awkward_data, either_join):
     warehouse, feed = warehouse_feed(spark, tmp_path, consume_visits, DATASET_SCHEMAS["web_sessions"])
     warehouse.users.append(read_dataset(spark, awkward_data, "user_interactions"))

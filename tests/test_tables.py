@@ -1,6 +1,6 @@
 """Stored tables and the set-based changes to them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,9 +12,11 @@ from adtally.operators.maintenance import (
     IdentityAppender,
     delete_by_key,
     insert_absent,
+    revise,
     upsert_last_wins,
 )
-from adtally.schemas import CAMPAIGN, CAMPAIGN_RECORD, REPORTED_VISIT, VISIT
+from adtally.schemas import BOOLEAN, CAMPAIGN, CAMPAIGN_RECORD, LONG, REPORTED_VISIT, VISIT, schema_of
+from adtally.sources import views
 from adtally.sources.files import Folder
 from adtally.sources.table import Load, Table
 from tests.support import assert_rows, campaign, frame, visit
@@ -66,26 +68,25 @@ def test_compacting_keeps_the_rows_and_the_applied_loads(spark, users):
     assert len(users.obsolete_folders()) == 2
 
 
-def test_a_writer_removes_only_its_own_replaced_folders_and_only_after_the_retention(spark, users):
-    original = users.read()
-    hasty = Table(spark, users.location, retention=timedelta(0))
-    for table, obsolete in [(hasty, 1), (hasty, 1), (users, 2), (hasty, 2)]:
-        table.compact()
+def test_compacting_removes_only_the_writers_own_folders_and_only_if_asked(spark, users):
+    original, later = users.read(), Table(spark, users.location)
+    for remove_own, obsolete in [(False, 1), (False, 2), (True, 1)]:
+        later.compact(remove_own)
         assert len(users.obsolete_folders()) == obsolete
     assert_rows(users.read(), original)
 
 
-@pytest.mark.parametrize("day_column", [None, "visit_date"])
-def test_many_small_appends_are_merged_and_a_large_one_is_left_alone(spark, tmp_path, monkeypatch, day_column):
-    monkeypatch.setattr("adtally.sources.table.MAX_FOLDERS", 4)
-    table = Table.create(spark, str(tmp_path), VISIT, day_column)
-    table.append(frame(spark, [visit(user_id) for user_id in range(5000)], VISIT).coalesce(1))
-    (large_file,) = table.read().inputFiles()
-    for number in range(6):
-        table.append(frame(spark, [visit(5000 + number)], VISIT).coalesce(1), Load("stream", number))
-        assert len(table.read().inputFiles()) <= 4
-    assert large_file in table.read().inputFiles()
-    assert_rows(table.read().select("user_id"), spark.range(5006))
+def test_a_revision_appends_only_the_difference_and_compacting_folds_it_in(spark, tmp_path):
+    def rows(*ids):
+        return frame(spark, [{"id": each} for each in ids], schema_of(id=LONG))
+
+    table = Table.create(spark, str(tmp_path), schema_of(id=LONG, withdrawn=BOOLEAN), view=views.standing(["id"]))
+    table.append(rows(1, 1, 2, None))
+    revise(table, table.read(), rows(1, 2, 3, 3))
+    assert_rows(table.written_after(2), [(1, True), (None, True), (3, False), (3, False)])
+    assert_rows(table.read(), rows(1, 2, 3, 3))
+    table.compact()
+    assert_rows(table.written_after(0).select("id"), rows(1, 2, 3, 3))
 
 
 def test_the_rows_written_after_a_version_can_be_read_alone(spark, users):
