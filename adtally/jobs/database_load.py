@@ -9,7 +9,7 @@ from adtally.operators.cleaning import null_non_finite
 from adtally.operators.loading import decode_for_loading, quarantine_messages, screen_campaigns, screen_session_lines
 from adtally.operators.maintenance import first_per_key, last_per_key
 from adtally.operators.messages import accepted_messages
-from adtally.operators.session_lines import LINE_ORDER
+from adtally.operators.session_lines import LINE_ORDER, accepted_lines
 from adtally.schemas import CAMPAIGN_RECORD, CAMPAIGN_TEXT_LIMITS, EVENT, EVENT_TEXT_LIMITS, VISIT, declare_limits
 from adtally.sources.session_files import read_lines
 from adtally.sources.table import Load, conform
@@ -32,7 +32,7 @@ def load_lines_into_database(
     campaigns: DataFrame, lines: DataFrame, warehouse: DatabaseWarehouse, load: Load | None = None, strict: bool = False
 ) -> None:
     """The same for session lines that have been read. The user table changes last, so a failure leaves it as it was."""
-    visits = screen_session_lines(lines, warehouse.quarantine, strict)
+    visits = accepted_lines(screen_session_lines(lines, warehouse.quarantine, strict))
     _append_campaigns(campaigns, warehouse, load)
     warehouse.users.upsert(last_per_key(visits, "user_id", LINE_ORDER).select(*VISIT.names), "user_id")
 

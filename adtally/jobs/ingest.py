@@ -12,7 +12,7 @@ from adtally.operators.loading import load_campaigns, load_session_lines, screen
 from adtally.operators.maintenance import upsert_last_wins
 from adtally.operators.performance import raw_campaign_totals
 from adtally.operators.reports import DEFAULT_WORDING, ReportWording, campaign_reports
-from adtally.operators.session_lines import LINE_ORDER
+from adtally.operators.session_lines import LINE_ORDER, accepted_lines
 from adtally.periods import Lookback
 from adtally.schemas import CAMPAIGN_KEY, CAMPAIGN_TEXT_LIMITS, MEASURES
 from adtally.sources.session_files import read_lines
@@ -31,7 +31,7 @@ def load_warehouse(
     """
     spark = campaigns.sparkSession
     warehouse = Warehouse(spark, location, CAMPAIGN_TEXT_LIMITS)
-    visits = screen_session_lines(read_lines(spark, csv_folder), warehouse.quarantine, strict)
+    visits = accepted_lines(screen_session_lines(read_lines(spark, csv_folder), warehouse.quarantine, strict))
     load_campaigns(campaigns, warehouse, load=load)
     # The user table changes last, so that a load that fails anywhere leaves it as it was.
     upsert_last_wins(warehouse.users, visits, "user_id", LINE_ORDER)
