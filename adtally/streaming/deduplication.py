@@ -29,10 +29,11 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def drop_recent_repeats(sent_events: DataFrame, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
-    """Drop events whose id was kept less than ``horizon`` earlier, and forget ids after that.
+    """Drop events whose id was kept less than ``horizon`` earlier. An id is forgotten after twice as long.
 
     The clock is ``sent_at``, in whose order the stream arrives, so an old or missing event time drops
-    nothing. A first, salted pass leaves at most ``SALTS`` rows of any id for the second.
+    nothing. Spark drops a row sent over ``horizon`` out of order and counts it in the query's progress, as
+    ``numRowsDroppedByWatermark``. A first, salted pass leaves at most ``SALTS`` rows of any id for the second.
     """
     clocked = sent_events.withColumns(
         {"clock": F.timestamp_micros(epoch_micros(F.col("sent_at"))), "salt": F.pmod(F.hash("seq"), F.lit(SALTS))}
