@@ -13,6 +13,7 @@ from adtally.plans.catalog import named_queries
 OPTIONS = {
     "campaigns": {"help": "the campaign records"},
     "events": {"help": "the site events"},
+    "users": {"help": "the user table"},
     "visits": {"help": "the reported visits"},
     "sessions": {"help": "the folder of session CSV files"},
     "responses": {"help": "the folder of saved JSON responses"},
@@ -30,7 +31,7 @@ OPTIONS = {
     "follow": {"action": "store_true", "help": "keep running when the input is drained"},
     "as-of": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD (default: today)"},
     "days": {"type": int, "default": Lookback.days, "help": "the days to look back (default: %(default)s)"},
-    "only": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "the as-of dates to replace"},
+    "only": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "work on these dates only"},
     "factor": {"type": float, "default": DEFAULT_FACTOR, "help": "times the mean that is still normal"},
     "clear-stale": {"action": "store_true", "help": "empty the anomaly table if this run finds none"},
     "idle-as-null": {"action": "store_true", "help": "treat 0/0 as undefined instead of 0"},
@@ -85,6 +86,8 @@ def build_parser() -> ArgumentParser:
     add(commands.add_daily_totals, ["campaigns", "table", "load-name"])
     add(commands.merge_daily_totals, ["topic", "table"], ["as-of"])
     add(commands.backfill, ["campaigns", "table"], ["days", "only"])
+    add(commands.load_star_schema, ["campaigns", "warehouse", "load-name"], ["only"])
+    add(commands.profile_users, ["users", "visits", "events", "output"])
     add(commands.publish_events, ["events", "topic"])
     add(commands.export_sessions, ["visits", "sessions"])
     add(commands.import_accounts, ["responses", "output"])

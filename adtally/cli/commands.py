@@ -3,6 +3,8 @@
 import inspect
 from argparse import Namespace
 
+from pyspark.sql import functions as F
+
 from adtally.cli.locations import Locations
 from adtally.jobs.campaign_analysis import run_campaign_analysis
 from adtally.jobs.daily_totals import DailyTotals
@@ -11,6 +13,8 @@ from adtally.jobs.history import backfill_lookbacks
 from adtally.jobs.ingest import IngestInputs, ingest_and_report, ingesting, load_warehouse
 from adtally.jobs.relay import relaying_events, total_streamed_campaigns
 from adtally.jobs.row_analytics import run_row_analytics
+from adtally.jobs.star_schema import StarSchema
+from adtally.jobs.user_profiles import store_user_profiles
 from adtally.operators.messages import encode_messages
 from adtally.operators.reports import WORDINGS
 from adtally.periods import Lookback
@@ -161,6 +165,18 @@ def backfill(at: Locations, args: Namespace) -> None:
     backfill_lookbacks(at.read(args.campaigns, CAMPAIGN), args.table, args.days, args.only)
 
 
+def load_star_schema(at: Locations, args: Namespace) -> None:
+    """Add one named load of campaign records, or those of some dates, to the fact and dimension tables."""
+    dates = F.col("date").isin(args.only) if args.only else F.lit(True)
+    StarSchema(at.spark, args.warehouse).load(at.read(args.campaigns, CAMPAIGN), dates, Load(args.load_name))
+
+
+def profile_users(at: Locations, args: Namespace) -> None:
+    """Store one profile per user, from the user table, the reported visits and the site events."""
+    sources = at.read(args.users, VISIT), at.read(args.visits, VISIT), at.read(args.events, EVENT)
+    store_user_profiles(*sources, at.target(args.output))
+
+
 def publish_events(at: Locations, args: Namespace) -> None:
     """Publish a table of events to a topic as JSON messages."""
     at.topic(args.topic).publish(encode_messages(at.read(args.events, EVENT), EVENT))

@@ -21,15 +21,16 @@ MAX_NUMBERING_TASKS = 2**20
 
 
 class IdentityAppender:
-    """Appends rows to a table, each under a new positive ``id`` above all that are stored. Ids have gaps.
+    """Appends rows to a table, each under a new positive ``key`` above all that are stored. Ids have gaps.
 
     Every task numbers its own rows, so no single task sees them all. The tasks'
     numbers are interleaved: giving each task a range instead would let a stream of small batches run out of
     64-bit ids within months. The search for the highest id reads each stored file only once.
     """
 
-    def __init__(self, table: Table):
+    def __init__(self, table: Table, key: str = "id"):
         self.table = table
+        self.key = key
         self._highest_id = 0
         self._searched_version = 0
 
@@ -37,11 +38,11 @@ class IdentityAppender:
         """Append ``rows`` under new ids."""
         if not self.table.is_new():
             unsearched = self.table.written_after(self._searched_version)
-            self._highest_id = max(self._highest_id, unsearched.agg(F.max("id")).first()[0] or 0)
+            self._highest_id = max(self._highest_id, unsearched.agg(F.max(self.key)).first()[0] or 0)
         self._searched_version = self.table.version
         # The low 33 bits of Spark's increasing id count the rows of the task.
         serial = F.monotonically_increasing_id() % 2**33 * MAX_NUMBERING_TASKS + F.spark_partition_id()
-        self.table.append(rows.coalesce(MAX_NUMBERING_TASKS).withColumn("id", serial + self._highest_id + 1), load)
+        self.table.append(rows.coalesce(MAX_NUMBERING_TASKS).withColumn(self.key, serial + self._highest_id + 1), load)
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

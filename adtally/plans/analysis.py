@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.analytics.explanations import explain_anomalies
 from adtally.jobs.campaign_analysis import run_campaign_analysis
 from adtally.jobs.row_analytics import run_row_analytics
 from adtally.operators.anomalies import peel_anomalies, peer_anomalies, summarize_anomalies
@@ -28,7 +29,7 @@ from adtally.plans.shared import (
     exact_sum_sql,
     hundredths_sql,
 )
-from adtally.schemas import ANALYSIS_ROW
+from adtally.schemas import ANALYSIS_ROW, DIMENSIONS
 from adtally.scratch import scratch_folder
 from adtally.sources.datasets import read_dataset
 from adtally.sources.table import Table
@@ -191,6 +192,26 @@ QUALIFY {above_thrice_mean_sql("cpc", "peers")} OR {above_thrice_mean_sql("ctr",
 """
 
 
+def anomaly_explanations(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
+    """The combinations of dimension values in which anomalies are at least twice as common as overall."""
+    return explain_anomalies(analyze_segments(read_dataset(spark, data_dir, "campaigns"), lookback))
+
+
+ANOMALY_EXPLANATIONS_SQL = f"""
+WITH {ANALYSIS},
+judged AS (SELECT *, cpc_hit OR ctr_hit OR conversion_hit AS flagged FROM analysis_flagged),
+overall AS (SELECT count(*) AS all_segments, count(*) FILTER (flagged) AS all_anomalies FROM judged),
+patterns AS (
+    SELECT {", ".join(f"if(mask & {1 << bit} > 0, {name}, NULL) AS {name}" for bit, name in enumerate(DIMENSIONS))},
+        count(*) AS segments, count(*) FILTER (flagged) AS anomalies
+    FROM (SELECT *, unnest(range(1, {1 << len(DIMENSIONS)})) AS mask FROM judged) j
+    WHERE {" AND ".join(f"(mask & {1 << bit} = 0 OR j.{name} IS NOT NULL)" for bit, name in enumerate(DIMENSIONS))}
+    GROUP BY ALL)
+SELECT patterns.*, anomalies / segments * all_segments / all_anomalies AS lift FROM patterns, overall
+WHERE anomalies >= 5 AND 100 * anomalies >= all_anomalies AND anomalies * all_segments >= 2 * segments * all_anomalies
+"""
+
+
 def iterative_anomaly_peeling(spark: SparkSession, data_dir: str, lookback: Lookback = DEFAULT_PERIOD) -> DataFrame:
     """The segments flagged when the anomaly rules are repeated on the rest until nothing changes."""
     return peel_anomalies(analyze_segments(read_dataset(spark, data_dir, "campaigns"), lookback))

@@ -10,8 +10,32 @@ from adtally.analytics.engagement import (
     traffic_by_hour_of_week,
 )
 from adtally.analytics.journeys import funnel, landing_pages, page_moves, page_values
+from adtally.jobs.user_profiles import store_user_profiles
 from adtally.plans.shared import CLEANED, CLICKED_CAMPAIGN, PAGE, TRACKED, VISIT_LIST, sessions_sql
+from adtally.scratch import scratch_folder
 from adtally.sources.datasets import read_dataset
+from adtally.sources.table import Table
+
+
+def user_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profile of every user: activity, purchases and the campaign that first brought them."""
+    sources = (read_dataset(spark, data_dir, name) for name in ("user_interactions", "web_sessions", "stored_events"))
+    return store_user_profiles(*sources, Table(spark, scratch_folder(spark, "user-profiles")))
+
+
+USER_PROFILE_JOB_SQL = f"""
+WITH activity AS (
+    SELECT *, visit_date AS day FROM (FROM user_interactions UNION SELECT {VISIT_LIST} FROM web_sessions)
+    UNION ALL BY NAME SELECT *, timestamp::DATE AS day, {CLICKED_CAMPAIGN} AS campaign FROM stored_events)
+SELECT user_id, min(day) AS first_seen, max(day) AS last_seen, count(DISTINCT day)::INT AS active_days,
+    count(*) - count(event_id) AS visits, coalesce(sum(page_views), 0)::BIGINT AS page_views,
+    coalesce(sum(session_duration), 0)::BIGINT AS session_duration, count(event_id) AS event_count,
+    count(campaign) AS ad_clicks, count(*) FILTER (event_type = 'purchase') AS purchases,
+    first(campaign ORDER BY timestamp, event_id) FILTER (campaign IS NOT NULL AND timestamp IS NOT NULL)
+        AS first_campaign_id,
+    max(timestamp) FILTER (event_type = 'purchase') AS last_purchase_at
+FROM activity WHERE user_id IS NOT NULL GROUP BY user_id
+"""
 
 
 def interactions_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

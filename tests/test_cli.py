@@ -105,6 +105,8 @@ WAREHOUSE_STREAM = STREAM + " --warehouse {tmp}/w"
         ("live-alerts --campaigns {campaigns} --topic {campaign_messages} --table {tmp}/t " + STREAM, "t"),
         ("add-daily-totals --campaigns {campaigns} --load-name one --table {tmp}/t", "t"),
         ("merge-daily-totals --topic {campaign_messages} --table {tmp}/t", "t"),
+        ("load-star-schema --campaigns {campaigns} --only 2024-08-20 --load-name one --warehouse {tmp}/w", "w/facts"),
+        ("profile-users --users {user_interactions} --visits {web_sessions} --events {user_events} --output {tmp}", ""),
         ("backfill --campaigns {campaigns} --only 2024-08-20 --table {tmp}/t", "t"),
     ],
     ids=lambda value: value.split(" --")[0],
