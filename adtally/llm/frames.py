@@ -56,8 +56,9 @@ def document_key() -> Column:
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add to ``docs`` the columns of ``findings``, which has one row per ``document_key`` under ``document``."""
     key = unused_name(docs, "document")
-    bare = docs.drop(*(name for name in findings.columns if name != "document"))
-    return bare.join(findings.withColumnRenamed("document", key), document_key() == F.col(key), "left").drop(key)
+    # With the key in a column of its own, the text is only shuffled if the caller goes on to use it.
+    keyed = docs.drop(*(name for name in findings.columns if name != "document")).withColumn(key, document_key())
+    return keyed.join(findings.withColumnRenamed("document", key), key, "left").drop(key)
 
 
 def set_aside(docs: DataFrame, *needed: str) -> DataFrame:

@@ -57,9 +57,9 @@ def train_license_model(
     vocabulary = sorted({ngram for family in templates.values() for template in family for ngram in template})
 
     sampled = bounded_sample(docs.select("doc_id", "text"), max_paragraphs, "doc_id")
-    sampled = _paragraphs(sampled, vocabulary, separator).withColumn("family", F.lit(UNKNOWN))
-    anywhere = {UNKNOWN: [template for family in templates.values() for template in family]}
-    ordinary = _compare(sampled, anywhere).filter("template_match < 0.5")
+    sampled = _paragraphs(sampled, vocabulary, separator).withColumn("family", F.explode(F.lit(list(templates))))
+    likeness = _compare(sampled, templates).groupBy("place", "ngrams").agg(F.max("template_match").alias("closest"))
+    ordinary = likeness.filter("closest < 0.5")
     ordinary = ordinary.orderBy(F.xxhash64("place")).limit(max_paragraphs).select(F.lit(0).alias("label"), "ngrams")
     unknown = [*map(_ngrams_of, LOOKALIKES), *([ngram] for ngram in vocabulary if " " not in ngram)]
     written = [(label, ngrams) for label, examples in enumerate([unknown, *templates.values()]) for ngrams in examples]
