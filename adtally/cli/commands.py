@@ -59,7 +59,7 @@ def analyze_rows(at: Locations, args: Namespace) -> None:
 
 
 def load(at: Locations, args: Namespace) -> None:
-    """Create the warehouse, upsert the session files and append the campaign records under new ids."""
+    """Create the warehouse, append the campaign records under new ids and upsert the session files."""
     load_warehouse(at.read(args.campaigns, CAMPAIGN), args.sessions, args.warehouse, _load(args), args.strict)
 
 
