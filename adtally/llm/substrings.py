@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_documen
     )
     shared = materialize(index.groupBy("anchor").count().filter("count > 1"))
     entry = F.struct("anchor", F.ceil(F.col("count") / group_documents).alias("shares"))
-    wanted = spread_join(index, shared, "anchor").groupBy("doc_id").agg(F.collect_list(entry).alias("anchors"))
+    wanted = spread_join(index, shared, "anchor").groupBy("doc_id").agg(F.collect_set(entry).alias("anchors"))
 
     # Both joins keep every document, so that Spark can serve them from one shuffle of the texts.
     blocks = scan(texts.join(wanted, "doc_id", "left"), partial(_shared_blocks, min_words=min_words), BLOCK)
@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_documen
     parse = partial(_parse_group, min_words=min_words)
     factors = _across_shares(map_groups(blocks, ["anchor", "share"], ["doc_id", "revision", "start"], parse, FACTOR))
     factor = F.struct("revision", "start", "length", "source_id")
-    by_document = factors.groupBy("doc_id").agg(F.collect_list(factor).alias("removed_spans"))
+    by_document = factors.groupBy("doc_id").agg(F.collect_set(factor).alias("removed_spans"))
     return annotate(docs.join(by_document, "doc_id", "left"), _cut, OUTPUT)
 
 

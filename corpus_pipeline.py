@@ -26,10 +26,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Set ``lang`` from each text and its source, and drop the documents whose language cannot be told.
 
     The languages are those that the documents' own labels name. A null label is filled in. Null and empty texts go, as
-    do those without letters and those too short or too foreign to place. Repeated rows all stay or all go.
+    do those without letters and those too short or too foreign to place. Repeated rows all stay or all go. If no
+    document has a label there is nothing to tell apart, so every text with letters stays, as 'und'.
     """
-    identified = identify_language(set_aside(docs, "text", "lang", "source"), train_text_model(docs), host="source")
-    kept = identified.filter(F.col("language") != UNDETERMINED).withColumn("lang", F.col("language"))
+    model = train_text_model(docs)
+    identified = identify_language(set_aside(docs, "text", "lang", "source"), model, host="source")
+    is_unlabelled = model.languages == (UNDETERMINED,)
+    stays = F.col("language_confidence") > 0 if is_unlabelled else F.col("language") != UNDETERMINED
+    kept = identified.filter(stays).withColumn("lang", F.col("language"))
     return kept.drop("language", "language_confidence").toDF(*docs.columns)
 
 

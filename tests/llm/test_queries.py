@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from adtally.llm import queries
 from adtally.scratch import materialize
-from tests.llm.corpus import assert_matches_sql, by_id, odd_rows, prose, write_corpus
+from tests.llm.corpus import DOCUMENT, assert_matches_sql, by_id, odd_rows, prose, table, write_corpus
 from tests.support import assert_rows, dataset_rows
 
 
@@ -89,6 +89,12 @@ def test_pages_get_the_language_of_their_address(spark, medium_data):
     assert sum(right) >= 0.99 * len(right)
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark, medium_data):
+    docs = table(spark, [(1, "Some words.", None, None, 11), (2, "42", None, None, 2)], DOCUMENT)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, medium_data)
+    assert_rows(kept, [(1, "Some words.", "und", None, 11)])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, medium_data, monkeypatch):
     results = []
 
