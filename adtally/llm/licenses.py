@@ -26,6 +26,9 @@ FUNCTION_WORDS = frozenset(
     "a an and any are as at be by for from in is it no not of on or that the this to was with you".split()
 )
 
+# A long paragraph holds many of the notices' words by chance. Taking every n-th word makes examples of that.
+SCATTER_STEPS = (3, 7, 13, 29)
+
 PENALTY = 1e-4
 
 
@@ -48,9 +51,9 @@ def train_license_model(
 ) -> LicenseModel:
     """Learn the families of ``notices``, by default the standard ones, and to tell them from ordinary paragraphs.
 
-    The unknown class is taught by lookalike sentences, by single words, and by at most ``max_paragraphs`` of ``docs``
-    that use the notices' words without resembling any. A quarter of the examples is held out of a first fit to
-    calibrate that class (Platt scaling). The final weights come from all of them.
+    The unknown class is taught by lookalike sentences, by scattered words, and by at most ``max_paragraphs`` of
+    ``docs`` that use the notices' words without resembling any. A quarter of the examples is held out of a first fit
+    to calibrate that class (Platt scaling). The final weights come from all of them.
     """
     spark, notices = docs.sparkSession, notices or standard_notices()
     templates = {family: list(filter(None, map(_ngrams_of, notices[family]))) for family in sorted(notices)}
@@ -61,7 +64,9 @@ def train_license_model(
     likeness = _compare(sampled, templates).groupBy("place", "ngrams").agg(F.max("template_match").alias("closest"))
     ordinary = likeness.filter("closest < 0.5")
     ordinary = ordinary.orderBy(F.xxhash64("place")).limit(max_paragraphs).select(F.lit(0).alias("label"), "ngrams")
-    unknown = [*map(_ngrams_of, LOOKALIKES), *([ngram] for ngram in vocabulary if " " not in ngram)]
+    words = [ngram for ngram in vocabulary if " " not in ngram]
+    scattered = [words[start::step] for step in (*SCATTER_STEPS, len(words)) for start in range(step)]
+    unknown = [*map(_ngrams_of, LOOKALIKES), *scattered]
     written = [(label, ngrams) for label, examples in enumerate([unknown, *templates.values()]) for ngrams in examples]
     examples = constant_table(spark, written, "label int, ngrams array<string>").union(ordinary)
     examples = materialize(examples.groupBy("label", "ngrams").agg(F.sqrt(F.count("*")).alias("weight")).repartition(1))
