@@ -23,12 +23,13 @@ from adtally.llm.spans import Rule, replaced
 from adtally.llm.words import Words, alphabet
 from adtally.scratch import materialize
 
-_ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]{12,})"""
+_ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)"""
 _ACCESS_KEY = "(?P<value>AKIA[A-Z0-9]{14,})"
 _HEX = "(?P<value>[0-9a-f]{16,})"
 
+# An assignment is matched first and measured afterwards, so that a short value is never the name of another one.
 RULES = (
-    Rule("assign", f"(?ai){_ASSIGNMENT}", hint=f"(?i){_ASSIGNMENT}"),
+    Rule("assign", f"(?ai){_ASSIGNMENT}", hint=f"(?i){_ASSIGNMENT}", accepts=lambda match: len(match["value"]) >= 12),
     Rule("access", _ACCESS_KEY, hint=_ACCESS_KEY),
     Rule("hex", _HEX, hint=_HEX),
 )

@@ -1,6 +1,7 @@
 """Secret scans. Every credential here is made up for the test."""
 
 import random
+import re
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
@@ -75,6 +76,35 @@ def test_the_rules_hold_at_their_length_limits(spark, model):
     assert [[span[:3] for span in row if span.kind != "learned"] for row in found] == list(cases.values())
 
 
+def test_a_short_assignment_is_dropped_without_searching_its_value_again(spark, model):
+    found = spans(spark, model, ["token=secret: abcdefghijkl", "token=short secret: abcdefghijkl"])
+    assert [[span[:3] for span in row if span.kind == "assign"] for row in found] == [[], [("assign", 12, 32)]]
+
+
+def test_the_rules_agree_with_a_plain_search_on_tangled_texts(spark, model):
+    plain_rules = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
+
+    def search(text):
+        matches = [
+            (kind, *match.span())
+            for kind, pattern, group, least in plain_rules
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= least
+        ]
+        return sorted(matches, key=lambda span: span[1])
+
+    pieces = ["token=", "Secret: ", "api_key", "passwd'", "=", " ", '"', "AKIA", "0123456", "abcdef", "XYZW", "é", "\n"]
+    pick = random.Random(0)
+    texts = ["".join(pick.choices(pieces, k=40)) for _ in range(500)]
+    found = [[span[:3] for span in row if span.kind != "learned"] for row in spans(spark, model, texts)]
+    assert found == [search(text) for text in texts]
+    assert {span[0] for row in found for span in row} == {"assign", "access", "hex"}
+
+
 def test_redaction_removes_the_value_and_keeps_its_name(spark, model):
     token = tokens("npm_", ascii_letters + digits, 36, 1, 0)[0]
     texts = [f'é secret = "{"ab12" * 8}" at host/path/{token}/x', "Nothing here.", None]
