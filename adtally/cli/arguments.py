@@ -19,7 +19,7 @@ OPTIONS = {
     "responses": {"help": "the folder of saved JSON responses"},
     "data": {"help": "the folder of <dataset>.parquet inputs"},
     "topic": {"help": "a message folder, or kafka:TOPIC"},
-    "warehouse": {"help": "the warehouse folder"},
+    "warehouse": {"help": "the warehouse folder; the ingest and relay commands also take db:"},
     "quarantine": {"help": "the folder for input that the database refuses"},
     "event-table": {"default": "events", "help": "the database's event table (default: %(default)s)"},
     "table": {"help": "the folder of the stored table"},
@@ -44,6 +44,7 @@ OPTIONS = {
 
 _PERIOD = ["as-of", "days"]
 _CONSUMER = ["every", "strict"]
+_DATABASE = ["quarantine", "event-table"]
 _INGEST = ["campaigns", "sessions", "topic", "warehouse", "checkpoint", "output"]
 
 
@@ -66,10 +67,11 @@ def build_parser() -> ArgumentParser:
     add(commands.analyze_rows, ["campaigns", "analytics"], ["factor", "idle-as-null"])
     add(commands.load, ["campaigns", "sessions", "warehouse"], ["load-name", "strict"])
     add(commands.load_into_database, ["campaigns", "sessions", "quarantine"], ["event-table", "load-name", "strict"])
-    add(commands.ingest, _INGEST, [*_PERIOD, "load-name", "language"])
-    add(commands.ingest_continuously, _INGEST, [*_PERIOD, "load-name", "every"]).set_defaults(every="10 seconds")
-    add(commands.relay_events, ["events", "topic", "warehouse", "checkpoint"], ["follow"])
-    add(commands.relay_campaigns, ["campaigns", "topic", "warehouse", "checkpoint", "output"], _PERIOD)
+    add(commands.ingest, _INGEST, [*_PERIOD, *_DATABASE, "load-name", "language"])
+    continuous = add(commands.ingest_continuously, _INGEST, [*_PERIOD, *_DATABASE, "load-name", "every"])
+    continuous.set_defaults(every="10 seconds")
+    add(commands.relay_events, ["events", "topic", "warehouse", "checkpoint"], [*_DATABASE, "follow"])
+    add(commands.relay_campaigns, ["campaigns", "topic", "warehouse", "checkpoint", "output"], [*_PERIOD, *_DATABASE])
 
     consume = add(commands.consume, ["topic", "warehouse", "checkpoint"], _CONSUMER)
     consume.add_argument("kind", choices=commands.TOPIC_CONSUMERS)

@@ -24,7 +24,7 @@ from adtally.sources.account_reports import list_accounts, read_account_reports
 from adtally.sources.datasets import stream_parquet
 from adtally.sources.session_files import export_visits, read_lines
 from adtally.sources.table import Load, Table
-from adtally.sources.warehouse import DatabaseWarehouse, Warehouse
+from adtally.sources.warehouse import AnyWarehouse, DatabaseWarehouse, Warehouse
 from adtally.streaming.bounded import BoundedEventIngest, consume_bounded
 from adtally.streaming.campaigns import keep_campaign_metrics, raise_campaign_alerts
 from adtally.streaming.consumers import consume_campaigns, consume_events, consume_visits
@@ -71,21 +71,21 @@ def load_into_database(at: Locations, args: Namespace) -> None:
 
 def ingest(at: Locations, args: Namespace) -> None:
     """Load campaigns, session files and the event topic, then store a text report on each campaign."""
-    warehouse, wording = Warehouse(at.spark, args.warehouse), WORDINGS[args.language]
+    warehouse, wording = _any_warehouse(at, args), WORDINGS[args.language]
     reports = ingest_and_report(_ingest_inputs(at, args), warehouse, args.checkpoint, _lookback(args), wording)
     at.target(args.output).overwrite(reports)
 
 
 def ingest_continuously(at: Locations, args: Namespace) -> None:
     """Load campaigns and session files and store the campaign totals, while the event consumer runs on."""
-    with ingesting(_ingest_inputs(at, args), Warehouse(at.spark, args.warehouse), _run(args)) as running:
+    with ingesting(_ingest_inputs(at, args), _any_warehouse(at, args), _run(args)) as running:
         at.target(args.output).overwrite(running.campaign_totals(_lookback(args)))
         running.consumer.awaitTermination()
 
 
 def relay_events(at: Locations, args: Namespace) -> None:
     """Publish site events as JSON messages and land them in the event table at the same time."""
-    events, warehouse = stream_parquet(at.spark, args.events, SENT_EVENT), Warehouse(at.spark, args.warehouse)
+    events, warehouse = stream_parquet(at.spark, args.events, SENT_EVENT), _any_warehouse(at, args)
     with relaying_events(events, at.topic(args.topic), warehouse, args.checkpoint) as relay:
         if args.follow:
             relay.run_until_stopped()
@@ -95,7 +95,7 @@ def relay_events(at: Locations, args: Namespace) -> None:
 
 def relay_campaigns(at: Locations, args: Namespace) -> None:
     """Send campaign records through a topic into the campaign table, then store their totals by segment."""
-    records, warehouse = stream_parquet(at.spark, args.campaigns, CAMPAIGN), Warehouse(at.spark, args.warehouse)
+    records, warehouse = stream_parquet(at.spark, args.campaigns, CAMPAIGN), _any_warehouse(at, args)
     totals = total_streamed_campaigns(records, at.topic(args.topic), warehouse, args.checkpoint, _lookback(args))
     at.target(args.output).overwrite(totals)
 
@@ -222,6 +222,10 @@ def _load(args: Namespace) -> Load | None:
     return Load(args.load_name) if args.load_name else None
 
 
+def _any_warehouse(at: Locations, args: Namespace) -> AnyWarehouse:
+    return at.warehouse(args.warehouse, args.quarantine, args.event_table)
+
+
 def _ingest_inputs(at: Locations, args: Namespace) -> IngestInputs:
     lines = read_lines(at.spark, args.sessions)
     return IngestInputs(at.read(args.campaigns, CAMPAIGN), lines, at.topic(args.topic), _load(args))

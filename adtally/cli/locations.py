@@ -10,6 +10,7 @@ from adtally.sources.database import Database
 from adtally.sources.table import Table, conform_source
 from adtally.sources.targets import PlainFolder, Target
 from adtally.sources.topics import FolderTopic, KafkaTopic, Topic
+from adtally.sources.warehouse import AnyWarehouse, DatabaseWarehouse, Warehouse
 
 DATABASE_PREFIX = "db:"
 PLAIN_PREFIX = "parquet:"
@@ -42,6 +43,16 @@ class Locations:
             return PlainFolder(self.spark, location.removeprefix(PLAIN_PREFIX))
         return Table(self.spark, location)
 
+    def warehouse(self, location: str, quarantine: str | None, event_table: str) -> AnyWarehouse:
+        """The warehouse in a folder or, for ``db:``, in the database, with its refused input in ``quarantine``."""
+        if not location.startswith(DATABASE_PREFIX):
+            if quarantine:
+                raise ValueError("a warehouse folder holds its own quarantine, so leave out --quarantine")
+            return Warehouse(self.spark, location)
+        if location != DATABASE_PREFIX or not quarantine:
+            raise ValueError(f"name a database warehouse as --warehouse {DATABASE_PREFIX} --quarantine FOLDER")
+        return DatabaseWarehouse(self.database(), quarantine, event_table)
+
     def database(self) -> Database:
         """The database of the connections file."""
         return Database(self.spark, **self._connection("database"))

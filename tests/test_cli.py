@@ -116,6 +116,35 @@ def test_command_fills_its_table(run, stored, line, table):
     assert not stored(table).isEmpty()
 
 
+INGEST = " --campaigns {campaigns} --sessions {tmp}/csv --topic {event_messages} --output {tmp}/out"
+
+
+@pytest.mark.parametrize(
+    ("line", "tables"),
+    [
+        ("ingest" + INGEST, {"campaigns", "user_interactions", "site_events"}),
+        ("ingest-continuously --every=" + INGEST, {"campaigns", "user_interactions", "site_events"}),
+        ("relay-events --events {user_events} --topic {tmp}/topic", {"site_events"}),
+        ("relay-campaigns --campaigns {campaigns} --topic {tmp}/topic --output {tmp}/out", {"campaigns"}),
+    ],
+    ids=["ingest", "ingest-continuously", "relay-events", "relay-campaigns"],
+)
+def test_command_fills_a_warehouse_in_a_database(spark, run, tmp_path, line, tables):
+    database = Database.in_process(spark)
+    (tmp_path / "connections.json").write_text(json.dumps({"database": {"url": database.url}}))
+    run("export-sessions --visits {web_sessions} --sessions {tmp}/csv")
+    warehouse = " --warehouse db: --quarantine {tmp}/q --event-table site_events "
+    run("--connections {tmp}/connections.json " + line + warehouse + STREAM)
+    filled = {name for name in ("campaigns", "user_interactions", "site_events") if database.table(name).count()}
+    assert filled == tables
+
+
+@pytest.mark.parametrize(("location", "quarantine"), [("db:", None), ("db:events", "refused"), ("folder", "refused")])
+def test_a_quarantine_is_named_for_a_database_warehouse_only(spark, location, quarantine):
+    with pytest.raises(ValueError, match="--quarantine"):
+        Locations(spark).warehouse(location, quarantine, "events")
+
+
 def test_saved_responses_are_imported(run, stored, tmp_path):
     (tmp_path / "responses.json").write_text('{"batch_id": 1, "results": [{"customer": {"id": 5}}]}')
     run("import-accounts --responses {tmp}/responses.json --output {tmp}/accounts")
