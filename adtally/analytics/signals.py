@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.analytics.attribution import with_last_click
 from adtally.functions.events import CLICK, PAGE_VIEW, PURCHASE, is_tracked, is_type, page
-from adtally.functions.times import wall_clock
-from adtally.operators.sequences import Sequences
+from adtally.functions.times import slot_start, wall_clock
 from adtally.schemas import EVENT
 from adtally.scratch import materialize
 
@@ -38,15 +37,38 @@ def is_cart_step() -> Column:
     return is_type(PURCHASE) | (is_type(PAGE_VIEW) & (page() == CART_PAGE))
 
 
+def cart_slots(events: DataFrame, patience: timedelta = CART_PATIENCE) -> DataFrame:
+    """Each user's last cart view or purchase, at ``cart_at``, per ``slot`` of time as long as ``patience``.
+
+    Only that one can be an abandoned cart. It ``is_open`` if it is a cart view that no further one and no purchase
+    follows by ``abandoned_at``. To tell that, every step also reports to the slot before its own, which has no
+    ``cart_at`` if it holds no step. All other events share one row without user and slot, so the greatest ``cart_at``
+    is the time that the events have reached. This is one aggregation, of a table or of a stream.
+    """
+    is_step, is_own = F.col("is_step"), F.col("slots_back") == 0
+    reports = (
+        events.filter(is_tracked())
+        .select("user_id", "timestamp", is_cart_step().alias("is_step"), is_type(PAGE_VIEW).alias("is_view"))
+        .withColumn("slots_back", F.explode(F.when(is_step, F.lit([0, 1])).otherwise(F.lit([0]))))
+    )
+    slot = slot_start(F.col("timestamp"), patience) - F.lit(patience) * F.col("slots_back")
+    keys = F.when(is_step, F.col("user_id")).alias("user_id"), F.when(is_step, slot).alias("slot")
+    slots = reports.groupBy(*keys).agg(
+        F.max(F.when(is_own, F.col("timestamp"))).alias("cart_at"),
+        F.max(F.when(is_own & is_step & F.col("is_view"), F.col("timestamp"))).alias("last_view"),
+        F.min(F.when(~is_own, F.col("timestamp"))).alias("next_step"),
+    )
+    deadline = F.col("cart_at") + F.lit(patience)
+    is_open = (F.col("last_view") == F.col("cart_at")) & (F.isnull("next_step") | (F.col("next_step") > deadline))
+    return slots.select(
+        "user_id", "slot", "cart_at", deadline.alias("abandoned_at"), F.coalesce(is_open, F.lit(False)).alias("is_open")
+    )
+
+
 def abandoned_carts(events: DataFrame, now: datetime, patience: timedelta = CART_PATIENCE) -> DataFrame:
     """Cart views after which ``patience`` had run out by ``now``, with no further cart view or purchase."""
-    steps = events.filter(is_tracked() & is_cart_step()).groupBy("user_id", "timestamp")
-    moments = materialize(steps.agg(F.bool_or(is_type(PAGE_VIEW)).alias("views_cart")))
-    followed = Sequences.of(moments, "user_id", ["timestamp"]).with_next("timestamp").rows()
-    deadline = F.col("timestamp") + F.lit(patience)
-    nothing_followed = F.isnull("next_timestamp") | (F.col("next_timestamp") > deadline)
-    abandoned = followed.filter(F.col("views_cart") & nothing_followed & (deadline <= wall_clock(now)))
-    return abandoned.select("user_id", F.col("timestamp").alias("cart_at"), deadline.alias("abandoned_at"))
+    abandoned = cart_slots(events, patience).filter(F.col("is_open") & (F.col("abandoned_at") <= wall_clock(now)))
+    return abandoned.select("user_id", "cart_at", "abandoned_at")
 
 
 def click_bursts(events: DataFrame, min_clicks: int = BURST_CLICKS, length: timedelta = BURST_WINDOW) -> DataFrame:

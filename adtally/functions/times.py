@@ -39,6 +39,12 @@ def slot_start(moment: Column, length: timedelta) -> Column:
     return moment - F.lit(microsecond) * F.pmod(epoch_micros(moment), F.lit(length // microsecond))
 
 
+def slot_start_sql(moment: str, length: timedelta) -> str:
+    """``slot_start`` of the column ``moment`` as SQL text, for a view."""
+    micros = f"bigint(CAST({moment} - TIMESTAMP_NTZ '{EPOCH}' AS DECIMAL(18,6)) * {MICROS_PER_SECOND})"
+    return f"{moment} - INTERVAL 1 MICROSECOND * pmod({micros}, {length // timedelta(microseconds=1)})"
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the week that holds the date ``day``."""
     return F.date_sub(day, F.weekday(day))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-# A row with this column set cancels one equal row that was appended earlier.
+# A row with this column set cancels one that was appended earlier.
 WITHDRAWN = "withdrawn"
 
 
@@ -12,11 +12,23 @@ def summed(keys: Sequence[str], amounts: Sequence[str]) -> str:
     return f"SELECT {', '.join(keys)}, {sums} FROM {{rows}} GROUP BY ALL"
 
 
+def highest(keys: Sequence[str], amount: str) -> str:
+    """The greatest ``amount`` per key."""
+    return f"SELECT {', '.join(keys)}, max({amount}) AS {amount} FROM {{rows}} GROUP BY ALL"
+
+
 def newest(key: str) -> str:
     """Each key's row with the highest ``seq``. A row without one is the oldest."""
     return f"SELECT newest.* FROM (SELECT max_by(struct(*), struct(seq)) AS newest FROM {{rows}} GROUP BY {key})"
 
 
+def current(keys: Sequence[str], slot: str, values: Sequence[str]) -> str:
+    """Per key and ``slot``, an expression, the ``values`` of the row with the highest ``seq``, unless withdrawn."""
+    names, fields = ", ".join(keys), ", ".join(f"newest.{name}" for name in values)
+    grouped = f"SELECT {names}, max_by(struct(*), struct(seq)) AS newest FROM {{rows}} GROUP BY {names}, {slot}"
+    return f"SELECT {names}, {fields} FROM ({grouped}) WHERE newest.{WITHDRAWN} IS NOT TRUE"
+
+
 def standing(columns: Sequence[str]) -> str:
     """The rows that have not been withdrawn, repeats included."""
     names = ", ".join(columns)

@@ -1,5 +1,6 @@
 """Dropping repeats from a stream, also when one row or id is repeated enormously often."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,16 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return batches.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new").drop("is_new")
 
 
+def thin_repeats(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of ``stream`` with at most ``SALTS`` copies of any row, ready for a ``distinct``.
+
+    Unlike ``first_deliveries``, this may be followed by an aggregation. The copies of a row are spread over tasks by
+    the stream's further columns, such as their position.
+    """
+    salted = stream.select(*columns, F.pmod(F.hash("*"), F.lit(SALTS)).alias("salt"))
+    return salted.distinct().drop("salt")
+
+
 def drop_recent_repeats(sent_events: DataFrame, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
     """Drop events whose id was kept less than ``horizon`` earlier. An id is forgotten after twice as long.
 

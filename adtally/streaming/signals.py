@@ -1,29 +1,27 @@
 """Live tables of matched purchases, abandoned carts and click bursts.
 
-An event that comes however late can add, change or withdraw a row of these, which Spark's watermarked
-operators cannot do. But it only affects its own user, and only within a short time. So each stream logs
-the events it needs, and evaluates the batch rule again for just the users and days that a batch touches.
-Only the findings that have changed are written.
+An event that comes however late can add, change or withdraw a row of these, so there is no watermark. But it only
+affects its own user, and only within a short time. Bursts and carts keep a few values per user and stretch of time as
+keyed state, and never read their findings. A purchase needs the single clicks before it, of which a busy user has too
+many for one state key, so those are logged in a table.
 """
 
-from collections.abc import Callable, Collection
-from datetime import date, timedelta
-from functools import partial
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from adtally.analytics import signals
 from adtally.functions.events import CLICK, PURCHASE, event_date, is_tracked, is_type
-from adtally.functions.times import wall_clock
+from adtally.functions.times import slot_start, slot_start_sql, wall_clock
 from adtally.operators.joins import lookup
 from adtally.operators.maintenance import distinct_days, revise
 from adtally.schemas import BOOLEAN, DATE, EVENT, LONG, TEXT, TIMESTAMP, schema_of
 from adtally.scratch import materialize
 from adtally.sources import views
 from adtally.sources.table import Load, Table
+from adtally.streaming.deduplication import thin_repeats
 from adtally.streaming.runner import StreamRun, apply_batches
 
 MATCH = schema_of(purchase_id=TEXT, user_id=LONG, purchased_at=TIMESTAMP, click_id=TEXT, clicked_at=TIMESTAMP)
@@ -31,61 +29,54 @@ ABANDONED_CART = schema_of(user_id=LONG, cart_at=TIMESTAMP, abandoned_at=TIMESTA
 BURST = schema_of(user_id=LONG, window_start=TIMESTAMP, window_end=TIMESTAMP, click_count=LONG)
 
 
-class SignalTable:
-    """A table of per-user findings with the event log behind it, both partitioned by day.
+def keep_purchase_matches(
+    events: DataFrame, location: str, run: StreamRun, within: timedelta = signals.CLICK_TO_PURCHASE
+) -> StreamingQuery:
+    """Keep each purchase and the click before it in the table at ``location``. A late click corrects its matches.
 
-    A finding at ``time_column`` may depend on its user's events up to ``reach`` before or after that time.
+    Time is cut into slots as long as ``within``. An event can change its user's matches in its own slot and the next,
+    and those depend on the slot before. Only these slots are matched anew, and only their days are scanned.
     """
+    spark, length = events.sparkSession, max(within, timedelta(minutes=1))
+    stored = schema_of(MATCH, day=DATE, withdrawn=BOOLEAN)
+    matches = Table.create(spark, location, stored, "day", views.standing([*MATCH.names, "day"]))
+    log = Table.create(spark, f"{location}/event_log", schema_of(EVENT, day=DATE), day_column="day")
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, time_column: str, reach: timedelta):
-        stored = schema_of(schema, day=DATE, withdrawn=BOOLEAN)
-        self.findings = Table.create(spark, location, stored, "day", views.standing([*schema.names, "day"]))
-        self.log = Table.create(spark, f"{location}/event_log", schema_of(EVENT, day=DATE), day_column="day")
-        self.time_column = time_column
-        self.reach = reach
-
-    def update(
-        self, events: DataFrame, rule: Callable[[DataFrame], DataFrame], load: Load, revisit: DataFrame | None = None
-    ) -> None:
-        """Log ``events`` and apply ``rule`` anew around them, and around the logged events in ``revisit``."""
-        is_first = self.log.is_new()
-        self.log.append(events.distinct().withColumn("day", event_date()), load)
-        day = F.col(self.time_column).cast("date")
-        if is_first:
-            self.findings.append(rule(events).withColumn("day", day), load)
-            return
-
-        touched = events if revisit is None else events.unionByName(revisit.select(*events.columns))
-        earliest, latest = ((F.col("timestamp") + F.lit(shift)).cast("date") for shift in (-self.reach, self.reach))
-        days = distinct_days(touched, F.explode(F.sequence(earliest, latest)))
-        users = materialize(touched.select("user_id").distinct())
-        context = lookup(self.log.read(self._widened(days)), users, ["user_id"], "semi")
-        fresh = rule(context).withColumn("day", day).filter(F.col("day").isin(sorted(days)))
-        revise(self.findings, lookup(self.findings.read(days), users, ["user_id"], "semi"), fresh, load)
+    def matched(some: DataFrame) -> DataFrame:
+        return signals.match_purchases(some, within).withColumn("day", F.col("purchased_at").cast("date"))
 
-    def _widened(self, days: Collection[date]) -> set[date]:
-        margin = self.reach.days + 1
-        return {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
+    def in_slots(rows: DataFrame, moment: str, slots: DataFrame) -> DataFrame:
+        placed = rows.withColumn("slot", slot_start(F.col(moment), length))
+        return lookup(placed, slots.drop("can_change"), ["user_id", "slot"], "semi").drop("slot")
 
+    def update(batch: DataFrame, load: Load) -> None:
+        is_first = log.is_new()
+        log.append(batch.distinct().withColumn("day", event_date()), load)
+        if is_first:
+            matches.append(matched(batch), load)
+            return
+        slots = materialize(_slots_around(batch, length))
+        first, last = F.col("slot"), F.col("slot") + F.lit(length - timedelta.resolution)
+        days = distinct_days(slots, F.explode(F.sequence(first.cast("date"), last.cast("date"))))
+        before, after = matches.read(days), matched(in_slots(log.read(days), "timestamp", slots))
+        changing = slots.filter("can_change")
+        revise(matches, in_slots(before, "purchased_at", changing), in_slots(after, "purchased_at", changing), load)
 
-def keep_purchase_matches(
-    events: DataFrame, location: str, run: StreamRun, within: timedelta = signals.CLICK_TO_PURCHASE
-) -> StreamingQuery:
-    """Keep each purchase and the click before it in the table at ``location``. A late click corrects its matches."""
-    table = SignalTable(events.sparkSession, location, MATCH, "purchased_at", within)
-    rule = partial(signals.match_purchases, within=within)
-    relevant = _tracked(events).filter(is_type(CLICK, PURCHASE))
-    return apply_batches(relevant, lambda batch, load: table.update(batch, rule, load), run)
+    return apply_batches(events.select(*EVENT.names).filter(is_tracked() & is_type(CLICK, PURCHASE)), update, run)
 
 
 def keep_click_bursts(
     events: DataFrame, location: str, run: StreamRun, min_clicks: int = signals.BURST_CLICKS
 ) -> StreamingQuery:
-    """Keep the five-minute windows in which a user clicked suspiciously often in the table at ``location``."""
-    table = SignalTable(events.sparkSession, location, BURST, "window_start", signals.BURST_WINDOW)
-    rule = partial(signals.click_bursts, min_clicks=min_clicks)
-    clicks = _tracked(events).filter(is_type(CLICK))
-    return apply_batches(clicks, lambda batch, load: table.update(batch, rule, load), run)
+    """Keep the five-minute windows in which a user clicked suspiciously often in the table at ``location``.
+
+    A batch appends the counts that it has raised. Counts never fall, so a window's highest is its current one.
+    """
+    view = views.highest(["day", "user_id", "window_start", "window_end"], "click_count")
+    table = Table.create(events.sparkSession, location, schema_of(BURST, day=DATE), "day", view)
+    clicks = thin_repeats(events.filter(is_tracked() & is_type(CLICK)), EVENT.names)
+    bursts = signals.click_bursts(clicks, min_clicks).withColumn("day", F.col("window_start").cast("date"))
+    return apply_batches(bursts, table.append, run)
 
 
 def keep_abandoned_carts(
@@ -93,28 +84,37 @@ def keep_abandoned_carts(
 ) -> StreamingQuery:
     """Keep the abandoned carts in the table at ``location``. A late purchase withdraws its cart.
 
-    Time passes with the latest event of any user, so a cart can be decided by a batch that its own user has
-    no part in. Each batch therefore revisits the carts that were undecided after the one before.
+    Time passes with the latest event of any user, so a cart can be decided by a batch that its own user has no part
+    in. The carts of the last ``patience`` therefore wait in a table of their own. Another ``patience`` needs a new
+    table and checkpoint.
     """
     spark = events.sparkSession
-    table = SignalTable(spark, location, ABANDONED_CART, "cart_at", patience)
+    stored = schema_of(ABANDONED_CART, day=DATE, seq=LONG, withdrawn=BOOLEAN)
+    view = views.current(["day", "user_id"], slot_start_sql("cart_at", patience), ["cart_at", "abandoned_at"])
+    table = Table.create(spark, location, stored, "day", view)
+    waiting = Table.create(spark, f"{location}/waiting", schema_of(ABANDONED_CART, slot=TIMESTAMP, is_open=BOOLEAN))
     clock = Table.create(spark, f"{location}/clock", schema_of(timestamp=TIMESTAMP))
 
-    def advance(batch: DataFrame, load: Load) -> None:
-        now = batch.agg(F.max("timestamp")).first()[0]
-        undecided = None
-        if not clock.is_new():
-            before = clock.read().first().timestamp
-            now, since = max(now, before), before - patience
-            last_days = table.log.read().filter(F.col("day") >= since.date())
-            undecided = last_days.filter(F.col("timestamp") > wall_clock(since))
-        rule = partial(signals.abandoned_carts, now=now, patience=patience)
-        table.update(batch.filter(signals.is_cart_step()), rule, load, undecided)
-        # The clock moves last, so that a batch repeated after a crash revisits the same carts.
+    def advance(changed: DataFrame, load: Load) -> None:
+        before = None if clock.is_new() else clock.read().first().timestamp
+        now = max(filter(None, [before, changed.agg(F.max("cart_at")).first()[0]]))
+        slots = waiting.read().join(changed, ["user_id", "slot"], "anti").unionByName(changed.dropna())
+        is_abandoned = F.col("is_open") & (F.col("abandoned_at") <= wall_clock(now))
+        is_news = is_abandoned
+        if before is not None and not table.is_new():
+            # Only a slot that had ended before this batch can have a stored cart to withdraw.
+            is_news |= F.col("slot") + F.lit(patience) <= wall_clock(before)
+        marks = {"day": F.col("slot").cast("date"), "seq": F.lit(table.version), views.WITHDRAWN: ~is_abandoned}
+        table.append(slots.filter(is_news).withColumns(marks), load)
+        # These two move last, so that a batch repeated after a crash decides the same carts.
+        waiting.replace(slots.filter(F.col("is_open") & ~is_abandoned), load=load)
         clock.replace(spark.range(1, numPartitions=1).select(wall_clock(now).alias("timestamp")), load=load)
 
-    return apply_batches(_tracked(events), advance, run)
+    return apply_batches(signals.cart_slots(events, patience), advance, run)
 
 
-def _tracked(events: DataFrame) -> DataFrame:
-    return events.select(*EVENT.names).filter(is_tracked())
+def _slots_around(events: DataFrame, length: timedelta) -> DataFrame:
+    """Each user's slots that hold one of ``events`` or lie next to such a slot, and whether its matches can change."""
+    shifted = events.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    slot = slot_start(F.col("timestamp"), length) + F.lit(length) * F.col("shift")
+    return shifted.groupBy("user_id", slot.alias("slot")).agg((F.max("shift") >= 0).alias("can_change"))

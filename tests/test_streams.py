@@ -8,6 +8,7 @@ from itertools import batched, pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adtally.analytics.signals import abandoned_carts
 from adtally.plans import ingest, live
 from adtally.plans.shared import DECODED_CAMPAIGNS, DECODED_EVENTS, DEFAULT_PERIOD
 from adtally.schemas import CAMPAIGN_RECORD, CAMPAIGN_TEXT_LIMITS, MESSAGE, SENT_EVENT, VISIT
@@ -30,6 +31,7 @@ from tests.support import (
     campaign,
     dataset_rows,
     event,
+    frame,
     message,
 )
 
@@ -150,6 +152,75 @@ def test_a_crash_between_the_tables_of_one_batch_is_repaired(spark, tmp_path, mo
     assert_rows(table.read().select("user_id", "cart_at"), [(1, after(0)), (2, after(5000))])
 
 
+@pytest.mark.parametrize("patience", [timedelta(minutes=60), timedelta(minutes=7, microseconds=1)])
+def test_carts_equal_a_plain_search_after_every_batch_and_a_compaction(spark, tmp_path, patience):
+    table, feed = live_table(spark, tmp_path, keep_abandoned_carts, patience)
+    pick, seen = random.Random(2), []
+    kinds = [("page_view", "/cart"), ("page_view", "/cart"), ("purchase", None), ("page_view", None)]
+
+    def abandoned(now):
+        steps = [row for row in seen if row["url"] or row["event_type"] == "purchase"]
+        carts = {(row["user_id"], row["timestamp"], row["timestamp"] + patience) for row in steps if row["url"]}
+        return [
+            (user, start, end)
+            for user, start, end in carts
+            if end <= now and not any(row["user_id"] == user and start < row["timestamp"] <= end for row in steps)
+        ]
+
+    for reached in (760, 800, 850, 840):
+        rows = [event("e", pick.randrange(600, reached, 5), pick.randrange(40), *pick.choice(kinds)) for _ in range(90)]
+        seen += rows
+        feed.deliver(rows)
+        if reached == 800:
+            table.compact()
+        now = max(row["timestamp"] for row in seen)
+        assert_rows(table.read().drop("day"), abandoned(now))
+    assert_rows(abandoned_carts(frame(spark, seen, SENT_EVENT), now, patience), abandoned(now))
+
+
+@pytest.mark.parametrize(
+    ("keep", "late_type", "remaining"), [(keep_click_bursts, "click", 250), (keep_abandoned_carts, "purchase", 49)]
+)
+def test_a_late_event_is_judged_from_state_and_not_from_stored_days(
+    spark, tmp_path, monkeypatch, keep, late_type, remaining
+):
+    table, feed = live_table(spark, tmp_path, keep)
+    clicks = [event(str(number), 0, user, "click") for user in range(50) for number in range(20)]
+    carts = [event("cart", 0, user, url="/cart") for user in range(50)]
+    feed.deliver([*clicks, *carts, event("tick", 5000)])
+    version, read, rows_read = table.version, Table.read, []
+
+    def counting_read(self, *args):
+        rows_read.append(read(self, *args).count())
+        return read(self, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", counting_read)
+        feed.deliver([event("late", 4, 7, late_type)])
+    assert sum(rows_read) <= 1
+    assert table.written_after(version).count() == 1
+    assert table.read().count() == remaining
+
+
+def test_clicks_below_the_limit_count_after_a_compaction_and_repeats_never_do(spark, tmp_path):
+    table, feed = live_table(spark, tmp_path, keep_click_bursts, 3)
+    for event_ids, counts in [("abababab", []), ("bc", [(3,)] * 5), ("acd", [(4,)] * 5)]:
+        feed.deliver([event(name, event_type="click") | {"seq": seq} for seq, name in enumerate(event_ids)])
+        assert_rows(table.read().select("click_count"), counts)
+        table.compact()
+
+
+def test_a_late_click_corrects_a_match_across_midnight_and_leaves_its_neighbours(spark, tmp_path, either_join):
+    table, feed = live_table(spark, tmp_path, keep_purchase_matches)
+    clicks = [event(f"click {minutes}", minutes, event_type="click") for minutes in (655, 700, 749)]
+    feed.deliver([*clicks, *(event(str(minutes), minutes, event_type="purchase") for minutes in (665, 725, 745, 775))])
+    feed.deliver([event("late", 715, event_type="click")])
+    assert_rows(
+        table.read().select("purchase_id", "click_id"),
+        [("665", "click 655"), ("725", "late"), ("745", "late"), ("775", "click 749")],
+    )
+
+
 def test_running_metrics_count_a_record_once_across_batches(spark, tmp_path, awkward_data):
     schema = DATASET_SCHEMAS["campaigns"]
     table, feed = live_table(spark, tmp_path, keep_campaign_metrics, DEFAULT_PERIOD, schema=schema)
