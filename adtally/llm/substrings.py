@@ -22,6 +22,7 @@ from adtally.llm.spans import merge_ranges, replaced
 from adtally.llm.words import Words, chain_hashes, mix, run_starts, slide
 from adtally.scratch import materialize
 
+INDEX_ENTRY = "anchor bigint, doc_id bigint, n_words bigint"
 BLOCK = "anchor bigint, shares bigint, doc_id bigint, revision bigint, start int, words binary"
 FACTOR = "doc_id bigint, revision bigint, start int, length int, source_id bigint, digest binary"
 OUTPUT = (
@@ -30,7 +31,9 @@ OUTPUT = (
 )
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_documents: int = 512) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, group_documents: int = 512, group_words: int = 200_000
+) -> DataFrame:
     """Cut from each ``text`` every word inside a run of ``min_words`` that a smaller ``doc_id`` has too.
 
     Words are separated by ASCII blanks and compared exactly. Adds ``n_words``, ``n_removed`` and ``removed_spans``,
@@ -38,20 +41,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_documen
 
     A null text stays null and has no words. Repeats within a document stay, also across rows that tie on ``doc_id``,
     each of which is cut by its own text. Rows without an id neither lose nor supply passages. An anchor that more
-    than ``group_documents`` share is parsed in several groups; that never changes what is removed.
+    than ``group_documents`` share, or whose blocks have more than ``group_words``, is parsed in several groups. That
+    bounds a task's memory and never changes what is removed.
     """
     docs = docs.drop("removed_spans")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    index = materialize(
-        scan(texts.dropna(), partial(_index_entries, min_words=min_words), "anchor bigint, doc_id bigint")
-    )
-    shared = materialize(index.groupBy("anchor").count().filter("count > 1"))
-    entry = F.struct("anchor", F.ceil(F.col("count") / group_documents).alias("shares"))
-    wanted = spread_join(index, shared, "anchor").groupBy("doc_id").agg(F.collect_set(entry).alias("anchors"))
+    wanted = _shared_anchors(texts, min_words, group_documents, group_words)
 
     # Both joins keep every document, so that Spark can serve them from one shuffle of the texts.
     blocks = scan(texts.join(wanted, "doc_id", "left"), partial(_shared_blocks, min_words=min_words), BLOCK)
-    blocks = blocks.withColumn("share", share_of("shares", "doc_id"))
+    blocks = blocks.withColumn("share", share_of("shares", "doc_id", "start"))
     parse = partial(_parse_group, min_words=min_words)
     factors = _across_shares(map_groups(blocks, ["anchor", "share"], ["doc_id", "revision", "start"], parse, FACTOR))
     factor = F.struct("revision", "start", "length", "source_id")
@@ -97,13 +96,22 @@ def _blocks(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return anchors[windows[runs]], windows[runs], np.diff(runs, append=len(windows)) + min_words - 1
 
 
+def _shared_anchors(texts: DataFrame, min_words: int, group_documents: int, group_words: int) -> DataFrame:
+    """Each document's ``anchors`` that another has too, with the number of ``shares`` that each is parsed in."""
+    index = materialize(scan(texts.dropna(), partial(_index_entries, min_words=min_words), INDEX_ENTRY))
+    shares = F.ceil(F.greatest(F.count("*") / group_documents, F.sum("n_words") / group_words))
+    totals = index.groupBy("anchor").agg(F.count("*").alias("count"), shares.alias("shares"))
+    holders = spread_join(index.drop("n_words"), materialize(totals.filter("count > 1")), "anchor")
+    return holders.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "shares")).alias("anchors"))
+
+
 def _index_entries(part: pa.RecordBatch, min_words: int) -> Columns:
     words = Words(part["text"])
-    anchors, first, _ = _blocks(words, min_words)
+    anchors, first, lengths = _blocks(words, min_words)
     order = np.argsort(anchors, kind="stable")
     anchors, ids = anchors[order], part["doc_id"].to_numpy()[words.row[first[order]]]
     distinct = run_starts(anchors, ids)
-    return {"anchor": anchors[distinct], "doc_id": ids[distinct]}
+    return {"anchor": anchors[distinct], "doc_id": ids[distinct], "n_words": np.add.reduceat(lengths[order], distinct)}
 
 
 def _shared_blocks(part: pa.RecordBatch, min_words: int) -> Columns:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from adtally.llm.substrings import Reference, remove_repeated_passages
+from adtally.llm.substrings import Reference, _shared_anchors, remove_repeated_passages
 from tests.llm.corpus import by_id, documents, prose, table
 from tests.support import assert_rows, physical_plan
 
@@ -49,6 +49,17 @@ def test_exactly_the_words_of_repeated_windows_go(spark, width, vocabulary, grou
             assert span.source_id < doc_id and opening in " ".join(texts[span.source_id].split())
 
 
+def test_a_few_long_documents_of_templated_lines_are_parsed_in_several_groups(spark):
+    pick, lines = random.Random(0), [prose(20, seed) for seed in range(8)]
+    texts = {n: "\n".join(f"{line} {pick.randrange(30)}" for line in lines for _ in range(50)) for n in range(6)}
+    docs = documents(spark, texts).select("doc_id", "text")
+    anchors = _shared_anchors(docs, min_words=50, group_documents=512, group_words=500).selectExpr("inline(anchors)")
+    assert max(row.shares for row in anchors.collect()) > 5
+    found = by_id(remove_repeated_passages(docs, group_words=500))
+    assert sum(row.n_removed for row in found.values()) > 100
+    assert {doc_id: row.text.split() for doc_id, row in found.items()} == kept_words(texts, 50)
+
+
 def test_a_match_across_the_end_of_a_greedy_factor_is_found():
     reference = Reference(min_words=3)
     for doc_id, text in enumerate(["abcd", "cde"]):
