@@ -86,7 +86,7 @@ def find_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     banded = originals.select(F.explode("buckets").alias("bucket"), "doc_id", likeness.load().alias("load"))
     neighbours = _with_leaders(banded, "bucket").groupBy("leader", "doc_id").agg(F.max("load").alias("load"))
     members = _with_shares(materialize(neighbours))
-    members = materialize(texts.join(broadcast_if_small(members), "doc_id"))
+    members = _without_repeats(materialize(texts.join(broadcast_if_small(members), "doc_id")))
 
     classes = connected_components(copies.select("doc_id", "leader").union(_verify(_shares(members), likeness)))
     crowded = members.filter("shares > 1")
@@ -120,6 +120,12 @@ def _with_shares(neighbours: DataFrame) -> DataFrame:
     return materialize(spread_join(neighbours, materialize(totals), "leader").drop("count"))
 
 
+def _without_repeats(members: DataFrame) -> DataFrame:
+    """Each row once, or its repeats would all meet in one task. The texts are only shuffled if some id repeats."""
+    repeated = members.groupBy("leader", "doc_id").count().filter("count > 1")
+    return members if repeated.isEmpty() else materialize(members.distinct())
+
+
 def _shares(members: DataFrame) -> DataFrame:
     """Deal each text to two shares of its neighbourhood and the leader to all, so that the shares' links connect."""
     two = F.array_distinct(F.array(*(share_of("shares", "doc_id", F.lit(deal)) for deal in range(2))))

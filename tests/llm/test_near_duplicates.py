@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adtally.llm.near_duplicates import Likeness, drop_near_duplicates, with_duplicate_classes
-from adtally.llm.probminhash import ShingleBags, probability_jaccard, similarity_ceiling
+from adtally.llm.probminhash import MAX_TEXTS, ShingleBags, probability_jaccard, similarity_ceiling
 from adtally.llm.words import GOLDEN, mix
 from tests.llm.corpus import documents, prose, table, words
 from tests.support import assert_rows
@@ -99,3 +99,11 @@ def test_one_row_of_each_class_stays_and_rows_without_an_id_all_do(spark):
     stay = [(1, text, "a"), (3, "lone", "b"), (4, "tie b", "c"), (None, text, "d"), (None, text, "d")]
     go = [(1, text, "a"), (2, f"{text} more", "e"), (2, f"{text} more", "e"), (4, "tie a", "f")]
     assert_rows(drop_near_duplicates(table(spark, stay + go, "doc_id bigint, text string, row string")), stay)
+
+
+def test_a_row_repeated_more_often_than_a_task_can_hold_is_compared_once(spark):
+    text = prose(60, 0)
+    docs = documents(spark, {1: text, 2: f"{text} more"})
+    repeated = docs.filter("doc_id = 1").selectExpr("*", f"explode(sequence(0, {MAX_TEXTS})) AS copy").drop("copy")
+    classed = with_duplicate_classes(docs.union(repeated)).groupBy("doc_id", "class_id").count()
+    assert sorted(classed.collect()) == [(1, 1, MAX_TEXTS + 2), (2, 1, 1)]
