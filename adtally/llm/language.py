@@ -52,7 +52,9 @@ class TextModel:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per language; all 0 for a text without letters."""
         cells, starts = _trigrams(texts)
-        sums = [np.add.reduceat(row.take(cells), starts[:-1], dtype=np.float64) for row in self.log_probabilities]
+        terms, rows = np.empty(len(cells)), (row.astype(np.float64) for row in self.log_probabilities)
+        # No cell is out of range, so wrapping only spares NumPy its check and a second buffer.
+        sums = [np.add.reduceat(row.take(cells, out=terms, mode="wrap"), starts[:-1]) for row in rows]
         # Each byte is part of three trigrams but is only one piece of evidence.
         return np.column_stack(sums) / 3
 

@@ -3,7 +3,8 @@
 No pair of candidates is ever shuffled. The buckets that have the same smallest id form that leader's neighbourhood.
 Its texts meet in one task, which links them and skips the pairs that it has already connected. A neighbourhood that is
 too large for a task is first linked in overlapping shares, which joins most of a large group of copies in linear
-time. Then the texts that are still outside its largest class meet all others, tile by tile.
+time. Then the texts that are still outside its largest class meet all others, as small bitmaps that bound their
+similarity from above. Only the texts that this leaves a possible partner are fetched and compared, tile by tile.
 """
 
 import hashlib
@@ -16,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import Columns, map_groups, scan
+from adtally.llm.batches import Columns, annotate, map_groups, scan
 from adtally.llm.components import connected_components
 from adtally.llm.frames import every_share, share_of, spread_join
-from adtally.llm.probminhash import ShingleBags, probability_jaccard, similarity_ceiling
+from adtally.llm.probminhash import Outlines, ShingleBags, probability_jaccard, similarity_ceiling
 from adtally.llm.words import chain_hashes, ranges
 from adtally.operators.joins import broadcast_if_small, lookup, unused_name
 from adtally.scratch import materialize
@@ -27,7 +28,13 @@ from adtally.scratch import materialize
 # Rounding must not lose a pair that lies exactly on the threshold.
 TOLERANCE = 1e-9
 
+# A bitmap has one 64-bit number for this many bytes of the average text that it is compared with.
+BYTES_PER_NUMBER = 64
+# Bitmaps are so much smaller than texts that a task takes a square block of tiles, with this many on each side.
+BLOCK_SIDE = 16
+
 SKETCH = "doc_id bigint, digest binary, size bigint, buckets array<bigint>"
+OUTLINE = "size bigint, total double, bitmap binary"
 
 
 @dataclass(frozen=True)
@@ -92,7 +99,7 @@ def find_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     crowded = members.filter("shares > 1")
     if crowded.isEmpty():
         return classes
-    late_links = materialize(_verify(_tiles(_linkable(crowded, likeness), classes), likeness))
+    late_links = materialize(_verify(_tiles(_linkable(crowded, likeness), classes, likeness), likeness))
     return classes if late_links.isEmpty() else connected_components(classes.union(late_links))
 
 
@@ -158,26 +165,65 @@ def _linkable(crowded: DataFrame, likeness: Likeness) -> DataFrame:
     return owned.join(unlinkable, "owner", "anti").drop("owner")
 
 
-def _tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into a grid where every stray, a text outside the largest class, meets every text."""
+def _tiles(members: DataFrame, classes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Deal each neighbourhood into a grid where every stray, a text outside the largest class, meets every text.
+
+    A text is only sent to those of its tiles in which the bitmaps leave it a possible partner.
+    """
     members = lookup(members, classes, ["doc_id"], "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     members = materialize(members)
     grids = (
         members.groupBy("leader", "class_id")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum("load").alias("load"), F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes"))
         .groupBy("leader")
         .agg(
             F.max_by("class_id", F.struct("load", "class_id")).alias("largest"),
             F.ceil(F.sum("load") - F.max("load")).alias("height"),
             F.ceil(F.sum("load")).alias("width"),
+            (F.floor(F.sum("bytes") / F.sum("count") / BYTES_PER_NUMBER) + 1).alias("length"),
         )
     )
     placed = lookup(members, materialize(grids.filter("height > 0")), ["leader"])
-    height, width = F.col("height"), F.col("width")
-    across = F.transform(every_share(width), lambda column: share_of(height, "doc_id") * width + column)
-    down = F.transform(every_share(height), lambda row: row * width + share_of(width, "doc_id"))
-    strays = placed.filter("class_id != largest").withColumns({"tile": F.explode(across), "passive": F.lit(False)})
-    return strays.unionByName(placed.withColumns({"tile": F.explode(down), "passive": F.lit(True)}))
+    blocks = _blocks(materialize(annotate(placed, partial(_outline, likeness=likeness), OUTLINE).drop("text")))
+    keys = F.col("leader").alias("grid"), F.col("block").alias("place")
+    rows = blocks.select(*keys, "leader", "block", "doc_id", "passive", "bitmap", "lane", "class_id", "size", "total")
+    schema = "leader bigint, tile bigint, doc_id bigint, passive boolean"
+    needed = map_groups(rows, ["grid", "place"], ["passive"], partial(_screen, likeness=likeness), schema)
+    return needed.join(members, ["leader", "doc_id"])
+
+
+def _outline(part: pa.RecordBatch, likeness: Likeness) -> Columns:
+    bags, lengths = ShingleBags(part["text"], likeness.shingle_words), part["length"].to_numpy()
+    bitmaps = np.split(bags.bitmaps(lengths), np.cumsum(lengths)[:-1])
+    return {"size": bags.sizes, "total": bags.totals, "bitmap": [bitmap.tobytes() for bitmap in bitmaps]}
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Send each stray along its row of blocks and each text down its column. In a block, that line is its ``lane``."""
+    height, width = (F.ceil(F.col(side) / BLOCK_SIDE) for side in ("height", "width"))
+    row, column = (share_of(side, "doc_id") for side in ("height", "width"))
+    across = F.transform(every_share(width), lambda step: F.floor(row / BLOCK_SIDE) * width + step)
+    down = F.transform(every_share(height), lambda step: step * width + F.floor(column / BLOCK_SIDE))
+    active = {"block": F.explode(across), "lane": row % BLOCK_SIDE, "passive": F.lit(False)}
+    passive = {"block": F.explode(down), "lane": column % BLOCK_SIDE, "passive": F.lit(True)}
+    return placed.filter("class_id != largest").withColumns(active).unionByName(placed.withColumns(passive))
+
+
+def _screen(block: Iterator[tuple], likeness: Likeness) -> Iterator[tuple[int, int, int, bool]]:
+    """Yield each document of a block with the tiles where a text of another class may be close enough to it."""
+    leaders, blocks, ids, passive, bitmaps, *numbers = zip(*block, strict=True)
+    lanes, classes, sizes, totals = map(np.array, numbers)
+    outlines = Outlines(sizes, totals, np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(ids), -1))
+    strays, meets = passive.count(False), np.zeros((len(ids), BLOCK_SIDE), bool)
+    for stray in range(strays):
+        close = outlines.ceilings(stray, slice(strays, None)) >= likeness.threshold - TOLERANCE
+        others = strays + np.flatnonzero(close & (classes[strays:] != classes[stray]))
+        meets[stray, lanes[others]] = meets[others, lanes[stray]] = True
+
+    rows, crossed = np.nonzero(meets)
+    within = np.where(rows < strays, lanes[rows] * BLOCK_SIDE + crossed, crossed * BLOCK_SIDE + lanes[rows])
+    tiles = (blocks[0] * BLOCK_SIDE**2 + within).tolist()
+    yield from {(leaders[0], tile, ids[row], passive[row]) for row, tile in zip(rows, tiles, strict=True)}
 
 
 def _verify(tiles: DataFrame, likeness: Likeness) -> DataFrame:
@@ -190,12 +236,17 @@ def _link(tile: Iterator[tuple], likeness: Likeness) -> Iterator[tuple[int, int]
     """Compare each active text with the later ones of other classes, and yield the pairs of classes that merge."""
     passive, classes, texts = zip(*tile, strict=True)
     classes, least = np.array(classes), likeness.threshold - TOLERANCE
-    bags = ShingleBags(pa.array(texts, pa.large_string()), likeness.shingle_words)
+    texts = pa.array(texts, pa.large_string())
+    bags = ShingleBags(texts, likeness.shingle_words)
+    lengths = np.full(len(texts), texts.nbytes // len(texts) // BYTES_PER_NUMBER + 1)
+    outlines = Outlines(bags.sizes, bags.totals, bags.bitmaps(lengths).reshape(len(texts), -1))
     vocabulary, terms = np.unique(bags.shingles, return_inverse=True)
     probe_weights = np.zeros(len(vocabulary))
 
     for probe in range(passive.count(False)):
         others = probe + np.flatnonzero(classes[probe:] != classes[probe])
+        if len(others):
+            others = others[outlines.ceilings(probe, others) >= least]
         if not len(others):
             continue
         own, sizes = bags.entries(probe), bags.sizes[others]

@@ -1,5 +1,8 @@
 """Weighted shingles, their probability Jaccard similarity, and ProbMinHash signatures that estimate it (Ertl, 2020)."""
 
+from dataclasses import dataclass
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,19 +50,46 @@ class ShingleBags:
         drawn = 0
         while len(row):
             arrivals = np.arange(drawn + 1, drawn + 2 + drawn // 2, dtype=np.uint64)
-            bits = mix(shingles + arrivals[:, None] * GOLDEN)
-            waits = -np.log(((bits >> 24).view(np.int64) + 0.5) / 2**40)
-            times = clock + np.cumsum(waits, axis=0) / rates
-            slots = row * size + ((bits & 0xFFFFFF) * size >> 24).view(np.int64)
+            times, slots = _arrivals(mix(shingles + arrivals[:, None] * GOLDEN), size)
+            times /= rates
+            times += clock
+            slots += row * size
             np.minimum.at(earliest.ravel(), slots.ravel(), times.ravel())
             won = np.flatnonzero(times == earliest.ravel()[slots])
             winners.ravel()[slots.ravel()[won]] = shingles[won % len(shingles)]
 
             racing = np.flatnonzero(times[-1] < earliest.max(axis=1)[row])
-            row, shingles, rates, clock = row[racing], shingles[racing], rates[racing], times[-1, racing]
+            row, shingles, rates, clock = row[racing], shingles[racing], rates[racing], times[-1][racing]
             drawn += len(arrivals)
         return winners
 
+    def bitmaps(self, lengths: np.ndarray) -> np.ndarray:
+        """``lengths[i]`` 64-bit numbers for each text ``i`` in turn, in which each of its shingles flips one bit."""
+        bits = 64 * lengths
+        starts, flips = np.cumsum(bits) - bits, np.zeros(bits.sum(), np.uint8)
+        np.add.at(flips, starts[self.row] + self.shingles.view(np.int64) % bits[self.row], np.uint8(1))
+        return np.packbits(flips & 1).view(np.uint64)
+
+
+@dataclass(frozen=True)
+class Outlines:
+    """Of each text, the number of its shingles, their total weight and a row of equally long ``bitmaps``."""
+
+    sizes: np.ndarray
+    totals: np.ndarray
+    bitmaps: np.ndarray
+
+    def ceilings(self, text: int, others: np.ndarray | slice) -> np.ndarray:
+        """The highest similarity that ``text`` can have to each of ``others``. This is a bound, not an estimate.
+
+        A common shingle flips the same bit in both bitmaps. So for each bit that differs there is a shingle that
+        only one of the two texts has, and it weighs at least 1.
+        """
+        apart = np.bitwise_count(self.bitmaps[others] ^ self.bitmaps[text]).sum(axis=1, dtype=np.int64)
+        left, right = self.sizes[text], self.sizes[others]
+        common = np.minimum((left + right - apart) // 2, np.minimum(left, right))
+        return similarity_ceiling(1 - (left - common) / self.totals[text], 1 - (right - common) / self.totals[others])
+
 
 def probability_jaccard(left: np.ndarray, right: np.ndarray, left_total: float, right_total: float) -> float:
     """The exact similarity, from the two weights of each common shingle and each text's total weight.
@@ -78,3 +108,17 @@ def similarity_ceiling(left_common: np.ndarray, right_common: np.ndarray) -> np.
     """The highest similarity of two texts that have these fractions of their weight on common shingles."""
     both = left_common * right_common
     return both / np.maximum(left_common + right_common - both, np.finfo(float).tiny)
+
+
+def _arrivals(bits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Turn each column of random ``bits``, in place, into arrivals at the rate 1: their times and their positions."""
+    times = (bits >> 24).view(np.int64) + 0.5
+    times *= 2.0**-40
+    np.negative(np.log(times, out=times), out=times)
+    # Row by row is much faster than a cumulative sum down many short columns.
+    for earlier, later in pairwise(times):
+        later += earlier
+    bits &= 0xFFFFFF
+    bits *= size
+    bits >>= 24
+    return times, bits.view(np.int64)

@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adtally.llm import near_duplicates
 from adtally.llm.near_duplicates import Likeness, drop_near_duplicates, with_duplicate_classes
-from adtally.llm.probminhash import MAX_TEXTS, ShingleBags, probability_jaccard, similarity_ceiling
+from adtally.llm.probminhash import MAX_TEXTS, Outlines, ShingleBags, probability_jaccard, similarity_ceiling
 from adtally.llm.words import GOLDEN, mix
 from tests.llm.corpus import documents, prose, table, words
 from tests.support import assert_rows
@@ -52,6 +53,7 @@ def drifting_copies():
 
 
 WEIGHTS = st.dictionaries(st.integers(0, 8), st.floats(1, 9), min_size=1).map(Counter)
+TEXTS = st.lists(st.sampled_from("abcdefghij"), max_size=200).map(" ".join)
 
 
 @given(WEIGHTS, WEIGHTS)
@@ -63,6 +65,16 @@ def test_the_fast_similarity_is_the_defined_one_and_under_its_ceiling(x, y):
     assert similarity <= similarity_ceiling(left.sum() / x.total(), right.sum() / y.total()) + 1e-12
 
 
+@given(TEXTS, TEXTS, TEXTS, st.integers(1, 3))
+@settings(deadline=None)
+def test_bitmaps_never_understate_a_similarity(common, left, right, length):
+    texts = [f"{common} {left}", f"{common} {right}"]
+    bags = ShingleBags(pa.array(texts), 2)
+    outlines = Outlines(bags.sizes, bags.totals, bags.bitmaps(np.full(2, length)).reshape(2, -1))
+    itself, other = outlines.ceilings(0, slice(None))
+    assert itself == 1 and other >= by_definition(*(bag(text, 2) for text in texts)) - 1e-12
+
+
 def test_signatures_agree_as_often_as_the_weighted_similarity_says():
     texts = ["a " * 400 + "b c d", "a b c " + "d " * 400]
     left, right = ShingleBags(pa.array(texts), 1).signatures(8192)
@@ -87,6 +99,33 @@ def test_classes_are_those_of_all_pairs_however_the_work_is_split(spark, either_
     assert_rows(classed.select("doc_id", "class_id"), expected.items())
 
 
+def test_loose_copies_of_one_text_are_only_sent_to_where_they_may_have_a_partner(spark, monkeypatch):
+    pick, written = random.Random(0), [prose(100, 0)]
+    for _ in range(100):
+        copy = words(100, 0)
+        for place in pick.sample(range(5, 95, 5), 3):
+            copy[place] = prose(1, pick.random())
+        written.append(" ".join(copy))
+    texts = dict(enumerate(written + [f"{text} {prose(9, text)}" for text in written[1:9]]))
+    verify, sent = near_duplicates._verify, []
+
+    def count_and_verify(tiles, likeness):
+        sent.append(tiles.count())
+        return verify(tiles, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_verify", count_and_verify)
+    classed = with_duplicate_classes(documents(spark, texts), Likeness(share_texts=3))
+    assert_rows(classed.select("doc_id", "class_id"), classes_of_all_pairs(texts).items())
+    assert sent[1] < len(texts)
+
+
+def test_strays_find_each_other_across_the_blocks_of_a_large_grid(spark):
+    rows = [(0, doc_id, 1.0, f"{prose(60, doc_id // 2)} {doc_id}") for doc_id in range(80)]
+    members = table(spark, rows, "leader bigint, doc_id bigint, load double, text string")
+    tiles = near_duplicates._tiles(members, table(spark, [], "doc_id bigint, class_id bigint"), Likeness())
+    assert_rows(near_duplicates._verify(tiles, Likeness()).distinct(), [(odd, odd - 1) for odd in range(1, 80, 2)])
+
+
 def test_the_threshold_itself_links_and_texts_without_words_are_copies(spark):
     first, second = words(104, 0), words(104, 1)
     texts = [*map(" ".join, (first, first[:84], second, second[:83])), None, "", " ", "Two words", "two\nWORDS", "two"]
