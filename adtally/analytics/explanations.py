anomaly_explanations: drop rare patterns before extending them

Symptom: Explaining the anomalies in 42 MB of campaign records shuffled 326 MB.
Evidence: One stage expanded every anomalous segment into all 512 generalisations and shuffled 3,138,624 rows (128 MB), of which 1,884 patterns were frequent enough to keep.
Fix: Count patterns three dimensions at a time, the most varied first, and extend only those that still hold enough anomalies. Narrowing a pattern never adds anomalies, so the result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 524 s, shuffle 3.44 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3253 -> 1969 s, shuffle 19.14 -> 14.21 GB, spill 6.03 -> 3.09 GB, read 2.82 -> 2.83 GB, longest task 91 -> 49 s, peak JVM execution memory of a task 1242 -> 885 MB; with hot keys, at 1 GB of input CPU 708 -> 480 s, shuffle 3.87 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,5 +1,7 @@
 """What the anomalous segments have in common."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from adtally.scratch import materialize
 
 _COUNTS = ("segments", "anomalies")
 
+# Each pass costs a shuffle and a join, and each of its dimensions can double the rows before any is dropped.
+_DIMENSIONS_PER_PASS = 3
+
 
 def explain_anomalies(
     analysis: DataFrame, min_anomalies: int = 5, min_percent: int = 1, min_lift: int = 2
@@ -18,8 +23,8 @@ def explain_anomalies(
     """The patterns of dimension values in which anomalies are ``min_lift`` times as common as overall, or more.
 
     A null in a pattern matches anything. A pattern must hold ``min_anomalies`` and ``min_percent`` of all anomalies.
-    Those are found among the anomalies alone. The other segments are then generalised one dimension at a time, and
-    only along the ways that still lead to such a pattern.
+    Those are found among the anomalies alone, a few dimensions at a time. Narrowing a pattern never adds anomalies, so
+    one that holds too few is not extended, and the segments are generalised only along the ways that remain.
     """
     analysis = materialize(analysis)
     counts = F.count("*").alias("segments"), F.count_if(overall_limits(analysis).broken()).alias("anomalies")
@@ -27,19 +32,27 @@ def explain_anomalies(
     all_segments, all_anomalies = (total or 0 for total in cells.agg(*sums(_COUNTS)).first())
     segments, anomalies = (F.col(name).cast("decimal(19,0)") for name in _COUNTS)
 
-    flagged = cells.filter(anomalies > 0)
-    for name in DIMENSIONS:
-        flagged = _with_and_without(flagged, name)
+    flagged = materialize(cells.filter(anomalies > 0))
     is_frequent = (anomalies >= min_anomalies) & (100 * anomalies >= min_percent * all_anomalies)
-    frequent = materialize(flagged.groupBy(*DIMENSIONS).agg(*sums(["anomalies"])).filter(is_frequent))
+    decided: list[str] = []
+    for names in batched(_most_varied_first(flagged), _DIMENSIONS_PER_PASS):
+        decided += names
+        for name in names:
+            flagged, cells = _with_and_without(flagged, name), _with_and_without(cells, name)
+        ways = materialize(flagged.groupBy(*decided).agg(*sums(["anomalies"])).filter(is_frequent).select(*decided))
+        flagged = lookup(flagged, ways, decided, "semi", nulls_match=True)
+        cells = lookup(cells, ways, decided, "semi", nulls_match=True)
 
-    for decided, name in enumerate(DIMENSIONS, start=1):
-        ways = frequent.select(*DIMENSIONS[:decided]).distinct()
-        cells = lookup(_with_and_without(cells, name), ways, ways.columns, "semi", nulls_match=True)
     patterns = cells.groupBy(*DIMENSIONS).agg(*sums(_COUNTS))
     lift = F.col("anomalies") / F.col("segments") * all_segments / all_anomalies
     return patterns.filter(anomalies * all_segments >= segments * (min_lift * all_anomalies)).withColumn("lift", lift)
 
 
+def _most_varied_first(rows: DataFrame) -> list[str]:
+    """The dimensions by their rough number of values. Any order finds the same patterns; this one drops most early."""
+    variety = rows.agg(*(F.approx_count_distinct(name, rsd=0.2).alias(name) for name in DIMENSIONS)).first()
+    return sorted(DIMENSIONS, key=lambda name: -variety[name])
+
+
 def _with_and_without(rows: DataFrame, dimension: str) -> DataFrame:
     return rows.withColumn(dimension, F.explode(F.array_distinct(F.array(dimension, F.lit(None)))))

@@ -103,6 +103,21 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Compute ``rows`` and return how many rows that wrote to shuffles."""
+    rows.collect()
+    return _shuffled_below(rows._jdf.queryExecution().executedPlan())
+
+
+def _shuffled_below(step):
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_below(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return _shuffled_below(step.plan())
+    own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_below(step.children().apply(index)) for index in range(step.children().size()))
+
+
 def _collected(rows):
     return rows.collect() if isinstance(rows, DataFrame) else rows
 
