@@ -1,6 +1,7 @@
 """Jobs that fill a warehouse kept in a relational database. Spark validates and reduces; the database merges."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -42,9 +43,11 @@ def event_consumer(warehouse: AnyWarehouse) -> Callable[..., StreamingQuery]:
     return consume_events_into_database if isinstance(warehouse, DatabaseWarehouse) else consume_events
 
 
-def campaign_consumer(warehouse: AnyWarehouse) -> Callable[..., StreamingQuery]:
-    """The consumer of the campaign topic that suits ``warehouse``."""
-    return consume_campaigns_into_database if isinstance(warehouse, DatabaseWarehouse) else consume_campaigns
+def campaign_consumer(warehouse: AnyWarehouse, expect_invalid: bool = True) -> Callable[..., StreamingQuery]:
+    """The consumer of the campaign topic that suits ``warehouse``. ``expect_invalid`` goes to ``consume_campaigns``."""
+    if isinstance(warehouse, DatabaseWarehouse):
+        return consume_campaigns_into_database
+    return partial(consume_campaigns, expect_invalid=expect_invalid)
 
 
 def consume_campaigns_into_database(

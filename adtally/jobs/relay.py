@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.jobs.database_load import campaign_consumer, event_consumer
@@ -52,7 +53,8 @@ def relaying_campaigns(
 ) -> AbstractContextManager[Relay]:
     """Within the block, publish a stream of campaign records without ids and store each under a new one."""
     messages = encode_messages(campaigns, CAMPAIGN_RECORD)
-    return _relaying(messages, topic, campaign_consumer(warehouse), warehouse, checkpoint)
+    # The messages are encoded from typed rows, so it takes a freak value, such as a five-digit year, to spoil one.
+    return _relaying(messages, topic, campaign_consumer(warehouse, expect_invalid=False), warehouse, checkpoint)
 
 
 def total_streamed_campaigns(
@@ -62,8 +64,9 @@ def total_streamed_campaigns(
     with relaying_campaigns(campaigns, topic, warehouse, checkpoint) as relay:
         relay.drain()
     totals = raw_totals(warehouse.campaigns.read(), lookback, ["name", *DIMENSIONS])
-    totals = materialize(totals.select("name", "records", *MEASURES, *DIMENSIONS))
-    show(f"{totals.count()} segment totals:", totals, PREVIEW_ROWS)
+    totals, written = totals.select("name", "records", *MEASURES, *DIMENSIONS), Observation()
+    totals = materialize(totals.observe(written, F.count("*").alias("count")))
+    show(f"{written.get['count']} segment totals:", totals, PREVIEW_ROWS)
     return totals
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from adtally.operators.maintenance import IdentityAppender, insert_absent, upser
 from adtally.operators.messages import decode_messages, rejected_messages
 from adtally.operators.session_lines import LINE_ORDER, accepted_lines, rejected_lines, validate_lines
 from adtally.operators.text_limits import first_overlong_column
-from adtally.operators.verdicts import if_rejected
+from adtally.operators.verdicts import if_rejected, is_ok
 from adtally.schemas import FILE_LINE, declared_limits
 from adtally.sources.table import Load, Table
 from adtally.sources.warehouse import Quarantine, Warehouse
@@ -64,14 +64,23 @@ def decode_for_loading(messages: DataFrame, schema: StructType, strict: bool = F
     return decode_messages(messages.select("seq", "value"), schema, strict).withColumn("value", if_rejected("value"))
 
 
-def quarantine_messages(decoded: DataFrame, dead_letters: Table, load: Load | None = None) -> None:
+def reject_tally() -> list[Column]:
+    """Aggregates over decoded messages: the ``count`` of invalid ones, and their ``first`` and ``last`` position."""
+    position = if_rejected("seq")
+    return [F.count_if(~is_ok()).alias("count"), F.min(position).alias("first"), F.max(position).alias("last")]
+
+
+def quarantine_messages(
+    decoded: DataFrame, dead_letters: Table, load: Load | None = None, tally: Mapping[str, int | None] | None = None
+) -> None:
     """Add the invalid messages to a dead-letter table, except those at positions that it already holds.
 
     Only letters within the range of the new positions are compared, so the scan skips the older files.
+    Give the ``tally`` if an earlier pass has observed ``reject_tally``, which saves reading the messages for it.
     """
     rejects = rejected_messages(decoded)
-    count, first, last = rejects.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    if count:
-        logger.warning("%d invalid messages go to %s", count, dead_letters.location)
-        known = dead_letters.read().filter(F.col("seq").between(first, last))
+    tally = tally or decoded.filter(~is_ok()).agg(*reject_tally()).first().asDict()
+    if tally["count"]:
+        logger.warning("%d invalid messages go to %s", tally["count"], dead_letters.location)
+        known = dead_letters.read().filter(F.col("seq").between(tally["first"], tally["last"]))
         dead_letters.append(rejects.join(known, "seq", "anti"), load)

@@ -129,6 +129,10 @@ class Table:
         earlier = self._read_version(version).folders if version else []
         return self._scan(current, set(current.folders).difference(earlier))
 
+    def has_files_after(self, version: int) -> bool:
+        """Whether changes after ``version`` have stored any of the current data files. None of them is opened."""
+        return not self._current().writes <= self._read_version(version).writes
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``. Declared columns that they lack are null."""
         self._change(self._current(), rows, set(), load)

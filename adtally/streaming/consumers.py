@@ -1,10 +1,10 @@
 """Consumers that land topics and feeds in the warehouse. A bad message is quarantined and the stream goes on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.operators.loading import decode_for_loading, quarantine_messages, screen_campaigns
+from adtally.operators.loading import decode_for_loading, quarantine_messages, reject_tally, screen_campaigns
 from adtally.operators.maintenance import IdentityAppender, last_per_key
 from adtally.operators.messages import accepted_messages
 from adtally.operators.verdicts import is_ok
@@ -20,18 +20,26 @@ _COVERED = "_covers-version-"
 
 
 def consume_campaigns(
-    messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False
+    messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False, expect_invalid: bool = True
 ) -> StreamingQuery:
-    """Append each valid campaign message to the campaign table under a new id."""
+    """Append each valid campaign message to the campaign table under a new id.
+
+    Without ``expect_invalid``, a batch is decoded straight into the table, with no copy in between. One that does
+    hold invalid messages is then decoded a second time to quarantine them.
+    """
     appender = IdentityAppender(warehouse.campaigns)
     text_limits = declared_limits(warehouse.campaigns.schema)
 
     def store(decoded: DataFrame, load: Load) -> None:
-        quarantine_messages(decoded, warehouse.quarantine.campaign_messages, load)
-        records = accepted_messages(decoded, CAMPAIGN_RECORD)
+        version, observed = warehouse.campaigns.version, Observation()
+        records = accepted_messages(decoded.observe(observed, *reject_tally()), CAMPAIGN_RECORD)
         appender.append(screen_campaigns(records, text_limits, warehouse.quarantine, load), load)
+        # Spark reports no observation for an append that is skipped as a repeat or turns out to have no rows.
+        tally = observed.get if warehouse.campaigns.has_files_after(version) else None
+        quarantine_messages(decoded, warehouse.quarantine.campaign_messages, load, tally)
 
-    return apply_batches(decode_for_loading(messages, CAMPAIGN_RECORD, strict), store, run)
+    is_read_again = expect_invalid or bool(text_limits)
+    return apply_batches(decode_for_loading(messages, CAMPAIGN_RECORD, strict), store, run, staged=is_read_again)
 
 
 def consume_events(messages: DataFrame, warehouse: Warehouse, run: StreamRun, strict: bool = False) -> StreamingQuery:

@@ -59,16 +59,22 @@ def apply_batches(
     apply: BatchHandler,
     run: StreamRun,
     summarize: Callable[[DataFrame], DataFrame] | None = None,
+    staged: bool = True,
 ) -> StreamingQuery:
     """Start calling ``apply(rows, load)`` for each micro-batch that has rows, which are cheap to read again.
 
     With ``summarize``, the rows are its result for the batch, so that the batch itself is never written out.
+    Turn ``staged`` off for a stateless stream whose batches are read only once. ``apply`` then gets every batch,
+    an empty one too, and each reading computes it anew.
     """
 
     def handle(batch: DataFrame, load: Load) -> None:
-        rows = materialize(summarize(batch) if summarize else batch)
-        if not rows.isEmpty():
-            apply(rows, load)
+        rows = summarize(batch) if summarize else batch
+        if staged:
+            rows = materialize(rows)
+            if rows.isEmpty():
+                return
+        apply(rows, load)
 
     return _start(stream, handle, run)
 

@@ -1,6 +1,7 @@
 """The jobs that load, relay and backfill. The corrupted lines and messages are made up for the tests."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from adtally import Lookback
 from adtally.jobs.daily_totals import DailyTotals
 from adtally.jobs.history import backfill_lookbacks
 from adtally.jobs.ingest import IngestInputs, ingest_and_report, ingesting, load_warehouse
-from adtally.jobs.relay import POLL_INTERVAL, relaying_events, total_streamed_campaigns
+from adtally.jobs.relay import POLL_INTERVAL, relaying_campaigns, relaying_events, total_streamed_campaigns
 from adtally.operators.cleaning import within_lookback
 from adtally.schemas import CAMPAIGN, FILE_LINE, MESSAGE, SENT_EVENT
 from adtally.sources.account_reports import list_accounts, read_account_reports
@@ -21,6 +22,7 @@ from adtally.sources.session_files import HEADER
 from adtally.sources.table import Load
 from adtally.sources.topics import MESSAGE_FILE_OPTIONS, FolderTopic
 from adtally.sources.warehouse import Warehouse
+from adtally.streaming import runner
 from adtally.streaming.runner import StreamRun
 from tests.support import add_file, assert_rows, campaign, event, frame, message, physical_plan
 
@@ -138,6 +140,31 @@ def test_streamed_totals_count_each_record_once_across_restarts(spark, tmp_path,
     assert "1 segment totals:" in capsys.readouterr().out
 
 
+def test_relayed_campaigns_are_read_once_and_stored_without_a_copy(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "materialize", Mock(wraps=runner.materialize))
+    add_file(tmp_path / "records", [campaign(), campaign(), campaign(day=None, name=None, cost=float("nan"))], CAMPAIGN)
+    records, topic = stream_parquet(spark, f"{tmp_path}/records", CAMPAIGN), FolderTopic(spark, f"{tmp_path}/topic")
+    with relaying_campaigns(records, topic, warehouse, f"{tmp_path}/checkpoint") as relay:
+        relay.drain()
+    expected = [("Campaign 1", date(2024, 8, 10), 10.0)] * 2 + [(None, None, None)]
+    assert_rows(warehouse.campaigns.read().select("name", "date", "cost"), expected)
+    assert sum(progress.numInputRows for progress in relay.consumer.recentProgress) == 3
+    assert runner.materialize.call_count == 0
+
+
+@pytest.mark.parametrize("years", [[], [12024], [2024, 12024, 2024]], ids=["empty", "all invalid", "mixed"])
+def test_streamed_totals_leave_out_and_quarantine_unreadable_records(spark, tmp_path, warehouse, capsys, years):
+    rows = frame(spark, [campaign(clicks=year) for year in years], CAMPAIGN)
+    rows.withColumn("date", F.make_date("clicks", F.lit(8), F.lit(10))).write.parquet(f"{tmp_path}/records")
+    records, topic = stream_parquet(spark, f"{tmp_path}/records", CAMPAIGN), FolderTopic(spark, f"{tmp_path}/topic")
+    totals = total_streamed_campaigns(records, topic, warehouse, f"{tmp_path}/checkpoint", AUGUST)
+    expected = [(2,)] if 2024 in years else []
+    assert_rows(totals.select("records"), expected)
+    assert f"{len(expected)} segment totals:" in capsys.readouterr().out
+    rejects = warehouse.quarantine.campaign_messages.read()
+    assert_rows(rejects.select("reason", "field"), [("bad_value", "date")] * years.count(12024))
+
+
 def test_a_load_of_daily_totals_touches_only_its_dates_and_applies_once(spark, tmp_path):
     totals = DailyTotals(spark, str(tmp_path))
     stored = [campaign(day=FIRST, country=None), campaign(day=SECOND)]

@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import batched, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -277,6 +279,19 @@ def test_campaign_ids_are_unique_and_never_change(spark, tmp_path, awkward_data)
     assert warehouse.quarantine.campaign_messages.read().count() == len(messages) - stored.count()
 
 
+@pytest.mark.parametrize("expect_invalid", [True, False])
+def test_a_crash_between_storing_and_quarantining_loses_and_repeats_nothing(spark, tmp_path, expect_invalid):
+    warehouse, feed = warehouse_feed(spark, tmp_path, partial(consume_campaigns, expect_invalid=expect_invalid))
+    with patch.object(warehouse.quarantine.campaign_messages, "append", side_effect=OSError("disk lost")):
+        with pytest.raises(StreamingQueryException, match="disk lost"):
+            # The broken message is made up for the test.
+            feed.deliver([message(1, campaign()), message(2, "{")])
+    feed.run()
+    feed.repeat_last_batch()
+    assert_rows(warehouse.campaigns.read().select("seq"), [(1,)])
+    assert_rows(warehouse.quarantine.campaign_messages.read().select("seq", "value"), [(2, "{")])
+
+
 def test_the_campaign_topic_is_stored_whole(spark, data_dir):
     stored = ingest.stream_campaigns_to_table(spark, data_dir)
     assert_matches_sql(stored.drop("id"), data_dir, f"WITH {DECODED_CAMPAIGNS} FROM accepted")
